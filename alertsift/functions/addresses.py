@@ -1,6 +1,8 @@
 """IPv4 and IPv6 validation, numbering and private-range tests from built-in expressions."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from ipaddress import ip_network
 
 from pyspark.sql import DataFrame
@@ -18,7 +20,6 @@ PRIVATE_V6 = (
     "fe80::/10",
 )
 REACHABLE_V6 = ("2001:1::1/128", "2001:1::2/128", "2001:3::/32", "2001:4:112::/48", "2001:20::/28", "2001:30::/28")
-V4_MAPPED = ("::ffff:0:0/96",)
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _DOTTED = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
@@ -32,58 +33,61 @@ def with_address_features(rows: DataFrame, addresses: Mapping[str, tuple[str, st
 
     Both are null for anything that is not a valid address. All spellings of one address give the same values.
     """
-    plans = [_steps(column, f"_{number}") for column, (number, _) in addresses.items()]
-    for stage in zip(*(plan.items() for plan in plans)):
-        rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in stage))
-    results = []
-    for number, private in addresses.values():
-        results += [f"{_number(f'_{number}')} AS {number}", f"{_private(f'_{number}')} AS {private}"]
-    return rows.selectExpr("*", *results).drop(*(name for plan in plans for name in plan))
-
-
-def _steps(address: str, prefix: str) -> dict[str, str]:
-    """Working columns, each built on the earlier ones. The IPv6 ones stay null, at no cost, for other text."""
-    v6, quad, octets, v4, short, full, digits = (
-        f"{prefix}_{step}" for step in ("v6", "quad", "octets", "v4", "short", "full", "digits")
-    )
-    without_zone = f"translate(regexp_extract({address}, {quoted(_WITH_ZONE)}, 1), 'abcdef', 'ABCDEF')"
-    tail_as_groups = f"concat(left({v6}, length({v6}) - length({quad})), hex({v4} DIV 65536), ':', hex({v4} % 65536))"
-    left_out = f"8 - regexp_count({short}, '[^:]+')"
-    is_shortened = f"{matches(short, f'{_SOME_GROUPS}::{_SOME_GROUPS}')} AND {left_out} > 0"
-    padded = f"regexp_replace('000' || replace({full}, ':', ':000') || ':', '0*([0-9A-F]{{4}}):', '$1')"
-    return {
-        v6: f"if(contains({address}, ':'), {without_zone}, NULL)",
-        quad: f"coalesce(substring_index({v6}, ':', -1), {address})",
-        octets: rf"if({matches(quad, _DOTTED)}, split({quad}, r'\.'), NULL)",
-        v4: " + ".join(f"bigint({octets}[{place}]) * {256 ** (3 - place)}" for place in range(4)),
-        short: f"if({v6} IS NULL OR {v4} IS NULL, {v6}, {tail_as_groups})",
-        full: f"if({is_shortened}, btrim(replace({short}, '::', repeat(':0', {left_out}) || ':'), ':'), {short})",
-        digits: f"if({matches(full, f'{_GROUP}(?::{_GROUP}){{7}}')}, {padded}, NULL)",
-    }
-
-
-def _number(prefix: str) -> str:
-    # Read as a hexadecimal float, all 128 bits are rounded to the nearest double in one step.
-    return f"if({prefix}_v6 IS NULL, double({prefix}_v4), double('0x' || {prefix}_digits || 'p0'))"
-
-
-def _private(prefix: str) -> str:
-    digits = f"{prefix}_digits"
-    return (
-        f"int(CASE WHEN {prefix}_v6 IS NULL THEN {_private_v4(f'{prefix}_v4')} "
-        f"WHEN {_within(digits, V4_MAPPED, _as_digits)} THEN {_private_v4(f'bigint(conv(right({digits}, 8), 16, 10))')} "
-        f"ELSE {_within(digits, PRIVATE_V6, _as_digits)} AND NOT {_within(digits, REACHABLE_V6, _as_digits)} END)"
+    parsed, results = {}, []
+    for address, (number, private) in addresses.items():
+        v4, v6 = f"_{number}_v4", f"_{number}_v6"
+        parsed |= {v4: ipv4_number(address), v6: ipv6_digits(address)}
+        # Read as a hexadecimal float, all 128 bits are rounded to the nearest double in one step.
+        results.append(f"coalesce(double({v4}), double('0x' || {v6} || 'p0')) AS {number}")
+        results.append(f"int({_is_private(v4, v6)}) AS {private}")
+    with_parsed = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in parsed.items()))
+    return with_parsed.selectExpr("*", *results).drop(*parsed)
+
+
+def ipv4_number(text: str) -> str:
+    """The value of four decimal octets without leading zeros; null for any other text."""
+    folded = rf"aggregate(split({text}, r'\.'), 0L, (number, octet) -> number * 256 + bigint(octet))"
+    return f"if({matches(text, _DOTTED)}, {folded}, NULL)"
+
+
+def ipv6_digits(text: str) -> str:
+    """The 32 upper-case hex digits of an IPv6 address in any standard spelling; null for any other text."""
+    tail = "substring_index(v6, ':', -1)"
+    tail_in_hex = f"regexp_replace(lpad(hex({ipv4_number(tail)}), 8, '0'), '^....', '$0:')"
+    left_out = "8 - regexp_count(v6, '[^:]+')"
+    is_shortened = f"{matches('v6', f'{_SOME_GROUPS}::{_SOME_GROUPS}')} AND {left_out} > 0"
+    is_whole = matches("v6", f"{_GROUP}(?::{_GROUP}){{7}}")
+    steps = (
+        f"translate(regexp_extract(v6, {quoted(_WITH_ZONE)}, 1), 'abcdef', 'ABCDEF')",
+        f"coalesce(left(v6, length(v6) - length({tail})) || {tail_in_hex}, v6)",
+        f"if({is_shortened}, btrim(replace(v6, '::', repeat(':0', {left_out}) || ':'), ':'), v6)",
+        f"if({is_whole}, array_join(transform(split(v6, ':'), part -> lpad(part, 4, '0')), ''), NULL)",
     )
+    # Mapping over a list of one gives each step the previous result by name, so nothing is evaluated twice.
+    rewritten = reduce(lambda values, step: f"transform({values}, v6 -> {step})", steps, f"array({text})")
+    return f"if(contains({text}, ':'), {rewritten}[0], NULL)"
 
 
-def _private_v4(number: str) -> str:
-    return f"{_within(number, PRIVATE_V4, str)} AND NOT {_within(number, REACHABLE_V4, str)}"
+def _is_private(v4: str, v6: str) -> str:
+    in_v4 = f"{_v4_within(v4, PRIVATE_V4)} AND NOT {_v4_within(v4, REACHABLE_V4)}"
+    in_v6 = f"^(?!{_hex_prefixes(REACHABLE_V6, REACHABLE_V4)})(?:{_hex_prefixes(PRIVATE_V6, PRIVATE_V4)})"
+    return f"if({v6} IS NULL, {in_v4}, {v6} RLIKE '{in_v6}')"
 
 
-def _as_digits(number: int) -> str:
-    return f"'{number:032X}'"
+def _v4_within(number: str, blocks: Sequence[str]) -> str:
+    by_host_bits = defaultdict(list)
+    for block in map(ip_network, blocks):
+        host_bits = 32 - block.prefixlen
+        by_host_bits[host_bits].append(f"{int(block[0]) >> host_bits}L")
+    tests = (
+        f"array_contains(array({', '.join(heads)}), shiftright({number}, {bits}))" for bits, heads in by_host_bits.items()
+    )
+    return f"({' OR '.join(tests)})"
 
 
-def _within(value: str, blocks: Sequence[str], literal: Callable[[int], str]) -> str:
-    spans = ((int(block[0]), int(block[-1])) for block in map(ip_network, blocks))
-    return "(" + " OR ".join(f"{value} >= {literal(low)} AND {value} <= {literal(high)}" for low, high in spans) + ")"
+def _hex_prefixes(v6_blocks: Sequence[str], v4_blocks: Sequence[str]) -> str:
+    """The leading hex digits of the IPv6 blocks, and of the IPv4 ones as they are embedded in ::ffff:0:0/96."""
+    embedded = (f"::ffff:{block[0]}/{96 + block.prefixlen}" for block in map(ip_network, v4_blocks))
+    blocks = map(ip_network, (*v6_blocks, *embedded))
+    whole_digits = (part for block in blocks for part in block.subnets(-block.prefixlen % 4))
+    return "|".join(f"{int(part[0]):032X}"[: part.prefixlen // 4] for part in whole_digits)

@@ -1,6 +1,7 @@
 """Strict JSON validation and typed access to values, on Spark's variant type."""
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,10 +24,13 @@ class JsonValue:
         return cls(f"parse_json({quoted(json.dumps(value))})")
 
     def at(self, dotted_path: str) -> "JsonValue":
-        return JsonValue(self.variant, self.path + "".join(f'["{key}"]' for key in dotted_path.split(".")))
+        return self.below(dotted_path.split("."))
+
+    def below(self, keys: Iterable[str]) -> "JsonValue":
+        return JsonValue(self.variant, self.path + "".join(f'["{key}"]' for key in keys))
 
     def get(self, sql_type: str = "variant") -> str:
-        return f"try_variant_get({self.variant}, {quoted(self.path)}, '{sql_type}')"
+        return f"try_variant_get({self.variant}, {quoted(self.path)}, {quoted(sql_type)})"
 
     def present(self) -> str:
         """Whether the key is there, even with the value null."""
@@ -57,6 +61,47 @@ class JsonValue:
         return f"coalesce({self.get('array<string>')}, if({self.kind()} = 'STRING', array({self.text()}), NULL))"
 
 
+@dataclass(frozen=True)
+class JsonText:
+    """A value that has already been pulled out as text."""
+
+    sql: str
+
+    def text(self) -> str:
+        return self.sql
+
+
+class JsonFields:
+    """Many paths of one document, pulled out by a single cast to a struct instead of one search from the root each.
+
+    Paths in ``as_text`` only offer ``text``; those in ``typed`` stay variants.
+    """
+
+    def __init__(self, document: JsonValue, as_text: Iterable[str], typed: Iterable[str]):
+        self._places: dict[tuple[str, ...], JsonValue | JsonText] = {}
+        wanted = {tuple(path.split(".")): True for path in as_text} | {tuple(path.split(".")): False for path in typed}
+        self.sql = f"{document.get(self._layout(wanted, (), '_fields'))} AS _fields"
+
+    def at(self, dotted_path: str) -> JsonValue | JsonText:
+        return self._places[tuple(dotted_path.split("."))]
+
+    def _layout(self, wanted: dict[tuple[str, ...], bool], here: tuple[str, ...], sql: str) -> str:
+        """The SQL type of the node ``here``, given the paths wanted below it and whether text will do for each."""
+        if wanted == {(): True}:
+            self._places[here] = JsonText(sql)
+            return "string"
+        keys = sorted({path[0] for path in wanted if path})
+        # A struct can't be a value itself, nor tell keys apart that differ only in case.
+        if () in wanted or len({key.lower() for key in keys}) < len(keys):
+            self._places |= {here + path: JsonValue(sql).below(path) for path in wanted}
+            return "variant"
+        children = []
+        for key in keys:
+            below = {path[1:]: as_text for path, as_text in wanted.items() if path[0] == key}
+            children.append(f"`{key}`: {self._layout(below, (*here, key), f'{sql}.`{key}`')}")
+        return f"struct<{', '.join(children)}>"
+
+
 DOCUMENT = JsonValue("_json", "$[0]")
 
 

@@ -20,7 +20,9 @@ def matches(text: str, pattern: str) -> str:
 
 def stripped(text: str) -> str:
     """The text without surrounding white space; ``trim`` alone would leave tabs and line breaks."""
-    return f"btrim({text}, {quoted(ASCII_WHITE_SPACE)})"
+    # btrim decodes the whole text, so it is called only where an end may need it.
+    padded = " OR ".join([f"ascii({text}) <= 32", *(f"endswith({text}, {quoted(end)})" for end in ASCII_WHITE_SPACE)])
+    return f"if({padded}, btrim({text}, {quoted(ASCII_WHITE_SPACE)}), {text})"
 
 
 def flag(condition: str) -> str:

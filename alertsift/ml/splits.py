@@ -28,10 +28,22 @@ def feature_names(rows: DataFrame, drop: Sequence[str] = LEAKY_FEATURES, time_co
 
 
 def time_split(rows: DataFrame, time_column: str = "ts", train_share: float = 0.8) -> DataFrame:
-    """Add ``split``: exactly the oldest share trains, so the test imitates the future. Null times count as newest."""
-    ranked = with_rank(rows, [F.asc_nulls_last(time_column), "id"])
-    split = F.expr(f"if(rank <= floor({train_share:.9f} * group_size), 'train', 'test')")
-    return ranked.withColumn("split", split).drop("rank", "group_size")
+    """Add ``split``: exactly the oldest share trains, so the test imitates the future. Null times count as newest.
+
+    Only times and ids are sorted, to find the last training row. The rows themselves are then just compared with it.
+    """
+    position = F.struct(F.isnull(time_column).alias("untimed"), F.col(time_column).alias("time"), "id")
+    ranked = with_rank(rows.select(time_column, "id"), [F.asc_nulls_last(time_column), "id"])
+    last = ranked.where(f"rank = floor({train_share:.9f} * group_size)").select(time_column, "id").collect()
+    if not last:
+        return rows.withColumn("split", F.lit("test"))
+    time, last_id = last[0]
+    boundary = F.struct(
+        F.lit(time is None).alias("untimed"),
+        F.lit(time).cast(rows.schema[time_column].dataType).alias("time"),
+        F.lit(last_id).alias("id"),
+    )
+    return rows.withColumn("split", F.when(position <= boundary, "train").otherwise("test"))
 
 
 def _shuffled(labelled: DataFrame, seed: int) -> DataFrame:

@@ -47,13 +47,18 @@ def with_burst_features(events: DataFrame) -> DataFrame:
         WHEN _alerts IS NULL THEN xxhash64(srcip, hour_key)
         WHEN _pair_alerts IS NULL THEN xxhash64(srcip, hour_key, dstip)
         ELSE xxhash64(id) END"""
-    source = "PARTITION BY _lane, srcip, hour_key"
-    port_rank = f"dense_rank() OVER ({source} ORDER BY port NULLS LAST)"
+    by_port = "PARTITION BY _lane, srcip, hour_key ORDER BY port NULLS LAST"
+    by_destination = "PARTITION BY _lane, srcip, hour_key ORDER BY dstip"
+    whole = f"{by_destination} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     counted = (
         rows.selectExpr("*", f"{lane} AS _lane")
-        .selectExpr("*", f"if(port IS NULL, 0, {port_rank}) AS _port_rank")
-        .selectExpr("*", f"count(*) OVER ({source}, dstip) AS _pair_in_lane")
-        .selectExpr("*", f"count(*) OVER ({source}) AS _in_lane", f"max(_port_rank) OVER ({source}) AS _ports_in_lane")
+        .selectExpr("*", f"if(port IS NULL, 0, dense_rank() OVER ({by_port})) AS _port_rank")
+        .selectExpr(
+            "*",
+            f"count(*) OVER ({whole}) AS _in_lane",
+            f"max(_port_rank) OVER ({whole}) AS _ports_in_lane",
+            f"count(*) OVER ({by_destination}) - rank() OVER ({by_destination}) + 1 AS _pair_in_lane",
+        )
     )
     return counted.selectExpr(
         *(f"`{name}`" for name in events.columns),

@@ -34,9 +34,8 @@ def parse_alert_lines(lines: DataFrame, field_map: FieldMap = STANDARD_MAP) -> D
     """Per non-blank line: ``line_no``, ``file_name``, and either a flat ``alert`` or a ``reason`` and the ``text``."""
     if "id" not in field_map.columns:
         raise ValueError("a field map for alerts needs an id column")
-    flat = with_json_object(_non_blank(lines), "line").selectExpr(
-        "line_no AS _line_no", "file_name AS _file", "line AS _line", "is_object", *field_map.select_list(DOCUMENT)
-    )
+    documents = with_json_object(_non_blank(lines), "line")
+    flat = field_map.flatten(documents, DOCUMENT, "line_no AS _line_no", "file_name AS _file", "line AS _line", "is_object")
     is_good = "is_object AND coalesce(id, '') != ''"
     return flat.selectExpr(
         "_line_no AS line_no",
@@ -121,12 +120,9 @@ def _with_hash_field() -> str:
 
 def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     """Per non-blank sensor line: the typed network event, the stripped ``text``, and a ``reason`` if unreadable."""
-    return with_json_object(_non_blank(lines), "line").selectExpr(
-        "sensor",
-        *NETWORK_EVENT_MAP.select_list(DOCUMENT),
-        "line AS text",
-        f"if(is_object, NULL, '{NOT_AN_OBJECT}') AS reason",
-    )
+    reason = f"if(is_object, NULL, '{NOT_AN_OBJECT}') AS reason"
+    documents = with_json_object(_non_blank(lines), "line")
+    return NETWORK_EVENT_MAP.flatten(documents, DOCUMENT, "sensor", "line AS text", reason)
 
 
 def parse_bundles(bundles: DataFrame) -> DataFrame:
@@ -147,10 +143,9 @@ def bundle_alerts(parsed: DataFrame) -> DataFrame:
     record = JsonValue("record")
     names = BUNDLE_RECORD_MAP.columns
     content = f"to_json(array({', '.join(f'string({name})' for name in names)}))"
+    objects = parsed.selectExpr("explode(records) AS record").where(f"{record.get('struct<>')} IS NOT NULL")
     return (
-        parsed.selectExpr("explode(records) AS record")
-        .where(f"{record.get('struct<proto: string>')} IS NOT NULL")
-        .selectExpr(*BUNDLE_RECORD_MAP.select_list(record))
+        BUNDLE_RECORD_MAP.flatten(objects, record)
         .groupBy(*names)
         .agg(F.expr("count(*) AS copies"))
         .selectExpr(f"sha2({content}, 256) AS id", "*")

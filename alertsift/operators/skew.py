@@ -84,8 +84,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, size: int | None =
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a scan of very few files before costly row-level work. Larger inputs are parallel as they are."""
+    """Deal out a scan that would keep most cores idle, before costly row-level work. Large inputs pass untouched."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores:
+    if len(rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(cores)
+    busy = rows.rdd.getNumPartitions()
+    if 2 * busy > cores:
+        # A file is split by bytes, but only the splits in which a row group starts get any rows.
+        busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if 2 * busy > cores else rows.repartition(cores)

@@ -41,7 +41,7 @@ def ip_address_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of the live model for each staged alert, before any gap is filled."""
     listed = load_deployed(spark, data_dir, "online")["online"].features
-    return features.online_features(read_table(spark, data_dir, "alert_staging"), listed)
+    return features.online_features(spread(read_table(spark, data_dir, "alert_staging")), listed)
 
 
 def enrich_techniques(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def fit_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save what stands in for each raw column's gaps, and count those gaps."""
     ports = (f"{leading_integer('srcport')} AS src_port", f"{leading_integer('dstport')} AS dst_port")
     names = (*IMPUTED_NUMBERS, *IMPUTED_CATEGORIES)
-    rows = splits.time_split(inputs.labelled_events(spark, data_dir).selectExpr("*", *ports).selectExpr("id", "ts", *names))
+    divided = splits.time_split(inputs.labelled_events(spark, data_dir))
+    rows = cut_lineage(divided.selectExpr("*", *ports).selectExpr("split", *names))
     fills = preparation.fit_fills(rows.where(TRAIN), IMPUTED_NUMBERS, IMPUTED_CATEGORIES)
     report = preparation.missing_counts(rows, names).join(F.broadcast(fills), "feature", "left")
     saved = Warehouse.fresh(spark).table("fills", ["feature"]).replace(report)
@@ -60,7 +61,8 @@ def fit_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save vocabularies for the text columns, and encode every labelled alert with them."""
     warehouse = Warehouse.fresh(spark)
-    rows = splits.time_split(inputs.labelled_events(spark, data_dir).select("id", "ts", *ENCODED_CATEGORIES))
+    divided = splits.time_split(inputs.labelled_events(spark, data_dir))
+    rows = cut_lineage(divided.select("id", "split", *ENCODED_CATEGORIES))
     train = rows.where(TRAIN)
     fills, vocabulary = side_by_side(
         spark,
@@ -76,7 +78,7 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_and_test(spark: SparkSession, data_dir: str, settings: ForestSettings) -> tuple[DataFrame, tuple[int, int]]:
     """The held-out alerts with a newly trained and saved forest's ``probability``, and the training class sizes."""
-    rows = training_set_time_split(spark, data_dir)
+    rows = cut_lineage(training_set_time_split(spark, data_dir))
     prepared = prepare_training(rows.where(TRAIN), FOREST_FEATURES)
     forest = train_forest(prepared, settings, new_folder(spark, "forest"))
     return score_rows(rows.where(TEST), forest, output="probability"), prepared.class_sizes[1]

@@ -21,7 +21,8 @@ def write_report_csv(summary: DataFrame, path: str, *order) -> int:
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote."""
-    return spark.read.csv(path, schema, header=True, multiLine=True, escape='"', lineSep="\n")
+    # With the default null marker, the empty text, Spark would read a quoted empty field as null too.
+    return spark.read.csv(path, schema, header=True, multiLine=True, escape='"', lineSep="\n", nullValue="\0")
 
 
 def write_json_lines(documents: DataFrame, path: str) -> None:
