@@ -51,7 +51,9 @@ def _add_function(group, function: Callable, shared: Sequence[argparse.ArgumentP
 
 def build_parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--csv", metavar="FOLDER", help="write the whole result there instead of showing its first rows")
+    output.add_argument(
+        "--csv", metavar="FOLDER", help="write the whole result there instead of showing its first rows"
+    )
     output.add_argument("--rows", type=int, default=100, help="how many rows to show (default: %(default)s)")
     storage = argparse.ArgumentParser(add_help=False)
     storage.add_argument("--warehouse", required=True, metavar="FOLDER", help="where the tables are kept")

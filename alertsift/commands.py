@@ -12,6 +12,7 @@ from alertsift.functions.times import TimeWindow
 from alertsift.jobs import features, ingest, registry, scoring, training
 from alertsift.jobs.cycle import run_cycle
 from alertsift.jobs.dashboard import refresh_dashboard
+from alertsift.jobs.views import register_views
 from alertsift.ml.forest import BALANCED, WEIGHTED
 from alertsift.ml.splits import SEED, feature_names
 from alertsift.operators import evaluation, profiling
@@ -71,14 +72,24 @@ def refresh_alerts(warehouse: Warehouse) -> None:
 
 
 def refresh_features(warehouse: Warehouse) -> None:
-    """Derive rule features for new events and recount the burst features."""
+    """Derive rule and burst features for new events, and correct the hours that they fall in."""
+    features.refresh_features(warehouse)
+
+
+def refresh_rule_features(warehouse: Warehouse) -> None:
+    """Derive only the rule features for new events."""
     features.refresh_rule_features(warehouse)
-    features.update_burst_features(warehouse)
+
+
+def recount_bursts(warehouse: Warehouse, table: str = features.FEATURES) -> None:
+    """Recount the burst features of all alerts into a feature table."""
+    features.update_burst_features(warehouse, table)
 
 
 def refresh_service_features(warehouse: Warehouse, limit: int | None = None, model: str | None = None) -> None:
     """Derive service features for new events, adding null columns for whatever else a model lists."""
-    features.refresh_service_features(warehouse, limit, registry.require_model(warehouse, model).features if model else ())
+    expected = registry.require_model(warehouse, model).features if model else ()
+    features.refresh_service_features(warehouse, limit, expected)
 
 
 def train(
@@ -114,7 +125,9 @@ def cross_validate(warehouse: Warehouse, out: str, trees: int = WEIGHTED.trees,
     return training.cross_validate(labelled, feature_names(labelled), out, forests, folds)
 
 
-def evaluate(warehouse: Warehouse, out: str, models: Sequence[str] = FORESTS, table: str = features.FEATURES) -> DataFrame:
+def evaluate(
+    warehouse: Warehouse, out: str, models: Sequence[str] = FORESTS, table: str = features.FEATURES
+) -> DataFrame:
     """Report the current models' quality on held-out alerts and write their reliability bins as CSV."""
     loaded = {name: registry.require_model(warehouse, name) for name in models}
     rows = features.read_with_times(warehouse, table)
@@ -139,7 +152,9 @@ def score_new(
     scoring.score_new(warehouse, warehouse.read(table), FORESTS, Ladder(*cutoffs), batch_size, _or_nothing(publish))
 
 
-def rescore(warehouse: Warehouse, quantiles: Sequence[float] = CUTOFF_QUANTILES, table: str = features.FEATURES) -> None:
+def rescore(
+    warehouse: Warehouse, quantiles: Sequence[float] = CUTOFF_QUANTILES, table: str = features.FEATURES
+) -> None:
     """Replace both forests' stores by fresh scores of all alerts."""
     models = {name: registry.require_model(warehouse, name) for name in FORESTS}
     scoring.rescore_all(warehouse, warehouse.read(table), models, quantiles)
@@ -202,6 +217,20 @@ def show(warehouse: Warehouse, table: str, where: str | None = None, limit: int
     return restrict(ingest.read_alerts(warehouse) if table == "alerts" else warehouse.read(table), where, limit)
 
 
+def sql(warehouse: Warehouse, query: str) -> DataFrame:
+    """Run a Spark SQL query over the tables and their usual joins; SHOW VIEWS lists them."""
+    register_views(warehouse)
+    return warehouse.spark.sql(query)
+
+
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Rewrite a table that many small writes have fragmented, and list the folders that it no longer needs."""
+    stored = warehouse.table(table)
+    stored.compact()
+    for folder in stored.unused_folders():
+        log.info("unused: %s", folder)
+
+
 def profile(warehouse: Warehouse, table: str) -> DataFrame:
     """Profile a stored table by the columns it has."""
     rows = warehouse.read(table)
@@ -226,7 +255,8 @@ def watch_feed(
     if lateness:
         query = live_ingest.load_alerts_with_bounded_memory(warehouse, lines, options, lateness, mapping)
     elif model:
-        query = live_ingest.load_and_score_alerts(warehouse, registry.require_model(warehouse, model), lines, options, mapping)
+        loaded = registry.require_model(warehouse, model)
+        query = live_ingest.load_and_score_alerts(warehouse, loaded, lines, options, mapping)
     else:
         query = live_ingest.load_alerts(warehouse, lines, options, mapping)
     query.awaitTermination()
@@ -243,7 +273,8 @@ def watch_scores(
     """Score the events that arrive as Parquet files, into the published store."""
     alerts = to_alerts(feeds.watch_parquet(warehouse.spark, folder, SCHEMAS["alert_events"], files_per_batch))
     loaded, options = registry.require_model(warehouse, model), _stream_options(warehouse, "scores", every)
-    live_scoring.score_new_alerts(warehouse.scores("published"), loaded, alerts, options, Ladder(*cutoffs)).awaitTermination()
+    store = warehouse.scores("published")
+    live_scoring.score_new_alerts(store, loaded, alerts, options, Ladder(*cutoffs)).awaitTermination()
 
 
 def watch_staging(

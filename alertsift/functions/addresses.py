@@ -80,7 +80,8 @@ def _v4_within(number: str, blocks: Sequence[str]) -> str:
         host_bits = 32 - block.prefixlen
         by_host_bits[host_bits].append(f"{int(block[0]) >> host_bits}L")
     tests = (
-        f"array_contains(array({', '.join(heads)}), shiftright({number}, {bits}))" for bits, heads in by_host_bits.items()
+        f"array_contains(array({', '.join(heads)}), shiftright({number}, {bits}))"
+        for bits, heads in by_host_bits.items()
     )
     return f"({' OR '.join(tests)})"
 

@@ -8,6 +8,8 @@ BUCKETS = ("Critical", "High", "Medium", "Low")
 
 # The score quantiles from which a model's own Critical, High and Medium cutoffs are taken.
 CUTOFF_QUANTILES = (0.995, 0.99, 0.97)
+# How far apart tied cutoffs are moved.
+CUTOFF_GAP = 1e-6
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,11 @@ class Ladder:
         """Keep scores under a model's decision threshold out of Medium."""
         return self if threshold is None else replace(self, medium=max(self.medium, threshold))
 
+    def separated(self) -> "Ladder":
+        """Move tied cutoffs just apart, as the quantiles of heavily tied scores need."""
+        high = self.high if self.high < self.critical else max(self.medium, self.critical - CUTOFF_GAP)
+        return Ladder(self.critical, high, self.medium if self.medium < high else max(0.0, high - CUTOFF_GAP))
+
 
 # The fixed presets: for reports, the live scorer, anomaly scores and incremental batch scoring.
 REPORT = Ladder(0.90, 0.70, 0.40)

@@ -1,5 +1,6 @@
 """Alert times. They are ISO text in UTC and are handled as text, so the session's time zone plays no part."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -29,6 +30,15 @@ def hour_key(ts: str) -> str:
     return f"left({ts}, {UNIT_WIDTHS['hour']})"
 
 
+def in_hours(ts: str, hours: Collection[str | None]) -> str:
+    """Whether the ``hour_key`` is one of these. A range on the bare column lets Parquet skip other row groups."""
+    whole = sorted(hour for hour in hours if hour is not None and len(hour) == UNIT_WIDTHS["hour"])
+    conditions = [f"{ts} IS NULL" if hour is None else f"{ts} = {quoted(hour)}" for hour in set(hours) - set(whole)]
+    if whole:
+        conditions.append(f"{ts} >= {quoted(whole[0])} AND {hour_key(ts)} IN ({', '.join(map(quoted, whole))})")
+    return " OR ".join(conditions) or "false"
+
+
 def utc_now() -> str:
     return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
 

@@ -14,7 +14,9 @@ from alertsift.sources.warehouse import Warehouse, Written
 log = logging.getLogger(__name__)
 
 
-def run_cycle(warehouse: Warehouse, lines: DataFrame, model: str = "brf", field_map: FieldMap = STANDARD_MAP) -> Written:
+def run_cycle(
+    warehouse: Warehouse, lines: DataFrame, model: str = "brf", field_map: FieldMap = STANDARD_MAP
+) -> Written:
     """Load, refresh features, score what is new, publish, and rebuild the cases.
 
     Each stage finds its work by comparing stored tables, not by what the stage before just did. After a stop
@@ -22,9 +24,8 @@ def run_cycle(warehouse: Warehouse, lines: DataFrame, model: str = "brf", field_
     """
     scoring.check_publishable(model)
     ingest.load_alert_lines(warehouse, lines, field_map)
-    features.refresh_rule_features(warehouse)
-    current = features.update_burst_features(warehouse).rows
-    scoring.score_new(warehouse, current, [model], publish_model=model)
+    features.refresh_features(warehouse)
+    scoring.score_new(warehouse, warehouse.read(features.FEATURES), [model], publish_model=model)
     return rebuild_cases(warehouse)
 
 

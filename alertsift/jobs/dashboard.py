@@ -71,5 +71,6 @@ def refresh_dashboard(
             cases.where("rank = 1").selectExpr("model", "n AS top_case_size"),
         ]
     )
-    summary = tiles.groupBy("model").agg(*(F.expr(f"max({name}) AS {name}") for name in tiles.columns[1:]))
-    return Dashboard(one_row_each(summary, models, zeros=["total", *in_bucket, "surfaced"]), queue, cases, sources, trend)
+    merged = tiles.groupBy("model").agg(*(F.expr(f"max({name}) AS {name}") for name in tiles.columns[1:]))
+    summary = one_row_each(merged, models, zeros=["total", *in_bucket, "surfaced"])
+    return Dashboard(summary, queue, cases, sources, trend)

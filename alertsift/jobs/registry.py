@@ -4,12 +4,14 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertsift.ml.deployed import find_deployed
 from alertsift.ml.forest import Forest
+from alertsift.ml.importances import feature_importances
 from alertsift.ml.scoring import Model
 from alertsift.operators.evaluation import DEFAULT_THRESHOLD, ranking_quality
 from alertsift.operators.groups import stack
@@ -69,7 +71,7 @@ def latest_threshold(warehouse: Warehouse, model: str, default: float = DEFAULT_
 
 def record_importances(warehouse: Warehouse, forests: Mapping[str, Forest], trained_at: str) -> DataFrame:
     """Replace these models' feature importances, keeping other models' rows, and return the new ones."""
-    shares = side_by_side(warehouse.spark, *(forest.importances for forest in forests.values()))
+    shares = side_by_side(warehouse.spark, *(partial(feature_importances, forest) for forest in forests.values()))
     by_importance = Window.partitionBy("model").orderBy(F.desc("importance"), "feature")
     rows = stack(dict(zip(forests, shares))).withColumns(
         {"rank": F.row_number().over(by_importance), "trained_at": F.lit(trained_at)}
@@ -82,7 +84,7 @@ def record_importances(warehouse: Warehouse, forests: Mapping[str, Forest], trai
 def record_versions(warehouse: Warehouse, forests: Mapping[str, Forest], trained_at: str) -> None:
     """Make these forests the ones that ``available_models`` hands to the scoring jobs."""
     rows = [
-        (name, trained_at, forest.location, forest.threshold, list(forest.features), json.dumps(asdict(forest.settings)))
+        (name, trained_at, forest.location, forest.threshold, forest.features, json.dumps(asdict(forest.settings)))
         for name, forest in forests.items()
     ]
     _versions(warehouse).append(literal_rows(warehouse.spark, rows, _VERSIONS).coalesce(1))

@@ -96,7 +96,9 @@ def score_new(
 def _backlog(warehouse: Warehouse, features: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows that any of the stores lacks, computed once for all of them."""
     for name in names:
-        features = features.join(warehouse.scores(name).read().selectExpr("id", f"true AS `_done_{name}`"), "id", "left")
+        features = features.join(
+            warehouse.scores(name).read().selectExpr("id", f"true AS `_done_{name}`"), "id", "left"
+        )
     return cut_lineage(features.where(" OR ".join(f"`_done_{name}` IS NULL" for name in names)))
 
 
@@ -116,13 +118,18 @@ def replace_scores(
 
 
 def rescore_all(
-    warehouse: Warehouse, features: DataFrame, models: Mapping[str, Model], quantiles: Sequence[float] = CUTOFF_QUANTILES
+    warehouse: Warehouse,
+    features: DataFrame,
+    models: Mapping[str, Model],
+    quantiles: Sequence[float] = CUTOFF_QUANTILES,
 ) -> dict[str, Ladder]:
     """Score every alert with every model in one pass over the features, and replace the models' stores."""
     return replace_scores(warehouse, score_with_each(features, models), quantiles)
 
 
-def score_with_each(rows: DataFrame, models: Mapping[str, Model], keep: Sequence[str] = ("id",)) -> dict[str, DataFrame]:
+def score_with_each(
+    rows: DataFrame, models: Mapping[str, Model], keep: Sequence[str] = ("id",)
+) -> dict[str, DataFrame]:
     """Per model, the kept columns and its ``risk_score``, all backed by one checkpoint."""
     for name, model in models.items():
         rows = score_rows(rows, model, output=f"_score_{name}")

@@ -53,7 +53,8 @@ def batch_medians(rows: DataFrame, model: Model) -> GapPolicy:
     if not names:
         return _BEFORE_MEDIANS
     values = rows.selectExpr(f"posexplode(array({', '.join(model_inputs(rows, names))})) AS (place, value)")
-    medians = {names[row.place]: row.quantiles[0] for row in exact_quantiles(values, "value", [0.5], ["place"]).collect()}
+    found = exact_quantiles(values, "value", [0.5], ["place"]).collect()
+    medians = {names[row.place]: row.quantiles[0] for row in found}
     return replace(_BEFORE_MEDIANS, by_feature={**_BEFORE_MEDIANS.by_feature, **medians})
 
 

@@ -61,7 +61,8 @@ def stratified_folds(labelled: DataFrame, folds: int = 5, seed: int = SEED) -> D
     """Add a random ``fold`` from 1, dealing each class out like cards."""
     if folds < 2:
         raise ValueError("at least two folds are needed")
-    return _shuffled(labelled, seed).withColumn("fold", F.expr(f"int((rank - 1) % {folds}) + 1")).drop("rank", "group_size")
+    fold = F.expr(f"int((rank - 1) % {folds}) + 1")
+    return _shuffled(labelled, seed).withColumn("fold", fold).drop("rank", "group_size")
 
 
 def holdout_split(labelled: DataFrame, time_column: str | None = None) -> DataFrame:

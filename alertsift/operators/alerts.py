@@ -78,19 +78,24 @@ def alert_listing(events: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def harmonize_scores(store: DataFrame) -> DataFrame:
-    """One ``score`` and ``bucket`` per row, whichever generation of columns the row was written with."""
+    """One ``score`` and ``bucket`` per row, whichever generation of columns the row or the store was written with."""
+
+    def first_of(*names: str, default: str = "NULL") -> str:
+        return f"coalesce({', '.join([*(name for name in names if name in store.columns), default])})"
+
     return store.selectExpr(
         "id",
-        "coalesce(risk_score, score, pred_proba) AS score",
-        "coalesce(risk_bucket, bucket) AS bucket",
+        f"{first_of('risk_score', 'score', 'pred_proba')} AS score",
+        f"{first_of('risk_bucket', 'bucket')} AS bucket",
         "scored_at",
-        "coalesce(actual, 0) AS actual",
+        f"{first_of('actual', default='0')} AS actual",
     )
 
 
 def with_event_details(scores: DataFrame, events: DataFrame) -> DataFrame:
     """Attach each score's alert where it still exists."""
-    return scores.join(events.selectExpr("id", *EVENT_DETAILS), "id", "left").selectExpr(*scores.columns, *EVENT_DETAILS)
+    details = events.selectExpr("id", *EVENT_DETAILS)
+    return scores.join(details, "id", "left").selectExpr(*scores.columns, *EVENT_DETAILS)
 
 
 def verdicts(labels: DataFrame) -> DataFrame:

@@ -19,7 +19,9 @@ BINS_PER_LOGIT = 128
 LOGIT_LIMIT = 40
 
 
-def threshold_metrics(predictions: DataFrame, models: Sequence[str], threshold: float = OPERATING_THRESHOLD) -> DataFrame:
+def threshold_metrics(
+    predictions: DataFrame, models: Sequence[str], threshold: float = OPERATING_THRESHOLD
+) -> DataFrame:
     """Precision, recall and F1 of flagging from ``threshold``, and the span of ``ts``. Undefined ratios are null."""
     flagged = f"risk_score >= {double(threshold)}"
     counts = predictions.groupBy("model").agg(

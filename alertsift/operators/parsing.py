@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertsift.functions.json_values import DOCUMENT, JsonValue, with_json_object
-from alertsift.functions.text import flag, quoted, stripped
-from alertsift.operators.keyed import first_per_key, pending
+from alertsift.functions.text import quoted, stripped
+from alertsift.operators.groups import stack
+from alertsift.operators.keyed import BatchIds, first_per_key, pending
 from alertsift.sources.field_map import NETWORK_EVENT_MAP, STANDARD_MAP, FieldMap
 from alertsift.sources.scratch import cut_lineage, literal_rows
 
@@ -35,7 +36,9 @@ def parse_alert_lines(lines: DataFrame, field_map: FieldMap = STANDARD_MAP) -> D
     if "id" not in field_map.columns:
         raise ValueError("a field map for alerts needs an id column")
     documents = with_json_object(_non_blank(lines), "line")
-    flat = field_map.flatten(documents, DOCUMENT, "line_no AS _line_no", "file_name AS _file", "line AS _line", "is_object")
+    flat = field_map.flatten(
+        documents, DOCUMENT, "line_no AS _line_no", "file_name AS _file", "line AS _line", "is_object"
+    )
     is_good = "is_object AND coalesce(id, '') != ''"
     return flat.selectExpr(
         "_line_no AS line_no",
@@ -51,9 +54,14 @@ def good_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("id IS NOT NULL")
 
 
+def first_lines(parsed: DataFrame) -> DataFrame:
+    """Each ``id`` with the ``alert`` of its first good line."""
+    return first_per_key(good_lines(parsed).select("id", "line_no", "alert"), ["id"], "line_no")
+
+
 def new_alerts(parsed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The alert of the first good line of each id that is not stored yet."""
-    first = first_per_key(good_lines(parsed).select("id", "line_no", "alert"), ["id"], "line_no")
+    """The alerts to insert: those of ``first_lines`` that are not stored yet."""
+    first = first_lines(parsed)
     return (first if stored is None else pending(first, stored)).select("alert.*")
 
 
@@ -78,7 +86,8 @@ def load_report(lines: DataFrame, stored: DataFrame) -> DataFrame:
             f"if(is_object, nullif({DOCUMENT.at('id').string()}, ''), NULL) AS id",
         )
     )
-    winners = pending(first_per_key(good_lines(ids), ["id"], "line_no"), stored)
+    good = good_lines(ids)
+    winners = pending(first_per_key(good, ["id"], "line_no"), BatchIds.of(good).candidates_in(stored))
     tallies = ids.selectExpr("file_name", "is_filled", "id IS NOT NULL AS is_good", "false AS is_inserted").union(
         winners.selectExpr("file_name", "false", "false", "true")
     )
@@ -153,25 +162,38 @@ def bundle_alerts(parsed: DataFrame) -> DataFrame:
 
 
 def field_coverage(lines: DataFrame) -> DataFrame:
-    """How many distinct objects carry, and fill, each top-level key and each network field under ``data``."""
+    """How many distinct objects carry, and fill, each top-level key and each network field under ``data``.
+
+    Objects are reduced to their hash and their key lists before the shuffle, and counted per such shape.
+    """
     as_map = "map<string, string>"
-    objects = (
-        with_json_object(_non_blank(lines.select("line")).distinct(), "line")
+    network = f"map_filter(data, (key, value) -> key IN ({', '.join(map(quoted, NETWORK_FIELDS))}))"
+    key_lists = {
+        f"{scope}_{tally}": f"map_keys({chosen})"
+        for scope, fields in {"top": "top", "data": network}.items()
+        for tally, chosen in {"present": fields, "filled": f"map_filter({fields}, (key, value) -> value != '')"}.items()
+    }
+    shapes = cut_lineage(
+        with_json_object(_non_blank(lines), "line")
         .where("is_object")
-        .selectExpr(f"{DOCUMENT.get(as_map)} AS top", f"{DOCUMENT.at('data').get(as_map)} AS data")
+        .selectExpr("line", f"{DOCUMENT.get(as_map)} AS top", f"{DOCUMENT.at('data').get(as_map)} AS data")
+        .selectExpr("unhex(sha2(line, 256))", *(f"{keys} AS {name}" for name, keys in key_lists.items()))
+        .distinct()
+        .groupBy(*key_lists)
+        .count()
     )
-    network = f"map_filter(coalesce(data, map()), (key, value) -> key IN ({', '.join(map(quoted, NETWORK_FIELDS))}))"
-    entries = (
-        f"transform(map_entries({fields}), "
-        f"entry -> struct('{scope}' AS scope, entry.key AS field, 1 AS present, {flag("entry.value != ''")} AS filled))"
-        for scope, fields in {"top": "top", "data": network, "object": "map('', '')"}.items()
+    total = shapes.selectExpr("coalesce(sum(count), 0)").first()[0]
+    seen = stack(
+        {
+            scope: shapes.selectExpr(f"explode({scope}_present) AS field", "count", f"{scope}_filled AS filled")
+            for scope in ("top", "data")
+        },
+        "scope",
     )
-    seen = objects.selectExpr(f"inline(concat({', '.join(entries)}))")
-    always = literal_rows(lines.sparkSession, [("data", name, 0, 0) for name in NETWORK_FIELDS], seen.schema)
-    counts = cut_lineage(
+    always = literal_rows(lines.sparkSession, [("data", name, 0, []) for name in NETWORK_FIELDS], seen.schema)
+    return (
         seen.union(always)
         .groupBy("scope", "field")
-        .agg(F.expr("sum(present) AS n_present"), F.expr("sum(filled) AS n_filled"))
+        .agg(F.expr("sum(count) AS n_present"), F.expr("sum(if(array_contains(filled, field), count, 0)) AS n_filled"))
+        .selectExpr("*", f"try_divide(n_present, {total}) AS share")
     )
-    total = counts.where("scope = 'object'").selectExpr("coalesce(sum(n_present), 0)").first()[0]
-    return counts.where("scope != 'object'").selectExpr("*", f"try_divide(n_present, {total}) AS share")

@@ -24,7 +24,9 @@ def profile_table(table: DataFrame, newest: int = 5, top_addresses: int = 10) ->
         buckets = table.fillna("UNBUCKETED", ["risk_bucket"]).groupBy("risk_bucket").count()
         lists.append(buckets.selectExpr(_line("bucket", "risk_bucket", "count")))
     if "risk_score" in table.columns:
-        figures += [_line("score", f"'{name}'", value=f"round({name}(risk_score), 3)") for name in ("avg", "min", "max")]
+        figures += [
+            _line("score", f"'{name}'", value=f"round({name}(risk_score), 3)") for name in ("avg", "min", "max")
+        ]
         figures.append(_line("score", "'scored'", "count(risk_score)"))
         figures.append(_line("score", "'unscored'", "count(*) - count(risk_score)"))
     for name in (name for name in ADDRESS_COLUMNS if name in table.columns):

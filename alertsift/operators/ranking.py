@@ -1,12 +1,12 @@
 """How many attacks an analyst finds who works from the top of each ranking."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate, repeat, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertsift.functions.text import double, ratio
+from alertsift.functions.text import double, quoted, ratio
 from alertsift.operators.groups import one_row_each
 from alertsift.operators.ordering import with_rank, with_running_sums
 
@@ -14,10 +14,18 @@ from alertsift.operators.ordering import with_rank, with_running_sums
 BASELINE = "baseline"
 
 
-def contenders(labelled: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each ``method``'s alerts with the ``sort_value`` it orders them by. A model ranks only those it has a row for."""
-    by_level = labelled.selectExpr(f"'{BASELINE}' AS method", "id", "double(rule_level) AS sort_value", "is_important")
-    return by_level.union(labelled.join(scores, "id").select("model", "id", "risk_score", "is_important"))
+def contenders(labelled: DataFrame, stores: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``method``'s alerts with the ``sort_value`` it orders them by. A model ranks only those it has a row for.
+
+    The stores are joined side by side, so that every table is shuffled once.
+    """
+    entries = [f"struct('{BASELINE}' AS method, double(rule_level) AS sort_value)"]
+    for place, (model, store) in enumerate(stores.items()):
+        entry = f"struct({quoted(model)} AS method, risk_score AS sort_value) AS _entry_{place}"
+        labelled = labelled.join(store.selectExpr("id", entry), "id", "left")
+        entries.append(f"_entry_{place}")
+    rows = labelled.selectExpr("id", "is_important", f"inline(array({', '.join(entries)}))")
+    return rows.where("method IS NOT NULL").select("method", "id", "sort_value", "is_important")
 
 
 def _best_first() -> list:
@@ -64,7 +72,9 @@ def topk_metrics(candidates: DataFrame, models: Sequence[str], share: float = 0.
     found = one_row_each(_found_in_top(candidates, [share]), [BASELINE, *models], zeros=counts, tag="method")
     precision = ratio("topk_important", "topk_count")
     lift = ratio(precision, "try_divide(important, total)")
-    return found.selectExpr("method", *counts, _RECALL, f"bround({precision}, 4) AS precision", f"bround({lift}, 2) AS lift")
+    return found.selectExpr(
+        "method", *counts, _RECALL, f"bround({precision}, 4) AS precision", f"bround({lift}, 2) AS lift"
+    )
 
 
 def _beside_baseline(metrics: DataFrame, column: str) -> DataFrame:

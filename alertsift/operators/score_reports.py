@@ -61,7 +61,9 @@ def score_summary(scores: DataFrame, models: Sequence[str]) -> DataFrame:
         F.expr("max(risk_score) AS greatest"),
     )
     twice = buckets.selectExpr("*", "explode(array(false, true)) AS is_total")
-    empty = literal_rows(scores.sparkSession, [(m, True, 0) for m in models], "model string, is_total boolean, n bigint")
+    empty = literal_rows(
+        scores.sparkSession, [(m, True, 0) for m in models], "model string, is_total boolean, n bigint"
+    )
     return (
         twice.unionByName(empty, allowMissingColumns=True)
         .groupBy("model", "is_total", F.expr("if(is_total, NULL, risk_bucket) AS risk_bucket"))

@@ -1,7 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks balanced when one key, or one file, holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
@@ -54,7 +55,7 @@ def heavy_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
         for row in largest
         if not row["_is_total"] and row["_n"] * slots >= total
     ]
-    return literal_rows(rows.sparkSession, heavy, StructType(list(keys.schema)).add("_ways", "integer")) if heavy else None
+    return literal_rows(rows.sparkSession, heavy, keys.selectExpr("*", "0 AS _ways").schema) if heavy else None
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -83,13 +84,24 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, size: int | None =
     return rows.join(F.broadcast(lookup), key, "left") if fits_broadcast(size) else salted_join(rows, lookup, key)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that would keep most cores idle, before costly row-level work. Large inputs pass untouched."""
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal out a scan that would keep most cores idle, before costly row-level work. Large inputs pass untouched.
+
+    Dealing by a key saves the sort that Spark needs to deal rows in turn repeatably.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
-        return rows
     busy = rows.rdd.getNumPartitions()
-    if 2 * busy > cores:
-        # A file is split by bytes, but only the splits in which a row group starts get any rows.
+    if cores / 2 < busy <= cores:
+        # A file is split by bytes, but only the splits that hold a row group get any rows.
         busy = rows.select(F.spark_partition_id()).distinct().count()
-    return rows if 2 * busy > cores else rows.repartition(cores)
+    return rows if busy > cores / 2 else rows.repartition(cores, *unique_key)
+
+
+def thinned(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch. Streaming deduplication has no such step before its shuffle."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema.toNullable())

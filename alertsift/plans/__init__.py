@@ -1,5 +1,5 @@
 """Ready-made runs over a folder of tables: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A plan never writes to ``data_dir``. Those that store something do so in a fresh warehouse under
-``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in DuckDB's SQL, for the tests.
+A plan never writes to ``data_dir``. What it stores goes to a new folder under ``spark.checkpoint.dir``, or to ``out``
+where a plan takes one. The ``*_sql`` modules state the same results in DuckDB's SQL, for the tests.
 """

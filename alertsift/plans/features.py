@@ -34,14 +34,14 @@ def update_burst_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_address_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert's endpoints as numbers and private-range flags."""
-    events = spread(inputs.events(spark, data_dir))
+    events = inputs.spread_events(spark, data_dir)
     return features.with_endpoint_features(events).select("id", *features.ADDRESS_FEATURES)
 
 
 def online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of the live model for each staged alert, before any gap is filled."""
     listed = load_deployed(spark, data_dir, "online")["online"].features
-    return features.online_features(spread(read_table(spark, data_dir, "alert_staging")), listed)
+    return features.online_features(spread(read_table(spark, data_dir, "alert_staging"), "id"), listed)
 
 
 def enrich_techniques(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,9 +63,11 @@ def with_addresses(rows: str, source: str, destination: str) -> str:
             CASE WHEN is_v6 THEN regexp_replace(address, '%[^%/]+$', '') ELSE address END AS bare,
             string_split(string_split(bare, ':')[-1], '.') AS octets,
             CASE WHEN len(octets) = 4 AND len([o FOR o IN octets IF try_cast(o AS UTINYINT)::VARCHAR = o]) = 4
-                THEN list_reduce([try_cast(o AS UTINYINT)::UHUGEINT FOR o IN octets], lambda a, b: a * 256::UHUGEINT + b)
+                THEN list_reduce([try_cast(o AS UTINYINT)::UHUGEINT FOR o IN octets],
+                    lambda a, b: a * 256::UHUGEINT + b)
             END AS quad,
-            string_split(CASE WHEN quad IS NULL THEN bare ELSE regexp_replace(bare, '[^:]+$', '0:0') END, '::') AS halves,
+            string_split(CASE WHEN quad IS NULL THEN bare ELSE regexp_replace(bare, '[^:]+$', '0:0') END, '::')
+                AS halves,
             coalesce(string_split(nullif(halves[1], ''), ':'), []) AS head,
             coalesce(string_split(nullif(halves[2], ''), ':'), []) AS tail,
             CASE WHEN len(halves) = 1 THEN head WHEN len(halves) = 2 AND len(head) + len(tail) < 8
@@ -74,8 +76,8 @@ def with_addresses(rows: str, source: str, destination: str) -> str:
     ), numbers AS (
         SELECT address, is_v6, CASE WHEN NOT is_v6 THEN quad
             WHEN len(hextets) = 8 AND len([h FOR h IN hextets IF regexp_full_match(h, '[0-9a-fA-F]{{1,4}}')]) = 8
-            THEN list_reduce([try_cast('0x' || h AS INT)::UHUGEINT FOR h IN hextets], lambda a, b: a * 65536::UHUGEINT + b)
-                + coalesce(quad, 0::UHUGEINT) END AS number
+            THEN list_reduce([try_cast('0x' || h AS INT)::UHUGEINT FOR h IN hextets],
+                lambda a, b: a * 65536::UHUGEINT + b) + coalesce(quad, 0::UHUGEINT) END AS number
         FROM texts
     ), parsed AS (
         SELECT address, number::VARCHAR::DOUBLE AS as_double, CASE

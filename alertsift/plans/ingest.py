@@ -10,7 +10,7 @@ from alertsift.operators.alerts import merge_feeds
 from alertsift.operators.groups import stack
 from alertsift.operators.skew import spread
 from alertsift.plans import inputs
-from alertsift.sources.catalog import read_table
+from alertsift.sources.catalog import read_table, table_path
 from alertsift.sources.field_map import SENSOR_FIRST_MAP, FieldMap
 from alertsift.sources.scratch import new_folder
 from alertsift.sources.warehouse import Warehouse
@@ -41,9 +41,9 @@ def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.rejects(parsing.parse_alert_lines(inputs.feed(spark, data_dir)), "file_name", "line_no")
 
 
-def archive_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_distinct_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Archive each distinct line of the feed once and return the archive's index."""
-    return ingest.archive_lines(read_table(spark, data_dir, "alert_lines"), new_folder(spark, "archive")).rows
+    return ingest.archive_lines(read_table(spark, data_dir, "alert_lines"), out or new_folder(spark, "archive")).rows
 
 
 def ingest_sensor_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def ingest_sensor_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_alert_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exported alert documents, one row with a stable id per distinct record."""
-    return ingest.load_bundles(Warehouse.fresh(spark), spread(read_table(spark, data_dir, "alert_bundles"))).rows
+    bundles = spread(read_table(spark, data_dir, "alert_bundles"), "bundle_no")
+    return ingest.load_bundles(Warehouse.fresh(spark), bundles).rows
 
 
 def materialize_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +71,12 @@ def merge_inbox_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the feed really carries; the first step in writing a field map."""
-    return parsing.field_coverage(read_table(spark, data_dir, "alert_lines"))
+    return parsing.field_coverage(inputs.feed(spark, data_dir))
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, time range, buckets, scores and busiest addresses of each stored table. Their schemas are logged."""
-    tables = {name: read_table(spark, data_dir, name) for name in PROFILED_TABLES}
+    tables = {name: spark.read.parquet(table_path(data_dir, name)) for name in PROFILED_TABLES}
     for name, table in tables.items():
         log.info("%s: %s", name, profiling.describe_columns(table))
     return stack({name: profiling.profile_table(table) for name, table in tables.items()}, "table_name")

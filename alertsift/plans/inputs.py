@@ -19,6 +19,11 @@ def events(spark: SparkSession, data_dir: str, since: Bound = None, until: Bound
     return rows.where(TimeWindow(since, until).holds()) if since or until else rows
 
 
+def spread_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events, for plans that do much work per row."""
+    return spread(events(spark, data_dir), "id")
+
+
 def alerts(spark: SparkSession, data_dir: str, since: Bound = None, until: Bound = None) -> DataFrame:
     return to_alerts(events(spark, data_dir, since, until))
 
@@ -28,7 +33,7 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "alert_lines"))
+    return spread(read_table(spark, data_dir, "alert_lines"), "line_no")
 
 
 def store(spark: SparkSession, data_dir: str, model: str = "published") -> DataFrame:

@@ -49,7 +49,7 @@ def top_false_positive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _contenders(spark: SparkSession, data_dir: str, since: Bound, until: Bound) -> DataFrame:
     labelled = inputs.labelled_events(spark, data_dir, since, until)
-    return ranking.contenders(labelled, inputs.stores(spark, data_dir, FORESTS))
+    return ranking.contenders(labelled, {model: inputs.store(spark, data_dir, model) for model in FORESTS})
 
 
 def rank_labelled_alerts(spark: SparkSession, data_dir: str, since: Bound = None, until: Bound = None) -> DataFrame:
@@ -66,12 +66,17 @@ def cumulative_recall(
 
 
 def topk_report(
-    spark: SparkSession, data_dir: str, share: float = 0.10, since: Bound = None, until: Bound = None
+    spark: SparkSession,
+    data_dir: str,
+    share: float = 0.10,
+    since: Bound = None,
+    until: Bound = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Recall, precision and lift at the top of each ranking, also exported as CSV."""
     metrics = pinned(ranking.topk_metrics(_contenders(spark, data_dir, since, until), FORESTS, share))
     baseline_first = F.array_position(F.lit([ranking.BASELINE, *FORESTS]), F.col("method"))
-    write_report_csv(metrics, new_folder(spark, "topk"), baseline_first)
+    write_report_csv(metrics, out or new_folder(spark, "topk"), baseline_first)
     return metrics
 
 
@@ -98,7 +103,8 @@ def threshold_metrics(
     until: Bound = None,
 ) -> DataFrame:
     """Precision, recall and F1 of each store at the operating threshold."""
-    return evaluation.threshold_metrics(inputs.labelled_scores(spark, data_dir, STORES, since, until), STORES, threshold)
+    predictions = inputs.labelled_scores(spark, data_dir, STORES, since, until)
+    return evaluation.threshold_metrics(predictions, STORES, threshold)
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from alertsift.jobs import scoring
 from alertsift.ml.deployed import load_deployed
 from alertsift.operators import quantiles, score_reports, triage
 from alertsift.operators.groups import stack
-from alertsift.operators.skew import spread
 from alertsift.operators.techniques import with_techniques
 from alertsift.plans import inputs
 from alertsift.sources.catalog import FORESTS, SCORE_SCHEMA, STORES, read_table
@@ -47,20 +46,20 @@ def publish_scores_with_backup(spark: SparkSession, data_dir: str, model: str =
 
 
 def _tagged_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_techniques(spread(inputs.events(spark, data_dir)), read_table(spark, data_dir, "technique_lookup"))
+    return with_techniques(inputs.spread_events(spark, data_dir), read_table(spark, data_dir, "technique_lookup"))
 
 
-def score_table_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_table_to_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score all events with the batch model, tolerating gaps, and export them as CSV."""
-    model = load_deployed(spark, data_dir, "batch")["batch"]
+    model, out = load_deployed(spark, data_dir, "batch")["batch"], out or new_folder(spark, "scores")
     keep = ("id", "ts", "rule_description", "srcip")
-    return scoring.export_scores(_tagged_events(spark, data_dir), model, new_folder(spark, "scores"), keep=keep).rows
+    return scoring.export_scores(_tagged_events(spark, data_dir), model, out, keep=keep).rows
 
 
-def score_table_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_table_strict(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score all events with the batch model, filling gaps with medians, and export them with their techniques."""
-    model = load_deployed(spark, data_dir, "batch")["batch"]
-    return scoring.export_scores_strictly(_tagged_events(spark, data_dir), model, new_folder(spark, "scores")).rows
+    model, out = load_deployed(spark, data_dir, "batch")["batch"], out or new_folder(spark, "scores")
+    return scoring.export_scores_strictly(_tagged_events(spark, data_dir), model, out).rows
 
 
 def quantile_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ def _codes(null_text: str) -> str:
 
 _NUMBERS = ("rule_level", "rule_firedtimes", "dstport")
 _LENIENT_INPUTS = f"""(
-    SELECT id, {", ".join(_NUMBERS)}, srcip_int, dstip_int, missing_id AS mitre_missing, {_codes("NULL")} FROM tagged)"""
+    SELECT id, {", ".join(_NUMBERS)}, srcip_int, dstip_int, missing_id AS mitre_missing, {_codes("NULL")}
+    FROM tagged)"""
 _STRICT_INPUTS = f"""(
     SELECT id, {", ".join(f"coalesce({name}, median({name}) OVER ()) AS {name}" for name in _NUMBERS)},
         coalesce(srcip_int, -1) AS srcip_int, coalesce(dstip_int, -1) AS dstip_int, missing_any AS mitre_missing,

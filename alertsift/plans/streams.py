@@ -71,12 +71,14 @@ def stream_burst_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running per-minute risk trend after streaming all events."""
     warehouse = Warehouse.fresh(spark)
-    drain(partial(rollups.keep_score_trend, warehouse, inputs.store(spark, data_dir)), _arriving_alerts(spark, data_dir))
+    job = partial(rollups.keep_score_trend, warehouse, inputs.store(spark, data_dir))
+    drain(job, _arriving_alerts(spark, data_dir))
     return warehouse.read(rollups.SCORE_TREND)
 
 
 def stream_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running case table after streaming all events."""
     warehouse = Warehouse.fresh(spark)
-    drain(partial(rollups.keep_cases, warehouse, inputs.store(spark, data_dir)), _arriving_alerts(spark, data_dir))
+    job = partial(rollups.keep_cases, warehouse, inputs.store(spark, data_dir))
+    drain(job, _arriving_alerts(spark, data_dir))
     return warehouse.read(rollups.CASES)

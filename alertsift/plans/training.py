@@ -18,7 +18,6 @@ from alertsift.operators import evaluation
 from alertsift.operators.alerts import with_labels, with_scores
 from alertsift.operators.bursts import FOREST_FEATURES
 from alertsift.operators.features import rule_features
-from alertsift.operators.skew import spread
 from alertsift.plans import inputs
 from alertsift.session import side_by_side
 from alertsift.sources.catalog import FORESTS
@@ -46,7 +45,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.stratified_folds(inputs.labelled_events(spark, data_dir).select("id", "is_important"))
 
 
-def fit_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_imputer(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Learn and save what stands in for each raw column's gaps, and count those gaps."""
     ports = (f"{leading_integer('srcport')} AS src_port", f"{leading_integer('dstport')} AS dst_port")
     names = (*IMPUTED_NUMBERS, *IMPUTED_CATEGORIES)
@@ -54,13 +53,13 @@ def fit_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cut_lineage(divided.selectExpr("*", *ports).selectExpr("split", *names))
     fills = preparation.fit_fills(rows.where(TRAIN), IMPUTED_NUMBERS, IMPUTED_CATEGORIES)
     report = preparation.missing_counts(rows, names).join(F.broadcast(fills), "feature", "left")
-    saved = Warehouse.fresh(spark).table("fills", ["feature"]).replace(report)
+    saved = Warehouse(spark, out or new_folder(spark, "imputer")).table("fills", ["feature"]).replace(report)
     return saved.rows.select("feature", "fill_number", "fill_text", "missing_train", "missing_test")
 
 
-def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_categories(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Learn and save vocabularies for the text columns, and encode every labelled alert with them."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = Warehouse(spark, out or new_folder(spark, "encoder"))
     divided = splits.time_split(inputs.labelled_events(spark, data_dir))
     rows = cut_lineage(divided.select("id", "split", *ENCODED_CATEGORIES))
     train = rows.where(TRAIN)
@@ -76,24 +75,26 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.selectExpr("id", "split", *(f"{name} AS {name}_code" for name in ENCODED_CATEGORIES))
 
 
-def _train_and_test(spark: SparkSession, data_dir: str, settings: ForestSettings) -> tuple[DataFrame, tuple[int, int]]:
+def _train_and_test(
+    spark: SparkSession, data_dir: str, settings: ForestSettings, out: str | None
+) -> tuple[DataFrame, tuple[int, int]]:
     """The held-out alerts with a newly trained and saved forest's ``probability``, and the training class sizes."""
     rows = cut_lineage(training_set_time_split(spark, data_dir))
     prepared = prepare_training(rows.where(TRAIN), FOREST_FEATURES)
-    forest = train_forest(prepared, settings, new_folder(spark, "forest"))
+    forest = train_forest(prepared, settings, out or new_folder(spark, "forest"))
     return score_rows(rows.where(TEST), forest, output="probability"), prepared.class_sizes[1]
 
 
-def train_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_weighted_forest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train and save the class-weighted forest, and score the held-out alerts."""
-    tested, sizes = _train_and_test(spark, data_dir, WEIGHTED)
+    tested, sizes = _train_and_test(spark, data_dir, WEIGHTED, out)
     weight = F.lit(class_weights(sizes)).cast("array<double>")[F.col("is_important")]
     return tested.select("id", "is_important", weight.alias("class_weight"), "probability")
 
 
-def train_balanced_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_balanced_forest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train and save the balanced forest, and score the held-out alerts."""
-    tested, sizes = _train_and_test(spark, data_dir, BALANCED)
+    tested, sizes = _train_and_test(spark, data_dir, BALANCED, out)
     return tested.selectExpr("id", "is_important", f"{min(sizes)}L AS rows_per_class", "probability")
 
 
@@ -108,10 +109,10 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.record_importances(warehouse, dict(zip(runs, side_by_side(spark, *runs.values()))), utc_now())
 
 
-def cross_validate_forests(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_forests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Both forests' quality on each of five stratified folds, also exported as CSV."""
     labelled = inputs.labelled_features(spark, data_dir)
-    return training.cross_validate(labelled, FOREST_FEATURES, new_folder(spark, "cross-validation"))
+    return training.cross_validate(labelled, FOREST_FEATURES, out or new_folder(spark, "cross-validation"))
 
 
 def train_evaluate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,40 +123,42 @@ def train_evaluate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and store how unusual each alert is, using no labels."""
-    return scoring.score_anomalies(Warehouse.fresh(spark), rule_features(spread(inputs.events(spark, data_dir)))).rows
+    return scoring.score_anomalies(Warehouse.fresh(spark), rule_features(inputs.spread_events(spark, data_dir))).rows
 
 
-def _fit_and_save(spark: SparkSession, data_dir: str, method: str) -> tuple[DataFrame, dict]:
+def _fit_and_save(spark: SparkSession, data_dir: str, method: str, out: str | None) -> tuple[DataFrame, dict]:
     predictions = with_labels(inputs.stores(spark, data_dir, FORESTS), inputs.labels(spark, data_dir))
     counts = cut_lineage(evaluation.score_counts(predictions))
     maps = calibration.fit_calibrators(counts, method)
-    calibration.save_calibrators(spark, new_folder(spark, method), maps)
+    calibration.save_calibrators(spark, out or new_folder(spark, method), maps)
     return counts, maps
 
 
-def calibrate_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_isotonic(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fit and save each forest's monotone map from stored score to attack rate; returns it at every distinct score."""
-    counts, maps = _fit_and_save(spark, data_dir, "isotonic")
+    counts, maps = _fit_and_save(spark, data_dir, "isotonic", out)
     own_map = [F.when(F.col("model") == model, fitted("risk_score")) for model, fitted in maps.items()]
     return counts.withColumn("calibrated", F.coalesce(*own_map, F.expr("double(NULL)")))
 
 
-def calibrate_sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_sigmoid(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fit and save each forest's logistic map from stored score to attack probability."""
-    return calibration.sigmoid_report(*_fit_and_save(spark, data_dir, "sigmoid"), FORESTS)
+    return calibration.sigmoid_report(*_fit_and_save(spark, data_dir, "sigmoid", out), FORESTS)
 
 
-def holdout_calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_calibration_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Whether the deployed forests' scores match the attack rates on held-out alerts, also exported as CSV."""
     models = load_deployed(spark, data_dir, *FORESTS)
-    tested = training.holdout_predictions(inputs.forest_features(spark, data_dir), inputs.labels(spark, data_dir), models)
-    return training.export_reliability(tested, FORESTS, new_folder(spark, "reliability"))
+    features, labels = inputs.forest_features(spark, data_dir), inputs.labels(spark, data_dir)
+    tested = training.holdout_predictions(features, labels, models)
+    return training.export_reliability(tested, FORESTS, out or new_folder(spark, "reliability"))
 
 
 def holdout_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed forests' confusion matrices and per-class quality on held-out alerts."""
     models = load_deployed(spark, data_dir, *FORESTS)
-    tested = training.holdout_predictions(inputs.forest_features(spark, data_dir), inputs.labels(spark, data_dir), models)
+    features, labels = inputs.forest_features(spark, data_dir), inputs.labels(spark, data_dir)
+    tested = training.holdout_predictions(features, labels, models)
     return evaluation.classification_report(evaluation.confusion_counts(tested, training.decision_thresholds(models)))
 
 

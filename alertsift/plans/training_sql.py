@@ -6,12 +6,14 @@ from alertsift.plans.quality_sql import ranking_quality
 from alertsift.plans.scoring_sql import forest_scores
 
 TRAINING_SET_TIME_SPLIT = f"""
-SELECT * FROM (SELECT id, ts, split, is_important FROM {TIME_SPLIT}) JOIN {forest_features("alert_events")} USING (id)"""
+SELECT * FROM (SELECT id, ts, split, is_important FROM {TIME_SPLIT})
+JOIN {forest_features("alert_events")} USING (id)"""
 
 
 def _mode(name: str) -> str:
     return f"""(
-        SELECT {name} FROM divided WHERE split = 'train' AND {name} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
+        SELECT {name} FROM divided WHERE split = 'train' AND {name} IS NOT NULL
+        GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
 
 
 def _fill(name: str, number: str, text: str) -> str:
@@ -60,11 +62,14 @@ SELECT model, least(floor(10 * risk_score), 9)::INT AS bin, count(*) AS n, avg(r
     avg(is_important) AS hit_rate, (bin + 0.5::DOUBLE) / 10 AS center
 FROM tested GROUP BY model, bin"""
 
+_MEANS = [f"coalesce(sum(weight * {name}) / nullif(sum(weight), 0), 0)" for name in ("precision", "recall", "f1")]
+
 HOLDOUT_CLASSIFICATION_REPORT = f"""
 WITH {_HELD_OUT},
 counted AS (
     SELECT model, is_important::VARCHAR AS label, threshold, count(risk_score) AS support,
-        count(*) FILTER (risk_score < threshold) AS predicted_0, count(*) FILTER (risk_score >= threshold) AS predicted_1
+        count(*) FILTER (risk_score < threshold) AS predicted_0,
+        count(*) FILTER (risk_score >= threshold) AS predicted_1
     FROM (SELECT model, coalesce(best_thr, 0.5) AS threshold, unnest([0, 1]) AS is_important FROM saved_models
           WHERE model IN ('rf', 'brf'))
     LEFT JOIN tested USING (model, is_important) GROUP BY model, is_important, threshold
@@ -80,8 +85,7 @@ counted AS (
 SELECT * FROM classes
 UNION ALL
 SELECT model, mean, threshold, sum(support)::BIGINT, sum(predicted_0)::BIGINT, sum(predicted_1)::BIGINT,
-    {", ".join(f"coalesce(sum(weight * {name}) / nullif(sum(weight), 0), 0)" for name in ("precision", "recall", "f1"))},
-    accuracy
+    {", ".join(_MEANS)}, accuracy
 FROM (SELECT *, unnest(['macro', 'weighted']) AS mean, unnest([1, support]) AS weight FROM classes) GROUP BY ALL"""
 
 _HELD_OUT_SCORES = f"(SELECT * FROM {TIME_SPLIT} JOIN {FOREST_STORES} USING (id) WHERE split = 'test')"

@@ -84,7 +84,8 @@ def search_alerts(
 ) -> DataFrame:
     """A page of published alerts for each search text, which may hold the wildcards % and _."""
     wanted = AlertFilter(min_level=min_level, min_score=min_score).holds()
-    return triage.search(inputs.scored_by(spark, data_dir, "published", since, until).where(wanted), texts, limit, offset)
+    scored = inputs.scored_by(spark, data_dir, "published", since, until).where(wanted)
+    return triage.search(scored, texts, limit, offset)
 
 
 def filtered_alert_counts(

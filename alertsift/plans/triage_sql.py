@@ -20,7 +20,8 @@ FROM ({cases(PUBLISHED_ALERTS)}) QUALIFY rank <= 100"""
 
 FEED_TO_CASES = f"""
 WITH enlarged AS MATERIALIZED (
-    SELECT *, false AS from_feed FROM alert_events UNION ALL BY NAME SELECT *, true AS from_feed FROM ({INGEST_ALERT_FEED})
+    SELECT *, false AS from_feed FROM alert_events
+    UNION ALL BY NAME SELECT *, true AS from_feed FROM ({INGEST_ALERT_FEED})
 ), scored AS (
     SELECT {TRIAGE_COLUMNS}, from_feed, CASE WHEN kept.id IS NULL THEN fresh.risk_score ELSE kept.risk_score END
         AS risk_score
@@ -34,7 +35,8 @@ DASHBOARD_REFRESH = "\nUNION ALL ".join(
     WITH scored AS (SELECT a.*, risk_score, risk_bucket FROM {ALERTS} a JOIN scores_{model} USING (id)),
     recent AS (SELECT * FROM scored WHERE ts[:19] BETWEEN '2025-03-12T02:00:00' AND '2025-03-12T03:00:00'),
     quality AS (
-        SELECT avg(is_important) FILTER (risk_score >= 0.32) AS p, avg((risk_score >= 0.32)::INT) FILTER (is_important = 1) AS r
+        SELECT avg(is_important) FILTER (risk_score >= 0.32) AS p,
+            avg((risk_score >= 0.32)::INT) FILTER (is_important = 1) AS r
         FROM recent JOIN alert_labels USING (id) WHERE is_important IN (0, 1)
     )
     SELECT '{model}' AS model, count(*) AS total, round(avg(risk_score), 4) AS avg_score,
@@ -56,7 +58,8 @@ FROM {PUBLISHED_ALERTS} WHERE rule_level >= 1 QUALIFY rank <= 50"""
 
 SEARCH_ALERTS = "\nUNION ALL ".join(
     f"""SELECT '{text}' AS search_text, row_number() OVER (ORDER BY {_RISKIEST})::INT AS rank, *
-    FROM {PUBLISHED_ALERTS} WHERE rule_level >= 3 AND risk_score >= 0.02 AND {_INVESTIGATED} AND ({_found(f"'%{text}%'")})
+    FROM {PUBLISHED_ALERTS}
+    WHERE rule_level >= 3 AND risk_score >= 0.02 AND {_INVESTIGATED} AND ({_found(f"'%{text}%'")})
     QUALIFY rank BETWEEN 11 AND 60"""
     for text in ("SSH", "100.64.%.1", "http_proxy")
 )

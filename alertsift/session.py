@@ -26,6 +26,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one machine's JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -1,20 +1,25 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
 import atexit
-import re
+import logging
+import posixpath
 import shutil
 import tempfile
 import threading
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from alertsift.session import is_local
 from alertsift.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
@@ -26,18 +31,21 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
         if folder is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_local(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="alertsift-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        if in_use is None:
+        # Spark only acts on the setting if it was there when the session started.
+        if in_use is None or posixpath.normpath(urlsplit(folder).path) not in in_use:
             context.setCheckpointDir(folder)
     return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for output that outlives the call."""
-    return Folder(spark, shared_folder(spark)).new_subfolder(label).path
+    path = Folder(spark, shared_folder(spark)).new_subfolder(label).path
+    log.info("output goes to %s", path)
+    return path
 
 
 @contextmanager

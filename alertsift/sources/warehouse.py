@@ -5,6 +5,7 @@ follow the newest manifest, so they never see half a write, and a failed write l
 files are never changed or deleted. Each table expects one writer at a time.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -20,6 +21,8 @@ from alertsift.sources.scratch import literal_rows, new_folder
 # Readers merge upserted batches on the fly; at this many the table is rewritten in one piece.
 MAX_PATCHES = 32
 
+_MANIFEST_FILE = "manifests/{:010d}.json"
+
 
 @dataclass(frozen=True)
 class Written:
@@ -37,6 +40,7 @@ class _Manifest:
     base: str | None = None
     folders: Sequence[str] = ()
     patches: Sequence[str] = ()
+    last_batch: str | None = None
 
 
 class Table:
@@ -51,13 +55,13 @@ class Table:
         schema: str | None = None,
     ):
         self.spark = spark
-        self.key = list(key)
+        self._key = list(key)
         self._folder = Folder(spark, path)
         self._base = base
         self._schema = schema
 
     def exists(self) -> bool:
-        return self._base is not None or bool(self._folder.names("manifests"))
+        return self._base is not None or self._has_version(1)
 
     def read(self) -> DataFrame:
         """The current rows. The result stays valid while later writes go on."""
@@ -82,6 +86,14 @@ class Table:
             self._commit(manifest, columns=_widened(manifest, rows), folders=[*manifest.folders, *folder])
         return written
 
+    def append_once(self, rows: DataFrame, batch: str) -> None:
+        """Append a stream's batch, unless this is a replay of the one appended last."""
+        manifest = self._current()
+        if manifest.last_batch != batch:
+            folder, _ = self._write(rows, manifest)
+            folders = [*manifest.folders, *folder]
+            self._commit(manifest, columns=_widened(manifest, rows), folders=folders, last_batch=batch)
+
     def lacking(self, rows: DataFrame) -> DataFrame:
         """The rows whose id the table doesn't have yet."""
         return keyed.pending(rows, self.read()) if self.exists() else rows
@@ -90,7 +102,7 @@ class Table:
         """Insert rows, one per key, replacing stored rows of the same key. The cost follows the batch's size."""
         manifest = self._current()
         if len(manifest.patches) >= MAX_PATCHES:
-            self.replace(self._merged(manifest))
+            self.compact()
             manifest = self._current()
         folder, written = self._write(rows, manifest)
         if not (manifest.base or manifest.folders):
@@ -106,24 +118,43 @@ class Table:
         self._commit(manifest, columns=dict(rows.dtypes), base=None, folders=folder, patches=[])
         return written
 
+    def compact(self) -> None:
+        """Rewrite the table in one folder. Its base stays where it is, unless upserts may hide some of its rows."""
+        manifest = self._current()
+        if manifest.patches:
+            self.replace(self._merged(manifest))
+        elif len(manifest.folders) > 1:
+            folder, _ = self._write(self._scan(manifest.columns, manifest.folders), manifest)
+            self._commit(manifest, folders=folder)
+
     def unused_folders(self) -> list[str]:
         """Folders left by replaced versions and failed writes, for the operator's retention policy."""
         manifest = self._current()
         stored = (f"data/{name}" for name in self._folder.names("data"))
         return [f"{self._folder.path}/{name}" for name in stored if name not in {*manifest.folders, *manifest.patches}]
 
+    def _has_version(self, version: int) -> bool:
+        return self._folder.has(_MANIFEST_FILE.format(version))
+
+    def _latest_version(self) -> int:
+        """Versions count up from 1 without gaps, so the last is found without listing a stream's thousands."""
+        bound = 1
+        while self._has_version(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=lambda version: not self._has_version(version))
+
     def _current(self) -> _Manifest:
-        if names := self._folder.names("manifests"):
-            return _Manifest(**self._folder.read_json(f"manifests/{names[-1]}"))
+        if version := self._latest_version():
+            return _Manifest(**self._folder.read_json(_MANIFEST_FILE.format(version)))
         if self._schema:
             columns = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self._schema)}
         else:
             columns = dict(self.spark.read.parquet(self._base).dtypes) if self._base else {}
-        return _Manifest(columns=columns, base=self._base)
+        return _Manifest(columns=columns, key=self._key, base=self._base)
 
     def _commit(self, previous: _Manifest, **changes) -> None:
-        manifest = replace(previous, version=previous.version + 1, key=self.key, **changes)
-        self._folder.create_json(f"manifests/{manifest.version:010d}.json", asdict(manifest))
+        manifest = replace(previous, version=previous.version + 1, **changes)
+        self._folder.create_json(_MANIFEST_FILE.format(manifest.version), asdict(manifest))
 
     def _write(self, rows: DataFrame, manifest: _Manifest) -> tuple[list[str], Written]:
         """Write to a new folder. Its name comes back in a list, which is empty if there were no rows."""
@@ -181,6 +212,12 @@ class Warehouse:
         base = self._base_dir.uri(file_name) if self._base_dir and self._base_dir.has(file_name) else None
         return Table(self.spark, f"{self.root}/{name}", key, base, SCHEMAS.get(name, schema))
 
+    def table_names(self) -> list[str]:
+        files = self._base_dir.names(".") if self._base_dir else []
+        inherited = {name.removesuffix(".parquet") for name in files if name.endswith(".parquet")}
+        own = {name for name in Folder(self.spark, self.root).names(".") if self.table(name).exists()}
+        return sorted(inherited | own)
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

@@ -1 +1 @@
-"""Structured Streaming jobs. Every sink is keyed, so a replayed batch changes nothing."""
+"""Structured Streaming jobs. A replayed batch changes nothing in any of their sinks."""

@@ -1,4 +1,6 @@
-"""Loading the alert feed continuously. ``lines`` come from ``watch_feed_files`` or have the shape of ``alert_lines``."""
+"""Loading the alert feed continuously. ``lines`` come from ``watch_feed_files`` or look like ``alert_lines``."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +11,12 @@ from alertsift.jobs.ingest import load_alert_lines, quarantine
 from alertsift.ml.scoring import Model
 from alertsift.operators import parsing
 from alertsift.operators.alerts import to_alerts
-from alertsift.session import side_by_side
+from alertsift.operators.skew import thinned
 from alertsift.sources.feeds import number_lines
 from alertsift.sources.field_map import STANDARD_MAP, FieldMap
 from alertsift.sources.scratch import cached
 from alertsift.sources.warehouse import Warehouse
-from alertsift.streaming.runner import StreamOptions, start
+from alertsift.streaming.runner import StreamOptions, batch_name, start
 from alertsift.streaming.scoring import live_scores
 
 
@@ -22,7 +24,7 @@ def load_alerts(
     warehouse: Warehouse, lines: DataFrame, options: StreamOptions, field_map: FieldMap = STANDARD_MAP
 ) -> StreamingQuery:
     """Append each id once, however late its repeats come. The event table is the memory, so the stream has no state."""
-    return start(lines, lambda batch: load_alert_lines(warehouse, number_lines(batch), field_map), options)
+    return start(lines, lambda batch, _: load_alert_lines(warehouse, number_lines(batch), field_map), options)
 
 
 def load_and_score_alerts(
@@ -43,7 +45,7 @@ def load_and_score_alerts(
     def store_scores(events: DataFrame) -> None:
         warehouse.scores(store).upsert(live_scores(to_alerts(events), model, ladder))
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, _: int) -> None:
         load_alert_lines(warehouse, number_lines(batch), field_map, before_commit=store_scores)
 
     return start(lines, write, options)
@@ -60,25 +62,27 @@ def load_alerts_with_bounded_memory(
     """Load without ever looking at the stored history: an id is remembered only for ``lateness`` after it arrives.
 
     The watermark runs on arrival time. Alert times are dirty, and by them late alerts would be dropped and one bogus
-    future date would drop everything. A repeat that comes after the limit is written again and replaces the first.
+    future date would drop everything. A repeat that comes after the limit is stored as a further row.
     """
     # Only ids go through the state store. Which of a batch's lines wins is decided below, where they can be ordered.
-    ids = parsing.good_lines(parsing.parse_alert_lines(lines.withColumn("line_no", F.lit(0)), field_map))
+    id_only = replace(field_map, columns=["id"])
+    ids = parsing.good_lines(parsing.parse_alert_lines(lines.withColumn("line_no", F.lit(0)), id_only))
     first_sightings = (
-        ids.selectExpr("id AS sighted_id", "current_timestamp() AS arrived")
+        thinned(ids.select("id"))
+        .selectExpr("id AS sighted_id", "current_timestamp() AS arrived")
         .withWatermark("arrived", lateness)
         .dropDuplicatesWithinWatermark(["sighted_id"])
         .drop("arrived")
     )
 
-    def write(batch: DataFrame) -> None:
-        with cached(number_lines(batch)) as both:
+    def write(batch: DataFrame, number: int) -> None:
+        with (
+            cached(number_lines(batch)) as both,
+            cached(parsing.parse_alert_lines(both.where("sighted_id IS NULL"), field_map)) as parsed,
+        ):
+            quarantine(warehouse, parsed, "file_name", "line_no")
             sighted = both.where("sighted_id IS NOT NULL").selectExpr("sighted_id AS id")
-            with cached(parsing.parse_alert_lines(both.where("sighted_id IS NULL"), field_map)) as parsed:
-                side_by_side(
-                    warehouse.spark,
-                    lambda: warehouse.table(target).upsert(parsing.new_alerts(parsed).join(sighted, "id", "left_semi")),
-                    lambda: quarantine(warehouse, parsed, "file_name", "line_no"),
-                )
+            alerts = parsing.first_lines(parsed).join(sighted, "id", "left_semi").select("alert.*")
+            warehouse.table(target).append_once(alerts, batch_name(warehouse.spark, options, number))
 
     return start(lines.unionByName(first_sightings, allowMissingColumns=True), write, options)

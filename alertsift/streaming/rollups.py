@@ -12,7 +12,7 @@ from alertsift.operators.alerts import with_scores
 from alertsift.operators.bursts import activity
 from alertsift.operators.trends import score_trend
 from alertsift.operators.triage import CASE_KEY, cases
-from alertsift.sources.warehouse import Warehouse
+from alertsift.sources.warehouse import Table, Warehouse
 from alertsift.streaming.runner import StreamOptions, start
 
 BURST_COUNTS = "live_burst_counts"
@@ -50,8 +50,12 @@ def burst_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def _keep_current(table: Table, aggregates: DataFrame, options: StreamOptions) -> StreamingQuery:
+    return start(aggregates, lambda changed, _: table.upsert(changed), options, "update")
+
+
 def keep_burst_counts(warehouse: Warehouse, events: DataFrame, options: StreamOptions) -> StreamingQuery:
-    return start(burst_counts(events), warehouse.table(BURST_COUNTS, BURST_KEY).upsert, options, "update")
+    return _keep_current(warehouse.table(BURST_COUNTS, BURST_KEY), burst_counts(events), options)
 
 
 def keep_score_trend(
@@ -59,9 +63,9 @@ def keep_score_trend(
 ) -> StreamingQuery:
     """Keep the risk trend of the arriving alerts that have a row in ``scores``."""
     trend = score_trend(with_scores(alerts, scores), unit)
-    return start(trend, warehouse.table(SCORE_TREND, ["time_bucket"]).upsert, options, "update")
+    return _keep_current(warehouse.table(SCORE_TREND, ["time_bucket"]), trend, options)
 
 
 def keep_cases(warehouse: Warehouse, scores: DataFrame, alerts: DataFrame, options: StreamOptions) -> StreamingQuery:
     """Keep the cases of the arriving alerts that have a score in ``scores``."""
-    return start(cases(with_scores(alerts, scores)), warehouse.table(CASES, CASE_KEY).upsert, options, "update")
+    return _keep_current(warehouse.table(CASES, CASE_KEY), cases(with_scores(alerts, scores)), options)

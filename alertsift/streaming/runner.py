@@ -1,14 +1,16 @@
 """Starting a stream, and replaying a stored table through one."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from alertsift.session import overriding
+from alertsift.session import is_local, overriding
+from alertsift.sources.files import Folder
 from alertsift.sources.scratch import temporary_folder
 
 # State lives on the executors' disks instead of their heaps, and a batch uploads only what it changed.
@@ -20,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -29,20 +33,29 @@ class StreamOptions:
     every: str | None = None
     """An interval such as '10 seconds'. Without one, the stream drains what has arrived and stops."""
     state_partitions: int | None = None
-    """Fixed by the first run of a checkpoint; one per core by default."""
+    """Fixed by the first run of a checkpoint. By default the session's shuffle partitions."""
 
 
 def start(
-    rows: DataFrame, write: Callable[[DataFrame], object], options: StreamOptions, mode: str = "append"
+    rows: DataFrame, write: Callable[[DataFrame, int], object], options: StreamOptions, mode: str = "append"
 ) -> StreamingQuery:
-    """Hand every micro-batch to ``write``, which must be harmless to repeat."""
-    spark = rows.sparkSession
-    partitions = options.state_partitions or spark.sparkContext.defaultParallelism
+    """Hand every micro-batch and its number to ``write``, which must be harmless to repeat."""
+    spark, settings = rows.sparkSession, dict(STATE_SETTINGS)
+    if options.state_partitions:
+        settings[_PARTITIONS] = str(options.state_partitions)
+    elif is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        # State partitions are never coalesced, and Spark's default of 200 stores would swamp one machine.
+        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", options.checkpoint)
     writer = writer.trigger(processingTime=options.every) if options.every else writer.trigger(availableNow=True)
     # The query takes a copy of the settings as it starts.
-    with overriding(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
-        return writer.foreachBatch(lambda batch, _: write(batch)).start()
+    with _starting, overriding(spark, settings):
+        return writer.foreachBatch(write).start()
+
+
+def batch_name(spark: SparkSession, options: StreamOptions, number: int) -> str:
+    """A name that a replayed batch shares with its first attempt, and with no batch of any other checkpoint."""
+    return f"{Folder(spark, options.checkpoint).read_json('metadata')['id']}/{number}"
 
 
 Job = Callable[[DataFrame, StreamOptions], StreamingQuery]

@@ -18,7 +18,9 @@ from alertsift.streaming.runner import StreamOptions, start
 Featurizer = Callable[[DataFrame], DataFrame]
 
 
-def live_scores(alerts: DataFrame, model: Model, ladder: Ladder, featurize: Featurizer = with_online_features) -> DataFrame:
+def live_scores(
+    alerts: DataFrame, model: Model, ladder: Ladder, featurize: Featurizer = with_online_features
+) -> DataFrame:
     """Score-store rows for a batch of alerts. Inputs that can't be derived are -1."""
     return score_records(score_rows(featurize(alerts), model, SENTINELS), ladder)
 
@@ -41,7 +43,7 @@ def score_new_alerts(
     ``alerts`` have the triage shape, unless ``featurize`` derives the model's inputs from another.
     """
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, _: int) -> None:
         with cached(batch):
             due = pending(batch, BatchIds.of(batch).candidates_in(store.read()))
             store.append(live_scores(_one_per_id(due), model, ladder, featurize))
@@ -59,7 +61,7 @@ def fill_staging_scores(
 ) -> StreamingQuery:
     """Upsert staged alerts by id, giving a score and a bucket to those that came without a score."""
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, _: int) -> None:
         scored = score_rows(with_online_features(_one_per_id(batch)), model, gaps, "_own_score")
         filled = scored.withColumns(
             {

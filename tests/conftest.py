@@ -6,6 +6,7 @@ import pytest
 from alertsift.session import build_session
 from alertsift.sources.scratch import literal_rows
 from alertsift.sources.warehouse import Warehouse
+from tests.hostile import write_hostile_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -40,6 +41,14 @@ def medium_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(data_root, tmp_path_factory):
+    """Awkward values, shuffled rows, and one flood that makes up a third of the events."""
+    folder = tmp_path_factory.mktemp("hostile")
+    write_hostile_tables(data_root / "sf0.001", folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """``frame(schema, *rows)`` builds a DataFrame."""

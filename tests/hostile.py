@@ -21,7 +21,9 @@ ADDRESSES = [
     ":1::2", "192.0.0.9", "192.0.0.8", "255.255.255.255", "256.1.1.1", "1.2.3.4\n", "10.", "(null)", "(missing)",
     "100.64.7.1", "１.2.3.4",
 ]
-PORTS = [None, "", "22", "+22", "-0", "0", "22.", ".5", "1e3", "NaN", "22 ", " 22", "2 2", "70000", "٢٢", "22\n", "0x16"]
+PORTS = [
+    None, "", "22", "+22", "-0", "0", "22.", ".5", "1e3", "NaN", "22 ", " 22", "2 2", "70000", "٢٢", "22\n", "0x16"
+]
 DESCRIPTIONS = [
     None, "", " ", "PAM: x", " pam: x", "http:", "HTTP\nPROXY", "http_proxy", 'say "hi", \\', "a\r\nb", "${env:HOME}",
     "ÄRGER Nmap", "\U0001f600", "￿", "\tSSHD: wrong secret offered to the mail relay ",
@@ -32,7 +34,8 @@ BUCKETS = [None, "", "critical", "Critical", "High", "UNBUCKETED"]
 # Deliberately corrupted and odd feed lines.
 LINES = [
     "", "\x0b\x0c", "{}", "{ }", '{"id":""}', '{"id":7}', '{"id":"t"}]', '{"id":"t"},{"id":"u"}', '{"id":"t"},1]',
-    "{'id':'t'}", '"{}"', '{"id":"ü","full_log":null,"_hash":"old","a.b":1,"":2}', '{"id":"s",\n"rule":"text","data":[1]}',
+    "{'id':'t'}", '"{}"', '{"id":"ü","full_log":null,"_hash":"old","a.b":1,"":2}',
+    '{"id":"s",\n"rule":"text","data":[1]}',
     *(
         json.dumps({"id": f"typed-{number}", "rule": {"level": level, "mail": mail, "groups": groups}})
         for number, (level, mail, groups) in enumerate(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from alertsift.operators import bursts, evaluation, ordering, quantiles, skew
 from alertsift.plans import features, features_sql, ingest, ingest_sql, inputs, training, training_sql, triage
 from alertsift.session import overriding
-from tests.hostile import write_hostile_tables
 from tests.support import assert_matches_sql, assert_rows
 
 NO_SHORTCUTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -26,13 +25,6 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
-@pytest.fixture(scope="module")
-def flooded_dir(data_root, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("flooded")
-    write_hostile_tables(data_root / "sf0.001", folder)
-    return str(folder)
-
-
 def plan_of(rows, capsys, mode="formatted"):
     rows.explain(mode)
     return capsys.readouterr().out
@@ -54,11 +46,13 @@ def largest_share(rows):
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_results_are_the_same_with_salting_and_without_broadcasts(spark, as_if_large, flooded_dir, plan, sql):
-    assert_matches_sql(plan(spark, flooded_dir), flooded_dir, sql)
+def test_results_are_the_same_with_salting_and_without_broadcasts(spark, as_if_large, hostile_dir, plan, sql):
+    assert_matches_sql(plan(spark, hostile_dir), hostile_dir, sql)
 
 
-@pytest.mark.parametrize("source, destination", [("'hot'", "'one'"), ("'hot'", "NULL"), ("'hot'", "id"), ("NULL", "'one'")])
+@pytest.mark.parametrize(
+    "source, destination", [("'hot'", "'one'"), ("'hot'", "NULL"), ("'hot'", "id"), ("NULL", "'one'")]
+)
 def test_a_flood_is_spread_over_tasks_when_counting_bursts(spark, as_if_large, source, destination):
     events = spark.range(6000).selectExpr(
         "string(id) AS id",
@@ -84,11 +78,14 @@ def test_salted_join_is_balanced_and_exact(spark, as_if_large, hot_key):
 
 def test_ranks_and_running_sums_match_a_plain_sort(frame, as_if_large):
     chance = random.Random(0)
-    rows = [(chance.choice("aaab"), str(n), chance.choice([None, 1, 1, 1, 2]), chance.randrange(2)) for n in range(1500)]
+    rows = [
+        (chance.choice("aaab"), str(n), chance.choice([None, 1, 1, 1, 2]), chance.randrange(2)) for n in range(1500)
+    ]
     expected = []
     for group in "ab":
         own = sorted((row for row in rows if row[0] == group), key=lambda row: (row[2] or 0, row[1]), reverse=True)
-        expected += [(row[1], rank, len(own), so_far) for rank, (row, so_far) in enumerate(zip(own, accumulate(r[3] for r in own)), 1)]
+        hits = list(accumulate(row[3] for row in own))
+        expected += [(row[1], at + 1, len(own), hits[at]) for at, row in enumerate(own)]
     table, order = frame("g string, id string, level int, hit int", *rows), [F.desc("level"), F.desc("id")]
     ranked = ordering.with_rank(table, order, ["g"])
     assert largest_share(ranked) < 0.25
@@ -143,7 +140,9 @@ def test_port_spread_of_heavy_scanners(spark):
 
 
 def test_crowded_scores_fall_back_to_the_exact_ranking_quality(spark):
-    predictions = spark.range(400).selectExpr("'m' AS model", "0.6 + id / 1e12 AS risk_score", "int(id >= 300) AS is_important")
+    predictions = spark.range(400).selectExpr(
+        "'m' AS model", "0.6 + id / 1e12 AS risk_score", "int(id >= 300) AS is_important"
+    )
     assert_rows(evaluation.approx_ranking_quality(predictions, ["m"]), [("m", 400, 100, 1.0, 1.0)])
 
 

@@ -84,4 +84,6 @@ def test_saved_maps_apply_to_new_scores(spark, frame, tmp_path):
     calibration.save_calibrators(spark, str(tmp_path), maps)
     loaded = calibration.load_calibrators(spark, str(tmp_path))
     new = frame("s double", (0.0,), (0.3,), (1.0,), (None,))
-    assert_rows(new.select(loaded["steps"]("s"), loaded["smooth"]("s")), [(0.1, 0.5), (0.2, 0.5), (0.5, 0.5), (None, None)])
+    assert_rows(
+        new.select(loaded["steps"]("s"), loaded["smooth"]("s")), [(0.1, 0.5), (0.2, 0.5), (0.5, 0.5), (None, None)]
+    )

@@ -36,7 +36,9 @@ def test_help(words, capsys):
 
 
 def test_plan_options_reach_the_query(small_dir, tmp_path):
-    cli.main(["plan", "triage-queue", small_dir, "--limit", "3", "--offset", "2", "--text", "SSH", "--csv", f"{tmp_path}/q"])
+    cli.main(
+        ["plan", "triage-queue", small_dir, "--limit", "3", "--offset", "2", "--text", "SSH", "--csv", f"{tmp_path}/q"]
+    )
     rows = csv_rows(tmp_path / "q")
     assert [row["rank"] for row in rows] == ["3", "4", "5"] and all("ssh" in str(row).lower() for row in rows)
 
@@ -60,3 +62,44 @@ def test_train_then_evaluate_and_export(job, tmp_path, capsys):
 def test_mistakes_end_with_a_message(job):
     with pytest.raises(SystemExit, match="no table"):
         job("show", "nothing")
+
+
+def test_other_loads_and_plain_sql(job, stocked, tmp_path):
+    # One made-up document that is at once a feed line, a sensor line and an export bundle.
+    source = tmp_path / "tap.json"
+    source.write_text('{"id":"new","srcip":"192.0.2.1","alerts":[{"user":"x"}]}')
+    for command in ("load-alerts", "load-sensors", "load-bundles"):
+        job(command, source)
+    job("archive", source, tmp_path / "archive")
+    job("refresh-alerts")
+    job("publish", "rf", "--no-backup")
+    job("compact", "alerts")
+    counts = ", ".join(f"(SELECT count(*) FROM {name}) AS {name}" for name in ("network_events", "bundle_alerts"))
+    query = f"SELECT alerts.source_ip, risk_score, {counts} FROM alerts JOIN alerts_with_scores USING (id)"
+    job("sql", f"{query} WHERE id = 'new'", "--csv", tmp_path / "answer")
+    assert [list(row.values()) for row in csv_rows(tmp_path / "answer")] == [["192.0.2.1", "", "1", "1"]]
+
+
+def test_scoring_commands(job, stocked, capsys):
+    for command in (
+        "refresh-rule-features", "recount-bursts", "score-new", "rescore", "score-anomalies", "merge-staged"
+    ):
+        job(command)
+    job("refresh-service-features", "--limit", 5, "--model", "rf")
+    job("profile", "scores_anomaly")
+    assert "Critical" in capsys.readouterr().out
+    assert {stocked.scores(name).read().count() for name in ("rf", "anomaly")} == {stocked.read("alert_events").count()}
+    assert stocked.read("service_features").where("kw_brute IS NULL").count() == 5
+
+
+def test_watching_commands(job, stocked, small_dir, tmp_path):
+    (tmp_path / "incoming").mkdir()
+    (tmp_path / "incoming" / "a.json").write_text('{"id":"new"}')
+    events, staged = (f"{small_dir}/{name}.*" for name in ("alert_events", "alert_staging"))
+    job("watch-feed", tmp_path / "incoming", "--model", "online")
+    job("watch-scores", events, "--cutoffs", 0.9, 0.8, 0.7)
+    job("watch-staging", staged)
+    job("watch-rollup", "trend", events)
+    assert stocked.scores("online").read().count() == 1
+    assert stocked.read("alert_staging").where("risk_score IS NULL").isEmpty()
+    assert stocked.read("live_score_trend").selectExpr("sum(n)").first()[0] == stocked.read("alert_events").count() - 1

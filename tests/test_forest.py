@@ -9,11 +9,14 @@ import pytest
 from alertsift.ml import forest as forest_module
 from alertsift.ml import preparation, splits
 from alertsift.ml.forest import BALANCED, WEIGHTED, Forest, train_forest
+from alertsift.ml.importances import feature_importances
 from alertsift.ml.scoring import score_rows
 from alertsift.ml.training_set import prepare_training
 from alertsift.ml.trees import NODE, sum_of_leaves
+from alertsift.plans import inputs
 from alertsift.plans import training as plans
 from alertsift.session import overriding
+from alertsift.sources.warehouse import Warehouse
 from tests.support import assert_rows, roc_auc, tuples
 
 SCHEMA = "id string, is_important int, level int, noise double, constant int, service string"
@@ -70,7 +73,7 @@ def test_many_regions_use_every_row_and_route_vectors_to_their_own_trees(spark,
         region = max(sum(start <= vector for start in starts) - 1, 0)
         own = [np.frombuffer(part.nodes, NODE) for part in parts if part.region == region]
         assert row.risk_score == sum_of_leaves(own, np.array([vector], float))[0] / FEW.trees
-    importances = dict(forest.importances().collect())
+    importances = dict(feature_importances(forest).collect())
     assert importances["constant"] == 0 and importances["level"] > 0.3
     assert sum(importances.values()) == pytest.approx(1)
 
@@ -80,7 +83,7 @@ def test_forest_without_both_classes(frame, tmp_path, labels, expected):
     rows = frame(SCHEMA, *((str(n), label, n, None, 1, None) for n, label in enumerate(labels)))
     forest = train_forest(prepare_training(rows, NUMBERS), replace(BALANCED, trees=2), str(tmp_path / "model"))
     assert_rows(score_rows(frame(SCHEMA, ("x", 0, 1, 1.0, 1, None)), forest).select("risk_score"), [(expected,)])
-    assert_rows(forest.importances().select("importance"), [(0.0,)] * 3)
+    assert_rows(feature_importances(forest).select("importance"), [(0.0,)] * 3)
 
 
 def test_each_member_learns_its_fills_without_its_own_fold(frame):
@@ -97,11 +100,22 @@ def test_codes_follow_code_points_and_unseen_values_are_marked(frame):
 
 
 @pytest.mark.parametrize(
-    "times, train", [([], []), (["a"], []), (["b", None, "a", "b", "b"], "0234"), ([None, None, "z", None, None], "0123")]
+    "times, train",
+    [([], []), (["a"], []), (["b", None, "a", "b", "b"], "0234"), ([None, None, "z", None, None], "0123")],
 )
 def test_time_split(frame, times, train):
     rows = splits.time_split(frame("id string, ts string", *((str(n), ts) for n, ts in enumerate(times))))
-    assert_rows(rows.select("id", "split"), [(str(n), "train" if str(n) in train else "test") for n in range(len(times))])
+    assert_rows(
+        rows.select("id", "split"), [(str(n), "train" if str(n) in train else "test") for n in range(len(times))]
+    )
+
+
+def test_saved_fills_and_vocabulary_encode_new_rows_alike(spark, small_dir, tmp_path):
+    encoded = plans.encode_categories(spark, small_dir, out=str(tmp_path))
+    saved = Warehouse(spark, tmp_path)
+    filled = preparation.impute(inputs.labelled_events(spark, small_dir), preparation.fill_values(saved.read("fills")))
+    again = preparation.encode(filled, saved.read("vocabulary"), ["srcip"])
+    assert_rows(again.select("id", "srcip"), encoded.select("id", "srcip_code"))
 
 
 def test_inputs_leave_out_bookkeeping_and_leaky_columns(frame):

@@ -60,7 +60,9 @@ def test_only_real_times_get_a_label(frame):
 @pytest.mark.parametrize("until", ["2025-03-12T12:00:00", "2025-03-12T02:30:09.5Z", "2025-03-12", None])
 @pytest.mark.parametrize("since", ["2025-03-12T02:00:00.999", "2025-03-05"])
 def test_time_window_compares_whole_seconds(frame, since, until):
-    expected = [ts is not None and since[:19] <= ts[:19] and (not until or ts[:19] <= until[:19]) for ts in hostile.TIMES]
+    expected = [
+        ts is not None and since[:19] <= ts[:19] and (not until or ts[:19] <= until[:19]) for ts in hostile.TIMES
+    ]
     assert evaluated(frame, f"({TimeWindow(since, until).holds('x')}) IS TRUE", hostile.TIMES) == expected
 
 
@@ -102,7 +104,9 @@ def test_addresses_agree_with_the_standard_library(frame):
             edge = type(block[0])(number % 2**block.max_prefixlen)
             spellings += [str(edge), edge.exploded.upper(), f"::ffff:{edge}", f"{edge}%zone"]
     spellings += [*mutations(spellings, "0f:.% ", 2000), *hostile.ADDRESSES, "1:" * 5000]
-    rows = addresses.with_address_features(frame("x string", *zip(spellings)).repartition(2), {"x": ("number", "private")})
+    rows = addresses.with_address_features(
+        frame("x string", *zip(spellings)).repartition(2), {"x": ("number", "private")}
+    )
     found = {spelling: (number, private) for spelling, number, private in rows.collect()}
     assert found == {spelling: expected_address(spelling) for spelling in spellings}
 

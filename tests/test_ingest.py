@@ -19,7 +19,9 @@ def counts(report):
 
 
 def test_load_accounts_for_every_line_and_a_rerun_adds_nothing(spark, warehouse):
-    lines = lines_of(spark, '{"id":"a","location":"first"}', ' {"id":"a","location":"second"}\r', " ", "{x", "{x", "[1]", "{}")
+    lines = lines_of(
+        spark, '{"id":"a","location":"first"}', ' {"id":"a","location":"second"}\r', " ", "{x", "{x", "[1]", "{}"
+    )
     assert counts(ingest.load_alert_lines(warehouse, lines)) == (1, 1, 4)
     assert counts(ingest.load_alert_lines(warehouse, lines)) == (0, 2, 4)
     assert_rows(warehouse.read("alert_events").select("id", "location"), [("a", "first")])
@@ -73,7 +75,9 @@ def test_missing_field_map_stops_the_load(tmp_path):
 
 
 def test_archive_keeps_objects_intact(spark, tmp_path):
-    kept = ['{"b":1.50,"a":"ü"}', '{"a":"ü","b":1.50}', "{ }", '{"_hash":"old",\n"x":[1]}', '{"_hash":1}', '{"y":\r\n2}']
+    kept = [
+        '{"b":1.50,"a":"ü"}', '{"a":"ü","b":1.50}', "{ }", '{"_hash":"old",\n"x":[1]}', '{"_hash":1}', '{"y":\r\n2}'
+    ]
     report = ingest.archive_lines(lines_of(spark, *kept, f"\t{kept[0]} ", "junk", ""), str(tmp_path / "archive"))
     assert counts(report) == (len(kept), 1, 1)
     written = [line for path in (tmp_path / "archive").glob("part-*") for line in path.read_text("utf-8").splitlines()]
@@ -83,7 +87,9 @@ def test_archive_keeps_objects_intact(spark, tmp_path):
 
 
 def test_sensor_files_keep_repeats_under_new_numbers(spark, warehouse, tmp_path):
-    (tmp_path / "tap-1.test.json").write_text('{"dest_port":"22","alert":{"severity":1,"signature_id":9}}\n' * 2 + "cut {\n")
+    (tmp_path / "tap-1.test.json").write_text(
+        '{"dest_port":"22","alert":{"severity":1,"signature_id":9}}\n' * 2 + "cut {\n"
+    )
     lines = feeds.read_sensor_files(spark, str(tmp_path / "tap-1.test.json"))
     assert [counts(ingest.load_sensor_lines(warehouse, lines)) for _ in range(2)] == [(2, 0, 1)] * 2
     stored = warehouse.read("network_events")

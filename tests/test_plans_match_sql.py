@@ -2,12 +2,22 @@
 
 import inspect
 import re
+from functools import partial
 from importlib import import_module
 
 import pytest
 
-from alertsift.plans import features, features_sql, ingest_sql, quality, quality_sql, scoring_sql, streams_sql, training_sql
-from tests.hostile import write_hostile_tables
+from alertsift.plans import (
+    features,
+    features_sql,
+    ingest_sql,
+    quality,
+    quality_sql,
+    scoring_sql,
+    streams_sql,
+    training_sql,
+)
+from alertsift.session import side_by_side
 from tests.support import assert_matches_sql, duck_over
 
 AREAS = ("ingest", "features", "scoring", "triage", "monitoring", "quality", "training", "streams")
@@ -43,18 +53,15 @@ def check_plan(spark, data_dir, plan, free_column, sql):
         assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT[\d:.]+Z", value) for value in set(values))
 
 
-@pytest.fixture(scope="module", params=["given", "hostile"])
-def data_dir(request, data_root, medium_dir, tmp_path_factory):
-    if request.param == "given":
-        return medium_dir
-    folder = tmp_path_factory.mktemp("hostile")
-    write_hostile_tables(data_root / "sf0.001", folder)
-    return str(folder)
+@pytest.fixture(params=["medium_dir", "hostile_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.mark.parametrize("plan, free_column, sql", list(stated_plans()))
-def test_plan_matches_its_sql(spark, data_dir, plan, free_column, sql):
-    check_plan(spark, data_dir, plan, free_column, sql)
+def test_plan_matches_its_sql(spark, medium_dir, hostile_dir, plan, free_column, sql):
+    checks = (partial(check_plan, spark, folder, plan, free_column, sql) for folder in (medium_dir, hostile_dir))
+    side_by_side(spark, *checks)
 
 
 def test_port_spread_stays_within_its_error(spark, data_dir):

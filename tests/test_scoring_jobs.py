@@ -9,7 +9,7 @@ from alertsift.jobs import cycle, features, registry, scoring
 from alertsift.jobs.dashboard import refresh_dashboard
 from alertsift.ml import scoring as gaps
 from alertsift.ml.deployed import find_deployed, load_deployed
-from alertsift.operators.bursts import BURST_FEATURES
+from alertsift.operators.bursts import BURST_FEATURES, alert_features
 from alertsift.plans import inputs, triage, triage_sql
 from alertsift.sources.catalog import SCHEMAS, SCORE_COLUMNS
 from alertsift.sources.exports import read_csv
@@ -39,12 +39,25 @@ def test_late_alerts_correct_their_hour_and_leave_other_features_alone(spark, wa
     events.append(events_of(spark, first, first | {"id": "b", "ts": "2025-03-01T09:00:00Z"}))
     features.refresh_rule_features(warehouse)
     features.update_burst_features(warehouse)
-    events.replace(events_of(spark, first | {"rule_level": 9}, first | {"id": "late", "dstip": None, "dstport": "22.0"}))
+    events.replace(
+        events_of(spark, first | {"rule_level": 9}, first | {"id": "late", "dstip": None, "dstport": "22.0"})
+    )
     assert [features.refresh_rule_features(warehouse).count for _ in range(2)] == [1, 0]
     updated = features.update_burst_features(warehouse).rows.select("id", "rule_level", *BURST_FEATURES)
     assert_rows(updated, [("a", 3, 2, 1, 1), ("b", 3, 1, 1, 1), ("late", 3, 2, 1, 0)])
 
 
+def test_incremental_refresh_equals_a_full_one_and_skips_untouched_hours(spark, warehouse, caplog):
+    times = ["2025-03-01T07:00:00Z", "2025-03-01T09:00:00Z", "2025-03-01T08:00:00Z", "2025-03", "", None]
+    events = warehouse.table("alert_events")
+    with caplog.at_level("INFO", "alertsift"):
+        for run, arriving in enumerate((times, times[2:], [])):
+            events.append(events_of(spark, *({"id": f"{run}{ts}", "srcip": "s", "ts": ts} for ts in arriving)))
+            features.refresh_features(warehouse)
+    assert caplog.messages == [f"features: {count} rows written" for count in (6, 8, 0)]
+    assert_rows(warehouse.read(features.FEATURES), alert_features(events.read()).drop("ts"))
+
+
 def test_limited_service_refresh_takes_the_newest_first(spark, warehouse):
     warehouse.table("alert_events").append(events_of(spark, {"ts": "1"}, {"ts": None}, {"ts": "3"}))
     runs = [features.refresh_service_features(warehouse, 2, ["is_dns", "unknown"]) for _ in range(3)]
@@ -67,7 +80,9 @@ def test_gap_policies(frame, policy, expected):
 
 def test_lenient_export_tolerates_gaps_and_absent_columns(spark, frame, stump, tmp_path):
     rows = frame("id string, proto string", ('a,"\nb', "tcp"), ("c", "TCP"), ("d", None), ("skip", "tcp"))
-    written = scoring.export_scores(rows, stump, str(tmp_path / "out"), where="id != 'skip'", keep=["id"], score_column="p")
+    written = scoring.export_scores(
+        rows, stump, str(tmp_path / "out"), where="id != 'skip'", keep=["id"], score_column="p"
+    )
     assert written.count == 3
     assert_rows(written.rows.select("id", "p", "feature_count"), [('a,"\nb', 0.5, 2), ("c", 0.1, 2), ("d", 0.1, 2)])
     assert_rows(read_csv(spark, str(tmp_path / "out"), written.rows.schema), written.rows)
@@ -90,7 +105,9 @@ def test_missing_model_or_feature_list_stops_the_job(spark, frame, small_dir):
 
 def test_any_spark_ml_classifier_can_score(frame):
     rows = frame("x double, label double", (0.0, 0.0), (1.0, 0.0), (5.0, 1.0), (6.0, 1.0))
-    classifier = LogisticRegression(maxIter=5).fit(VectorAssembler(inputCols=["x"], outputCol="features").transform(rows))
+    classifier = LogisticRegression(maxIter=5).fit(
+        VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+    )
     scored = gaps.score_rows(rows, gaps.SparkMLModel(classifier, ["x"]))
     assert scored.columns == ["x", "label", "risk_score"]
     assert all(round(row.risk_score) == row.label for row in scored.collect())
@@ -121,7 +138,7 @@ def test_publishing_that_stops_midway_loses_nothing(stocked, monkeypatch):
 
 def test_cycle_completes_after_a_stop_at_every_stage(spark, small_dir, stocked, monkeypatch):
     lines = inputs.feed(spark, small_dir)
-    for module, stage in ((features, "refresh_rule_features"), (features, "update_burst_features"), (scoring, "publish")):
+    for module, stage in ((features, "refresh_features"), (scoring, "score_new"), (scoring, "publish")):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(module, stage, stop)
             cycle.run_cycle(stocked, lines)
@@ -133,7 +150,9 @@ def test_registry_lists_newest_first_and_falls_back_to_the_default_threshold(fra
     for model, score, time in (("rf", 0.8, "1"), ("brf", 0.6, "2"), ("rf", 0.7, "3")):
         predictions = frame("model string, is_important int, risk_score double", (model, 0, 0.1), (model, 1, score))
         registry.record_metrics(warehouse, predictions, [model], 8, time)
-    assert [(row.model, row.best_thr) for row in registry.recorded_models(warehouse).collect()] == [("rf", 0.7), ("brf", 0.6)]
+    assert [(row.model, row.best_thr) for row in registry.recorded_models(warehouse).collect()] == [
+        ("rf", 0.7), ("brf", 0.6)
+    ]
     assert registry.latest_threshold(warehouse, "rf") == 0.7
 
 
@@ -142,7 +161,9 @@ def test_dashboard_panels_equal_the_single_queries(spark, small_dir, stocked):
     with pytest.raises(ValueError, match="other"):
         refresh_dashboard(stocked, TimeWindow(**bounds), ["rf", "other"])
     board = refresh_dashboard(stocked, TimeWindow(**bounds), ["rf", "brf"])
-    for panel, plan in ((board.queue, triage.triage_queue), (board.cases, triage.triage_cases), (board.sources, triage.top_sources)):
+    for panel, plan in (
+        (board.queue, triage.triage_queue), (board.cases, triage.triage_cases), (board.sources, triage.top_sources)
+    ):
         assert_rows(panel.where("model = 'rf'").drop("model"), plan(spark, small_dir, "rf", **bounds))
     in_window = inputs.scored_by(spark, small_dir, "rf", **bounds).count()
     assert board.trend.where("model = 'rf'").selectExpr("sum(n)").first()[0] == in_window

@@ -40,7 +40,9 @@ def test_table_grows_on_top_of_its_base_without_touching_it(spark, frame, tmp_pa
 def test_failed_write_leaves_the_table_as_it_was(spark, frame, warehouse, operation):
     table = warehouse.table("things")
     table.append(frame(SCHEMA, ("a", 1)))
-    failing = spark.range(0, 4, 1, 4).selectExpr("string(id) AS id", "int(if(id = 3, raise_error('disk on fire'), id)) AS n")
+    failing = spark.range(0, 4, 1, 4).selectExpr(
+        "string(id) AS id", "int(if(id = 3, raise_error('disk on fire'), id)) AS n"
+    )
     with pytest.raises(Exception, match="disk on fire"):
         getattr(table, operation)(failing)
     assert_rows(table.read(), [("a", 1)])
@@ -77,6 +79,16 @@ def test_upserts_match_a_dictionary_across_compactions(frame, warehouse, monkeyp
         assert_rows(table.read(), list(expected.items()))
 
 
+def test_compaction_merges_appends_and_keeps_the_base_apart(frame, stocked):
+    table = stocked.table("alert_labels")
+    for number in range(3):
+        table.append(frame("id string, is_important int", (f"new-{number}", 1)))
+    before = table.read()
+    table.compact()
+    assert_rows(table.read(), before)
+    assert table.added().count() == len(table.unused_folders()) == 3
+
+
 def test_merge_operators(frame):
     target = frame(SCHEMA, ("a", 1), ("b", 2))
     batch = frame(SCHEMA, ("b", 0), ("c", 9), ("c", 3))
