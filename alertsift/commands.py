@@ -16,7 +16,7 @@ from alertsift.jobs.views import register_views
 from alertsift.ml.forest import BALANCED, WEIGHTED
 from alertsift.ml.splits import SEED, feature_names
 from alertsift.operators import evaluation, profiling
-from alertsift.operators.alerts import to_alerts, with_labels
+from alertsift.operators.alerts import to_alerts, with_labels, with_scores
 from alertsift.operators.bursts import LEAKY_FEATURES
 from alertsift.operators.techniques import with_techniques
 from alertsift.sources import feeds
@@ -299,12 +299,15 @@ def watch_rollup(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> None:
-    """Keep a table of running aggregates current from the events that arrive as Parquet files."""
+    """Keep a table of running aggregates current from the events that arrive as Parquet files.
+
+    The trend and the cases use the scores that are published when the command starts.
+    """
     events = feeds.watch_parquet(warehouse.spark, folder, SCHEMAS["alert_events"], files_per_batch)
     options = _stream_options(warehouse, rollup, every)
     if rollup == "bursts":
         query = rollups.keep_burst_counts(warehouse, events, options)
     else:
         keep = rollups.keep_cases if rollup == "cases" else rollups.keep_score_trend
-        query = keep(warehouse, warehouse.scores("published").read(), to_alerts(events), options)
+        query = keep(warehouse, with_scores(to_alerts(events), warehouse.scores("published").read()), options)
     query.awaitTermination()

@@ -31,12 +31,9 @@ def hour_key(ts: str) -> str:
 
 
 def in_hours(ts: str, hours: Collection[str | None]) -> str:
-    """Whether the ``hour_key`` is one of these. A range on the bare column lets Parquet skip other row groups."""
-    whole = sorted(hour for hour in hours if hour is not None and len(hour) == UNIT_WIDTHS["hour"])
-    conditions = [f"{ts} IS NULL" if hour is None else f"{ts} = {quoted(hour)}" for hour in set(hours) - set(whole)]
-    if whole:
-        conditions.append(f"{ts} >= {quoted(whole[0])} AND {hour_key(ts)} IN ({', '.join(map(quoted, whole))})")
-    return " OR ".join(conditions) or "false"
+    """Whether the ``hour_key`` is one of these, null being one like any other."""
+    listed = ", ".join("NULL" if hour is None else quoted(hour) for hour in hours)
+    return f"if({ts} IS NULL, {None in hours}, {hour_key(ts)} IN ({listed}))" if hours else "false"
 
 
 def utc_now() -> str:

@@ -26,40 +26,44 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = (), offset:
     else:
         contenders = rows if by else rows.orderBy(*order).limit(last)
         ranked = contenders.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    others = [name for name in rows.columns if name not in by]
+    others = _names(rows.drop(*by))
     return ranked.where(f"rank <= {last} AND rank > {offset}").selectExpr(*by, "int(rank) AS rank", *others)
 
 
 def with_rank(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``rank`` from 1 within its group, and the ``group_size``. The order must have no ties."""
-    runs = _sorted_runs(rows, order, by, {"rank": "1"})
-    return runs.selectExpr(*_names(rows), "_rank_before + _row - _first_row + 1 AS rank", "rank_total AS group_size")
+    runs = _sorted_runs(rows, [*by, *order])
+    placed = runs.join(_offsets(runs, by, {"rank": "1"}), ["_run", *by])
+    return placed.selectExpr(*_names(rows), "_rank_before + _row - _first_row + 1 AS rank", "rank_total AS group_size")
 
 
 def with_running_sums(rows: DataFrame, order: Order, sums: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """For each ``name: value``, add the sum up to and including the row as ``name``, and ``<name>_total``."""
-    runs = _sorted_runs(rows, order, by, sums)
+    runs = _sorted_runs(rows, [*by, *order])
+    # Hashing the run numbers would give some tasks several runs and others none.
+    one_run_per_task = runs.repartitionById(max(1, runs.rdd.getNumPartitions()), "_run")
     so_far = f"OVER (PARTITION BY {', '.join(['_run', *by])} ORDER BY _row ROWS UNBOUNDED PRECEDING)"
-    running = [f"_{name}_before + sum({value}) {so_far} AS {name}" for name, value in sums.items()]
-    return runs.selectExpr(*_names(rows), *running, *(f"{name}_total" for name in sums))
+    within = one_run_per_task.selectExpr("*", *(f"sum({value}) {so_far} AS _{name}" for name, value in sums.items()))
+    return within.join(_offsets(runs, by, sums), ["_run", *by]).selectExpr(
+        *_names(rows), *(f"_{name}_before + _{name} AS {name}" for name in sums), *(f"{name}_total" for name in sums)
+    )
 
 
 def _names(rows: DataFrame) -> list[str]:
     return [f"`{name}`" for name in rows.columns]
 
 
-def _sorted_runs(rows: DataFrame, order: Order, by: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
-    """Sort into evenly sized runs and tell every row what the earlier runs of its group add up to.
+def _sorted_runs(rows: DataFrame, keys: Order) -> DataFrame:
+    """Sort into evenly sized runs of consecutively numbered rows. The checkpoint fixes the sampled boundaries."""
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return cut_lineage(ordered.selectExpr("*", "spark_partition_id() AS _run", "monotonically_increasing_id() AS _row"))
+
 
-    The checkpoint fixes the sampled run boundaries. Groups are contiguous, so the broadcast offsets have at most one
-    row per run plus one per group.
+def _offsets(runs: DataFrame, by: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    """Per run and group, what the group's earlier runs and all its runs add up to.
+
+    Groups are contiguous, so this broadcast has at most one row per run plus one per group.
     """
-    keys = [*by, *order]
-    runs = cut_lineage(
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .selectExpr("*", "spark_partition_id() AS _run", "monotonically_increasing_id() AS _row")
-    )
     subtotals = runs.groupBy("_run", *by).agg(
         F.expr("min(_row) AS _first_row"), *(F.expr(f"sum({value}) AS _{name}") for name, value in sums.items())
     )
@@ -71,4 +75,4 @@ def _sorted_runs(rows: DataFrame, order: Order, by: Sequence[str], sums: Mapping
         *(f"sum(_{name}) OVER ({group} ORDER BY _run) - _{name} AS _{name}_before" for name in sums),
         *(f"sum(_{name}) OVER ({group}) AS {name}_total" for name in sums),
     )
-    return runs.join(F.broadcast(pinned(offsets)), ["_run", *by])
+    return F.broadcast(pinned(offsets))

@@ -22,6 +22,10 @@ def _arriving_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_alerts(watch_table(spark, data_dir, "alert_events"))
 
 
+def _arriving_scored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_scores(_arriving_alerts(spark, data_dir), inputs.store(spark, data_dir))
+
+
 def stream_ingest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the event table and return the alerts that were new."""
     warehouse = Warehouse.fresh(spark, data_dir)
@@ -71,14 +75,12 @@ def stream_burst_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running per-minute risk trend after streaming all events."""
     warehouse = Warehouse.fresh(spark)
-    job = partial(rollups.keep_score_trend, warehouse, inputs.store(spark, data_dir))
-    drain(job, _arriving_alerts(spark, data_dir))
+    drain(partial(rollups.keep_score_trend, warehouse), _arriving_scored_alerts(spark, data_dir))
     return warehouse.read(rollups.SCORE_TREND)
 
 
 def stream_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running case table after streaming all events."""
     warehouse = Warehouse.fresh(spark)
-    job = partial(rollups.keep_cases, warehouse, inputs.store(spark, data_dir))
-    drain(job, _arriving_alerts(spark, data_dir))
+    drain(partial(rollups.keep_cases, warehouse), _arriving_scored_alerts(spark, data_dir))
     return warehouse.read(rollups.CASES)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from alertsift.operators.alerts import with_scores
 from alertsift.operators.bursts import activity
 from alertsift.operators.trends import score_trend
 from alertsift.operators.triage import CASE_KEY, cases
@@ -55,17 +54,17 @@ def _keep_current(table: Table, aggregates: DataFrame, options: StreamOptions) -
 
 
 def keep_burst_counts(warehouse: Warehouse, events: DataFrame, options: StreamOptions) -> StreamingQuery:
+    """Keep the hourly activity counts of a stream of events."""
     return _keep_current(warehouse.table(BURST_COUNTS, BURST_KEY), burst_counts(events), options)
 
 
 def keep_score_trend(
-    warehouse: Warehouse, scores: DataFrame, alerts: DataFrame, options: StreamOptions, unit: str = "minute"
+    warehouse: Warehouse, scored: DataFrame, options: StreamOptions, unit: str = "minute"
 ) -> StreamingQuery:
-    """Keep the risk trend of the arriving alerts that have a row in ``scores``."""
-    trend = score_trend(with_scores(alerts, scores), unit)
-    return _keep_current(warehouse.table(SCORE_TREND, ["time_bucket"]), trend, options)
+    """Keep the risk trend of a stream of scored alerts."""
+    return _keep_current(warehouse.table(SCORE_TREND, ["time_bucket"]), score_trend(scored, unit), options)
 
 
-def keep_cases(warehouse: Warehouse, scores: DataFrame, alerts: DataFrame, options: StreamOptions) -> StreamingQuery:
-    """Keep the cases of the arriving alerts that have a score in ``scores``."""
-    return _keep_current(warehouse.table(CASES, CASE_KEY), cases(with_scores(alerts, scores)), options)
+def keep_cases(warehouse: Warehouse, scored: DataFrame, options: StreamOptions) -> StreamingQuery:
+    """Keep the cases of a stream of scored alerts."""
+    return _keep_current(warehouse.table(CASES, CASE_KEY), cases(scored), options)

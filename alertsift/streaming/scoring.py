@@ -62,13 +62,9 @@ def fill_staging_scores(
     """Upsert staged alerts by id, giving a score and a bucket to those that came without a score."""
 
     def write(batch: DataFrame, _: int) -> None:
-        scored = score_rows(with_online_features(_one_per_id(batch)), model, gaps, "_own_score")
-        filled = scored.withColumns(
-            {
-                "risk_score": F.expr("coalesce(risk_score, _own_score)"),
-                "risk_bucket": F.expr(f"if(risk_score IS NULL, {ladder.bucket('_own_score')}, risk_bucket)"),
-            }
-        )
-        target.upsert(filled.select(batch.columns))
+        with cached(_one_per_id(batch)) as staged:
+            scored = score_rows(with_online_features(staged.where("risk_score IS NULL")), model, gaps)
+            filled = scored.withColumn("risk_bucket", F.expr(ladder.bucket())).select(batch.columns)
+            target.upsert(staged.where("risk_score IS NOT NULL").union(filled))
 
     return start(staging, write, options)

@@ -91,6 +91,7 @@ def test_ranks_and_running_sums_match_a_plain_sort(frame, as_if_large):
     assert largest_share(ranked) < 0.25
     assert_rows(ranked.select("id", "rank", "group_size"), [row[:3] for row in expected])
     summed = ordering.with_running_sums(table, order, {"rank": "1", "hits": "hit"}, ["g"])
+    assert largest_share(summed) < 0.25
     assert_rows(summed.select("id", "rank", "rank_total", "hits"), expected)
     for offset in (3, ordering.SHALLOW_TOP):
         page = ordering.top_k(table, order, 5, ["g"], offset)

@@ -31,6 +31,14 @@ def test_load_accounts_for_every_line_and_a_rerun_adds_nothing(spark, warehouse)
     )
 
 
+def test_load_that_cannot_quarantine_stores_nothing(spark, warehouse, tmp_path):
+    (tmp_path / "warehouse").mkdir()
+    (tmp_path / "warehouse" / "quarantine").write_text("a file where the table's folder should be")
+    with pytest.raises(Exception, match="quarantine"):
+        ingest.load_alert_lines(warehouse, lines_of(spark, '{"id":"a"}', "junk"))
+    assert not warehouse.table("alert_events").exists()
+
+
 def test_files_load_in_reading_order_however_they_are_split(spark, warehouse, tmp_path):
     (tmp_path / "feed").mkdir()
     for name, size in (("a.json", 40), ("b.json", 300)):
