@@ -80,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     subject = Warehouse(spark, arguments.pop("warehouse"), arguments.pop("base")) if "warehouse" in arguments else spark
     try:
         result = function(subject, **arguments)
-    except (FileNotFoundError, LookupError, ValueError) as problem:
+    except (FileExistsError, FileNotFoundError, LookupError, ValueError) as problem:
         raise SystemExit(f"alertsift: {type(problem).__name__}: {problem}") from problem
     if result is not None and csv_folder:
         write_csv(result, csv_folder)

@@ -12,6 +12,7 @@ from alertsift.functions.times import TimeWindow
 from alertsift.jobs import features, ingest, registry, scoring, training
 from alertsift.jobs.cycle import run_cycle
 from alertsift.jobs.dashboard import refresh_dashboard
+from alertsift.jobs.snapshot import write_snapshot
 from alertsift.jobs.views import register_views
 from alertsift.ml.forest import BALANCED, WEIGHTED
 from alertsift.ml.splits import SEED, feature_names
@@ -223,6 +224,11 @@ def sql(warehouse: Warehouse, query: str) -> DataFrame:
     return warehouse.spark.sql(query)
 
 
+def snapshot(warehouse: Warehouse, out: str, buckets: int = 256) -> None:
+    """Write the current tables to a new folder on which plans join alerts, labels and scores without a shuffle."""
+    write_snapshot(warehouse, out, buckets)
+
+
 def compact(warehouse: Warehouse, table: str) -> None:
     """Rewrite a table that many small writes have fragmented, and list the folders that it no longer needs."""
     stored = warehouse.table(table)

@@ -11,11 +11,12 @@ from alertsift.functions.buckets import BUCKETS
 from alertsift.functions.text import double
 from alertsift.functions.times import TimeWindow
 from alertsift.operators import trends, triage
-from alertsift.operators.alerts import AlertFilter, to_alerts, with_labels, with_scores
+from alertsift.operators.alerts import AlertFilter, to_alerts, with_each_score, with_labels
 from alertsift.operators.evaluation import OPERATING_THRESHOLD, threshold_metrics
-from alertsift.operators.groups import one_row_each, stack, union_all
+from alertsift.operators.groups import one_row_each, union_all
+from alertsift.operators.keyed import BatchIds
 from alertsift.session import side_by_side
-from alertsift.sources.catalog import STORES
+from alertsift.sources.catalog import SCORE_COLUMNS, STORES
 from alertsift.sources.scratch import cut_lineage
 from alertsift.sources.warehouse import Warehouse
 
@@ -41,9 +42,12 @@ def refresh_dashboard(
     """Join the window's alerts to their scores once and derive every panel from that, for all models together."""
     if unknown := [name for name in models if name not in STORES]:
         raise ValueError(f"unknown models: {', '.join(unknown)}; choose from {', '.join(STORES)}")
-    stores = stack({name: warehouse.scores(name).read() for name in models})
-    scored = with_scores(to_alerts(warehouse.read("alert_events")), stores)
-    recent = cut_lineage(scored.where(window.holds()))
+    stores = {name: warehouse.scores(name).read() for name in models}
+    alerts = to_alerts(warehouse.read("alert_events"))
+    in_window = alerts.where(window.holds())
+    ids = BatchIds.of(in_window)
+    nearby = {name: ids.narrowed(store) for name, store in stores.items()}
+    recent = cut_lineage(with_each_score(in_window, nearby, SCORE_COLUMNS[1:]))
 
     shown, by = recent.where((panel_filter or AlertFilter()).holds()), ["model"]
     panels = {
@@ -55,11 +59,12 @@ def refresh_dashboard(
     writes = (partial(warehouse.table(f"dashboard_{name}", by).replace, rows) for name, rows in panels.items())
     queue, cases, sources, trend = (written.rows for written in side_by_side(warehouse.spark, *writes))
 
+    all_time = with_each_score(alerts, stores, ["risk_score", "risk_bucket"])
     in_bucket = {f"n_{name.lower()}": f"count_if(risk_bucket = '{name}')" for name in BUCKETS}
     quality = threshold_metrics(with_labels(recent, warehouse.read("alert_labels")), models, threshold)
     tiles = union_all(
         [
-            scored.groupBy("model").agg(
+            all_time.groupBy("model").agg(
                 F.expr("count(*) AS total"),
                 F.expr("round(avg(risk_score), 4) AS avg_score"),
                 *(F.expr(f"{count} AS {name}") for name, count in in_bucket.items()),

@@ -63,9 +63,10 @@ def draw_sample(counts: np.ndarray, quotas: Sequence[int], rng: np.random.Genera
     return kept
 
 
-def rank_columns(x: np.ndarray) -> np.ndarray:
-    """Each value's position among the distinct values of its column."""
-    return np.column_stack([np.unique(column, return_inverse=True)[1] for column in x.T])
+def sort_keys(x: np.ndarray) -> np.ndarray:
+    """Per feature and row, an integer that sorts like the value and has the row's number in its low bits."""
+    ranks = np.stack([np.unique(column, return_inverse=True)[1] for column in x.T])
+    return ranks << len(x).bit_length() | np.arange(len(x))
 
 
 def _gini_mass(counts: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
@@ -73,21 +74,21 @@ def _gini_mass(counts: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
     return 2 * noise * attacks / (noise + attacks)
 
 
-def _candidate_splits(ranks: np.ndarray, counts: np.ndarray, rows: np.ndarray, node: np.ndarray, tried: np.ndarray):
+def _candidate_splits(keys: np.ndarray, counts: np.ndarray, rows: np.ndarray, node: np.ndarray, tried: np.ndarray):
     """All splits of all open nodes on their tried features, from one sort.
 
     Returns each split's index into ``tried.ravel()``, the class counts on its left, and a row on either side of it.
     """
-    tries, bits = tried.shape[1], len(ranks).bit_length()
-    row_start = rows * ranks.shape[1]
-    keys = np.concatenate(
-        [((node * tries + i) << bits | ranks.take(row_start + tried[node, i])) << bits | rows for i in range(tries)]
-    )
-    keys.sort()
-    row, value = keys & ((1 << bits) - 1), keys >> bits
+    bits = keys.shape[1].bit_length()
+    slots = np.arange(tried.size).reshape(tried.shape)
+    entries = keys.take((tried.T * keys.shape[1]).take(node, axis=1) + rows)
+    entries |= (slots.T << 2 * bits).take(node, axis=1)
+    entries = entries.ravel()
+    entries.sort()
+    row, value = entries & ((1 << bits) - 1), entries >> bits
     last = np.flatnonzero(value[:-1] != value[1:])
     slot = value[last] >> bits
-    reached = counts.take(row, axis=1).cumsum(axis=1).take(last, axis=1)
+    reached = np.stack([one_class.take(row).cumsum().take(last) for one_class in counts])
     inside = slot == value[last + 1] >> bits
     before_slot = np.zeros((2, tried.size), np.int64)
     before_slot[:, 1:] = reached.compress(~inside, axis=1)
@@ -97,7 +98,7 @@ def _candidate_splits(ranks: np.ndarray, counts: np.ndarray, rows: np.ndarray, n
 
 def grow_tree(
     x: np.ndarray,
-    ranks: np.ndarray,
+    keys: np.ndarray,
     counts: np.ndarray,
     class_weights: np.ndarray,
     max_depth: int,
@@ -127,8 +128,8 @@ def grow_tree(
         stays = is_open[at]
         nodes, rows, at = nodes[is_open], rows[stays], (is_open.cumsum() - 1)[at[stays]]
 
-        tried = np.argsort(rng.random((len(nodes), width)) + spent[nodes], axis=1)[:, :tries].copy()
-        slot, left, below, above = _candidate_splits(ranks, counts, rows, at, tried)
+        tried = np.argsort(rng.random((len(nodes), width)) + spent[nodes], axis=1)[:, :tries]
+        slot, left, below, above = _candidate_splits(keys, counts, rows, at, tried)
         owner = slot // tries
         right = totals.take(nodes[owner], axis=1) - left
         impurity = _gini_mass(left, class_weights) + _gini_mass(right, class_weights)
@@ -152,10 +153,11 @@ def grow_tree(
         size += 2 * len(parents)
 
         # Open node i hands its rows to entries 2i and 2i + 1 of the next list: its children, or itself twice.
-        chosen = tree[nodes]
-        threshold = np.where(splits, chosen["value"], np.inf)
-        at = 2 * at + (x.take(rows * width + chosen["feature"].astype(np.intp)[at]) > threshold[at])
-        nodes = np.column_stack([chosen["left"], chosen["left"] + splits]).ravel()
+        start, limit = np.zeros(len(nodes), np.intp), np.full(len(nodes), np.iinfo(np.int64).max)
+        start[splits], limit[splits] = feature * len(x), keys[feature, below[best]]
+        at = 2 * at + (keys.take(start.take(at) + rows) > limit.take(at))
+        nodes = np.repeat(tree["left"][nodes].astype(np.intp), 2)
+        nodes[1::2] += splits
 
     tree, weighted = tree[:size], totals[:, :size] * class_weights[:, None]
     is_leaf = tree["left"] == np.arange(size)

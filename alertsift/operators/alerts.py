@@ -1,5 +1,6 @@
 """The short alert shape that triage works on, its filters, and its joins to scores and labels."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -58,9 +59,27 @@ class AlertFilter:
 
 
 def with_scores(alerts: DataFrame, scores: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach the stored score. ``scores`` is one store, or several stacked with a ``model`` column."""
-    kept = [name for name in scores.columns if name in ("model", *SCORE_COLUMNS)]
-    return alerts.join(scores.selectExpr(*kept), "id", how)
+    """Attach the score, bucket and time from one store."""
+    return alerts.join(scores.selectExpr(*SCORE_COLUMNS), "id", how)
+
+
+def with_each_score(
+    alerts: DataFrame,
+    stores: Mapping[str, DataFrame],
+    values: Sequence[str] = ("risk_score",),
+    also: Sequence[str] = (),
+) -> DataFrame:
+    """One row per alert and ``model`` whose store has a row for it, with the named ``values`` of that row.
+
+    The stores are joined side by side and not stacked first, which would cost them any bucketing they have. ``also``
+    holds SQL structs of the same fields, for scores that come from the alert itself.
+    """
+    entries = [f"_entry_{place}" for place in range(len(stores))]
+    for entry, (model, store) in zip(entries, stores.items()):
+        fields = ", ".join([f"{quoted(model)} AS model", *values])
+        alerts = alerts.join(store.selectExpr("id", f"struct({fields}) AS {entry}"), "id", "left")
+    rows = alerts.selectExpr("*", f"inline(array({', '.join([*entries, *also])}))")
+    return rows.where("model IS NOT NULL").drop(*entries)
 
 
 def alert_listing(events: DataFrame, scores: DataFrame) -> DataFrame:

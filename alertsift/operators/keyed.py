@@ -45,16 +45,19 @@ class BatchIds:
         ids = batch.select("id")
         return cls(ids, *ids.selectExpr("count(*)", f"sum({skew.row_bytes(ids.schema)})", "min(id)", "max(id)").first())
 
-    def candidates_in(self, stored: DataFrame) -> DataFrame:
-        """A subset of the stored ids that includes all those in the batch.
+    def narrowed(self, stored: DataFrame) -> DataFrame:
+        """A subset of the stored rows that includes all those with an id in the batch.
 
         The batch's id range lets Parquet skip old row groups. A small batch is also broadcast against the rest, so
-        that the history is not shuffled; stored ids are unique, so what remains is no larger than the batch.
+        that the history is not shuffled.
         """
-        nearby = stored.select("id").where(F.col("id").between(self.least, self.greatest))
-        if skew.fits_broadcast(self.size):
-            return F.broadcast(nearby.join(F.broadcast(self.ids), "id", "left_semi"))
-        return nearby
+        nearby = stored.where(F.col("id").between(self.least, self.greatest))
+        return nearby.join(F.broadcast(self.ids), "id", "left_semi") if skew.fits_broadcast(self.size) else nearby
+
+    def candidates_in(self, stored: DataFrame) -> DataFrame:
+        """The ``narrowed`` ids. Stored ids are unique, so for a small batch they are no larger than it."""
+        ids = self.narrowed(stored.select("id"))
+        return F.broadcast(ids) if skew.fits_broadcast(self.size) else ids
 
 
 def append_new(target: DataFrame, batch: DataFrame, order: str) -> DataFrame:

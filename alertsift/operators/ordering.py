@@ -3,12 +3,13 @@
 ``by`` names a few fixed groups, such as models or classes, none of them null. Any of them may hold most of the rows.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertsift.sources.scratch import cut_lineage, pinned
+from alertsift.sources.scratch import cut_lineage, literal_rows
 
 Order = Sequence[Column | str]
 
@@ -23,9 +24,11 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = (), offset:
     last = offset + k
     if last > SHALLOW_TOP:
         ranked = with_rank(rows, order, by)
+    elif by:
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     else:
-        contenders = rows if by else rows.orderBy(*order).limit(last)
-        ranked = contenders.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        winners = rows.orderBy(*order).limit(last).coalesce(1).sortWithinPartitions(*order)
+        ranked = winners.withColumn("rank", F.monotonically_increasing_id() + 1)
     others = _names(rows.drop(*by))
     return ranked.where(f"rank <= {last} AND rank > {offset}").selectExpr(*by, "int(rank) AS rank", *others)
 
@@ -67,12 +70,11 @@ def _offsets(runs: DataFrame, by: Sequence[str], sums: Mapping[str, str]) -> Dat
     subtotals = runs.groupBy("_run", *by).agg(
         F.expr("min(_row) AS _first_row"), *(F.expr(f"sum({value}) AS _{name}") for name, value in sums.items())
     )
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
-    offsets = subtotals.coalesce(1).selectExpr(
-        "_run",
-        *by,
-        "_first_row",
-        *(f"sum(_{name}) OVER ({group} ORDER BY _run) - _{name} AS _{name}_before" for name in sums),
-        *(f"sum(_{name}) OVER ({group}) AS {name}_total" for name in sums),
-    )
-    return F.broadcast(pinned(offsets))
+    reached, entries = defaultdict(lambda: [0] * len(sums)), []
+    for row in sorted(subtotals.collect()):
+        group = tuple(row[name] for name in by)
+        entries.append((group, [row["_run"], *group, row["_first_row"], *reached[group]]))
+        reached[group] = [before + row[f"_{name}"] for before, name in zip(reached[group], sums)]
+    columns = (*(f"_{name} AS _{name}_before" for name in sums), *(f"_{name} AS {name}_total" for name in sums))
+    schema = subtotals.selectExpr("_run", *by, "_first_row", *columns).schema
+    return F.broadcast(literal_rows(runs.sparkSession, [entry + reached[group] for group, entry in entries], schema))

@@ -6,7 +6,8 @@ from itertools import accumulate, repeat, takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertsift.functions.text import double, quoted, ratio
+from alertsift.functions.text import double, ratio
+from alertsift.operators.alerts import with_each_score
 from alertsift.operators.groups import one_row_each
 from alertsift.operators.ordering import with_rank, with_running_sums
 
@@ -15,17 +16,10 @@ BASELINE = "baseline"
 
 
 def contenders(labelled: DataFrame, stores: Mapping[str, DataFrame]) -> DataFrame:
-    """Each ``method``'s alerts with the ``sort_value`` it orders them by. A model ranks only those it has a row for.
-
-    The stores are joined side by side, so that every table is shuffled once.
-    """
-    entries = [f"struct('{BASELINE}' AS method, double(rule_level) AS sort_value)"]
-    for place, (model, store) in enumerate(stores.items()):
-        entry = f"struct({quoted(model)} AS method, risk_score AS sort_value) AS _entry_{place}"
-        labelled = labelled.join(store.selectExpr("id", entry), "id", "left")
-        entries.append(f"_entry_{place}")
-    rows = labelled.selectExpr("id", "is_important", f"inline(array({', '.join(entries)}))")
-    return rows.where("method IS NOT NULL").select("method", "id", "sort_value", "is_important")
+    """Each ``method``'s alerts with the ``sort_value`` it orders them by. A model ranks only those it has a row for."""
+    by_level = f"struct('{BASELINE}' AS model, double(rule_level) AS risk_score)"
+    scored = with_each_score(labelled, stores, also=[by_level])
+    return scored.selectExpr("model AS method", "id", "risk_score AS sort_value", "is_important")
 
 
 def _best_first() -> list:
@@ -79,7 +73,8 @@ def topk_metrics(candidates: DataFrame, models: Sequence[str], share: float = 0.
 
 def _beside_baseline(metrics: DataFrame, column: str) -> DataFrame:
     """Show the baseline's figure as ``baseline`` on each of the few method rows."""
-    return metrics.selectExpr("*", f"max(if(method = '{BASELINE}', {column}, NULL)) OVER () AS baseline")
+    baseline = f"max(if(method = '{BASELINE}', {column}, NULL)) AS baseline"
+    return metrics.selectExpr("collect_list(struct(*)) AS methods", baseline).selectExpr("inline(methods)", "baseline")
 
 
 def false_positive_reduction(metrics: DataFrame) -> DataFrame:

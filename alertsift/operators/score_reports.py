@@ -1,4 +1,4 @@
-"""Summaries of score stores. ``scores`` are stacked stores with a ``model`` column."""
+"""Summaries of score stores. ``scores`` hold the rows of several stores, told apart by ``model``."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,22 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertsift.functions.buckets import BUCKETS, REPORT, Ladder
-from alertsift.operators.groups import one_row_each
+from alertsift.operators.alerts import with_each_score
+from alertsift.operators.groups import one_row_each, stack
 from alertsift.operators.ordering import with_rank
 from alertsift.sources.scratch import literal_rows
 
 
-def scoring_status(alerts: DataFrame, scores: DataFrame, models: Sequence[str]) -> DataFrame:
+def scoring_status(alerts: DataFrame, stores: Mapping[str, DataFrame]) -> DataFrame:
     """Per model: the size of its store, its latest run, and how many of the alerts it has no row for."""
-    matched = scores.join(alerts.selectExpr("id", "true AS has_alert"), "id", "left")
-    status = matched.groupBy("model").agg(
-        F.expr("count(*) AS total_scored"),
-        F.expr("max(scored_at) AS last_scored_at"),
-        F.expr("count(has_alert) AS covered"),
-    )
-    return one_row_each(status, models, zeros=["total_scored", "covered"]).selectExpr(
-        "model", "total_scored", "last_scored_at", f"{alerts.count()} - covered AS unscored"
-    )
+    figures = ("count(*) AS total_scored", "max(scored_at) AS last_scored_at")
+    freshness = stack({model: store.selectExpr(*figures) for model, store in stores.items()})
+    covered = with_each_score(alerts, stores, values=()).groupBy("model").count()
+    unscored = f"{alerts.count()} - coalesce(count, 0) AS unscored"
+    return freshness.join(F.broadcast(covered), "model", "left").selectExpr(*freshness.columns, unscored)
 
 
 def bucket_counts(scores: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from alertsift.functions.times import TimeWindow
-from alertsift.operators.alerts import to_alerts, with_labels, with_scores
+from alertsift.operators.alerts import to_alerts, with_each_score, with_labels, with_scores
 from alertsift.operators.bursts import FOREST_FEATURES, alert_features
 from alertsift.operators.groups import stack
 from alertsift.operators.skew import spread
@@ -40,8 +40,12 @@ def store(spark: SparkSession, data_dir: str, model: str = "published") -> DataF
     return read_table(spark, data_dir, f"scores_{model}")
 
 
-def stores(spark: SparkSession, data_dir: str, models: Sequence[str]) -> DataFrame:
-    return stack({model: store(spark, data_dir, model) for model in models})
+def stores(spark: SparkSession, data_dir: str, models: Sequence[str]) -> dict[str, DataFrame]:
+    return {model: store(spark, data_dir, model) for model in models}
+
+
+def stacked_stores(spark: SparkSession, data_dir: str, models: Sequence[str]) -> DataFrame:
+    return stack(stores(spark, data_dir, models))
 
 
 def scored_by(spark: SparkSession, data_dir: str, model: str, since: Bound = None, until: Bound = None) -> DataFrame:
@@ -50,10 +54,10 @@ def scored_by(spark: SparkSession, data_dir: str, model: str, since: Bound = Non
 
 
 def scored_by_each(
-    spark: SparkSession, data_dir: str, models: Sequence[str], since: Bound = None, until: Bound = None
+    spark: SparkSession, data_dir: str, models: Sequence[str], value: str, since: Bound = None, until: Bound = None
 ) -> DataFrame:
-    """One row per ``model`` and alert that its store has a row for."""
-    return with_scores(alerts(spark, data_dir, since, until), stores(spark, data_dir, models))
+    """One row per ``model`` and alert that its store has a row for, with one stored value."""
+    return with_each_score(alerts(spark, data_dir, since, until), stores(spark, data_dir, models), [value])
 
 
 def labelled_events(spark: SparkSession, data_dir: str, since: Bound = None, until: Bound = None) -> DataFrame:
@@ -64,7 +68,7 @@ def labelled_scores(
     spark: SparkSession, data_dir: str, models: Sequence[str], since: Bound = None, until: Bound = None
 ) -> DataFrame:
     """One row per ``model`` and labelled alert that its store has a row for."""
-    return with_scores(labelled_events(spark, data_dir, since, until), stores(spark, data_dir, models))
+    return with_each_score(labelled_events(spark, data_dir, since, until), stores(spark, data_dir, models))
 
 
 def forest_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,29 +34,30 @@ def score_trend(
 
 def compare_model_trends(spark: SparkSession, data_dir: str, since: Bound = None, until: Bound = None) -> DataFrame:
     """The two forests' hourly risk side by side."""
-    return trends.compare_trends(inputs.scored_by_each(spark, data_dir, FORESTS, since, until), FORESTS)
+    return trends.compare_trends(inputs.scored_by_each(spark, data_dir, FORESTS, "risk_score", since, until), FORESTS)
 
 
 def bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's alerts by the bucket name stored with them."""
-    return score_reports.bucket_counts(inputs.scored_by_each(spark, data_dir, STORES))
+    return score_reports.bucket_counts(inputs.scored_by_each(spark, data_dir, STORES, "risk_bucket"))
 
 
 def severity_breakdown(spark: SparkSession, data_dir: str, since: Bound = None, until: Bound = None) -> DataFrame:
     """The severity chart: each store's alerts in the four buckets, most severe first, with their shares."""
-    return score_reports.severity_breakdown(inputs.scored_by_each(spark, data_dir, STORES, since, until), STORES)
+    scored = inputs.scored_by_each(spark, data_dir, STORES, "risk_bucket", since, until)
+    return score_reports.severity_breakdown(scored, STORES)
 
 
 def score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and range of each store's scores, over alerts that still exist."""
-    return score_reports.score_stats(inputs.scored_by_each(spark, data_dir, STORES), STORES)
+    return score_reports.score_stats(inputs.scored_by_each(spark, data_dir, STORES, "risk_score"), STORES)
 
 
 def score_distribution(spark: SparkSession, data_dir: str, since: Bound = None, until: Bound = None) -> DataFrame:
     """Each forest's alerts on the report ladder, which makes the two comparable."""
-    return score_reports.score_distribution(inputs.scored_by_each(spark, data_dir, FORESTS, since, until))
+    return score_reports.score_distribution(inputs.scored_by_each(spark, data_dir, FORESTS, "risk_score", since, until))
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store on its own, in total and per stored bucket."""
-    return score_reports.score_summary(inputs.stores(spark, data_dir, STORES), STORES)
+    return score_reports.score_summary(inputs.stacked_stores(spark, data_dir, STORES), STORES)

@@ -64,17 +64,17 @@ def score_table_strict(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def quantile_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's bucket cutoffs from the exact quantiles of its scores."""
-    return quantiles.quantile_cutoffs(inputs.stores(spark, data_dir, STORES), STORES)
+    return quantiles.quantile_cutoffs(inputs.stacked_stores(spark, data_dir, STORES), STORES)
 
 
 def approx_quantile_cutoffs(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Each store's bucket cutoffs from a sketch, for stores too large to be worth sorting."""
-    return quantiles.approx_quantile_cutoffs(inputs.stores(spark, data_dir, STORES), STORES, rank_error)
+    return quantiles.approx_quantile_cutoffs(inputs.stacked_stores(spark, data_dir, STORES), STORES, rank_error)
 
 
 def bucket_by_ladder(spark: SparkSession, data_dir: str, model: str = "brf") -> DataFrame:
     """The bucket that each stored score of a model would get under each of the five ladders."""
-    scores = inputs.stores(spark, data_dir, [model])
+    scores = inputs.stacked_stores(spark, data_dir, [model])
     saved = read_table(spark, data_dir, "saved_models")
     threshold = saved.where(saved.model == model).selectExpr("max(best_thr)").first()[0]
     ladders = {
@@ -90,7 +90,7 @@ def bucket_by_ladder(spark: SparkSession, data_dir: str, model: str = "brf") ->
 def scoring_status(spark: SparkSession, data_dir: str, since: str | None = None, until: str | None = None) -> DataFrame:
     """How fresh each store is and how many alerts still wait for it."""
     alerts = inputs.alerts(spark, data_dir, since, until)
-    return score_reports.scoring_status(alerts, inputs.stores(spark, data_dir, STORES), STORES)
+    return score_reports.scoring_status(alerts, inputs.stores(spark, data_dir, STORES))
 
 
 def backlog_batch(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:

@@ -15,7 +15,7 @@ from alertsift.ml.scoring import score_rows
 from alertsift.ml.splits import TEST, TRAIN
 from alertsift.ml.training_set import prepare_training
 from alertsift.operators import evaluation
-from alertsift.operators.alerts import with_labels, with_scores
+from alertsift.operators.alerts import verdicts, with_each_score
 from alertsift.operators.bursts import FOREST_FEATURES
 from alertsift.operators.features import rule_features
 from alertsift.plans import inputs
@@ -127,7 +127,7 @@ def anomaly_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_save(spark: SparkSession, data_dir: str, method: str, out: str | None) -> tuple[DataFrame, dict]:
-    predictions = with_labels(inputs.stores(spark, data_dir, FORESTS), inputs.labels(spark, data_dir))
+    predictions = with_each_score(verdicts(inputs.labels(spark, data_dir)), inputs.stores(spark, data_dir, FORESTS))
     counts = cut_lineage(evaluation.score_counts(predictions))
     maps = calibration.fit_calibrators(counts, method)
     calibration.save_calibrators(spark, out or new_folder(spark, method), maps)
@@ -165,5 +165,5 @@ def holdout_classification_report(spark: SparkSession, data_dir: str) -> DataFra
 def record_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate both forests' stored scores on held-out alerts and record the result."""
     rows = splits.time_split(inputs.labelled_events(spark, data_dir).select("id", "ts", "is_important"))
-    tested = with_scores(rows.where(TEST), inputs.stores(spark, data_dir, FORESTS))
+    tested = with_each_score(rows.where(TEST), inputs.stores(spark, data_dir, FORESTS))
     return registry.record_metrics(Warehouse.fresh(spark), tested, FORESTS, rows.where(TRAIN).count(), utc_now())

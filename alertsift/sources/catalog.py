@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from alertsift.sources.bucketing import read_bucketed
+
 EVENT_TYPES = {
     "id": "string",
     "ts": "string",
@@ -60,6 +62,8 @@ SCHEMAS = {
 FORESTS = ("rf", "brf")
 STORES = (*FORESTS, "published")
 
+JOINED_BY_ID = ("alert_events", "alert_staging", "alert_labels", *(f"scores_{model}" for model in STORES))
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -67,8 +71,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``, a file or a folder. Known tables skip schema inference."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if name in JOINED_BY_ID and (bucketed := read_bucketed(spark, path, SCHEMAS[name])) is not None:
+        return bucketed
+    return (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
 
 
 def restrict(rows: DataFrame, where: str | None = None, limit: int | None = None) -> DataFrame:

@@ -23,6 +23,9 @@ class Folder:
         """The absolute address of an entry, valid from any working directory."""
         return self._fs.makeQualified(self._child(name)).toString()
 
+    def exists(self) -> bool:
+        return self._fs.isDirectory(self._root)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -200,6 +200,8 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._base_dir = Folder(spark, base_dir) if base_dir else None
+        if self._base_dir and not self._base_dir.exists():
+            raise FileNotFoundError(f"no folder of tables at {base_dir}")
 
     @classmethod
     def fresh(cls, spark: SparkSession, base_dir: str | None = None) -> "Warehouse":

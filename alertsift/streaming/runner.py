@@ -33,7 +33,7 @@ class StreamOptions:
     every: str | None = None
     """An interval such as '10 seconds'. Without one, the stream drains what has arrived and stops."""
     state_partitions: int | None = None
-    """Fixed by the first run of a checkpoint. By default the session's shuffle partitions."""
+    """Fixed by the first run of a checkpoint. By default the cluster's shuffle partitions."""
 
 
 def start(
@@ -43,8 +43,8 @@ def start(
     spark, settings = rows.sparkSession, dict(STATE_SETTINGS)
     if options.state_partitions:
         settings[_PARTITIONS] = str(options.state_partitions)
-    elif is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
-        # State partitions are never coalesced, and Spark's default of 200 stores would swamp one machine.
+    elif is_local(spark):
+        # State partitions are never coalesced, and one machine gains nothing from more stores than cores.
         settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", options.checkpoint)
     writer = writer.trigger(processingTime=options.every) if options.every else writer.trigger(availableNow=True)

@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # A zone with a daylight-saving gap inside the data's time span; no result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -6,10 +6,23 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from alertsift.jobs.snapshot import write_snapshot
 from alertsift.operators import bursts, evaluation, ordering, quantiles, skew
-from alertsift.plans import features, features_sql, ingest, ingest_sql, inputs, training, training_sql, triage
+from alertsift.plans import (
+    features,
+    features_sql,
+    ingest,
+    ingest_sql,
+    inputs,
+    quality,
+    quality_sql,
+    training,
+    training_sql,
+    triage,
+)
 from alertsift.session import overriding
 from tests.support import assert_matches_sql, assert_rows
 
@@ -161,5 +174,34 @@ def test_the_case_list_is_a_top_k_without_python(spark, small_dir, capsys):
     assert not re.search("Python|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_plans_over_a_snapshot_join_without_a_shuffle(spark, as_if_large, stocked, small_dir, tmp_path, capsys):
+    snapshot = str(tmp_path / "snapshot")
+    write_snapshot(stocked, snapshot, buckets=4)
+    with pytest.raises(FileExistsError):
+        write_snapshot(stocked, snapshot, buckets=4)
+    # A later session knows nothing but the folder.
+    for table in spark.sql("SHOW TABLES LIKE 'alertsift_*'").collect():
+        spark.sql(f"DROP TABLE {table.tableName}")
+    metrics = quality.threshold_metrics(spark, snapshot)
+    assert "hashpartitioning(id" not in plan_of(metrics, capsys)
+    assert_matches_sql(metrics, small_dir, quality_sql.THRESHOLD_METRICS)
+    assert "hashpartitioning(id" not in plan_of(triage.triage_cases(spark, snapshot), capsys)
+
+
+def test_retried_tasks_neither_lose_nor_repeat_rows(spark, warehouse):
+    def fail_once_midway(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def flaky(rows):
+        return rows.mapInArrow(fail_once_midway, rows.schema)
+
+    ranked = ordering.with_rank(flaky(spark.range(0, 500, 1, 3)), [F.desc("id")])
+    written = warehouse.table("ranked").append(flaky(ranked.select("id", "rank")))
+    assert written.count == 500
+    assert_rows(warehouse.read("ranked"), [(number, 500 - number) for number in range(500)])
+
+
 def test_all_forest_features_take_one_shuffle(spark, small_dir, capsys):
     assert plan_of(inputs.forest_features(spark, small_dir), capsys, "simple").count("Exchange") == 1

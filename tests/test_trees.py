@@ -37,7 +37,7 @@ def impurity(counts, weights):
 def test_grown_trees_are_greedy_complete_and_within_limits(seed, width, max_depth, min_leaf):
     x, counts, rng = cells(seed, width)
     weights = np.array([0.6, 4.0])
-    tree, decrease = trees.grow_tree(x, trees.rank_columns(x), counts, weights, max_depth, min_leaf, rng)
+    tree, decrease = trees.grow_tree(x, trees.sort_keys(x), counts, weights, max_depth, min_leaf, rng)
 
     def impurities_after(here, feature):
         sides = [(counts[:, here & (x[:, feature] <= v)], counts[:, here & (x[:, feature] > v)]) for v in range(-3, 3)]
@@ -62,7 +62,7 @@ def test_grown_trees_are_greedy_complete_and_within_limits(seed, width, max_dept
 def test_extreme_values_are_still_told_apart():
     x = np.array([[-np.inf], [-1e308], [1.0], [np.nextafter(1.0, 2)], [1e308], [np.inf]])
     counts = np.array([[1, 0, 1, 0, 1, 0], [0, 1, 0, 1, 0, 1]])
-    tree, _ = trees.grow_tree(x, trees.rank_columns(x), counts, np.ones(2), 30, 1, np.random.default_rng(0))
+    tree, _ = trees.grow_tree(x, trees.sort_keys(x), counts, np.ones(2), 30, 1, np.random.default_rng(0))
     np.testing.assert_array_equal(trees.sum_of_leaves([tree], x), counts[1])
 
 
