@@ -30,6 +30,8 @@ class JsonValue:
         return JsonValue(self.variant, self.path + "".join(f'["{key}"]' for key in keys))
 
     def get(self, sql_type: str = "variant") -> str:
+        if (self.path, sql_type) == ("$", "variant"):
+            return self.variant
         return f"try_variant_get({self.variant}, {quoted(self.path)}, {quoted(sql_type)})"
 
     def present(self) -> str:

@@ -24,8 +24,7 @@ def mean_of_leaves(trees: Sequence[np.ndarray], inputs: Sequence[str]) -> Column
     def forest_mean(*columns: pa.Array) -> pa.Array:
         return pa.array(sum_of_leaves(trees, as_matrix(columns)) / len(trees))
 
-    # Marked so that a later filter on the score doesn't make Spark walk the trees a second time.
-    return forest_mean.asNondeterministic()(*map(F.expr, inputs))
+    return forest_mean(*map(F.expr, inputs))
 
 
 @dataclass(frozen=True)

@@ -28,6 +28,11 @@ def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack([column.to_numpy() for column in columns])
 
 
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places known to be in range, with NumPy's cheapest bounds handling."""
+    return values.take(places, mode="wrap")
+
+
 def sum_of_leaves(trees: Sequence[np.ndarray], x: np.ndarray) -> np.ndarray:
     """Per row, the sum over the trees of the leaf that it reaches."""
     total, flat = np.zeros(len(x)), x.ravel()
@@ -42,7 +47,8 @@ def sum_of_leaves(trees: Sequence[np.ndarray], x: np.ndarray) -> np.ndarray:
             while len(rows):
                 row_start = rows * x.shape[1]
                 for _ in range(_STEPS_PER_CHECK):
-                    node = left[node] + (flat[row_start + feature[node]] > threshold[node])
+                    seen = _pick(flat, row_start + _pick(feature, node))
+                    node = _pick(left, node) + (seen > _pick(threshold, node))
                 total[rows] += value[node]
                 on_the_way = ~is_leaf[node]
                 rows, node = rows[on_the_way], node[on_the_way]
@@ -81,14 +87,14 @@ def _candidate_splits(keys: np.ndarray, counts: np.ndarray, rows: np.ndarray, no
     """
     bits = keys.shape[1].bit_length()
     slots = np.arange(tried.size).reshape(tried.shape)
-    entries = keys.take((tried.T * keys.shape[1]).take(node, axis=1) + rows)
+    entries = _pick(keys, (tried.T * keys.shape[1]).take(node, axis=1) + rows)
     entries |= (slots.T << 2 * bits).take(node, axis=1)
     entries = entries.ravel()
     entries.sort()
     row, value = entries & ((1 << bits) - 1), entries >> bits
     last = np.flatnonzero(value[:-1] != value[1:])
     slot = value[last] >> bits
-    reached = np.stack([one_class.take(row).cumsum().take(last) for one_class in counts])
+    reached = np.stack([_pick(one_class, row).cumsum()[last] for one_class in counts])
     inside = slot == value[last + 1] >> bits
     before_slot = np.zeros((2, tried.size), np.int64)
     before_slot[:, 1:] = reached.compress(~inside, axis=1)
@@ -155,7 +161,7 @@ def grow_tree(
         # Open node i hands its rows to entries 2i and 2i + 1 of the next list: its children, or itself twice.
         start, limit = np.zeros(len(nodes), np.intp), np.full(len(nodes), np.iinfo(np.int64).max)
         start[splits], limit[splits] = feature * len(x), keys[feature, below[best]]
-        at = 2 * at + (keys.take(start.take(at) + rows) > limit.take(at))
+        at = 2 * at + (_pick(keys, _pick(start, at) + rows) > _pick(limit, at))
         nodes = np.repeat(tree["left"][nodes].astype(np.intp), 2)
         nodes[1::2] += splits
 

@@ -80,11 +80,14 @@ def _with_heavy_counts(rows: DataFrame) -> DataFrame:
     busy = taking_part.join(F.broadcast(heavy), SOURCE_HOUR, "left_semi")
     sources = busy.groupBy(SOURCE_HOUR).agg(F.expr("count(*) AS _alerts"), F.expr("count(DISTINCT port) AS _ports"))
     # Inside a struct, a null destination joins like any other.
-    pair = F.struct(*PAIR_HOUR).alias("_pair")
-    pairs = busy.groupBy(pair).agg(F.expr("count(*) AS _pair_alerts"))
+    pair = F.struct(*PAIR_HOUR)
+    pairs = busy.groupBy(pair.alias("_pair")).agg(F.expr("count(*) AS _pair_alerts"))
     heaviest_pairs = pairs.orderBy(F.desc("_pair_alerts")).limit(4 * shuffle_width(rows.sparkSession))
-    with_sources = rows.join(F.broadcast(sources), SOURCE_HOUR, "left")
-    return with_sources.select("*", pair).join(F.broadcast(heaviest_pairs), "_pair", "left")
+    return (
+        rows.join(F.broadcast(sources), SOURCE_HOUR, "left")
+        .withColumn("_pair", F.when(F.isnotnull("_alerts"), pair))
+        .join(F.broadcast(heaviest_pairs), "_pair", "left")
+    )
 
 
 def burst_features(events: DataFrame) -> DataFrame:

@@ -32,17 +32,14 @@ def _non_blank(lines: DataFrame) -> DataFrame:
 
 
 def parse_alert_lines(lines: DataFrame, field_map: FieldMap = STANDARD_MAP) -> DataFrame:
-    """Per non-blank line: ``line_no``, ``file_name``, and either a flat ``alert`` or a ``reason`` and the ``text``."""
+    """Replace each non-blank ``line`` by its ``id`` and flat ``alert``, or by a ``reason`` and its ``text``."""
     if "id" not in field_map.columns:
         raise ValueError("a field map for alerts needs an id column")
+    origin = f"struct({', '.join(f'`{name}`' for name in lines.columns if name != 'line')}) AS _origin"
     documents = with_json_object(_non_blank(lines), "line")
-    flat = field_map.flatten(
-        documents, DOCUMENT, "line_no AS _line_no", "file_name AS _file", "line AS _line", "is_object"
-    )
     is_good = "is_object AND coalesce(id, '') != ''"
-    return flat.selectExpr(
-        "_line_no AS line_no",
-        "_file AS file_name",
+    return field_map.flatten(documents, DOCUMENT, origin, "line AS _line", "is_object").selectExpr(
+        "_origin.*",
         f"if({is_good}, NULL, if(is_object, '{NO_ID}', '{NOT_AN_OBJECT}')) AS reason",
         f"if({is_good}, NULL, _line) AS text",
         f"if({is_good}, id, NULL) AS id",

@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from alertsift.functions.buckets import ONLINE, Ladder
@@ -65,8 +64,7 @@ def load_alerts_with_bounded_memory(
     future date would drop everything. A repeat that comes after the limit is stored as a further row.
     """
     # Only ids go through the state store. Which of a batch's lines wins is decided below, where they can be ordered.
-    id_only = replace(field_map, columns=["id"])
-    ids = parsing.good_lines(parsing.parse_alert_lines(lines.withColumn("line_no", F.lit(0)), id_only))
+    ids = parsing.good_lines(parsing.parse_alert_lines(lines, replace(field_map, columns=["id"])))
     first_sightings = (
         thinned(ids.select("id"))
         .selectExpr("id AS sighted_id", "current_timestamp() AS arrived")
@@ -76,13 +74,11 @@ def load_alerts_with_bounded_memory(
     )
 
     def write(batch: DataFrame, number: int) -> None:
-        with (
-            cached(number_lines(batch)) as both,
-            cached(parsing.parse_alert_lines(both.where("sighted_id IS NULL"), field_map)) as parsed,
-        ):
-            quarantine(warehouse, parsed, "file_name", "line_no")
+        with cached(number_lines(batch)) as both:
+            quarantine(warehouse, both, "file_name", "line_no")
             sighted = both.where("sighted_id IS NOT NULL").selectExpr("sighted_id AS id")
-            alerts = parsing.first_lines(parsed).join(sighted, "id", "left_semi").select("alert.*")
+            alerts = parsing.first_lines(both).join(sighted, "id", "left_semi").select("alert.*")
             warehouse.table(target).append_once(alerts, batch_name(warehouse.spark, options, number))
 
-    return start(lines.unionByName(first_sightings, allowMissingColumns=True), write, options)
+    parsed = parsing.parse_alert_lines(lines, field_map)
+    return start(parsed.unionByName(first_sightings, allowMissingColumns=True), write, options)

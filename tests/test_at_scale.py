@@ -10,7 +10,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from alertsift.jobs.snapshot import write_snapshot
-from alertsift.operators import bursts, evaluation, ordering, quantiles, skew
+from alertsift.ml.deployed import load_deployed
+from alertsift.ml.scoring import score_rows
+from alertsift.operators import bursts, evaluation, ordering, parsing, quantiles, skew
+from alertsift.operators.features import service_features
 from alertsift.plans import (
     features,
     features_sql,
@@ -24,6 +27,7 @@ from alertsift.plans import (
     triage,
 )
 from alertsift.session import overriding
+from alertsift.sources.catalog import read_table
 from tests.support import assert_matches_sql, assert_rows
 
 NO_SHORTCUTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -130,6 +134,10 @@ def test_exact_quantiles_match_numpy(frame):
         np.testing.assert_allclose(found[name].quantiles, np.quantile(values.repeat(weights[name]), shares), rtol=3e-16)
 
 
+def test_quantiles_without_groups(spark):
+    assert_rows(quantiles.exact_quantiles(spark.range(1000), "id", [0.5, 0.5, 1]), [(1000, [499.5, 499.5, 999.0])])
+
+
 def test_cutoffs_of_equal_scores_and_of_none(frame):
     scores = frame("model string, risk_score double", *[("flat", 0.5)] * 9, ("zero", 0.0), ("empty", None))
     assert_rows(
@@ -203,5 +211,20 @@ def test_retried_tasks_neither_lose_nor_repeat_rows(spark, warehouse):
     assert_rows(warehouse.read("ranked"), [(number, 500 - number) for number in range(500)])
 
 
+def test_hot_projections_stay_small_enough_for_the_jit_compiler(spark, small_dir, capsys):
+    events, lines = inputs.events(spark, small_dir), read_table(spark, small_dir, "alert_lines")
+    with overriding(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for rows in (parsing.parse_alert_lines(lines), service_features(events), bursts.alert_features(events)):
+            sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, capsys, "codegen"))
+            assert max(map(int, sizes)) < 8000
+
+
+def test_several_models_share_one_trip_to_python(spark, small_dir, capsys):
+    rows = inputs.forest_features(spark, small_dir)
+    for name, model in load_deployed(spark, small_dir, "rf", "brf").items():
+        rows = score_rows(rows, model, output=name)
+    assert plan_of(rows.selectExpr("rf", "brf", "rf > 0.5"), capsys, "simple").count("ArrowEvalPython") == 1
+
+
 def test_all_forest_features_take_one_shuffle(spark, small_dir, capsys):
     assert plan_of(inputs.forest_features(spark, small_dir), capsys, "simple").count("Exchange") == 1
