@@ -17,6 +17,7 @@ PLAN_MODULES = (ingest, features, scoring, streams, training, quality, triage, m
 
 
 def public_functions(*modules: ModuleType) -> Iterator[Callable]:
+    """The functions that the modules define for outside use, in the order written."""
     for module in modules:
         for name, member in vars(module).items():
             if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
@@ -71,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job or plan, and show or export what it returns."""
     arguments = vars(build_parser().parse_args(argv))
     function, csv_folder, rows = arguments.pop("function"), arguments.pop("csv"), arguments.pop("rows")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -40,6 +40,7 @@ def _versions(warehouse: Warehouse) -> Table:
 
 
 def new_model_folder(warehouse: Warehouse, name: str) -> str:
+    """An unused, absolute location for a new version of a model."""
     models = Folder(warehouse.spark, f"{warehouse.root}/models")
     return models.uri(models.new_subfolder(name).name)
 
@@ -65,6 +66,7 @@ def recorded_models(warehouse: Warehouse) -> DataFrame:
 
 
 def latest_threshold(warehouse: Warehouse, model: str, default: float = DEFAULT_THRESHOLD) -> float:
+    """The best-F1 threshold last recorded for a model, or the default if there is none."""
     row = _metrics(warehouse).read().where(F.col("model") == model).first()
     return default if row is None or row.best_thr is None else row.best_thr
 
@@ -103,6 +105,7 @@ def available_models(warehouse: Warehouse, names: Sequence[str]) -> dict[str, Mo
 
 
 def require_model(warehouse: Warehouse, name: str) -> Model:
+    """One of ``available_models``; a missing one raises ``LookupError``."""
     if not (found := available_models(warehouse, [name])):
         raise LookupError(f"no model named {name}")
     return found[name]

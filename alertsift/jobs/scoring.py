@@ -37,6 +37,7 @@ def score_records(scored: DataFrame, ladder: Ladder, scored_at: str | None = Non
 
 
 def check_publishable(model: str | None) -> None:
+    """Refuse a bad name before any work is done. None means that nothing is to be published."""
     if model is not None and model not in FORESTS:
         raise ValueError(f"only {' or '.join(FORESTS)} can be published, not {model!r}")
 

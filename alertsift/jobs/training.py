@@ -33,6 +33,8 @@ MIN_CALIBRATION_FOLDS = 3
 
 @dataclass(frozen=True)
 class TrainingOptions:
+    """What to train and how. A forest without an entry in ``calibration`` stays uncalibrated."""
+
     forests: Mapping[str, ForestSettings] = field(default_factory=DEFAULT_FORESTS.copy)
     calibration: Mapping[str, str] = field(default_factory=DEFAULT_CALIBRATION.copy)
     folds: int = 5
@@ -44,6 +46,8 @@ class TrainingOptions:
 
 @dataclass(frozen=True)
 class TrainingRun:
+    """The outcome of ``train_and_publish``; ``metrics`` and ``confusion`` are measured on the held-out rows."""
+
     forests: Mapping[str, Forest]
     metrics: DataFrame
     confusion: DataFrame
@@ -54,7 +58,7 @@ class TrainingRun:
 def train_and_publish(
     warehouse: Warehouse, features: DataFrame, labels: DataFrame, options: TrainingOptions | None = None
 ) -> TrainingRun:
-    """Train calibrated forests, judge them on held-out rows, record them, rescore every alert and publish one."""
+    """Train calibrated forests, test them on held-out rows, record them, rescore every alert and publish one."""
     options = options or TrainingOptions()
     scoring.check_publishable(options.publish)
     spark, names, trained_at = warehouse.spark, list(options.forests), utc_now()
@@ -93,6 +97,7 @@ def train_and_publish(
 
 
 def decision_thresholds(models: Mapping[str, Model]) -> dict[str, float]:
+    """Each model's recorded threshold, or the default."""
     default = evaluation.DEFAULT_THRESHOLD
     return {name: default if model.threshold is None else model.threshold for name, model in models.items()}
 

@@ -29,6 +29,8 @@ def mean_of_leaves(trees: Sequence[np.ndarray], inputs: Sequence[str]) -> Column
 
 @dataclass(frozen=True)
 class DeployedForest:
+    """A loaded row of ``saved_models``. Its score is the plain mean of the leaves that a row reaches."""
+
     location: str
     threshold: float | None
     fills: Mapping[str, float]

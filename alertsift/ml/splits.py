@@ -16,6 +16,7 @@ SEED = 42
 
 
 def find_time_column(rows: DataFrame, given: str | None = None) -> str | None:
+    """The given column, which must exist, or else the first of ``TIME_COLUMNS`` that the table has."""
     if given and given not in rows.columns:
         raise ValueError(f"the table has no time column {given}")
     return given or next((name for name in TIME_COLUMNS if name in rows.columns), None)

@@ -7,6 +7,7 @@ else to ``left + 1``. A leaf is its own ``left``, and its ``value`` is the predi
 import math
 import sys
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ NODE = np.dtype([("feature", "<i2"), ("left", "<i4"), ("value", "<f8")])
 
 # Leaf values are multiples of this, so their sums are exact and don't depend on the order in which tasks finish.
 LEAF_RESOLUTION = 2.0**-30
+# Slot, value rank and row number must fit one 64-bit sort key together.
+MAX_VECTORS = 1 << 19
 _ROWS_PER_PASS = 8192
 _STEPS_PER_CHECK = 8
 _HYPERGEOMETRIC_LIMIT = 10**9
@@ -75,31 +78,117 @@ def sort_keys(x: np.ndarray) -> np.ndarray:
     return ranks << len(x).bit_length() | np.arange(len(x))
 
 
-def _gini_mass(counts: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
-    noise, attacks = counts[0] * class_weights[0], counts[1] * class_weights[1]
-    return 2 * noise * attacks / (noise + attacks)
-
-
-def _candidate_splits(keys: np.ndarray, counts: np.ndarray, rows: np.ndarray, node: np.ndarray, tried: np.ndarray):
-    """All splits of all open nodes on their tried features, from one sort.
-
-    Returns each split's index into ``tried.ravel()``, the class counts on its left, and a row on either side of it.
-    """
-    bits = keys.shape[1].bit_length()
-    slots = np.arange(tried.size).reshape(tried.shape)
-    entries = _pick(keys, (tried.T * keys.shape[1]).take(node, axis=1) + rows)
-    entries |= (slots.T << 2 * bits).take(node, axis=1)
-    entries = entries.ravel()
-    entries.sort()
-    row, value = entries & ((1 << bits) - 1), entries >> bits
-    last = np.flatnonzero(value[:-1] != value[1:])
-    slot = value[last] >> bits
-    reached = np.stack([_pick(one_class, row).cumsum()[last] for one_class in counts])
-    inside = slot == value[last + 1] >> bits
-    before_slot = np.zeros((2, tried.size), np.int64)
-    before_slot[:, 1:] = reached.compress(~inside, axis=1)
-    last, slot = last[inside], slot[inside]
-    return slot, reached.compress(inside, axis=1) - before_slot.take(slot, axis=1), row[last], row[last + 1]
+class _Splits(NamedTuple):
+    """Candidate splits, one per element."""
+
+    slot: np.ndarray
+    """Which node and tried feature, as an index into their flattened table."""
+    left: np.ndarray
+    """The class counts that go left."""
+    below: np.ndarray
+    """A row with the greatest value that goes left."""
+    above: np.ndarray
+    """A row with the least value that goes right."""
+
+    def only(self, places: np.ndarray) -> "_Splits":
+        return _Splits(*(field.take(places, axis=-1) for field in self))
+
+
+class _GrowingTree:
+    """A tree whose open ``nodes`` all advance together. ``rows[i]`` sits in ``nodes[at[i]]``."""
+
+    def __init__(self, x: np.ndarray, keys: np.ndarray, counts: np.ndarray, class_weights: np.ndarray):
+        self.x, self.keys, self.counts, self.class_weights = x, keys, counts, class_weights
+        self.rows = np.flatnonzero(counts.any(axis=0))
+        self.nodes, self.at = np.zeros(1, np.intp), np.zeros(len(self.rows), np.intp)
+        self.size, capacity = 1, 2 * len(self.rows)
+        self.tree = np.zeros(capacity, NODE)
+        self.tree["left"] = np.arange(capacity)
+        self.totals = np.zeros((2, capacity), np.int64)
+        self.totals[:, 0] = counts.sum(axis=1)
+        self.depth = np.zeros(capacity, np.intp)
+        self.spent = np.zeros((capacity, x.shape[1]), bool)
+        self.decrease = np.zeros(x.shape[1])
+
+    def gini_mass(self, counts: np.ndarray) -> np.ndarray:
+        noise, attacks = counts * self.class_weights[:, None]
+        return 2 * noise * attacks / (noise + attacks)
+
+    def keep_open_nodes(self, max_depth: int, min_leaf: int) -> bool:
+        """Leave behind the nodes that must be leaves, with their rows. Returns whether any node is still open."""
+        noise, attacks = self.totals.take(self.nodes, axis=1)
+        is_open = (noise > 0) & (attacks > 0) & (noise + attacks >= 2 * min_leaf) & (self.depth[self.nodes] < max_depth)
+        is_open &= (np.bincount(self.at, minlength=len(self.nodes)) > 1) & ~self.spent[self.nodes].all(axis=1)
+        stays = is_open[self.at]
+        self.nodes, self.rows, self.at = self.nodes[is_open], self.rows[stays], (is_open.cumsum() - 1)[self.at[stays]]
+        return len(self.nodes) > 0
+
+    def candidates(self, tried: np.ndarray) -> _Splits:
+        """All splits of all open nodes on their tried features, from one sort by slot, value and row."""
+        bits = len(self.x).bit_length()
+        slots = np.arange(tried.size).reshape(tried.shape)
+        entries = _pick(self.keys, (tried.T * len(self.x)).take(self.at, axis=1) + self.rows)
+        entries = (entries | (slots.T << 2 * bits).take(self.at, axis=1)).ravel()
+        entries.sort()
+        row, value = entries & ((1 << bits) - 1), entries >> bits
+        last = np.flatnonzero(value[:-1] != value[1:])
+        slot = value[last] >> bits
+        ends_slot = slot != value[last + 1] >> bits
+        reached = np.stack([_pick(one_class, row).cumsum()[last] for one_class in self.counts])
+        before_slot = np.zeros((2, tried.size), np.int64)
+        before_slot[:, 1:] = reached.compress(ends_slot, axis=1)
+        boundaries = _Splits(slot, reached - before_slot.take(slot, axis=1), row[last], row[last + 1])
+        return boundaries.only(np.flatnonzero(~ends_slot))
+
+    def advance(self, min_leaf: int, rng: np.random.Generator) -> None:
+        """Let every open node try a square-root share of its unspent features and take the best split among them."""
+        tries = math.isqrt(self.x.shape[1])
+        tried = np.argsort(rng.random((len(self.nodes), self.x.shape[1])) + self.spent[self.nodes], axis=1)[:, :tries]
+        splits = self.candidates(tried)
+        right = self.totals.take(self.nodes[splits.slot // tries], axis=1) - splits.left
+        allowed = np.flatnonzero(np.minimum(splits.left.sum(axis=0), right.sum(axis=0)) >= min_leaf)
+        slot, impurity = splits.slot[allowed], (self.gini_mass(splits.left) + self.gini_mass(right))[allowed]
+        self.spent[self.nodes[:, None], tried] = (np.bincount(slot, minlength=tried.size) == 0).reshape(tried.shape)
+
+        owner, least, best = slot // tries, np.full(len(self.nodes), np.inf), np.full(len(self.nodes), -1)
+        np.minimum.at(least, owner, impurity)
+        wins = impurity == least[owner]
+        best[owner[wins]] = allowed[wins]
+        splitting = best >= 0
+        chosen = splits.only(best[splitting])
+        feature = tried.take(chosen.slot)
+        self.add_children(self.nodes[splitting], feature, chosen)
+        self.hand_rows_down(splitting, feature, chosen)
+
+    def add_children(self, parents: np.ndarray, feature: np.ndarray, chosen: _Splits) -> None:
+        children = self.size + 2 * np.arange(len(parents))
+        self.size += 2 * len(parents)
+        low, high = self.x[chosen.below, feature], self.x[chosen.above, feature]
+        middle = low / 2 + high / 2
+        self.tree["feature"][parents], self.tree["left"][parents] = feature, children
+        self.tree["value"][parents] = np.where(middle < high, middle, low)
+        whole = self.totals.take(parents, axis=1)
+        saved = self.gini_mass(whole)
+        for child, share in ((children, chosen.left), (children + 1, whole - chosen.left)):
+            self.totals[:, child] = share
+            self.depth[child], self.spent[child] = self.depth[parents] + 1, self.spent[parents]
+            saved -= self.gini_mass(share)
+        self.decrease += np.bincount(feature, np.maximum(saved, 0), len(self.decrease))
+
+    def hand_rows_down(self, splitting: np.ndarray, feature: np.ndarray, chosen: _Splits) -> None:
+        """Open node i becomes entries 2i and 2i + 1: its two children, or itself twice with all rows in the first."""
+        start, limit = np.zeros(len(self.nodes), np.intp), np.full(len(self.nodes), np.iinfo(np.int64).max)
+        start[splitting], limit[splitting] = feature * len(self.x), self.keys[feature, chosen.below]
+        self.at = 2 * self.at + (_pick(self.keys, _pick(start, self.at) + self.rows) > _pick(limit, self.at))
+        self.nodes = np.repeat(self.tree["left"][self.nodes].astype(np.intp), 2)
+        self.nodes[1::2] += splitting
+
+    def with_leaf_values(self) -> np.ndarray:
+        tree = self.tree[: self.size]
+        leaves = np.flatnonzero(tree["left"] == np.arange(self.size))
+        noise, attacks = self.totals.take(leaves, axis=1) * self.class_weights[:, None]
+        tree["value"][leaves] = np.round(attacks / (noise + attacks) / LEAF_RESOLUTION) * LEAF_RESOLUTION
+        return tree
 
 
 def grow_tree(
@@ -113,62 +202,13 @@ def grow_tree(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Grow a Gini tree on distinct vectors with class counts. Returns it and each feature's impurity decrease.
 
-    All open nodes advance together. Each tries a square-root share of the features; one that can't split the node is
-    spent for the whole subtree, and a node stays open until it splits or has none left.
+    A feature that can't split a node is *spent* for its whole subtree; a node stays open until it splits or has no
+    feature left. ``keys`` are the ``sort_keys`` of ``x``, which all trees of a task share.
     """
-    width = x.shape[1]
-    tries = math.isqrt(width)
-    rows = np.flatnonzero(counts.any(axis=0))
-    at = np.zeros(len(rows), np.intp)
-    tree = np.zeros(2 * len(rows), NODE)
-    tree["left"] = np.arange(len(tree))
-    totals, depth = np.zeros((2, len(tree)), np.int64), np.zeros(len(tree), np.intp)
-    spent, decrease = np.zeros((len(tree), width), bool), np.zeros(width)
-    totals[:, 0], size, nodes = counts.sum(axis=1), 1, np.zeros(1, np.intp)
-    while True:
-        noise, attacks = totals.take(nodes, axis=1)
-        is_open = (noise > 0) & (attacks > 0) & (noise + attacks >= 2 * min_leaf) & (depth[nodes] < max_depth)
-        is_open &= (np.bincount(at, minlength=len(nodes)) > 1) & ~spent[nodes].all(axis=1)
-        if not is_open.any():
-            break
-        stays = is_open[at]
-        nodes, rows, at = nodes[is_open], rows[stays], (is_open.cumsum() - 1)[at[stays]]
-
-        tried = np.argsort(rng.random((len(nodes), width)) + spent[nodes], axis=1)[:, :tries]
-        slot, left, below, above = _candidate_splits(keys, counts, rows, at, tried)
-        owner = slot // tries
-        right = totals.take(nodes[owner], axis=1) - left
-        impurity = _gini_mass(left, class_weights) + _gini_mass(right, class_weights)
-        allowed = np.flatnonzero(np.minimum(left[0] + left[1], right[0] + right[1]) >= min_leaf)
-        spent[nodes[:, None], tried] = (np.bincount(slot[allowed], minlength=tried.size) == 0).reshape(tried.shape)
-        least, best = np.full(len(nodes), np.inf), np.full(len(nodes), -1)
-        np.minimum.at(least, owner[allowed], impurity[allowed])
-        winners = allowed[impurity[allowed] == least[owner[allowed]]]
-        best[owner[winners]] = winners
-
-        splits = best >= 0
-        parents, best = nodes[splits], best[splits]
-        feature, children = tried.take(slot[best]), size + 2 * np.arange(len(parents))
-        low, high = x[below[best], feature], x[above[best], feature]
-        middle = low / 2 + high / 2
-        tree["feature"][parents], tree["left"][parents] = feature, children
-        tree["value"][parents] = np.where(middle < high, middle, low)
-        decrease += np.bincount(feature, _gini_mass(totals[:, parents], class_weights) - impurity[best], width)
-        for child, share in ((children, left), (children + 1, right)):
-            totals[:, child], depth[child], spent[child] = share[:, best], depth[parents] + 1, spent[parents]
-        size += 2 * len(parents)
-
-        # Open node i hands its rows to entries 2i and 2i + 1 of the next list: its children, or itself twice.
-        start, limit = np.zeros(len(nodes), np.intp), np.full(len(nodes), np.iinfo(np.int64).max)
-        start[splits], limit[splits] = feature * len(x), keys[feature, below[best]]
-        at = 2 * at + (_pick(keys, _pick(start, at) + rows) > _pick(limit, at))
-        nodes = np.repeat(tree["left"][nodes].astype(np.intp), 2)
-        nodes[1::2] += splits
-
-    tree, weighted = tree[:size], totals[:, :size] * class_weights[:, None]
-    is_leaf = tree["left"] == np.arange(size)
-    tree["value"][is_leaf] = (np.round(weighted[1] / weighted.sum(axis=0) / LEAF_RESOLUTION) * LEAF_RESOLUTION)[is_leaf]
-    return tree, np.maximum(decrease, 0)
+    growing = _GrowingTree(x, keys, counts, class_weights)
+    while growing.keep_open_nodes(max_depth, min_leaf):
+        growing.advance(min_leaf, rng)
+    return growing.with_leaf_values(), growing.decrease
 
 
 def expected_path(rows: int) -> float:

@@ -123,8 +123,10 @@ def verdicts(labels: DataFrame) -> DataFrame:
 
 
 def with_labels(rows: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach ``is_important``; by default only the rows that have a verdict remain."""
     return rows.join(verdicts(labels), "id", how)
 
 
 def having_label(rows: DataFrame, labels: DataFrame, value: int) -> DataFrame:
+    """The rows with this verdict."""
     return rows.join(verdicts(labels).where(f"is_important = {int(value)}"), "id", "left_semi")

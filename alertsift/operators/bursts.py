@@ -91,6 +91,7 @@ def _with_heavy_counts(rows: DataFrame) -> DataFrame:
 
 
 def burst_features(events: DataFrame) -> DataFrame:
+    """Just ``id`` and the ``BURST_FEATURES``."""
     return with_burst_features(events.selectExpr("id", "ts", "srcip", "dstip", "dstport")).select("id", *BURST_FEATURES)
 
 

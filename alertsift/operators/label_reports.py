@@ -17,10 +17,12 @@ def class_balance(labelled: DataFrame) -> DataFrame:
 
 
 def labels_by_level(labelled: DataFrame) -> DataFrame:
+    """Attacks and noise per rule level, which shows how well severity alone separates them."""
     return labelled.groupBy("rule_level").agg(*map(F.expr, _CLASS_COUNTS))
 
 
 def score_by_class(labelled_scores: DataFrame) -> DataFrame:
+    """Each model's mean score and alert count per verdict."""
     return labelled_scores.groupBy("model", "is_important").agg(
         F.expr("avg(risk_score) AS avg_score"), F.expr("count(*) AS n")
     )
@@ -33,4 +35,5 @@ def top_attackers(events: DataFrame, labels: DataFrame, limit: int = 10, own_pre
 
 
 def top_false_positive_rules(events: DataFrame, labels: DataFrame, limit: int = 10) -> DataFrame:
+    """The rule descriptions that cost analysts the most time on noise."""
     return most_frequent(having_label(events, labels, 0), ["rule_description"], limit)

@@ -48,6 +48,7 @@ def parse_alert_lines(lines: DataFrame, field_map: FieldMap = STANDARD_MAP) -> D
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that hold an alert."""
     return parsed.where("id IS NOT NULL")
 
 

@@ -39,6 +39,7 @@ def severity_breakdown(scores: DataFrame, models: Sequence[str]) -> DataFrame:
 
 
 def score_stats(scores: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Per model, the row count and the mean and range of the scores."""
     figures = (F.expr(f"round({name}(risk_score), 4) AS {name}_score") for name in ("avg", "min", "max"))
     return one_row_each(scores.groupBy("model").agg(F.expr("count(*) AS total"), *figures), models, zeros=["total"])
 

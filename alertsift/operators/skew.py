@@ -30,6 +30,7 @@ def _bytes(value: str, kind: DataType) -> str:
 
 
 def fits_broadcast(size: int | None) -> bool:
+    """Whether a total of ``row_bytes`` may be broadcast. The total of no rows is None."""
     return (size or 0) <= BROADCAST_BYTES
 
 

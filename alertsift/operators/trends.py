@@ -19,6 +19,7 @@ def _rolled_up(rows: DataFrame, units: Sequence[str], *aggregates: str) -> DataF
 
 
 def alert_volume(alerts: DataFrame, units: Sequence[str] = GRANULARITIES) -> DataFrame:
+    """The number of alerts per ``granularity`` and ``time_bucket``."""
     partial = _rolled_up(alerts, units, "count(*) AS n")
     return partial.groupBy("granularity", "time_bucket").agg(F.expr("sum(n) AS n"))
 
@@ -47,6 +48,7 @@ def score_trends(scored: DataFrame, units: Sequence[str] = GRANULARITIES) -> Dat
 
 
 def latest_buckets(trend: DataFrame, limit: int = 200, by: Sequence[str] = ()) -> DataFrame:
+    """The newest buckets of each trend; the null bucket counts as the oldest."""
     return top_k(trend, [F.desc("time_bucket")], limit, by).drop("rank")
 
 

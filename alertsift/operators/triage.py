@@ -80,6 +80,7 @@ def cases(scored: DataFrame, min_score: float = 0.0, by: Sequence[str] = (), als
 
 
 def largest_cases(all_cases: DataFrame, limit: int = 100, by: Sequence[str] = ()) -> DataFrame:
+    """The first cases by size and then by risk."""
     return top_k(all_cases, [F.desc("n"), F.desc("max_score"), *CASE_KEY], limit, by)
 
 
@@ -92,6 +93,7 @@ def most_frequent(
 
 
 def top_sources(scored: DataFrame, limit: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """The sources with the most alerts; those without one are shown as '(null)'."""
     return most_frequent(scored.fillna("(null)", ["source_ip"]), ["source_ip"], limit, by)
 
 

@@ -28,6 +28,8 @@ _starting = threading.Lock()
 
 @dataclass(frozen=True)
 class StreamOptions:
+    """Where a stream keeps its progress and how often it runs."""
+
     checkpoint: str
     """A shared folder for offsets and state. Starting again with the same one resumes."""
     every: str | None = None
