@@ -15,7 +15,7 @@ from alertsift.jobs.dashboard import refresh_dashboard
 from alertsift.jobs.snapshot import write_snapshot
 from alertsift.jobs.views import register_views
 from alertsift.ml.forest import BALANCED, WEIGHTED
-from alertsift.ml.splits import SEED, feature_names
+from alertsift.ml.splits import SEED, TEST, feature_names, holdout_split
 from alertsift.operators import evaluation, profiling
 from alertsift.operators.alerts import to_alerts, with_labels, with_scores
 from alertsift.operators.bursts import LEAKY_FEATURES
@@ -131,8 +131,8 @@ def evaluate(
 ) -> DataFrame:
     """Report the current models' quality on held-out alerts and write their reliability bins as CSV."""
     loaded = {name: registry.require_model(warehouse, name) for name in models}
-    rows = features.read_with_times(warehouse, table)
-    tested = training.holdout_predictions(rows, warehouse.read("alert_labels"), loaded)
+    labelled = with_labels(features.read_with_times(warehouse, table), warehouse.read("alert_labels"))
+    tested = training.predictions(holdout_split(labelled).where(TEST), loaded)
     training.export_reliability(tested, models, out)
     return evaluation.classification_report(evaluation.confusion_counts(tested, training.decision_thresholds(loaded)))
 

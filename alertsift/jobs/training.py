@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertsift.functions.buckets import CUTOFF_QUANTILES
-from alertsift.functions.times import utc_now
+from alertsift.functions.text import quoted
+from alertsift.functions.times import hour_key, utc_now
 from alertsift.jobs import registry, scoring
 from alertsift.ml.forest import BALANCED, WEIGHTED, Forest, ForestSettings, train_forest
 from alertsift.ml.scoring import Model, score_rows
-from alertsift.ml.splits import TEST, TRAIN, feature_names, holdout_split
+from alertsift.ml.splits import TEST, TRAIN, TimeCut, feature_names, holdout_split
 from alertsift.ml.training_set import prepare_training
 from alertsift.operators import evaluation
 from alertsift.operators.alerts import with_labels
-from alertsift.operators.bursts import LEAKY_FEATURES
+from alertsift.operators.bursts import LEAKY_FEATURES, alert_features
 from alertsift.operators.groups import stack
 from alertsift.session import side_by_side
 from alertsift.sources.exports import write_report_csv
@@ -102,15 +103,22 @@ def decision_thresholds(models: Mapping[str, Model]) -> dict[str, float]:
     return {name: default if model.threshold is None else model.threshold for name, model in models.items()}
 
 
-def holdout_predictions(features: DataFrame, labels: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Each model's scores for the labelled alerts that training holds out."""
-    test = holdout_split(with_labels(features, labels)).where(TEST)
-    return stack(scoring.score_with_each(test, models, keep=["is_important"]))
+def held_out_features(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """Features and label of the alerts that a time split holds out. Hours before the cut are left out at the scan."""
+    cut = TimeCut.of(with_labels(events, labels))
+    if cut.time:
+        events = events.where(f"ts IS NULL OR ts >= {hour_key(quoted(cut.time))}")
+    return cut.apply(with_labels(alert_features(events), labels)).where(TEST)
 
 
-def export_reliability(predictions: DataFrame, models: Sequence[str], folder: str, bins: int = 10) -> DataFrame:
+def predictions(labelled: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Each model's score beside each row's label, as the evaluation operators take them."""
+    return stack(scoring.score_with_each(labelled, models, keep=["is_important"]))
+
+
+def export_reliability(tested: DataFrame, models: Sequence[str], folder: str, bins: int = 10) -> DataFrame:
     """Write each model's reliability bins to ``<folder>/<model>`` as CSV and return them all."""
-    table = pinned(evaluation.reliability_bins(predictions, bins))
+    table = pinned(evaluation.reliability_bins(tested, bins))
     writes = (
         partial(write_report_csv, table.where(F.col("model") == name).drop("model"), f"{folder}/{name}", "bin")
         for name in models

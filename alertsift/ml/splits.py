@@ -1,8 +1,9 @@
 """Choosing a model's inputs, and dividing labelled rows into training and test rows or folds."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertsift.operators.bursts import LEAKY_FEATURES
@@ -28,23 +29,37 @@ def feature_names(rows: DataFrame, drop: Sequence[str] = LEAKY_FEATURES, time_co
     return [name for name in rows.columns if name not in excluded]
 
 
+@dataclass(frozen=True)
+class TimeCut:
+    """The last training row, in the order of time and then id, with null times last. Without an id, nothing trains."""
+
+    column: str
+    time: object = None
+    id: str | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str = "ts", train_share: float = 0.8) -> "TimeCut":
+        """Find the cut by sorting only the times and ids."""
+        ranked = with_rank(rows.select(column, "id"), [F.asc_nulls_last(column), "id"])
+        last = ranked.where(f"rank = floor({train_share:.9f} * group_size)").select(column, "id").collect()
+        return cls(column, *last[0]) if last else cls(column)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add ``split`` by comparing each row with the cut."""
+        if self.id is None:
+            return rows.withColumn("split", F.lit("test"))
+
+        def position(time: Column, row_id: Column) -> Column:
+            return F.struct(time.isNull().alias("untimed"), time.alias("time"), row_id.alias("id"))
+
+        boundary = position(F.lit(self.time).cast(rows.schema[self.column].dataType), F.lit(self.id))
+        trains = position(F.col(self.column), F.col("id")) <= boundary
+        return rows.withColumn("split", F.when(trains, "train").otherwise("test"))
+
+
 def time_split(rows: DataFrame, time_column: str = "ts", train_share: float = 0.8) -> DataFrame:
-    """Add ``split``: exactly the oldest share trains, so the test imitates the future. Null times count as newest.
-
-    Only times and ids are sorted, to find the last training row. The rows themselves are then just compared with it.
-    """
-    position = F.struct(F.isnull(time_column).alias("untimed"), F.col(time_column).alias("time"), "id")
-    ranked = with_rank(rows.select(time_column, "id"), [F.asc_nulls_last(time_column), "id"])
-    last = ranked.where(f"rank = floor({train_share:.9f} * group_size)").select(time_column, "id").collect()
-    if not last:
-        return rows.withColumn("split", F.lit("test"))
-    time, last_id = last[0]
-    boundary = F.struct(
-        F.lit(time is None).alias("untimed"),
-        F.lit(time).cast(rows.schema[time_column].dataType).alias("time"),
-        F.lit(last_id).alias("id"),
-    )
-    return rows.withColumn("split", F.when(position <= boundary, "train").otherwise("test"))
+    """Add ``split``: exactly the oldest share trains, so the test imitates the future. Null times count as newest."""
+    return TimeCut.of(rows, time_column, train_share).apply(rows)
 
 
 def _shuffled(labelled: DataFrame, seed: int) -> DataFrame:

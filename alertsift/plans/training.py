@@ -146,19 +146,21 @@ def calibrate_sigmoid(spark: SparkSession, data_dir: str, out: str | None = None
     return calibration.sigmoid_report(*_fit_and_save(spark, data_dir, "sigmoid", out), FORESTS)
 
 
+def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.held_out_features(inputs.events(spark, data_dir), inputs.labels(spark, data_dir))
+
+
 def holdout_calibration_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Whether the deployed forests' scores match the attack rates on held-out alerts, also exported as CSV."""
     models = load_deployed(spark, data_dir, *FORESTS)
-    features, labels = inputs.forest_features(spark, data_dir), inputs.labels(spark, data_dir)
-    tested = training.holdout_predictions(features, labels, models)
+    tested = training.predictions(_held_out(spark, data_dir), models)
     return training.export_reliability(tested, FORESTS, out or new_folder(spark, "reliability"))
 
 
 def holdout_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed forests' confusion matrices and per-class quality on held-out alerts."""
     models = load_deployed(spark, data_dir, *FORESTS)
-    features, labels = inputs.forest_features(spark, data_dir), inputs.labels(spark, data_dir)
-    tested = training.holdout_predictions(features, labels, models)
+    tested = training.predictions(_held_out(spark, data_dir), models)
     return evaluation.classification_report(evaluation.confusion_counts(tested, training.decision_thresholds(models)))
 
 
