@@ -99,7 +99,7 @@ class Table:
         return keyed.pending(rows, self.read()) if self.exists() else rows
 
     def upsert(self, rows: DataFrame) -> Written:
-        """Insert rows, one per key, replacing stored rows of the same key. The cost follows the batch's size."""
+        """Insert rows, one per key, replacing stored rows of the same key. They are stored as a patch."""
         manifest = self._current()
         if len(manifest.patches) >= MAX_PATCHES:
             self.compact()

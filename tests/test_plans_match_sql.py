@@ -1,6 +1,7 @@
 """Every plan whose result SQL can state is compared with DuckDB, on the given tables and on hostile ones."""
 
 import inspect
+import math
 import re
 from functools import partial
 from importlib import import_module
@@ -13,6 +14,7 @@ from alertsift.plans import (
     ingest_sql,
     quality,
     quality_sql,
+    scoring,
     scoring_sql,
     streams_sql,
     training_sql,
@@ -78,3 +80,13 @@ def test_sketched_ranking_quality_stays_within_its_error(spark, data_dir):
     estimated = sorted(quality.approx_ranking_quality(spark, data_dir).collect())
     for row, (*counts, auc, ap) in zip(estimated, (row[:5] for row in exact), strict=True):
         assert list(row) == [*counts, pytest.approx(auc, abs=0.005), pytest.approx(ap, abs=0.01)]
+
+
+def test_sketched_cutoffs_stay_within_their_rank_error(spark, data_dir):
+    cutoffs = scoring.approx_quantile_cutoffs(spark, data_dir).collect()
+    assert len(cutoffs) == 9
+    for model, _, quantile, n, cutoff in cutoffs:
+        sql = f"SELECT risk_score FROM scores_{model} WHERE risk_score IS NOT NULL ORDER BY 1"
+        scores = [score for (score,) in duck_over(data_dir).execute(sql).fetchall()]
+        first, last = math.floor((quantile - 0.001) * n), min(math.ceil((quantile + 0.001) * n) + 1, n)
+        assert n == len(scores) and scores[first - 1] <= cutoff <= scores[last - 1]

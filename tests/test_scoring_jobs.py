@@ -58,6 +58,16 @@ def test_incremental_refresh_equals_a_full_one_and_skips_untouched_hours(spark,
     assert_rows(warehouse.read(features.FEATURES), alert_features(events.read()).drop("ts"))
 
 
+def test_refresh_recounts_everything_when_many_hours_changed(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(features, "MAX_LISTED_HOURS", 1)
+    events = warehouse.table("alert_events")
+    for run in "ab":
+        events.append(events_of(spark, *({"id": run + ts, "srcip": "s", "ts": ts} for ts in ("1", "2", run))))
+        written = features.refresh_features(warehouse)
+    assert written.count == 6
+    assert_rows(warehouse.read(features.FEATURES), alert_features(events.read()).drop("ts"))
+
+
 def test_limited_service_refresh_takes_the_newest_first(spark, warehouse):
     warehouse.table("alert_events").append(events_of(spark, {"ts": "1"}, {"ts": None}, {"ts": "3"}))
     runs = [features.refresh_service_features(warehouse, 2, ["is_dns", "unknown"]) for _ in range(3)]
