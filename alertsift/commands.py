@@ -17,7 +17,7 @@ from alertsift.jobs.views import register_views
 from alertsift.ml.forest import BALANCED, WEIGHTED
 from alertsift.ml.splits import SEED, TEST, feature_names, holdout_split
 from alertsift.operators import evaluation, profiling
-from alertsift.operators.alerts import to_alerts, with_labels, with_scores
+from alertsift.operators.alerts import to_alerts, with_labels
 from alertsift.operators.bursts import LEAKY_FEATURES
 from alertsift.operators.techniques import with_techniques
 from alertsift.sources import feeds
@@ -27,6 +27,7 @@ from alertsift.sources.warehouse import Warehouse
 from alertsift.streaming import ingest as live_ingest
 from alertsift.streaming import rollups
 from alertsift.streaming import scoring as live_scoring
+from alertsift.streaming.outbox import watch_outbox
 from alertsift.streaming.runner import StreamOptions
 
 log = logging.getLogger(__name__)
@@ -47,6 +48,10 @@ def _stream_options(warehouse: Warehouse, name: str, every: str | None) -> Strea
     return StreamOptions(f"{warehouse.root}/_checkpoints/{name}", every)
 
 
+def _outbox(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/outbox"
+
+
 def load_alerts(warehouse: Warehouse, path: str, field_map: str | None = None, target: str = "alert_events") -> None:
     """Load JSON-lines alert files into the event table."""
     ingest.load_alert_lines(warehouse, feeds.read_feed_files(warehouse.spark, path), _field_map(field_map), target)
@@ -261,8 +266,8 @@ def watch_feed(
     if lateness:
         query = live_ingest.load_alerts_with_bounded_memory(warehouse, lines, options, lateness, mapping)
     elif model:
-        loaded = registry.require_model(warehouse, model)
-        query = live_ingest.load_and_score_alerts(warehouse, loaded, lines, options, mapping)
+        loaded, outbox = registry.require_model(warehouse, model), _outbox(warehouse)
+        query = live_ingest.load_and_score_alerts(warehouse, loaded, lines, options, mapping, outbox=outbox)
     else:
         query = live_ingest.load_alerts(warehouse, lines, options, mapping)
     query.awaitTermination()
@@ -301,19 +306,15 @@ def watch_staging(
 def watch_rollup(
     warehouse: Warehouse,
     rollup: Literal["bursts", "trend", "cases"],
-    folder: str,
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> None:
-    """Keep a table of running aggregates current from the events that arrive as Parquet files.
-
-    The trend and the cases use the scores that are published when the command starts.
-    """
-    events = feeds.watch_parquet(warehouse.spark, folder, SCHEMAS["alert_events"], files_per_batch)
+    """Keep a table of running aggregates current from the alerts that watch-feed loads and scores."""
+    scored = watch_outbox(warehouse.spark, _outbox(warehouse), files_per_batch)
     options = _stream_options(warehouse, rollup, every)
     if rollup == "bursts":
-        query = rollups.keep_burst_counts(warehouse, events, options)
+        query = rollups.keep_burst_counts(warehouse, scored, options)
     else:
         keep = rollups.keep_cases if rollup == "cases" else rollups.keep_score_trend
-        query = keep(warehouse, with_scores(to_alerts(events), warehouse.scores("published").read()), options)
+        query = keep(warehouse, to_alerts(scored, "risk_score"), options)
     query.awaitTermination()

@@ -69,5 +69,11 @@ class OwnFolder:
         self.name = name
         self.path = f"{parent.path}/{name}"
 
+    def publish_as(self, name: str) -> None:
+        """Give the finished folder its final name, which must be free."""
+        parent = self._parent
+        if parent.has(name) or not parent._fs.rename(parent._child(self.name), parent._child(name)):
+            raise FileExistsError(f"{parent.path}/{name}")
+
     def discard(self) -> None:
         self._parent._fs.delete(self._parent._child(self.name), True)

@@ -9,12 +9,13 @@ from alertsift.functions.buckets import ONLINE, Ladder
 from alertsift.jobs.ingest import load_alert_lines, quarantine
 from alertsift.ml.scoring import Model
 from alertsift.operators import parsing
-from alertsift.operators.alerts import to_alerts
+from alertsift.operators.alerts import to_alerts, with_scores
 from alertsift.operators.skew import thinned
 from alertsift.sources.feeds import number_lines
 from alertsift.sources.field_map import STANDARD_MAP, FieldMap
 from alertsift.sources.scratch import cached
 from alertsift.sources.warehouse import Warehouse
+from alertsift.streaming.outbox import hand_over
 from alertsift.streaming.runner import StreamOptions, batch_name, start
 from alertsift.streaming.scoring import live_scores
 
@@ -34,18 +35,21 @@ def load_and_score_alerts(
     field_map: FieldMap = STANDARD_MAP,
     store: str = "online",
     ladder: Ladder = ONLINE,
+    outbox: str | None = None,
 ) -> StreamingQuery:
-    """``load_alerts`` that also scores what it adds.
+    """``load_alerts`` that also scores what it adds, and with an ``outbox`` hands it on to the rollups.
 
-    Scores are committed before their alerts. A stop in between only repeats the upsert, and no stored alert is ever
-    left without a score.
+    Both happen before the alerts are committed. A stop in between only repeats steps that are harmless to repeat, and
+    no stored alert is ever left without a score.
     """
 
-    def store_scores(events: DataFrame) -> None:
-        warehouse.scores(store).upsert(live_scores(to_alerts(events), model, ladder))
+    def write(batch: DataFrame, number: int) -> None:
+        def score(events: DataFrame) -> None:
+            scores = warehouse.scores(store).upsert(live_scores(to_alerts(events), model, ladder))
+            if outbox and scores.count:
+                hand_over(with_scores(events, scores.rows), outbox, batch_name(warehouse.spark, options, number))
 
-    def write(batch: DataFrame, _: int) -> None:
-        load_alert_lines(warehouse, number_lines(batch), field_map, before_commit=store_scores)
+        load_alert_lines(warehouse, number_lines(batch), field_map, before_commit=score)
 
     return start(lines, write, options)
 

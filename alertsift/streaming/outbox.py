@@ -1,0 +1,25 @@
+"""A folder through which the live loader hands each new scored alert, exactly once, to other streams."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from alertsift.sources.catalog import EVENT_TYPES
+from alertsift.sources.feeds import watch_parquet
+from alertsift.sources.files import Folder
+
+# What the rollups need of an event.
+_EVENT_COLUMNS = ("id", "ts", "rule_level", "rule_description", "srcip", "dstip", "dstport", "agent_ip", "agent_name")
+_SCHEMA = ", ".join(f"{name} {EVENT_TYPES[name]}" for name in _EVENT_COLUMNS) + ", risk_score double"
+
+
+def hand_over(scored_events: DataFrame, outbox: str, batch: str) -> None:
+    """Make a batch's rows appear in one step. A replay finds them there and does nothing."""
+    folder, name = Folder(scored_events.sparkSession, outbox), f"batch-{batch}"
+    if not folder.has(name):
+        draft = folder.new_subfolder("_draft")
+        scored_events.selectExpr(*_EVENT_COLUMNS, "risk_score").write.parquet(draft.path)
+        draft.publish_as(name)
+
+
+def watch_outbox(spark: SparkSession, outbox: str, files_per_batch: int | None = None) -> DataFrame:
+    """The handed-over events, each with its ``risk_score``, as a stream."""
+    return watch_parquet(spark, f"{outbox}/batch-*", _SCHEMA, files_per_batch)

@@ -57,7 +57,7 @@ def start(
 
 def batch_name(spark: SparkSession, options: StreamOptions, number: int) -> str:
     """A name that a replayed batch shares with its first attempt, and with no batch of any other checkpoint."""
-    return f"{Folder(spark, options.checkpoint).read_json('metadata')['id']}/{number}"
+    return f"{Folder(spark, options.checkpoint).read_json('metadata')['id']}-{number}"
 
 
 Job = Callable[[DataFrame, StreamOptions], StreamingQuery]

@@ -94,12 +94,14 @@ def test_scoring_commands(job, stocked, capsys):
 
 def test_watching_commands(job, stocked, small_dir, tmp_path):
     (tmp_path / "incoming").mkdir()
-    (tmp_path / "incoming" / "a.json").write_text('{"id":"new"}')
+    (tmp_path / "incoming" / "a.json").write_text('{"id":"new","srcip":"192.0.2.1","timestamp":"noon"}')
     events, staged = (f"{small_dir}/{name}.*" for name in ("alert_events", "alert_staging"))
+    job("watch-rollup", "trend")
     job("watch-feed", tmp_path / "incoming", "--model", "online")
     job("watch-scores", events, "--cutoffs", 0.9, 0.8, 0.7)
     job("watch-staging", staged)
-    job("watch-rollup", "trend", events)
+    for rollup, table in {"trend": "live_score_trend", "cases": "live_cases", "bursts": "live_burst_counts"}.items():
+        job("watch-rollup", rollup)
+        assert [row.n for row in stocked.read(table).collect()] == [1]
     assert stocked.scores("online").read().count() == 1
     assert stocked.read("alert_staging").where("risk_score IS NULL").isEmpty()
-    assert stocked.read("live_score_trend").selectExpr("sum(n)").first()[0] == stocked.read("alert_events").count() - 1
