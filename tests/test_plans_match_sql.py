@@ -1,6 +1,5 @@
 """Every plan whose result SQL can state is compared with DuckDB, on the given tables and on hostile ones."""
 
-import inspect
 import math
 import re
 from functools import partial
@@ -8,6 +7,7 @@ from importlib import import_module
 
 import pytest
 
+from alertsift.cli import public_functions
 from alertsift.plans import (
     features,
     features_sql,
@@ -38,9 +38,10 @@ ALL_BUT_ONE_COLUMN = {
 def stated_plans():
     for area in AREAS:
         plans, statements = import_module(f"alertsift.plans.{area}"), import_module(f"alertsift.plans.{area}_sql")
-        for name, plan in inspect.getmembers(plans, inspect.isfunction):
+        for plan in public_functions(plans):
+            name = plan.__name__
             free_column, sql = ALL_BUT_ONE_COLUMN.get(name, (None, getattr(statements, name.upper(), None)))
-            if sql and plan.__module__ == plans.__name__:
+            if sql:
                 yield pytest.param(plan, free_column, sql, id=name)
 
 
