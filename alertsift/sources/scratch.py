@@ -6,7 +6,7 @@ import posixpath
 import shutil
 import tempfile
 import threading
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from alertsift.session import is_local
+from alertsift.session import is_local, overriding
 from alertsift.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Small row groups let a later scan split a file among tasks, and bound the memory of writers and readers.
+ROW_GROUP_BYTES = 16 << 20
 _choosing_folder = threading.Lock()
 
 
@@ -64,6 +66,25 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the rows as Parquet, by default into the shared folder, and return a scan of that table.
+
+    Unlike a checkpoint, the table is compressed and can be read column by column. The shuffles behind it are released.
+    """
+    spark = rows.sparkSession
+    path = path or new_folder(spark, "table")
+    with overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.options(compression="zstd", **{"parquet.block.size": ROW_GROUP_BYTES}).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def work_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like ``stored`` whose tables are discarded when the block ends."""
+    with temporary_folder(spark, label) as folder:
+        yield lambda rows: stored(rows, Folder(spark, folder).new_subfolder("step").path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several actions. A lost block is recomputed from its lineage."""
