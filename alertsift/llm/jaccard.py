@@ -48,11 +48,13 @@ def jaccard_components(
     return _classes(docs, words, threshold, group_members).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, group_members: int = GROUP_MEMBERS
+) -> DataFrame:
     """Of each of the ``jaccard_components``, keep one row with the smallest id, with all its columns."""
 
     def choose(boxed: DataFrame) -> DataFrame:
-        linked = _classes(docs, words, threshold, GROUP_MEMBERS).where("n_links > 0")
+        linked = _classes(docs, words, threshold, group_members).where("n_links > 0")
         fates = linked.groupBy("row_key", "is_first").count().where("NOT is_first OR count > 1").drop("count")
         judged = lookup_join(boxed, stored(fates), "row_key")
         return judged.where("is_first IS NULL").unionByName(judged.where("is_first").dropDuplicates(["row_key"]))
