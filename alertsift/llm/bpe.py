@@ -166,3 +166,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] | None =
         return [decode_ids(vocabulary, Ragged.from_binary(ids.fill_null(b""), np.int32) if packed else Ragged.from_list(ids))]
 
     return annotate(rows, lambda: decoded, "decoded string", keep, [F.col("ids") if packed else F.array_compact("ids")])
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] | None = None) -> DataFrame:
+    """``encode`` to packed ``ids`` and ``decode`` them again, in one trip to Python."""
+
+    def start() -> Callable:
+        encoder = Encoder(vocabulary)
+
+        def there_and_back(texts: pa.Array) -> list:
+            ids = encoder.encode(texts)
+            return [ids.to_binary(), decode_ids(vocabulary, ids)]
+
+        return there_and_back
+
+    return annotate(docs, start, "ids binary, decoded string", keep, size=BATCH_BYTES)

@@ -66,9 +66,9 @@ def _predictions(model: LinearTextModel, docs: DataFrame, cutoff: float) -> Data
     return model.score(docs, ["doc_id"]).select("doc_id", held_out(0), "score", predicted)
 
 
-def round_trip(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
+def encoded_with_digests(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Each document's count of tokens, the digests of its ids and of their decoded text, and the packed ids."""
-    return bpe.decode(bpe.encode(docs, vocabulary, ["doc_id"], packed=True), vocabulary).selectExpr(
+    return bpe.round_trip(docs, vocabulary, ["doc_id"]).selectExpr(
         "doc_id",
         "octet_length(ids) div 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
@@ -137,4 +137,4 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's count of tokens, with digests of its ids and of the text that they decode to."""
-    return round_trip(read_texts(spark, data_dir), read_vocabulary(tokenizer_dir)).drop("ids")
+    return encoded_with_digests(read_texts(spark, data_dir), read_vocabulary(tokenizer_dir)).drop("ids")
