@@ -26,9 +26,9 @@ NgramSource = Callable[[pa.Array], Iterable[Ragged]]
 SLOT_BITS = 22
 # Every n-gram is credited with this many more documents of the smaller class, and the same share of the larger.
 SMOOTHING = 1.0
-# An n-gram's tie to the label must be significant at 0.1% by the G-test, unless it is among the very best anyway.
-SIGNIFICANT_G = 10.83
-FEWEST_FEATURES = 256
+# Chance n-grams would add up to noise in long texts. So one's tie to the label must be significant at 0.01% by the
+# G-test or, where there are too few labels for that, a third as strong as the strongest.
+SIGNIFICANT_G = 15.14
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ def scaled_examples(
         positives, negatives = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
         best = _most_telling(_class_counts(sample, ngrams), positives, negatives).limit(bounds.features).toArrow()
         slots, with_one, with_zero, g = (np.asarray(column) for column in best.columns)
-        telling = (g >= SIGNIFICANT_G) | (np.arange(len(g)) < FEWEST_FEATURES)
+        telling = g > min(SIGNIFICANT_G, g.max(initial=0) / 3 + 1e-6)
         kept = telling & (np.cumsum(with_one + with_zero) <= bounds.entries)
         slots = slots[kept]
 
