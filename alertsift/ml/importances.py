@@ -1,39 +1,17 @@
 """Which features a trained forest relies on."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from alertsift.functions.text import ratio
 from alertsift.ml.forest import Forest
-from alertsift.ml.training_set import input_columns
 from alertsift.sources.scratch import literal_rows
 
 
 def feature_importances(forest: Forest) -> DataFrame:
     """Each ``feature``'s share of a tree's impurity decrease, averaged over the trees that have any."""
-    decreases = forest.trees().selectExpr("member", "tree", "posexplode(decrease) AS (place, decrease)")
-    if forest.regions > 1:
-        decreases = decreases.union(_decreases_between_regions(forest))
-    per_tree = decreases.groupBy("member", "tree", "place").agg(F.expr("sum(decrease) AS decrease"))
-    share = ratio("decrease", "sum(decrease) OVER (PARTITION BY member, tree)")
-    totals = dict(per_tree.selectExpr("place", f"{share} AS share").groupBy("place").sum("share").collect())
+    summed = forest.trees().selectExpr("decrease", "aggregate(decrease, 0D, (a, b) -> a + b) AS whole")
+    splitting = summed.where("whole > 0")
+    shares = splitting.selectExpr("posexplode(transform(decrease, part -> part / whole)) AS (place, share)")
+    totals = dict(shares.groupBy("place").sum("share").collect())
     whole = sum(totals.values()) or 1.0
     rows = [(name, totals.get(place, 0.0) / whole) for place, name in enumerate(forest.features)]
     return literal_rows(forest.spark, rows, "feature string, importance double")
-
-
-def _decreases_between_regions(forest: Forest) -> DataFrame:
-    """Credit the trees' shared top: what is gained by telling regions apart by one more feature goes to it."""
-    vector = f"array({', '.join(input_columns(forest.features))})"
-    masses = (
-        forest.trees()
-        .join(forest.region_starts(), ["member", "region"])
-        .selectExpr("*", f"explode(sequence(0, {len(forest.features)})) AS used")
-        .groupBy("member", "tree", "used", F.expr(f"slice({vector}, 1, used)"))
-        .agg(F.expr("2 * sum(noise_mass) * sum(attack_mass) / sum(noise_mass + attack_mass) AS impurity"))
-        .groupBy("member", "tree", "used")
-        .agg(F.expr("sum(impurity) AS impurity"), F.expr("count(*) AS parts"))
-    )
-    before = "OVER (PARTITION BY member, tree ORDER BY used)"
-    decrease = f"if(parts > lag(parts) {before}, greatest(lag(impurity) {before} - impurity, 0), 0)"
-    return masses.selectExpr("member", "tree", "used - 1 AS place", f"{decrease} AS decrease").where("place >= 0")

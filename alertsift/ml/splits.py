@@ -81,6 +81,13 @@ def stratified_folds(labelled: DataFrame, folds: int = 5, seed: int = SEED) -> D
     return _shuffled(labelled, seed).withColumn("fold", fold).drop("rank", "group_size")
 
 
+def stratified_sample(labelled: DataFrame, quotas: Sequence[int], seed: int = SEED) -> DataFrame:
+    """At most so many random noise rows and so many attacks."""
+    noise, attacks = quotas
+    drawn = _shuffled(labelled, seed).where(f"rank <= if(is_important = 1, {attacks}, {noise})")
+    return drawn.drop("rank", "group_size")
+
+
 def holdout_split(labelled: DataFrame, time_column: str | None = None) -> DataFrame:
     """Split by time if the table has one, else at random within each class."""
     column = find_time_column(labelled, time_column)

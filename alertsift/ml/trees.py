@@ -24,7 +24,6 @@ LEAF_RESOLUTION = 2.0**-30
 MAX_VECTORS = 1 << 19
 _ROWS_PER_PASS = 8192
 _STEPS_PER_CHECK = 8
-_HYPERGEOMETRIC_LIMIT = 10**9
 
 
 def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -62,11 +61,8 @@ def draw_sample(counts: np.ndarray, quotas: Sequence[int], rng: np.random.Genera
     """Draw each class down to its quota without replacement, then bootstrap. ``counts`` is classes by vectors."""
     kept = counts.copy()
     for label, quota in enumerate(quotas):
-        size = counts[label].sum()
-        if quota < size < _HYPERGEOMETRIC_LIMIT:
+        if quota < counts[label].sum():
             kept[label] = rng.multivariate_hypergeometric(counts[label], quota)
-        elif quota < size:
-            kept[label] = rng.binomial(counts[label], quota / size)
     present = kept > 0
     kept[present] = rng.multinomial(kept.sum(), kept[present] / kept.sum())
     return kept

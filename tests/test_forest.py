@@ -12,10 +12,8 @@ from alertsift.ml.forest import BALANCED, WEIGHTED, Forest, train_forest
 from alertsift.ml.importances import feature_importances
 from alertsift.ml.scoring import score_rows
 from alertsift.ml.training_set import prepare_training
-from alertsift.ml.trees import NODE, sum_of_leaves
 from alertsift.plans import inputs
 from alertsift.plans import training as plans
-from alertsift.session import overriding
 from alertsift.sources.warehouse import Warehouse
 from tests.support import assert_rows, roc_auc, tuples
 
@@ -52,29 +50,27 @@ def test_forest_ignores_row_order_and_task_layout(frame, tmp_path, monkeypatch):
     rows = list(planted(400, 0))
     first = scores(frame(SCHEMA, *rows), "first")
     monkeypatch.setattr(forest_module, "TREES_PER_TASK", 1)
-    monkeypatch.setattr(forest_module, "VECTORS_PER_TASK", 200)
+    monkeypatch.setattr(forest_module, "GROVE_BYTES", 10_000)
     assert scores(frame(SCHEMA, *reversed(rows)).repartition(3), "second") == first
 
 
-def test_many_regions_use_every_row_and_route_vectors_to_their_own_trees(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(forest_module, "VECTORS_PER_TASK", 70)
-    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        training = prepare_training(frame(SCHEMA, *planted(1500, 0)), NUMBERS, region_vectors=150)
-        forest = train_forest(training, FEW, str(tmp_path / "model"))
-        scored = score_rows(frame(SCHEMA, *planted(200, 1), ("low", 0, -5, 0.0, 1, None)), forest).collect()
-    assert training.regions > 3
-    assert max(size for _, size in training.prepared.groupBy("region").count().collect()) <= 150
-    assert training.prepared.selectExpr("sum(negatives + positives)").first()[0] == 1500
-
-    starts = sorted(tuple(row[2:]) for row in training.region_starts().collect())
-    parts = spark.read.parquet(f"{forest.location}/trees").collect()
-    for row in scored:
-        vector = (row.level, row.noise, row.constant)
-        region = max(sum(start <= vector for start in starts) - 1, 0)
-        own = [np.frombuffer(part.nodes, NODE) for part in parts if part.region == region]
-        assert row.risk_score == sum_of_leaves(own, np.array([vector], float))[0] / FEW.trees
-    importances = dict(feature_importances(forest).collect())
-    assert importances["constant"] == 0 and importances["level"] > 0.3
+@pytest.mark.parametrize("max_rows", [100_000, 5_000])
+def test_forest_is_the_same_algorithm_on_many_distinct_vectors(spark, tmp_path, max_rows):
+    rows = spark.range(80_000).selectExpr(
+        "string(id) AS id", "double(id) AS noise", "pmod(hash(id), 16) AS level", "pmod(hash(id, 1), 5) AS port"
+    )
+    rows = rows.selectExpr("*", "int(level > 13 OR port = 0 AND level > 9) AS is_important")
+    training = prepare_training(rows, ["noise", "level", "port"], max_rows=max_rows)
+    attacks = rows.where("is_important = 1").count()
+    assert training.class_sizes == (80_000 - attacks, attacks) and training.preparation.fills[0]["x0"] == 39_999.5
+    drawn = tuple(training.prepared.selectExpr("sum(negatives)", "sum(positives)").first())
+    assert drawn == (training.class_sizes if max_rows > 80_000 else (2_500, 2_500))
+
+    stump = train_forest(training, replace(WEIGHTED, trees=1, max_depth=1), str(tmp_path / "stump"))
+    per_score = score_rows(rows, stump).groupBy("risk_score").count().collect()
+    assert len(per_score) <= 2 and sum(count for _, count in per_score) == 80_000
+    importances = dict(feature_importances(train_forest(training, FEW, str(tmp_path / "forest"))).collect())
+    assert importances["noise"] < min(importances["level"], importances["port"])
     assert sum(importances.values()) == pytest.approx(1)
 
 

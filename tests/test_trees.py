@@ -74,12 +74,6 @@ def test_balanced_samples_hold_both_classes_equally():
     np.testing.assert_allclose(samples.mean(axis=0), [[45, 0, 5], [0, 30, 20]], atol=0.4)
 
 
-def test_sampling_billions_of_rows_takes_no_memory():
-    counts = np.array([[4 * 10**10, 10**10], [10**9, 0]])
-    sample = trees.draw_sample(counts, [10**9, 10**9], np.random.default_rng(0))
-    np.testing.assert_allclose(sample, [[8e8, 2e8], [1e9, 0]], rtol=1e-3)
-
-
 def test_isolation_leaves_hold_path_lengths():
     rng = np.random.default_rng(0)
     x = rng.integers(0, 5, (256, 3)).astype(float)
