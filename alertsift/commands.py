@@ -11,13 +11,14 @@ from alertsift.functions.buckets import CUTOFF_QUANTILES, INCREMENTAL, ONLINE, L
 from alertsift.functions.times import TimeWindow
 from alertsift.jobs import features, ingest, registry, scoring, training
 from alertsift.jobs.cycle import run_cycle
-from alertsift.jobs.dashboard import refresh_dashboard
+from alertsift.jobs.dashboard import Page, refresh_dashboard
 from alertsift.jobs.snapshot import write_snapshot
 from alertsift.jobs.views import register_views
 from alertsift.ml.forest import BALANCED, WEIGHTED
 from alertsift.ml.splits import SEED, TEST, feature_names, holdout_split
+from alertsift.ml.training_set import MAX_FIT_ROWS
 from alertsift.operators import evaluation, profiling
-from alertsift.operators.alerts import to_alerts, with_labels
+from alertsift.operators.alerts import AlertFilter, to_alerts, with_labels
 from alertsift.operators.bursts import LEAKY_FEATURES
 from alertsift.operators.techniques import with_techniques
 from alertsift.sources import feeds
@@ -27,6 +28,7 @@ from alertsift.sources.warehouse import Warehouse
 from alertsift.streaming import ingest as live_ingest
 from alertsift.streaming import rollups
 from alertsift.streaming import scoring as live_scoring
+from alertsift.streaming.dashboard import keep_dashboard
 from alertsift.streaming.outbox import watch_outbox
 from alertsift.streaming.runner import StreamOptions
 
@@ -88,7 +90,7 @@ def refresh_rule_features(warehouse: Warehouse) -> None:
 
 
 def recount_bursts(warehouse: Warehouse, table: str = features.FEATURES) -> None:
-    """Recount the burst features of all alerts into a feature table."""
+    """Count the burst features of the hours that got new alerts into a feature table."""
     features.update_burst_features(warehouse, table)
 
 
@@ -112,6 +114,7 @@ def train(
     time_column: str | None = None,
     quantiles: Sequence[float] = CUTOFF_QUANTILES,
     publish: Publish = "brf",
+    max_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Train, calibrate and evaluate both forests on a feature table, rescore all alerts and publish."""
     forests = {
@@ -119,16 +122,20 @@ def train(
         "brf": replace(BALANCED, trees=trees, max_depth=brf_depth, min_leaf=brf_min_leaf),
     }
     calibration = {"rf": rf_calibration, "brf": brf_calibration}
-    options = training.TrainingOptions(forests, calibration, folds, drop, time_column, quantiles, _or_nothing(publish))
+    options = training.TrainingOptions(
+        forests, calibration, folds, drop, time_column, quantiles, _or_nothing(publish), max_rows
+    )
     rows = features.read_with_times(warehouse, table)
     return training.train_and_publish(warehouse, rows, warehouse.read("alert_labels"), options).metrics
 
 
-def cross_validate(warehouse: Warehouse, out: str, trees: int = WEIGHTED.trees, folds: int = 5) -> DataFrame:
+def cross_validate(
+    warehouse: Warehouse, out: str, trees: int = WEIGHTED.trees, folds: int = 5, max_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Compare both forests by stratified cross-validation and write the results as CSV."""
     labelled = with_labels(warehouse.read(features.FEATURES), warehouse.read("alert_labels"))
     forests = {name: replace(settings, trees=trees) for name, settings in training.DEFAULT_FORESTS.items()}
-    return training.cross_validate(labelled, feature_names(labelled), out, forests, folds)
+    return training.cross_validate(labelled, feature_names(labelled), out, forests, folds, max_rows)
 
 
 def evaluate(
@@ -142,6 +149,11 @@ def evaluate(
     return evaluation.classification_report(evaluation.confusion_counts(tested, training.decision_thresholds(loaded)))
 
 
+def record_metrics(warehouse: Warehouse, models: Sequence[str] = FORESTS) -> DataFrame:
+    """Measure the stored scores against the newest verdicts, and record each model's best threshold."""
+    return training.evaluate_stored_scores(warehouse, models)
+
+
 def list_models(warehouse: Warehouse) -> DataFrame:
     """List the recorded models with their metrics, newest first."""
     return registry.recorded_models(warehouse)
@@ -153,9 +165,11 @@ def score_new(
     batch_size: int | None = None,
     publish: Publish = "brf",
     table: str = features.FEATURES,
+    recorded_thresholds: bool = False,
 ) -> None:
     """Score the alerts that each forest has not scored yet, then publish."""
-    scoring.score_new(warehouse, warehouse.read(table), FORESTS, Ladder(*cutoffs), batch_size, _or_nothing(publish))
+    rows, ladder = warehouse.read(table), Ladder(*cutoffs)
+    scoring.score_new(warehouse, rows, FORESTS, ladder, batch_size, _or_nothing(publish), recorded_thresholds)
 
 
 def rescore(
@@ -166,9 +180,11 @@ def rescore(
     scoring.rescore_all(warehouse, warehouse.read(table), models, quantiles)
 
 
-def score_anomalies(warehouse: Warehouse, trees: int = 200, seed: int = SEED) -> None:
+def score_anomalies(
+    warehouse: Warehouse, trees: int = 200, seed: int = SEED, store: Literal["anomaly", "published"] = "anomaly"
+) -> None:
     """Score how unusual each alert is, without labels."""
-    scoring.score_anomalies(warehouse, warehouse.read(features.FEATURES), trees, seed)
+    scoring.score_anomalies(warehouse, warehouse.read(features.FEATURES), trees, seed, store)
 
 
 def merge_staged(warehouse: Warehouse) -> None:
@@ -203,7 +219,7 @@ def export_scores(
 
 
 def cycle(warehouse: Warehouse, path: str, model: Literal["rf", "brf"] = "brf", field_map: str | None = None) -> None:
-    """Load feed files, refresh features, score, publish and rebuild the cases."""
+    """Load feed files, refresh features, score, publish and update the cases."""
     run_cycle(warehouse, feeds.read_feed_files(warehouse.spark, path), model, _field_map(field_map))
 
 
@@ -213,9 +229,17 @@ def dashboard(
     until: str | None = None,
     models: Sequence[str] = STORES,
     threshold: float = evaluation.OPERATING_THRESHOLD,
+    bucket: str | None = None,
+    min_score: float | None = None,
+    text: str | None = None,
+    page: int = 1,
+    page_size: int = Page.size,
+    panel: Literal["summary", "queue", "cases", "sources", "trend"] = "summary",
 ) -> DataFrame:
-    """Refresh the monitoring page's panels and show its tiles."""
-    return refresh_dashboard(warehouse, TimeWindow(since, until), models, threshold).summary
+    """Refresh the monitoring page's panels under an analyst's filters, and show its tiles or one panel."""
+    wanted = AlertFilter(text=text, bucket=bucket, min_score=min_score)
+    board = refresh_dashboard(warehouse, TimeWindow(since, until), models, threshold, wanted, Page(page, page_size))
+    return getattr(board, panel)
 
 
 def show(warehouse: Warehouse, table: str, where: str | None = None, limit: int | None = None) -> DataFrame:
@@ -256,18 +280,25 @@ def watch_feed(
     files_per_batch: int | None = None,
     field_map: str | None = None,
     model: str | None = None,
+    store: Literal["published", "online"] = "published",
     lateness: str | None = None,
 ) -> None:
-    """Load feed files as they arrive; with a model also score them, or with a lateness limit remember ids that long."""
+    """Load feed files as they arrive; with a model also score them, or with a lateness limit remember ids that long.
+
+    Scoring into the published store also keeps the case table current and feeds the rollups.
+    """
     if model and lateness:
         raise ValueError("choose either a model or a lateness limit")
     lines, mapping = feeds.watch_feed_files(warehouse.spark, folder, files_per_batch), _field_map(field_map)
     options = _stream_options(warehouse, "bounded-feed" if lateness else "feed", every)
     if lateness:
         query = live_ingest.load_alerts_with_bounded_memory(warehouse, lines, options, lateness, mapping)
+    elif model and store == "published":
+        loaded = registry.require_model(warehouse, model)
+        query = keep_dashboard(warehouse, loaded, lines, options, mapping, outbox=_outbox(warehouse))
     elif model:
-        loaded, outbox = registry.require_model(warehouse, model), _outbox(warehouse)
-        query = live_ingest.load_and_score_alerts(warehouse, loaded, lines, options, mapping, outbox=outbox)
+        loaded = registry.require_model(warehouse, model)
+        query = live_ingest.load_and_score_alerts(warehouse, loaded, lines, options, mapping, store)
     else:
         query = live_ingest.load_alerts(warehouse, lines, options, mapping)
     query.awaitTermination()
@@ -309,7 +340,7 @@ def watch_rollup(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> None:
-    """Keep a table of running aggregates current from the alerts that watch-feed loads and scores."""
+    """Keep a table of running aggregates current over all stored alerts, as watch-feed scores and hands them on."""
     scored = watch_outbox(warehouse.spark, _outbox(warehouse), files_per_batch)
     options = _stream_options(warehouse, rollup, every)
     if rollup == "bursts":

@@ -105,6 +105,8 @@ class JsonFields:
 
 
 DOCUMENT = JsonValue("_json", "$[0]")
+# Spark's JSON parser gives up on a string value of more characters than this.
+LONGEST_STRING = 20_000_000
 
 
 def with_json_object(rows: DataFrame, column: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Alert times. They are ISO text in UTC and are handled as text, so the session's time zone plays no part."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -30,12 +29,6 @@ def hour_key(ts: str) -> str:
     return f"left({ts}, {UNIT_WIDTHS['hour']})"
 
 
-def in_hours(ts: str, hours: Collection[str | None]) -> str:
-    """Whether the ``hour_key`` is one of these, null being one like any other."""
-    listed = ", ".join("NULL" if hour is None else quoted(hour) for hour in hours)
-    return f"if({ts} IS NULL, {None in hours}, {hour_key(ts)} IN ({listed}))" if hours else "false"
-
-
 def utc_now() -> str:
     return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
 

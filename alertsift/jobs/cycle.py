@@ -1,39 +1,65 @@
 """The whole batch cycle, from raw log lines to the case table."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from alertsift.functions.buckets import INCREMENTAL
 from alertsift.jobs import features, ingest, scoring
+from alertsift.jobs.registry import available_models
 from alertsift.operators.alerts import to_alerts, with_scores
-from alertsift.operators.groups import stack
+from alertsift.operators.keyed import BatchIds
+from alertsift.operators.periods import MINUTE, TouchedPeriods
 from alertsift.operators.triage import CASE_KEY, cases
 from alertsift.sources.field_map import STANDARD_MAP, FieldMap
-from alertsift.sources.warehouse import Warehouse, Written
+from alertsift.sources.warehouse import Table, Warehouse, Written
 
 log = logging.getLogger(__name__)
 
+CASES = "cases"
+
 
 def run_cycle(
     warehouse: Warehouse, lines: DataFrame, model: str = "brf", field_map: FieldMap = STANDARD_MAP
 ) -> Written:
-    """Load, refresh features, score what is new, publish, and rebuild the cases.
+    """Load, refresh features, score what is new, publish, and update the cases. Returns the cases that it wrote.
 
-    Each stage finds its work by comparing stored tables, not by what the stage before just did. After a stop
-    anywhere, running the cycle again therefore finishes it and repeats nothing.
+    Each stage takes up its source where its own last commit left off, so its work follows the batch and not the
+    history. After a stop anywhere, running the cycle again finishes it and repeats nothing.
     """
     scoring.check_publishable(model)
     ingest.load_alert_lines(warehouse, lines, field_map)
     features.refresh_features(warehouse)
-    scoring.score_new(warehouse, warehouse.read(features.FEATURES), [model], publish_model=model)
-    return rebuild_cases(warehouse)
+    store = warehouse.scores(model)
+    if forest := available_models(warehouse, [model]).get(model):
+        ladder = INCREMENTAL.raised_to(forest.threshold)
+        score = partial(scoring.batch_scores, model=forest, ladder=ladder)
+        scoring.score_arrivals(warehouse.table(features.FEATURES), store, score)
+    if store.exists():
+        scoring.publish(warehouse, model, backup=False)
+    return update_cases(warehouse, store)
+
+
+def update_cases(warehouse: Warehouse, store: Table) -> Written:
+    """Regroup the minutes whose alerts or scores changed; all of them if the store is another one or was replaced.
+
+    ``n_new`` counts a case's alerts that came from feeds rather than the initial history.
+    """
+    table, events = warehouse.table(CASES, CASE_KEY), warehouse.table("alert_events")
+    loaded, scored = events.changes(table.mark(events.name)), store.changes(table.mark(store.name))
+    marks, alerts = {events.name: loaded.stamp, store.name: scored.stamp}, events.read_flagged("is_new")
 
+    def grouped(rows: DataFrame, scores: DataFrame) -> DataFrame:
+        return cases(with_scores(to_alerts(rows, "is_new"), scores), also=["count_if(is_new) AS n_new"])
 
-def rebuild_cases(warehouse: Warehouse) -> Written:
-    """Replace the case table. ``n_new`` counts a case's alerts that came from feeds rather than the initial history."""
-    events = warehouse.table("alert_events")
-    alerts = to_alerts(stack({"history": events.inherited(), "feed": events.added()}, "origin"), "origin")
-    scored = with_scores(alerts, warehouse.scores("published").read())
-    written = warehouse.table("cases", CASE_KEY).replace(cases(scored, also=["count_if(origin = 'feed') AS n_new"]))
-    log.info("cases: %d written", written.count)
+    if all(table.mark(name) == stamp for name, stamp in marks.items()):
+        return Written(table.read().limit(0), 0)
+    if loaded.is_whole or scored.is_whole:
+        written = table.replace(grouped(alerts, store.read()), marks)
+    else:
+        rescored = BatchIds.of(scored.rows).narrowed(alerts)
+        affected = TouchedPeriods.of(loaded.rows.select("ts").union(rescored.select("ts")), MINUTE).alerts_in(alerts)
+        written = table.upsert(grouped(affected, store.read(BatchIds.of(affected).narrowed)), marks)
+    log.info("%s: %d written", CASES, written.count)
     return written

@@ -1,7 +1,7 @@
 """Everything that one refresh of the monitoring page shows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from alertsift.operators.evaluation import OPERATING_THRESHOLD, threshold_metric
 from alertsift.operators.groups import one_row_each, union_all
 from alertsift.operators.keyed import BatchIds
 from alertsift.session import side_by_side
-from alertsift.sources.catalog import SCORE_COLUMNS, STORES
+from alertsift.sources.catalog import SCORE_COLUMNS, SHOWN_STORES, STORES
 from alertsift.sources.scratch import cut_lineage
 from alertsift.sources.warehouse import Warehouse
 
@@ -32,36 +32,58 @@ class Dashboard:
     trend: DataFrame
 
 
+@dataclass(frozen=True)
+class Page:
+    """Which rows of the queue are shown. Pages are numbered from 1."""
+
+    number: int = 1
+    size: int = 50
+
+
+def scored_window(warehouse: Warehouse, window: TimeWindow, models: Sequence[str]) -> DataFrame:
+    """One row per ``model`` and alert of the window that its store has a row for, joined once for all panels."""
+    if unknown := [name for name in models if name not in SHOWN_STORES]:
+        raise ValueError(f"unknown models: {', '.join(unknown)}; choose from {', '.join(SHOWN_STORES)}")
+    in_window = to_alerts(warehouse.read("alert_events")).where(window.holds())
+    ids = BatchIds.of(in_window)
+    nearby = {name: warehouse.scores(name).read(ids.narrowed) for name in models}
+    return cut_lineage(with_each_score(in_window, nearby, SCORE_COLUMNS[1:]))
+
+
+def panels(scored: DataFrame, wanted: AlertFilter, page: Page) -> dict[str, DataFrame]:
+    """Each model's four panels. Bucket and text narrow the queue and the sources, but neither cases nor the trend."""
+    matching, by = scored.where(wanted.holds()), ["model"]
+    context = scored.where(replace(wanted, bucket=None, text=None).holds())
+    return {
+        "queue": triage.triage_queue(matching, page.size, page.size * (page.number - 1), by=by),
+        "cases": triage.largest_cases(triage.cases(context, by=by), by=by),
+        "sources": triage.top_sources(matching, by=by),
+        "trend": trends.latest_buckets(trends.score_trend(context, "hour", by), by=by),
+    }
+
+
 def refresh_dashboard(
     warehouse: Warehouse,
     window: TimeWindow,
     models: Sequence[str] = STORES,
     threshold: float = OPERATING_THRESHOLD,
-    panel_filter: AlertFilter | None = None,
+    panel_filter: AlertFilter = AlertFilter(),
+    page: Page = Page(),
 ) -> Dashboard:
-    """Join the window's alerts to their scores once and derive every panel from that, for all models together."""
-    if unknown := [name for name in models if name not in STORES]:
-        raise ValueError(f"unknown models: {', '.join(unknown)}; choose from {', '.join(STORES)}")
-    stores = {name: warehouse.scores(name).read() for name in models}
-    alerts = to_alerts(warehouse.read("alert_events"))
-    in_window = alerts.where(window.holds())
-    ids = BatchIds.of(in_window)
-    nearby = {name: ids.narrowed(store) for name, store in stores.items()}
-    recent = cut_lineage(with_each_score(in_window, nearby, SCORE_COLUMNS[1:]))
-
-    shown, by = recent.where((panel_filter or AlertFilter()).holds()), ["model"]
-    panels = {
-        "queue": triage.triage_queue(shown, by=by),
-        "cases": triage.largest_cases(triage.cases(shown, by=by), by=by),
-        "sources": triage.top_sources(shown, by=by),
-        "trend": trends.latest_buckets(trends.score_trend(shown, "hour", by), by=by),
-    }
-    writes = (partial(warehouse.table(f"dashboard_{name}", by).replace, rows) for name, rows in panels.items())
-    queue, cases, sources, trend = (written.rows for written in side_by_side(warehouse.spark, *writes))
+    """Store the window's ``panels`` and derive the summary tiles, for all models together."""
+    recent = scored_window(warehouse, window, models)
+    writes = (
+        partial(warehouse.table(f"dashboard_{name}", ["model"]).replace, rows)
+        for name, rows in panels(recent, panel_filter, page).items()
+    )
+    ids, *written = side_by_side(warehouse.spark, lambda: BatchIds.of(recent), *writes)
+    queue, cases, sources, trend = (panel.rows for panel in written)
 
-    all_time = with_each_score(alerts, stores, ["risk_score", "risk_bucket"])
+    stores = {name: warehouse.scores(name).read() for name in models}
+    all_time = with_each_score(warehouse.read("alert_events").select("id"), stores, ["risk_score", "risk_bucket"])
     in_bucket = {f"n_{name.lower()}": f"count_if(risk_bucket = '{name}')" for name in BUCKETS}
-    quality = threshold_metrics(with_labels(recent, warehouse.read("alert_labels")), models, threshold)
+    labelled = with_labels(recent, warehouse.table("alert_labels").read(ids.narrowed))
+    quality = threshold_metrics(labelled, models, threshold)
     tiles = union_all(
         [
             all_time.groupBy("model").agg(

@@ -65,7 +65,7 @@ def recorded_models(warehouse: Warehouse) -> DataFrame:
     return _metrics(warehouse).read().join(features, "model", "left").orderBy(F.desc("recorded_at"), "model")
 
 
-def latest_threshold(warehouse: Warehouse, model: str, default: float = DEFAULT_THRESHOLD) -> float:
+def latest_threshold(warehouse: Warehouse, model: str, default: float | None = DEFAULT_THRESHOLD) -> float | None:
     """The best-F1 threshold last recorded for a model, or the default if there is none."""
     row = _metrics(warehouse).read().where(F.col("model") == model).first()
     return default if row is None or row.best_thr is None else row.best_thr

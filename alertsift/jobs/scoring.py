@@ -1,7 +1,7 @@
 """Batch scoring into the score stores, publishing them, and exporting scored tables."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from alertsift.functions.buckets import ANOMALY, CUTOFF_QUANTILES, INCREMENTAL, Ladder
 from alertsift.functions.text import quoted
 from alertsift.functions.times import utc_now
-from alertsift.jobs.registry import available_models
+from alertsift.jobs.registry import available_models, latest_threshold
 from alertsift.ml.isolation import fit_isolation_forest, scaled_to_unit_range
 from alertsift.ml.scoring import ANOMALY_FILLS, STRICT_ZEROS, ZEROS, Model, batch_medians, score_rows
 from alertsift.ml.splits import SEED
 from alertsift.operators.features import RULE_FEATURES, with_endpoint_features
 from alertsift.operators.groups import stack
-from alertsift.operators.keyed import upsert
 from alertsift.operators.ordering import top_k
 from alertsift.operators.quantiles import quantile_ladders
 from alertsift.operators.techniques import REQUIRED_COLUMNS, with_technique_gap
@@ -23,7 +22,7 @@ from alertsift.session import side_by_side
 from alertsift.sources.catalog import FORESTS, SCORE_COLUMNS, restrict
 from alertsift.sources.exports import write_csv
 from alertsift.sources.scratch import cut_lineage
-from alertsift.sources.warehouse import Warehouse, Written
+from alertsift.sources.warehouse import Table, Warehouse, Written
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +35,19 @@ def score_records(scored: DataFrame, ladder: Ladder, scored_at: str | None = Non
     return scored.selectExpr("id", "risk_score", f"{ladder.bucket()} AS risk_bucket", f"{stamp} AS scored_at")
 
 
+def batch_scores(features: DataFrame, model: Model, ladder: Ladder) -> DataFrame:
+    """Score-store rows for rows of a feature table. Null inputs are 0."""
+    return score_records(score_rows(features, model, STRICT_ZEROS), ladder)
+
+
 def check_publishable(model: str | None) -> None:
     """Refuse a bad name before any work is done. None means that nothing is to be published."""
     if model is not None and model not in FORESTS:
         raise ValueError(f"only {' or '.join(FORESTS)} can be published, not {model!r}")
 
 
-def publish(warehouse: Warehouse, model: str, backup: bool = True) -> Written:
-    """Replace what dashboards read by one forest's store, in one step.
+def publish(warehouse: Warehouse, model: str, backup: bool = True) -> None:
+    """Replace what dashboards read by one forest's store, in one step and without copying a row.
 
     The backup is committed first, so a run that stops midway loses neither the old set nor the new one.
     """
@@ -52,18 +56,24 @@ def publish(warehouse: Warehouse, model: str, backup: bool = True) -> Written:
     if not store.exists():
         raise FileNotFoundError(f"{model} has no scores to publish")
     if backup:
-        warehouse.scores(BACKUP).replace(published.read().selectExpr(*SCORE_COLUMNS))
-    written = published.replace(store.read().selectExpr(*SCORE_COLUMNS))
-    log.info("published %d scores of %s", written.count, model)
-    return written
+        warehouse.scores(BACKUP).adopt(published, SCORE_COLUMNS)
+    published.adopt(store, SCORE_COLUMNS)
+    log.info("published the scores of %s", model)
 
 
 def merge_staged_scores(warehouse: Warehouse, staging: DataFrame, scored_at: str | None = None) -> Written:
     """Upsert the scores that senders attached to staged alerts into the published store."""
     stamp = f"{quoted(scored_at or utc_now())} AS scored_at"
     batch = staging.where("risk_score IS NOT NULL").selectExpr("id", "risk_score", "risk_bucket", stamp)
-    published = warehouse.scores("published")
-    return published.replace(upsert(published.read(), batch))
+    return warehouse.scores("published").upsert(batch)
+
+
+def score_arrivals(source: Table, store: Table, score: Callable[[DataFrame], DataFrame]) -> None:
+    """Append the ``score`` records of the rows that ``source`` gained since the last call and the store still lacks."""
+    new = source.changes(since := store.mark(source.name))
+    if new.stamp != since:
+        written = store.append(score(store.lacking(new.rows)), marks={source.name: new.stamp})
+        log.info("%s: %d alerts scored", store.name, written.count)
 
 
 def score_new(
@@ -73,8 +83,13 @@ def score_new(
     ladder: Ladder = INCREMENTAL,
     batch_size: int | None = None,
     publish_model: str | None = "brf",
+    recorded_thresholds: bool = False,
 ) -> dict[str, Written]:
-    """Per model, score the alerts that its store has no row for, at most ``batch_size`` if given. Then publish."""
+    """Per model, score the alerts that its store has no row for, at most ``batch_size`` if given. Then publish.
+
+    Medium starts no lower than the model's own threshold or, with ``recorded_thresholds``, than the one last recorded
+    in the metrics table. Without such a threshold the ladder holds as it is.
+    """
     check_publishable(publish_model)
     models = available_models(warehouse, names)
     added = {}
@@ -83,9 +98,11 @@ def score_new(
 
         def add_scores(name: str) -> Written:
             due = backlog.where(f"`_done_{name}` IS NULL")
-            scored = score_rows(top_k(due, ["id"], batch_size) if batch_size else due, models[name], STRICT_ZEROS)
-            written = warehouse.scores(name).append(score_records(scored, ladder.raised_to(models[name].threshold)))
-            log.info("%s: %d alerts scored", name, written.count)
+            due = top_k(due, ["id"], batch_size) if batch_size else due
+            threshold = latest_threshold(warehouse, name, None) if recorded_thresholds else models[name].threshold
+            cutoffs = ladder.raised_to(threshold)
+            written = warehouse.scores(name).append(batch_scores(due, models[name], cutoffs))
+            log.info("%s: %d alerts scored with %s", name, written.count, cutoffs)
             return written
 
         added = dict(zip(models, side_by_side(warehouse.spark, *(partial(add_scores, name) for name in models))))
@@ -138,13 +155,15 @@ def score_with_each(
     return {name: scored.selectExpr(*keep, f"`_score_{name}` AS risk_score") for name in models}
 
 
-def score_anomalies(warehouse: Warehouse, features: DataFrame, trees: int = 200, seed: int = SEED) -> Written:
-    """Fit an isolation forest on the rule features and upsert every alert's scaled score into the anomaly store."""
+def score_anomalies(
+    warehouse: Warehouse, features: DataFrame, trees: int = 200, seed: int = SEED, store: str = "anomaly"
+) -> Written:
+    """Fit an isolation forest on the rule features and upsert every alert's scaled score into a store."""
     rows = cut_lineage(features.selectExpr("id", *RULE_FEATURES))
     forest = fit_isolation_forest(rows, RULE_FEATURES, ANOMALY_FILLS, trees, seed=seed)
     scored = cut_lineage(score_rows(rows, forest, ANOMALY_FILLS).select("id", "risk_score"))
-    written = warehouse.scores("anomaly").upsert(score_records(scaled_to_unit_range(scored), ANOMALY))
-    log.info("anomaly: %d alerts scored", written.count)
+    written = warehouse.scores(store).upsert(score_records(scaled_to_unit_range(scored), ANOMALY))
+    log.info("%s: %d alerts scored", store, written.count)
     return written
 
 
@@ -158,7 +177,7 @@ def export_scores(
     score_column: str = "risk_score",
 ) -> Written:
     """Score any alert table into a CSV folder, leniently: gaps and absent columns are 0, unknown categories -1."""
-    rows = with_technique_gap(with_endpoint_features(restrict(table, where, limit)), strict=False)
+    rows = with_technique_gap(with_endpoint_features(_chosen(table, where, limit)), strict=False)
     kept = [f"`{name}`" for name in keep or table.columns if name in table.columns and name != score_column]
     scored = score_rows(rows, model, ZEROS, score_column).selectExpr(
         *kept, f"`{score_column}`", f"{len(model.features)} AS feature_count", f"{quoted(model.location)} AS model_path"
@@ -168,15 +187,18 @@ def export_scores(
 
 def export_scores_strictly(table: DataFrame, model: Model, path: str, limit: int | None = None) -> Written:
     """Score a table that must have all the model's inputs into a CSV folder, filling gaps with the table's medians."""
-    rows = with_technique_gap(with_endpoint_features(restrict(table, limit=limit)), strict=True)
-    # A limit picks arbitrary rows, so fix them before they are read twice.
-    rows = cut_lineage(rows) if limit else rows
+    rows = with_technique_gap(with_endpoint_features(_chosen(table, None, limit)), strict=True)
     kept = [name for name in ("id", "ts", "rule_description", *REQUIRED_COLUMNS) if name in table.columns]
     return _export(score_rows(rows, model, batch_medians(rows, model)).selectExpr(*kept, "risk_score"), path)
 
 
+def _chosen(table: DataFrame, where: str | None, limit: int | None) -> DataFrame:
+    """A limit picks arbitrary rows, so they are fixed before anything reads them twice."""
+    rows = restrict(table, where, limit)
+    return cut_lineage(rows) if limit and limit > 0 else rows
+
+
 def _export(scored: DataFrame, path: str) -> Written:
-    rows = cut_lineage(scored)
-    written = Written(rows, write_csv(rows, path))
+    written = Written(scored, write_csv(scored, path))
     log.info("%d scored rows written to %s", written.count, path)
     return written

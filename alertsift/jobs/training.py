@@ -14,13 +14,14 @@ from alertsift.functions.times import hour_key, utc_now
 from alertsift.jobs import registry, scoring
 from alertsift.ml.forest import BALANCED, WEIGHTED, Forest, ForestSettings, train_forest
 from alertsift.ml.scoring import Model, score_rows
-from alertsift.ml.splits import TEST, TRAIN, TimeCut, feature_names, holdout_split
-from alertsift.ml.training_set import prepare_training
+from alertsift.ml.splits import TEST, TRAIN, TimeCut, feature_names, holdout_split, time_split
+from alertsift.ml.training_set import MAX_FIT_ROWS, prepare_training
 from alertsift.operators import evaluation
-from alertsift.operators.alerts import with_labels
+from alertsift.operators.alerts import with_each_score, with_labels
 from alertsift.operators.bursts import LEAKY_FEATURES, alert_features
 from alertsift.operators.groups import stack
 from alertsift.session import side_by_side
+from alertsift.sources.catalog import FORESTS
 from alertsift.sources.exports import write_report_csv
 from alertsift.sources.scratch import cut_lineage, literal_rows, pinned, temporary_folder
 from alertsift.sources.warehouse import Warehouse
@@ -43,6 +44,7 @@ class TrainingOptions:
     time_column: str | None = None
     quantiles: Sequence[float] = CUTOFF_QUANTILES
     publish: str | None = "brf"
+    max_rows: int = MAX_FIT_ROWS
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,8 @@ def train_and_publish(
     alerts = cut_lineage(with_labels(features, labels, "left"))
     labelled = holdout_split(alerts.where("is_important IS NOT NULL"), options.time_column)
     everything = labelled.unionByName(alerts.where("is_important IS NULL").withColumn("split", F.lit("unlabelled")))
-    training = prepare_training(labelled.where(TRAIN), inputs, max(options.folds, MIN_CALIBRATION_FOLDS))
+    folds = max(options.folds, MIN_CALIBRATION_FOLDS)
+    training = prepare_training(labelled.where(TRAIN), inputs, folds, options.max_rows)
 
     def train_and_score(name: str) -> tuple[Forest, DataFrame]:
         location = registry.new_model_folder(warehouse, name)
@@ -97,6 +100,14 @@ def train_and_publish(
     return TrainingRun(forests, metrics, confusion, stack(bucketed))
 
 
+def evaluate_stored_scores(warehouse: Warehouse, models: Sequence[str] = FORESTS) -> DataFrame:
+    """Measure the models' stored scores on the newest fifth of the labelled alerts, and record the result."""
+    labelled = with_labels(warehouse.read("alert_events").select("id", "ts"), warehouse.read("alert_labels"))
+    rows = time_split(labelled)
+    tested = with_each_score(rows.where(TEST), {name: warehouse.scores(name).read() for name in models})
+    return registry.record_metrics(warehouse, tested, models, rows.where(TRAIN).count(), utc_now())
+
+
 def decision_thresholds(models: Mapping[str, Model]) -> dict[str, float]:
     """Each model's recorded threshold, or the default."""
     default = evaluation.DEFAULT_THRESHOLD
@@ -133,10 +144,11 @@ def cross_validate(
     folder: str,
     forests: Mapping[str, ForestSettings] = DEFAULT_FORESTS,
     folds: int = 5,
+    max_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Compare uncalibrated forests on the same stratified folds. Writes ``<folder>/folds`` and ``<folder>/summary``."""
     spark = labelled.sparkSession
-    training = prepare_training(labelled, features, folds)
+    training = prepare_training(labelled, features, folds, max_rows)
     flagged = f"risk_score >= {evaluation.DEFAULT_THRESHOLD}"
     cells = {
         "tp": f"if({flagged}, positives, 0)",

@@ -2,7 +2,7 @@
 
 from alertsift.operators import alerts
 from alertsift.operators.groups import stack
-from alertsift.sources.catalog import STORES
+from alertsift.sources.catalog import SHOWN_STORES
 from alertsift.sources.warehouse import Warehouse
 
 
@@ -10,7 +10,7 @@ def register_views(warehouse: Warehouse) -> list[str]:
     """Register every table as it is now, and the usual joins between them. Returns the names."""
     events = warehouse.read("alert_events")
     short = alerts.to_alerts(events)
-    all_scores = stack({model: alerts.harmonize_scores(warehouse.scores(model).read()) for model in STORES})
+    all_scores = stack({model: alerts.harmonize_scores(warehouse.scores(model).read()) for model in SHOWN_STORES})
     views = {name: warehouse.read(name) for name in warehouse.table_names()} | {
         "current_alerts": alerts.with_address_aliases(short),
         "alerts_and_inbox": alerts.merge_feeds(short, warehouse.read("alert_staging")),

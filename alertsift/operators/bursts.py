@@ -30,9 +30,9 @@ def _with_hour_and_port(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", f"{hour_key('ts')} AS hour_key", f"{decimal_number('dstport')} AS port")
 
 
-def activity(events: DataFrame) -> DataFrame:
+def activity(events: DataFrame, *also: str) -> DataFrame:
     """Source, hour, destination and numeric port of the alerts that have a source and a time."""
-    return _with_hour_and_port(events).where(_TAKES_PART).selectExpr(*PAIR_HOUR, "port")
+    return _with_hour_and_port(events).where(_TAKES_PART).selectExpr(*PAIR_HOUR, "port", *also)
 
 
 def with_burst_features(events: DataFrame) -> DataFrame:

@@ -60,11 +60,6 @@ class BatchIds:
         return F.broadcast(ids) if skew.fits_broadcast(self.size) else ids
 
 
-def append_new(target: DataFrame, batch: DataFrame, order: str) -> DataFrame:
-    """Insert-or-ignore by id: stored rows stay, and of a new id's rows the first by ``order`` gets in."""
-    return target.unionByName(pending(first_per_key(batch, ["id"], order), target), allowMissingColumns=True)
-
-
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
     """Insert-or-replace. Nothing of a replaced row survives, and null is a key value like any other."""
     batch_keys = batch.selectExpr(*(f"`{name}` AS `_new_{name}`" for name in key))

@@ -1,9 +1,11 @@
 """Turning raw feeds into typed rows. Unreadable input is marked with a ``reason`` and never stops a load."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertsift.functions.json_values import DOCUMENT, JsonValue, with_json_object
+from alertsift.functions.json_values import DOCUMENT, LONGEST_STRING, JsonValue, with_json_object
 from alertsift.functions.text import quoted, stripped
 from alertsift.operators.groups import stack
 from alertsift.operators.keyed import BatchIds, first_per_key, pending
@@ -11,6 +13,7 @@ from alertsift.sources.field_map import NETWORK_EVENT_MAP, STANDARD_MAP, FieldMa
 from alertsift.sources.scratch import cut_lineage, literal_rows
 
 NOT_AN_OBJECT = "not one JSON object"
+TOO_LONG = "too long for the JSON parser"
 NO_ID = "no id"
 NO_ALERT_LIST = "no alerts list"
 
@@ -31,6 +34,10 @@ def _non_blank(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.expr(stripped("line"))).where("line != ''")
 
 
+def _why_unparsed(text: str) -> str:
+    return f"if(startswith({text}, '{{') AND length({text}) > {LONGEST_STRING}, '{TOO_LONG}', '{NOT_AN_OBJECT}')"
+
+
 def parse_alert_lines(lines: DataFrame, field_map: FieldMap = STANDARD_MAP) -> DataFrame:
     """Replace each non-blank ``line`` by its ``id`` and flat ``alert``, or by a ``reason`` and its ``text``."""
     if "id" not in field_map.columns:
@@ -40,7 +47,7 @@ def parse_alert_lines(lines: DataFrame, field_map: FieldMap = STANDARD_MAP) -> D
     is_good = "is_object AND coalesce(id, '') != ''"
     return field_map.flatten(documents, DOCUMENT, origin, "line AS _line", "is_object").selectExpr(
         "_origin.*",
-        f"if({is_good}, NULL, if(is_object, '{NO_ID}', '{NOT_AN_OBJECT}')) AS reason",
+        f"if({is_good}, NULL, if(is_object, '{NO_ID}', {_why_unparsed('_line')})) AS reason",
         f"if({is_good}, NULL, _line) AS text",
         f"if({is_good}, id, NULL) AS id",
         f"struct({', '.join(f'`{name}`' for name in field_map.columns)}) AS alert",
@@ -63,14 +70,18 @@ def new_alerts(parsed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return (first if stored is None else pending(first, stored)).select("alert.*")
 
 
-def rejects(parsed: DataFrame, origin: str, position: str = "NULL") -> DataFrame:
-    """Quarantine rows: each distinct unreadable text once per origin, with its reason, first position and copies."""
-    return (
+def rejects(parsed: DataFrame, origin: str, position: str = "NULL", also: Sequence[str] = ()) -> DataFrame:
+    """Quarantine rows: each distinct unreadable text once per origin, with its reason, first position and copies.
+
+    ``also`` holds further SQL aggregates to compute per row.
+    """
+    grouped = (
         parsed.where("reason IS NOT NULL")
         .groupBy(F.expr(f"string({origin}) AS origin"), "text", "reason")
-        .agg(F.expr(f"string(min({position})) AS position"), F.expr("count(*) AS copies"))
-        .selectExpr("origin", "sha2(text, 256) AS text_hash", "position", "reason", "copies", "text")
+        .agg(F.expr(f"string(min({position})) AS position"), F.expr("count(*) AS copies"), *map(F.expr, also))
     )
+    shown = ("position", "reason", "copies", "text")
+    return grouped.selectExpr("origin", "sha2(text, 256) AS text_hash", *shown, *grouped.drop("origin", *shown).columns)
 
 
 def load_report(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -98,7 +109,10 @@ def load_report(lines: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct stripped text once, with its hash and copies. Objects also get their ``archived`` form."""
+    """Each distinct stripped text once, with its hash and copies.
+
+    Objects also get their ``archived`` form, and a line that is ``too_long`` to tell keeps its text under that name.
+    """
     texts = (
         _non_blank(lines)
         .groupBy("line")
@@ -112,6 +126,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
         f"{DOCUMENT.at('id').string()} AS id",
         "is_object",
         f"if(is_object, {_with_hash_field()}, NULL) AS archived",
+        f"if(NOT is_object AND {_why_unparsed('line')} = '{TOO_LONG}', line, NULL) AS too_long",
     )
 
 
@@ -127,7 +142,7 @@ def _with_hash_field() -> str:
 
 def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     """Per non-blank sensor line: the typed network event, the stripped ``text``, and a ``reason`` if unreadable."""
-    reason = f"if(is_object, NULL, '{NOT_AN_OBJECT}') AS reason"
+    reason = f"if(is_object, NULL, {_why_unparsed('line')}) AS reason"
     documents = with_json_object(_non_blank(lines), "line")
     return NETWORK_EVENT_MAP.flatten(documents, DOCUMENT, "sensor", "line AS text", reason)
 
@@ -140,7 +155,7 @@ def parse_bundles(bundles: DataFrame) -> DataFrame:
     return documents.selectExpr(
         "bundle_no",
         "records",
-        f"if(records IS NULL, if(is_object, '{NO_ALERT_LIST}', '{NOT_AN_OBJECT}'), NULL) AS reason",
+        f"if(records IS NULL, if(is_object, '{NO_ALERT_LIST}', {_why_unparsed('text')}), NULL) AS reason",
         "if(records IS NULL, body, NULL) AS text",
     )
 

@@ -33,18 +33,25 @@ def full_ranking(candidates: DataFrame) -> DataFrame:
     return ranked.select("method", "id", "sort_value", "rank", "is_important", "important_so_far")
 
 
-def _found_in_top(candidates: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """Per method and share ``k``: its alerts and attacks, in all and within that top share."""
-    if not shares or not all(0 < share <= 1 + 1e-9 for share in shares):
-        raise ValueError("the share of alerts to look at must lie in (0, 1]")
-    # Only attacks are counted; the first row keeps a method without any in the result.
+def _found_in_top(candidates: DataFrame, step: float, max_share: float) -> DataFrame:
+    """Per method and ``step_no``, with its share ``k``: the alerts and attacks, in all and within that top share."""
+    if not 0 < step <= max_share <= 1:
+        raise ValueError("the step and the share of alerts to look at must lie in (0, 1], the step not above the share")
+    # The grid is built by repeated addition, whose rounding decides on which side of a half a cut falls.
+    shares = f"array({', '.join(map(double, takewhile(lambda k: k <= max_share + 1e-9, accumulate(repeat(step)))))})"
+
+    def cut(share: str) -> str:
+        return f"least(greatest(bigint(rint(group_size * {share})), 1), group_size)"
+
+    # Only attacks are counted, each at the first step that takes it in. The first row keeps a method without any.
     attacks = with_rank(candidates, _best_first(), ["method"]).where("is_important = 1 OR rank = 1")
-    cuts = attacks.selectExpr("*", f"explode(array({', '.join(map(double, shares))})) AS k").selectExpr(
-        "*", "least(greatest(bigint(rint(group_size * k)), 1), group_size) AS topk_count"
-    )
-    return cuts.groupBy("method", "k", F.expr("group_size AS total"), "topk_count").agg(
-        F.expr("sum(is_important) AS important"),
-        F.expr("count_if(is_important = 1 AND rank <= topk_count) AS topk_important"),
+    nearest = attacks.selectExpr("*", f"greatest(int(rint((rank - 0.5D) / (group_size * {double(step)}))), 1) AS near")
+    taken_at = f"if(rank = 1, 1, near + int(rank > {cut(f'try_element_at({shares}, near)')})) AS taken_at"
+    found = nearest.groupBy("method", "group_size", F.expr(taken_at)).agg(F.expr("sum(is_important) AS attacks"))
+    steps = found.selectExpr("*", f"posexplode({shares}) AS (place, k)").selectExpr("*", "place + 1 AS step_no")
+    sizes = F.expr("group_size AS total"), F.expr(f"{cut('k')} AS topk_count")
+    return steps.groupBy("method", "step_no", "k", *sizes).agg(
+        F.expr("sum(attacks) AS important"), F.expr("sum(if(taken_at <= step_no, attacks, 0)) AS topk_important")
     )
 
 
@@ -53,17 +60,36 @@ _RECALL = f"bround({ratio('topk_important', 'important')}, 4) AS recall"
 
 def cumulative_recall(candidates: DataFrame, max_share: float = 0.20, step: float = 0.01) -> DataFrame:
     """The recall within the top ``k`` of each ranking, for ``k`` from ``step`` up to ``max_share``."""
-    if step <= 0:
-        raise ValueError("the step must be positive")
-    # The grid is built by repeated addition, whose rounding decides on which side of a half a cut falls.
-    shares = list(takewhile(lambda share: share <= max_share + 1e-9, accumulate(repeat(step))))
-    return _found_in_top(candidates, shares).selectExpr("method", "round(k, 4) AS k", "topk_count AS cut", _RECALL)
+    found = _found_in_top(candidates, step, max_share)
+    return found.selectExpr("method", "round(k, 4) AS k", "topk_count AS cut", _RECALL)
+
+
+def review_budgets(candidates: DataFrame, max_share: float = 1.0, step: float = 0.005) -> DataFrame:
+    """For every budget ``k``, the attacks and the noise at the top of each ranking, and the gain on the baseline."""
+    counts = _found_in_top(candidates, step, max_share).selectExpr(
+        "*", "topk_count AS cut", "topk_important AS tp", "topk_count - topk_important AS fp"
+    )
+    figures = counts.selectExpr(
+        *("method", "step_no", "k", "cut", "tp", "fp"),
+        f"{ratio('tp', 'important')} AS recall",
+        f"{ratio('tp', 'cut')} AS precision",
+        f"{ratio(ratio('tp', 'cut'), 'important / total')} AS lift",
+    )
+    of_baseline = (
+        f"max(if(method = '{BASELINE}', {name}, NULL)) OVER (PARTITION BY step_no) AS base_{name}"
+        for name in ("recall", "fp")
+    )
+    return figures.selectExpr("*", *of_baseline).selectExpr(
+        *figures.columns,
+        f"if(method = '{BASELINE}', NULL, recall - base_recall) AS recall_gain",
+        f"if(method = '{BASELINE}', NULL, {ratio('base_fp - fp', 'base_fp')}) AS fp_reduction",
+    )
 
 
 def topk_metrics(candidates: DataFrame, models: Sequence[str], share: float = 0.10) -> DataFrame:
     """Recall, precision and lift within the top share of each ranking."""
     counts = ("total", "important", "topk_count", "topk_important")
-    found = one_row_each(_found_in_top(candidates, [share]), [BASELINE, *models], zeros=counts, tag="method")
+    found = one_row_each(_found_in_top(candidates, share, share), [BASELINE, *models], zeros=counts, tag="method")
     precision = ratio("topk_important", "topk_count")
     lift = ratio(precision, "try_divide(important, total)")
     return found.selectExpr(

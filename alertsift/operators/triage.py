@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from alertsift.functions.buckets import REPORT
 from alertsift.functions.text import double, quoted
 from alertsift.functions.times import time_label
-from alertsift.operators.alerts import ALERT_COLUMNS, AlertFilter
+from alertsift.operators.alerts import ALERT_COLUMNS, AlertFilter, with_scores
 from alertsift.operators.groups import stack
 from alertsift.operators.keyed import pending
 from alertsift.operators.ordering import top_k, with_rank
+from alertsift.operators.skew import lookup_join
+from alertsift.sources.catalog import SCORE_COLUMNS
+from alertsift.sources.scratch import cut_lineage
 
 CASE_KEY = ("minute", "rule_description", "source_ip", "destination_ip")
 
@@ -84,6 +87,19 @@ def largest_cases(all_cases: DataFrame, limit: int = 100, by: Sequence[str] = ()
     return top_k(all_cases, [F.desc("n"), F.desc("max_score"), *CASE_KEY], limit, by)
 
 
+def standings(alerts: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every row of a store with its alert's place in the whole queue and the figures of its case, where it has them."""
+    scored = with_scores(alerts, scores).selectExpr("*", f"({AlertFilter(min_level=1).holds()}) IS TRUE AS is_queued")
+    ranked = with_rank(scored, _riskiest_first(), ["is_queued"])
+    # Inside a struct, null parts of the key join like any other value.
+    case = f"struct({', '.join(CASE_KEY)}) AS case_key"
+    figures = cases(ranked).selectExpr(case, *(f"{name} AS case_{name}" for name in ("n", "max_score", "bucket")))
+    keyed = ranked.withColumn("minute", F.expr(time_label("ts", "minute")))
+    keyed = keyed.selectExpr(*SCORE_COLUMNS, "if(is_queued, rank, NULL) AS queue_rank", case)
+    placed = lookup_join(keyed, cut_lineage(figures), "case_key").drop("case_key")
+    return placed.unionByName(pending(scores.select(*SCORE_COLUMNS), alerts), allowMissingColumns=True)
+
+
 def most_frequent(
     rows: DataFrame, columns: Sequence[str], limit: int = 10, by: Sequence[str] = (), at_least: int = 1
 ) -> DataFrame:

@@ -58,13 +58,30 @@ def rank_labelled_alerts(spark: SparkSession, data_dir: str, since: Bound = None
 
 
 def cumulative_recall(
-    spark: SparkSession, data_dir: str, max_share: float = 0.20, since: Bound = None, until: Bound = None
+    spark: SparkSession,
+    data_dir: str,
+    max_share: float = 0.20,
+    step_pct: int = 1,
+    since: Bound = None,
+    until: Bound = None,
 ) -> DataFrame:
-    """The share of attacks found within each whole percent from the top of each ranking."""
-    curve = ranking.cumulative_recall(_contenders(spark, data_dir, since, until), max_share, step=0.01)
+    """The share of attacks found from the top of each ranking, in steps of whole percents."""
+    curve = ranking.cumulative_recall(_contenders(spark, data_dir, since, until), max_share, step_pct / 100)
     return curve.selectExpr("method", "int(round(100 * k)) AS k_pct", "cut", "recall")
 
 
+def review_budget_report(
+    spark: SparkSession,
+    data_dir: str,
+    step: float = 0.005,
+    max_share: float = 1.0,
+    since: Bound = None,
+    until: Bound = None,
+) -> DataFrame:
+    """Attacks found, precision, lift and false alarms saved by each ranking at every review budget."""
+    return ranking.review_budgets(_contenders(spark, data_dir, since, until), max_share, step)
+
+
 def topk_report(
     spark: SparkSession,
     data_dir: str,

@@ -58,6 +58,23 @@ grid AS (
 SELECT method, k_pct, rank AS cut, {_rounded_ratio("important_so_far", "important", 4)} AS recall
 FROM cuts JOIN ranked USING (method, rank)"""
 
+REVIEW_BUDGET_REPORT = f"""
+WITH {_RANKINGS},
+grid AS (
+    SELECT *, unnest(range(1, 201))::INT AS step_no, unnest({[repr(k) for k in accumulate([0.005] * 200)]})::DOUBLE AS k
+    FROM sizes
+), cuts AS (SELECT *, least(greatest(round_even(total * k, 0), 1), total)::BIGINT AS rank FROM grid),
+figures AS (
+    SELECT method, step_no, k, rank AS cut, important_so_far AS tp, rank - important_so_far AS fp,
+        coalesce(tp / nullif(important, 0), 0) AS recall, tp / rank AS precision,
+        coalesce(tp / rank / nullif(important / total, 0), 0) AS lift
+    FROM cuts JOIN ranked USING (method, rank)
+)
+SELECT own.*, own.recall - base.recall AS recall_gain,
+    CASE WHEN base.fp = 0 THEN 0 ELSE (base.fp - own.fp) / base.fp END AS fp_reduction
+FROM figures own
+LEFT JOIN figures base ON base.step_no = own.step_no AND base.method = 'baseline' AND own.method <> 'baseline'"""
+
 
 def _top_share(share: float) -> str:
     return f"""

@@ -1,9 +1,12 @@
 """Scoring with the deployed forests, managing the score stores, and choosing bucket cutoffs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alertsift.functions import buckets
+from alertsift.functions.text import double
 from alertsift.jobs import scoring
+from alertsift.jobs.training import evaluate_stored_scores
 from alertsift.ml.deployed import load_deployed
 from alertsift.operators import quantiles, score_reports, triage
 from alertsift.operators.groups import stack
@@ -11,21 +14,32 @@ from alertsift.operators.techniques import with_techniques
 from alertsift.plans import inputs
 from alertsift.sources.catalog import FORESTS, SCORE_SCHEMA, STORES, read_table
 from alertsift.sources.scratch import literal_rows, new_folder
-from alertsift.sources.warehouse import Warehouse
+from alertsift.sources.warehouse import Warehouse, Written
 
-# A fixed run time, which makes merging the same staged batch repeatable.
-STAGED_MERGE_TIME = "2025-03-17T00:00:00Z"
 
-
-def upsert_staged_scores(spark: SparkSession, data_dir: str, scored_at: str = STAGED_MERGE_TIME) -> DataFrame:
-    """Merge the scores of staged alerts into the published store and return the store."""
-    staging = read_table(spark, data_dir, "alert_staging")
-    return scoring.merge_staged_scores(Warehouse.fresh(spark, data_dir), staging, scored_at).rows
+def upsert_staged_scores(spark: SparkSession, data_dir: str, scored_at: str | None = None) -> DataFrame:
+    """Merge the scores of staged alerts into the published store, stamped with a time or now, and return the store."""
+    warehouse = Warehouse.fresh(spark, data_dir)
+    scoring.merge_staged_scores(warehouse, read_table(spark, data_dir, "alert_staging"), scored_at)
+    return warehouse.scores("published").read()
 
 
 def score_new_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each forest's backlog, publish the balanced forest, and return the new scores."""
-    added = scoring.score_new(Warehouse.fresh(spark, data_dir), inputs.forest_features(spark, data_dir))
+    return _stacked(spark, scoring.score_new(Warehouse.fresh(spark, data_dir), inputs.forest_features(spark, data_dir)))
+
+
+def evaluate_then_score_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record each forest's best threshold on the verdicts, bucket its backlog by it, and return the new scores."""
+    warehouse = Warehouse.fresh(spark, data_dir)
+    recorded = evaluate_stored_scores(warehouse).selectExpr("model", "best_thr AS recorded_thr")
+    added = scoring.score_new(warehouse, inputs.forest_features(spark, data_dir), recorded_thresholds=True)
+    medium = f"greatest({double(buckets.INCREMENTAL.medium)}, recorded_thr) AS medium_cutoff"
+    scored = _stacked(spark, added).join(F.broadcast(recorded), "model")
+    return scored.selectExpr("model", "id", "risk_score", "risk_bucket", "recorded_thr", medium, "scored_at")
+
+
+def _stacked(spark: SparkSession, added: dict[str, Written]) -> DataFrame:
     if not added:
         return literal_rows(spark, [], f"model string, {SCORE_SCHEMA}")
     return stack({name: written.rows for name, written in added.items()})
@@ -41,7 +55,8 @@ def rescore_all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_scores_with_backup(spark: SparkSession, data_dir: str, model: str = "brf") -> DataFrame:
     """Publish a forest and return both the published set and the backup of the one before."""
     warehouse = Warehouse.fresh(spark, data_dir)
-    published = scoring.publish(warehouse, model).rows
+    scoring.publish(warehouse, model)
+    published = warehouse.scores("published").read()
     return stack({"published": published, "backup": warehouse.scores(scoring.BACKUP).read()}, "slot")
 
 

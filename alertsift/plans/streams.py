@@ -4,14 +4,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from alertsift.jobs.cycle import CASES
 from alertsift.ml.deployed import DeployedForest, load_deployed
 from alertsift.operators.alerts import to_alerts, with_scores
+from alertsift.operators.skew import spread
 from alertsift.plans import inputs
-from alertsift.sources.catalog import SCHEMAS
+from alertsift.sources.catalog import SCHEMAS, read_table
 from alertsift.sources.feeds import watch_table
+from alertsift.sources.scratch import temporary_folder
 from alertsift.sources.warehouse import Warehouse
 from alertsift.streaming import ingest, rollups, scoring
-from alertsift.streaming.runner import drain, replay_in_order
+from alertsift.streaming.dashboard import keep_dashboard
+from alertsift.streaming.outbox import hand_over_arriving, watch_outbox
+from alertsift.streaming.runner import Job, drain, replay_in_order
 
 
 def _online_model(spark: SparkSession, data_dir: str) -> DeployedForest:
@@ -22,8 +27,12 @@ def _arriving_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_alerts(watch_table(spark, data_dir, "alert_events"))
 
 
-def _arriving_scored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_scores(_arriving_alerts(spark, data_dir), inputs.store(spark, data_dir))
+def _roll_up_scored_alerts(warehouse: Warehouse, data_dir: str, rollup: Job) -> None:
+    spark = warehouse.spark
+    with temporary_folder(spark, "outbox") as outbox:
+        look_up = partial(hand_over_arriving, warehouse.scores("published"), outbox)
+        drain(look_up, watch_table(spark, data_dir, "alert_events"))
+        drain(rollup, to_alerts(watch_outbox(spark, outbox), "risk_score"))
 
 
 def stream_ingest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +47,29 @@ def stream_ingest_bounded_state(spark: SparkSession, data_dir: str, lateness: st
     warehouse = Warehouse.fresh(spark)
     job = partial(ingest.load_alerts_with_bounded_memory, warehouse, lateness=lateness, target="feed_events")
     replay_in_order(job, inputs.feed(spark, data_dir), "line_no")
+    return warehouse.read("feed_events").drop("arrived_ms")
+
+
+def stream_ingest_deliveries(
+    spark: SparkSession, data_dir: str, lateness: str = "1 day", batches: int = 6
+) -> DataFrame:
+    """Replay the collector's feed by arrival time, forgetting ids after a limit; returns what was stored and when."""
+    warehouse = Warehouse.fresh(spark)
+    deliveries = spread(read_table(spark, data_dir, "alert_deliveries"), "delivery_no")
+    lines = deliveries.selectExpr("'collector' AS file_name", "delivery_no AS line_no", "arrived_ms", "line")
+    job = partial(ingest.load_alerts_with_bounded_memory, warehouse, lateness=lateness, target="feed_events")
+    replay_in_order(job, lines, "arrived_ms", batches)
     return warehouse.read("feed_events")
 
 
+def stream_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live path from raw lines to published scores and cases; returns the cases of history and feed together."""
+    warehouse = Warehouse.fresh(spark, data_dir)
+    job = partial(keep_dashboard, warehouse, _online_model(spark, data_dir))
+    replay_in_order(job, inputs.feed(spark, data_dir), "line_no")
+    return warehouse.read(CASES)
+
+
 def stream_feed_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live path from raw lines to scores; returns the new alerts with theirs."""
     warehouse = Warehouse.fresh(spark, data_dir)
@@ -74,13 +103,13 @@ def stream_burst_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running per-minute risk trend after streaming all events."""
-    warehouse = Warehouse.fresh(spark)
-    drain(partial(rollups.keep_score_trend, warehouse), _arriving_scored_alerts(spark, data_dir))
+    warehouse = Warehouse.fresh(spark, data_dir)
+    _roll_up_scored_alerts(warehouse, data_dir, partial(rollups.keep_score_trend, warehouse))
     return warehouse.read(rollups.SCORE_TREND)
 
 
 def stream_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running case table after streaming all events."""
-    warehouse = Warehouse.fresh(spark)
-    drain(partial(rollups.keep_cases, warehouse), _arriving_scored_alerts(spark, data_dir))
+    warehouse = Warehouse.fresh(spark, data_dir)
+    _roll_up_scored_alerts(warehouse, data_dir, partial(rollups.keep_cases, warehouse))
     return warehouse.read(rollups.CASES)

@@ -36,3 +36,14 @@ WHERE srcip <> '' AND ts IS NOT NULL AND dstip IS NOT NULL GROUP BY 2, 3, 4"""
 STREAM_SCORE_TREND = trend("published", "minute")
 
 STREAM_CASES = cases(PUBLISHED_ALERTS)
+
+STREAM_FEED_TO_DASHBOARD = f"""
+WITH alerts AS MATERIALIZED (
+    SELECT *, false AS from_feed FROM {ALERTS}
+    UNION ALL SELECT {TRIAGE_COLUMNS}, true FROM ({INGEST_ALERT_FEED})
+), published AS (
+    SELECT id, risk_score FROM scores_published
+    UNION ALL SELECT id, risk_score
+    FROM ({_live_scores("(SELECT * FROM alerts ANTI JOIN scores_published USING (id))", "-1")})
+)
+{cases("(SELECT * FROM alerts JOIN published USING (id))", ", count(*) FILTER (from_feed) AS n_new")}"""

@@ -82,7 +82,7 @@ def _train_and_test(
     rows = cut_lineage(training_set_time_split(spark, data_dir))
     prepared = prepare_training(rows.where(TRAIN), FOREST_FEATURES)
     forest = train_forest(prepared, settings, out or new_folder(spark, "forest"))
-    return score_rows(rows.where(TEST), forest, output="probability"), prepared.class_sizes[1]
+    return score_rows(rows.where(TEST), forest, output="probability"), prepared.class_sizes
 
 
 def train_weighted_forest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -166,6 +166,4 @@ def holdout_classification_report(spark: SparkSession, data_dir: str) -> DataFra
 
 def record_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate both forests' stored scores on held-out alerts and record the result."""
-    rows = splits.time_split(inputs.labelled_events(spark, data_dir).select("id", "ts", "is_important"))
-    tested = with_each_score(rows.where(TEST), inputs.stores(spark, data_dir, FORESTS))
-    return registry.record_metrics(Warehouse.fresh(spark), tested, FORESTS, rows.where(TRAIN).count(), utc_now())
+    return training.evaluate_stored_scores(Warehouse.fresh(spark, data_dir))

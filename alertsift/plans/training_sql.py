@@ -1,7 +1,7 @@
 """The results of the training plans that involve no randomness, stated in DuckDB's SQL."""
 
 from alertsift.plans.features_sql import forest_features
-from alertsift.plans.inputs_sql import FOREST_NAMES, FOREST_STORES, TIME_SPLIT, leading_integer
+from alertsift.plans.inputs_sql import FOREST_NAMES, FOREST_STORES, TIME_SPLIT, bucket, leading_integer
 from alertsift.plans.quality_sql import ranking_quality
 from alertsift.plans.scoring_sql import forest_scores
 
@@ -95,3 +95,10 @@ MODEL_METRICS_WITHOUT_TIME = f"""
 SELECT model, (SELECT count(*) FROM {TIME_SPLIT} WHERE split = 'train') AS n_train, n AS n_test,
     positives / nullif(n, 0) AS pos_rate_test, auc, ap, best_f1, best_thr, previous_thr
 FROM ({ranking_quality(_HELD_OUT_SCORES, FOREST_NAMES)})"""
+
+SCORES_BY_RECORDED_THRESHOLD_WITHOUT_TIME = f"""
+SELECT model, id, risk_score, {bucket("risk_score", 0.99, 0.9, "greatest(0.5, best_thr)")} AS risk_bucket,
+    best_thr AS recorded_thr, greatest(0.5, best_thr) AS medium_cutoff
+FROM {forest_scores(forest_features("alert_events"), "0", "rf", "brf")}
+JOIN ({MODEL_METRICS_WITHOUT_TIME}) USING (model)
+ANTI JOIN {FOREST_STORES} USING (model, id)"""

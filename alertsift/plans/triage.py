@@ -6,21 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alertsift.functions.times import TimeWindow
 from alertsift.jobs.cycle import run_cycle
-from alertsift.jobs.dashboard import refresh_dashboard
+from alertsift.jobs.dashboard import Page, panels, refresh_dashboard, scored_window
+from alertsift.jobs.scoring import score_anomalies
 from alertsift.operators import alerts, triage
-from alertsift.operators.alerts import AlertFilter
+from alertsift.operators.alerts import ALERT_COLUMNS, AlertFilter
 from alertsift.operators.evaluation import OPERATING_THRESHOLD
+from alertsift.operators.features import rule_features
 from alertsift.operators.groups import stack
 from alertsift.plans import inputs
 from alertsift.plans.inputs import Bound
-from alertsift.sources.catalog import STORES
+from alertsift.sources.catalog import SCORE_COLUMNS, STORES
 from alertsift.sources.warehouse import Warehouse
 
-# The default views: an investigation with its saved searches, and the hour on the monitoring page.
-INVESTIGATION = TimeWindow("2025-03-03T00:00:00", "2025-03-12T12:00:00")
-SAVED_SEARCHES = ("SSH", "100.64.%.1", "http_proxy")
-MONITORED_HOUR = TimeWindow("2025-03-12T02:00:00", "2025-03-12T03:00:00")
-
 
 def triage_cases(
     spark: SparkSession,
@@ -45,13 +42,40 @@ def dashboard_refresh(
     data_dir: str,
     models: Sequence[str] = STORES,
     threshold: float = OPERATING_THRESHOLD,
-    since: Bound = MONITORED_HOUR.since,
-    until: Bound = MONITORED_HOUR.until,
+    since: Bound = None,
+    until: Bound = None,
 ) -> DataFrame:
     """Store the monitoring page's panels for each model and return its summary tiles."""
     return refresh_dashboard(Warehouse.fresh(spark, data_dir), TimeWindow(since, until), models, threshold).summary
 
 
+def dashboard_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    models: Sequence[str] = STORES,
+    bucket: str | None = None,
+    min_score: float | None = None,
+    text: str | None = None,
+    page: int = 1,
+    page_size: int = Page.size,
+    since: Bound = None,
+    until: Bound = None,
+) -> DataFrame:
+    """Each model's queue page, top sources and cases under an analyst's filters, as one table."""
+    scored = scored_window(Warehouse.fresh(spark, data_dir), TimeWindow(since, until), models)
+    shown = panels(scored, AlertFilter(text=text, bucket=bucket, min_score=min_score), Page(page, page_size))
+    rows = stack({name: shown[name] for name in ("queue", "sources", "cases")}, "panel")
+    of_cases = ("minute", "n", "max_score", "bucket", "last_seen")
+    return rows.select("model", "panel", "rank", *ALERT_COLUMNS, *SCORE_COLUMNS[1:], *of_cases)
+
+
+def anomaly_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triage without labels: publish anomaly scores, and return the store with each alert's queue rank and case."""
+    warehouse = Warehouse.fresh(spark, data_dir)
+    score_anomalies(warehouse, rule_features(inputs.spread_events(spark, data_dir)), store="published")
+    return triage.standings(inputs.alerts(spark, data_dir), warehouse.scores("published").read())
+
+
 def triage_queue(
     spark: SparkSession,
     data_dir: str,
@@ -74,13 +98,13 @@ def triage_queue(
 def search_alerts(
     spark: SparkSession,
     data_dir: str,
-    texts: Sequence[str] = SAVED_SEARCHES,
+    texts: Sequence[str] = ("%",),
     limit: int = 50,
-    offset: int = 10,
-    min_level: int = 3,
-    min_score: float = 0.02,
-    since: Bound = INVESTIGATION.since,
-    until: Bound = INVESTIGATION.until,
+    offset: int = 0,
+    min_level: int = 1,
+    min_score: float | None = None,
+    since: Bound = None,
+    until: Bound = None,
 ) -> DataFrame:
     """A page of published alerts for each search text, which may hold the wildcards % and _."""
     wanted = AlertFilter(min_level=min_level, min_score=min_score).holds()
@@ -92,10 +116,10 @@ def filtered_alert_counts(
     spark: SparkSession,
     data_dir: str,
     model: str = "published",
-    text: str = "ssh",
+    text: str | None = None,
     threshold: float = OPERATING_THRESHOLD,
-    since: Bound = INVESTIGATION.since,
-    until: Bound = INVESTIGATION.until,
+    since: Bound = None,
+    until: Bound = None,
 ) -> DataFrame:
     """The number of alerts behind each of the dashboard's filters."""
     window = TimeWindow(since, until)

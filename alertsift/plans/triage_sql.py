@@ -13,10 +13,14 @@ def _found(pattern: str) -> str:
     return " OR ".join(f"{name} ILIKE {pattern}" for name in ("rule_description", "source_ip", "destination_ip"))
 
 
-TRIAGE_CASES = f"""
-SELECT row_number() OVER (ORDER BY n DESC, max_score DESC, minute NULLS FIRST, rule_description NULLS FIRST,
-    source_ip NULLS FIRST, destination_ip NULLS FIRST)::INT AS rank, *
-FROM ({cases(PUBLISHED_ALERTS)}) QUALIFY rank <= 100"""
+def _largest_cases(scored: str) -> str:
+    return f"""
+    SELECT row_number() OVER (ORDER BY n DESC, max_score DESC, minute NULLS FIRST, rule_description NULLS FIRST,
+        source_ip NULLS FIRST, destination_ip NULLS FIRST)::INT AS rank, *
+    FROM ({cases(scored)}) QUALIFY rank <= 100"""
+
+
+TRIAGE_CASES = _largest_cases(PUBLISHED_ALERTS)
 
 FEED_TO_CASES = f"""
 WITH enlarged AS MATERIALIZED (
@@ -52,6 +56,26 @@ DASHBOARD_REFRESH = "\nUNION ALL ".join(
     for model in ("rf", "brf", "published")
 )
 
+DASHBOARD_DRILLDOWN = "\nUNION ALL ".join(
+    f"""(
+    WITH taken AS (
+        SELECT a.*, risk_score, risk_bucket, scored_at FROM {ALERTS} a JOIN scores_{model} USING (id)
+        WHERE risk_score >= 0.10 AND {_INVESTIGATED}
+    ), matching AS (SELECT * FROM taken WHERE risk_bucket = 'Low' AND ({_found("'%SSH%'")}))
+    SELECT '{model}' AS model, panel, rank, id, rule_level, rule_description, source_ip, destination_ip, ts,
+        risk_score, risk_bucket, scored_at, minute, n, max_score, bucket, last_seen
+    FROM (
+        SELECT 'queue' AS panel, row_number() OVER (ORDER BY {_RISKIEST})::INT AS rank, *
+        FROM matching WHERE rule_level >= 1 QUALIFY rank BETWEEN 51 AND 100
+        UNION ALL BY NAME
+        SELECT 'sources' AS panel, row_number() OVER (ORDER BY n DESC, source_ip)::INT AS rank, *
+        FROM (SELECT coalesce(source_ip, '(null)') AS source_ip, count(*) AS n FROM matching GROUP BY 1)
+        QUALIFY rank <= 10
+        UNION ALL BY NAME SELECT 'cases' AS panel, * FROM ({_largest_cases("taken")})
+    ))"""
+    for model in ("rf", "brf", "published")
+)
+
 TRIAGE_QUEUE = f"""
 SELECT row_number() OVER (ORDER BY {_RISKIEST})::INT AS rank, *
 FROM {PUBLISHED_ALERTS} WHERE rule_level >= 1 QUALIFY rank <= 50"""

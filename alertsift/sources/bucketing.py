@@ -14,8 +14,8 @@ from alertsift.sources.files import Folder
 _NOTE = "_buckets.json"
 
 
-def _catalog_name(folder: Folder, buckets: int) -> str:
-    return f"alertsift_{hashlib.sha256(folder.uri('.').encode()).hexdigest()[:16]}_{buckets}"
+def _catalog_name(folder: Folder, buckets: int, schema: str = "") -> str:
+    return f"alertsift_{hashlib.sha256((folder.uri('.') + schema).encode()).hexdigest()[:16]}_{buckets}"
 
 
 def write_bucketed(rows: DataFrame, path: str, buckets: int) -> None:
@@ -34,7 +34,7 @@ def read_bucketed(spark: SparkSession, path: str, schema: str) -> DataFrame | No
     if not (folder.exists() and folder.has(_NOTE)):
         return None
     buckets = int(folder.read_json(_NOTE)["buckets"])
-    name = _catalog_name(folder, buckets)
+    name = _catalog_name(folder, buckets, schema)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet "
         f"CLUSTERED BY (id) SORTED BY (id) INTO {buckets} BUCKETS LOCATION {quoted(folder.uri('.'))}"

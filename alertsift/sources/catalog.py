@@ -36,6 +36,7 @@ _WITH_LEGACY_COLUMNS = f"{SCORE_SCHEMA}, score double, bucket string, pred_proba
 SCHEMAS = {
     "alert_events": ", ".join(f"{name} {kind}" for name, kind in EVENT_TYPES.items()),
     "alert_lines": "line_no bigint, file_name string, line string",
+    "alert_deliveries": "delivery_no bigint, arrived_ms bigint, line string",
     "sensor_lines": "sensor string, line string",
     "alert_bundles": "bundle_no bigint, body string",
     "alert_staging": (
@@ -46,6 +47,8 @@ SCHEMAS = {
     "scores_rf": _WITH_LEGACY_COLUMNS,
     "scores_brf": _WITH_LEGACY_COLUMNS,
     "scores_published": _WITH_LEGACY_COLUMNS,
+    "scores_anomaly": SCORE_SCHEMA,
+    "scores_online": SCORE_SCHEMA,
     "technique_lookup": (
         "desc_key string, technique_id string, tactic string, technique string, subtechnique string, "
         "technique_url string"
@@ -61,8 +64,10 @@ SCHEMAS = {
 # The class-weighted forest, the balanced forest, and the slot that dashboards read.
 FORESTS = ("rf", "brf")
 STORES = (*FORESTS, "published")
+# The stores of the isolation forest and of the live scorer can be shown as well.
+SHOWN_STORES = (*STORES, "anomaly", "online")
 
-JOINED_BY_ID = ("alert_events", "alert_staging", "alert_labels", *(f"scores_{model}" for model in STORES))
+JOINED_BY_ID = ("alert_events", "alert_staging", "alert_labels", *(f"scores_{model}" for model in SHOWN_STORES))
 
 
 def table_path(data_dir: str, name: str) -> str:

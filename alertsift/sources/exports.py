@@ -1,8 +1,7 @@
 """Files for other tools. An export goes to a new folder and refuses to replace an existing one."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def write_csv(rows: DataFrame, path: str) -> int:
@@ -19,12 +18,6 @@ def write_report_csv(summary: DataFrame, path: str, *order) -> int:
     return write_csv(summary.repartition(1).sortWithinPartitions(*order), path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read back what ``write_csv`` wrote."""
-    # With the default null marker, the empty text, Spark would read a quoted empty field as null too.
-    return spark.read.csv(path, schema, header=True, multiLine=True, escape='"', lineSep="\n", nullValue="\0")
-
-
 def write_json_lines(documents: DataFrame, path: str) -> None:
     """Write a single column of JSON texts, one per line."""
     documents.write.text(path)

@@ -3,44 +3,74 @@
 A write goes to a new folder and then adds a numbered manifest listing the folders that make up the table. Readers
 follow the newest manifest, so they never see half a write, and a failed write leaves the table as it was. Committed
 files are never changed or deleted. Each table expects one writer at a time.
+
+Every row carries the stamp of the write that stored it. A job notes in its target's *marks* up to which stamp it has
+read its source, in the same commit as its result, and next time asks only for what came later.
 """
 
+import posixpath
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alertsift.operators import keyed
+from alertsift.sources.bucketing import read_bucketed
 from alertsift.sources.catalog import SCHEMAS, SCORE_SCHEMA
 from alertsift.sources.files import Folder
 from alertsift.sources.scratch import literal_rows, new_folder
 
-# Readers merge upserted batches on the fly; at this many the table is rewritten in one piece.
-MAX_PATCHES = 32
+# A table has at most this many folders of appended rows, and as many of upserted ones. Then the newest are merged.
+MAX_FOLDERS = 16
 
 _MANIFEST_FILE = "manifests/{:010d}.json"
+_STAMP = "_stamp"
+
+# Chooses rows by their key alone, so that it can be applied before upserted rows are matched with older ones.
+Narrowing = Callable[[DataFrame], DataFrame]
+Marks = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class Written:
-    """The rows that one write stored, read back from the table's files."""
+    """The rows that one write stored."""
 
     rows: DataFrame
     count: int
 
 
+@dataclass(frozen=True)
+class Changes:
+    """A table's rows that are newer than some stamp, or all of them if it ``is_whole``, and its ``stamp`` now."""
+
+    rows: DataFrame
+    stamp: int
+    is_whole: bool
+
+
+class _Part(NamedTuple):
+    folder: str
+    """Relative to the folder of all tables."""
+    rows: int
+    last_stamp: int
+
+
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
+    stamp: int = 0
+    replaced_at: int = 0
     columns: dict[str, str] = field(default_factory=dict)
+    defaults: dict[str, Any] = field(default_factory=dict)
     key: Sequence[str] = ()
     base: str | None = None
-    folders: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    last_batch: str | None = None
+    appended: Sequence[_Part] = ()
+    upserted: Sequence[_Part] = ()
+    marks: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
@@ -57,81 +87,114 @@ class Table:
         self.spark = spark
         self._key = list(key)
         self._folder = Folder(spark, path)
+        self._home, self.name = posixpath.split(self._folder.path)
         self._base = base
         self._schema = schema
 
     def exists(self) -> bool:
         return self._base is not None or self._has_version(1)
 
-    def read(self) -> DataFrame:
-        """The current rows. The result stays valid while later writes go on."""
-        return self._merged(self._current())
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
+        """The current rows, or those that ``narrow`` keeps. The result stays valid while later writes go on."""
+        return self._rows(self._current(), narrow)
+
+    def mark(self, name: str) -> Any:
+        """What a write last noted under this name. None if none did since the table was replaced."""
+        return self._current().marks.get(name)
+
+    def note(self, marks: Marks) -> None:
+        """Commit marks without any rows."""
+        manifest = self._current()
+        self._commit(manifest, replace(manifest, marks=manifest.marks | dict(marks)))
 
-    def inherited(self) -> DataFrame:
-        """The rows that an append-only table started with."""
+    def changes(self, since: int | None) -> Changes:
+        """The rows written after a stamp, from the folders that have any. Without a stamp, or after a replace, all."""
         manifest = self._current()
-        return self._scan(manifest.columns, [], manifest.base)
+        if since is None or since < manifest.replaced_at:
+            return Changes(self._rows(manifest), manifest.stamp, True)
+        appended, upserted = (
+            [part for part in parts if part.last_stamp > since] for parts in (manifest.appended, manifest.upserted)
+        )
+        rows = self._stamped_rows(replace(manifest, base=None, appended=appended, upserted=upserted))
+        return Changes(rows.where(f"{_STAMP} > {since}").drop(_STAMP), manifest.stamp, False)
 
     def added(self) -> DataFrame:
         """The rows written on top of the ones the table started with."""
-        return self._merged(replace(self._current(), base=None))
+        return self.changes(0).rows
 
-    def append(self, rows: DataFrame, before_commit: Callable[[DataFrame], object] | None = None) -> Written:
+    def read_flagged(self, flag: str) -> DataFrame:
+        """The current rows, with a column that says whether they are among the ``added`` ones."""
+        manifest = self._current()
+        is_added = F.lit(manifest.replaced_at > 0) | F.isnotnull(_STAMP)
+        return self._stamped_rows(manifest).withColumn(flag, is_added).drop(_STAMP)
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id the table doesn't have yet. Few rows are looked up without shuffling the table."""
+        return keyed.pending(rows, self.known_ids(keyed.BatchIds.of(rows))) if self.exists() else rows
+
+    def known_ids(self, batch: keyed.BatchIds) -> DataFrame:
+        """Stored ids, among them all that the batch has."""
+        manifest = self._current()
+        parts = [*manifest.appended, *manifest.upserted]
+        return batch.candidates_in(self._scan(manifest.columns, parts, manifest.base))
+
+    def append(
+        self, rows: DataFrame, before_commit: Callable[[DataFrame], object] | None = None, marks: Marks | None = None
+    ) -> Written:
         """Add rows with new keys. ``before_commit`` sees them once they are on disk but not yet visible."""
         manifest = self._current()
-        folder, written = self._write(rows, manifest)
+        grown, parts, written = self._write(rows, manifest, marks)
         if before_commit is not None:
             before_commit(written.rows)
-        if written.count or not manifest.version:
-            self._commit(manifest, columns=_widened(manifest, rows), folders=[*manifest.folders, *folder])
+        self._commit(manifest, replace(grown, appended=self._bounded(grown, [*manifest.appended, *parts])))
         return written
 
-    def append_once(self, rows: DataFrame, batch: str) -> None:
-        """Append a stream's batch, unless this is a replay of the one appended last."""
-        manifest = self._current()
-        if manifest.last_batch != batch:
-            folder, _ = self._write(rows, manifest)
-            folders = [*manifest.folders, *folder]
-            self._commit(manifest, columns=_widened(manifest, rows), folders=folders, last_batch=batch)
-
-    def lacking(self, rows: DataFrame) -> DataFrame:
-        """The rows whose id the table doesn't have yet."""
-        return keyed.pending(rows, self.read()) if self.exists() else rows
-
-    def upsert(self, rows: DataFrame) -> Written:
-        """Insert rows, one per key, replacing stored rows of the same key. They are stored as a patch."""
+    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> Written:
+        """Insert rows, one per key, hiding stored rows of the same key. Only these rows are written."""
         manifest = self._current()
-        if len(manifest.patches) >= MAX_PATCHES:
-            self.compact()
-            manifest = self._current()
-        folder, written = self._write(rows, manifest)
-        if not (manifest.base or manifest.folders):
-            self._commit(manifest, columns=_widened(manifest, rows), folders=folder)
-        elif written.count:
-            self._commit(manifest, columns=_widened(manifest, rows), patches=[*manifest.patches, *folder])
+        grown, parts, written = self._write(rows, manifest, marks)
+        if manifest.base or manifest.appended:
+            upserted = self._bounded(grown, [*manifest.upserted, *parts], latest_only=True)
+            self._commit(manifest, replace(grown, upserted=upserted))
+        else:
+            self._commit(manifest, replace(grown, appended=parts))
         return written
 
-    def replace(self, rows: DataFrame) -> Written:
-        """Swap the whole content. The rows may be derived from this very table."""
+    def replace(self, rows: DataFrame, marks: Marks | None = None, defaults: Mapping | None = None) -> Written:
+        """Swap the whole content, which may be derived from the old. Later rows without a column get its default."""
         manifest = self._current()
-        folder, written = self._write(rows, manifest)
-        self._commit(manifest, columns=dict(rows.dtypes), base=None, folders=folder, patches=[])
+        stamp = manifest.stamp + 1
+        emptied = _Manifest(manifest.version, manifest.stamp, stamp, key=manifest.key, defaults=dict(defaults or {}))
+        filled, parts, written = self._write(rows, emptied, marks)
+        self._commit(manifest, replace(filled, stamp=stamp, appended=parts))
         return written
 
+    def adopt(self, source: "Table", columns: Sequence[str]) -> None:
+        """Become these columns of what a table beside this one holds now, by listing its files. Nothing is copied."""
+        manifest, theirs = self._current(), source._current()
+        stamp = max(manifest.stamp, theirs.stamp) + 1
+        kept = {name: theirs.columns[name] for name in columns}
+        self._commit(manifest, replace(theirs, stamp=stamp, replaced_at=stamp, columns=kept, defaults={}, marks={}))
+
     def compact(self) -> None:
         """Rewrite the table in one folder. Its base stays where it is, unless upserts may hide some of its rows."""
         manifest = self._current()
-        if manifest.patches:
-            self.replace(self._merged(manifest))
-        elif len(manifest.folders) > 1:
-            folder, _ = self._write(self._scan(manifest.columns, manifest.folders), manifest)
-            self._commit(manifest, folders=folder)
+        if manifest.upserted or len(manifest.appended) > 1:
+            base = None if manifest.upserted else manifest.base
+            rows = self._stamped_rows(replace(manifest, base=None) if base else manifest)
+            parts = self._store(rows, manifest.stamp)
+            self._commit(manifest, replace(manifest, base=base, appended=parts, upserted=()))
 
     def unused_folders(self) -> list[str]:
-        """Folders left by replaced versions and failed writes, for the operator's retention policy."""
-        manifest = self._current()
-        stored = (f"data/{name}" for name in self._folder.names("data"))
-        return [f"{self._folder.path}/{name}" for name in stored if name not in {*manifest.folders, *manifest.patches}]
+        """Own folders that neither this table nor one beside it lists, for the operator's retention policy."""
+        tables = (Table(self.spark, self._path(name)) for name in Folder(self.spark, self._home or ".").names("."))
+        manifests = [table._current() for table in tables if table.exists()]
+        used = {part.folder for manifest in manifests for part in (*manifest.appended, *manifest.upserted)}
+        stored = (f"{self.name}/data/{name}" for name in self._folder.names("data"))
+        return [self._path(folder) for folder in stored if folder not in used]
+
+    def _path(self, relative: str) -> str:
+        return posixpath.join(self._home, relative)
 
     def _has_version(self, version: int) -> bool:
         return self._folder.has(_MANIFEST_FILE.format(version))
@@ -145,52 +208,84 @@ class Table:
 
     def _current(self) -> _Manifest:
         if version := self._latest_version():
-            return _Manifest(**self._folder.read_json(_MANIFEST_FILE.format(version)))
+            saved = self._folder.read_json(_MANIFEST_FILE.format(version))
+            parts = {kind: [_Part(*part) for part in saved[kind]] for kind in ("appended", "upserted")}
+            return _Manifest(**saved | parts)
         if self._schema:
             columns = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self._schema)}
         else:
             columns = dict(self.spark.read.parquet(self._base).dtypes) if self._base else {}
         return _Manifest(columns=columns, key=self._key, base=self._base)
 
-    def _commit(self, previous: _Manifest, **changes) -> None:
-        manifest = replace(previous, version=previous.version + 1, **changes)
-        self._folder.create_json(_MANIFEST_FILE.format(manifest.version), asdict(manifest))
-
-    def _write(self, rows: DataFrame, manifest: _Manifest) -> tuple[list[str], Written]:
-        """Write to a new folder. Its name comes back in a list, which is empty if there were no rows."""
-        folder = self._folder.new_subfolder(f"data/{manifest.version + 1:010d}")
-        counter = Observation()
-        rows.observe(counter, F.expr("count(*) AS n")).write.parquet(folder.path)
-        count = counter.get["n"]
-        if not count:
-            folder.discard()
-        names = [folder.name] if count else []
-        return names, Written(self._scan(dict(rows.dtypes), names), count)
-
-    def _scan(self, columns: dict[str, str], folders: Sequence[str], base: str | None = None) -> DataFrame:
+    def _commit(self, previous: _Manifest, manifest: _Manifest) -> None:
+        if manifest != previous or not previous.version:
+            numbered = replace(manifest, version=previous.version + 1)
+            self._folder.create_json(_MANIFEST_FILE.format(numbered.version), asdict(numbered))
+
+    def _write(self, rows: DataFrame, manifest: _Manifest, marks: Marks | None) -> tuple[_Manifest, list, Written]:
+        """Store rows under the next stamp. The returned manifest has all that follows from that but their folder."""
+        absent = [name for name in manifest.defaults if name not in rows.columns]
+        for name in absent:
+            rows = rows.withColumn(name, F.lit(manifest.defaults[name]).cast(manifest.columns[name]))
+        incoming, stamp = dict(rows.dtypes), manifest.stamp + 1
+        if clashes := [name for name, kind in incoming.items() if manifest.columns.get(name, kind) != kind]:
+            raise TypeError(f"columns differ in type from the stored table: {', '.join(clashes)}")
+        parts = self._store(rows.selectExpr("*", f"{stamp}L AS {_STAMP}"), stamp)
+        grown = replace(
+            manifest,
+            stamp=stamp if parts else manifest.stamp,
+            columns=manifest.columns | incoming,
+            marks=manifest.marks | dict(marks or {}),
+        )
+        return grown, parts, Written(self._scan(incoming, parts).drop(_STAMP), sum(part.rows for part in parts))
+
+    def _store(self, stamped: DataFrame, last_stamp: int) -> list[_Part]:
+        """Write to a new folder. It comes back in a list, which is empty if there were no rows."""
+        folder, counter = self._folder.new_subfolder(f"data/{last_stamp:010d}"), Observation()
+        stamped.observe(counter, F.expr("count(*) AS n")).write.parquet(folder.path)
+        if count := counter.get["n"]:
+            return [_Part(f"{self.name}/{folder.name}", count, last_stamp)]
+        folder.discard()
+        return []
+
+    def _bounded(self, manifest: _Manifest, parts: list[_Part], latest_only: bool = False) -> list[_Part]:
+        """Merge the newest of too many folders, up to one that outweighs them. So the large old ones stay untouched."""
+        if len(parts) <= MAX_FOLDERS:
+            return parts
+        first = len(parts) - 2
+        while first and parts[first - 1].rows <= sum(part.rows for part in parts[first:]):
+            first -= 1
+        rows = self._scan(manifest.columns, parts[first:])
+        rows = keyed.last_per_key(rows, manifest.key, _STAMP) if latest_only else rows
+        return [*parts[:first], *self._store(rows, parts[-1].last_stamp)]
+
+    def _scan(self, columns: dict[str, str], parts: Sequence[_Part], base: str | None = None) -> DataFrame:
+        """Files that lack a column read as null there, as the base does for the stamp."""
         if not columns:
             raise FileNotFoundError(f"no table at {self._folder.path}")
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-        paths = [*([base] if base else []), *(f"{self._folder.path}/{name}" for name in folders)]
+        schema = _schema(columns | {_STAMP: "bigint"})
+        paths = [*([base] if base else []), *(self._path(part.folder) for part in parts)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
 
-    def _merged(self, manifest: _Manifest) -> DataFrame:
-        rows = self._scan(manifest.columns, manifest.folders, manifest.base)
-        if not manifest.patches:
+    def _stamped_rows(self, manifest: _Manifest, narrow: Narrowing | None = None) -> DataFrame:
+        narrow = narrow or (lambda rows: rows)
+        rows = narrow(self._scan(manifest.columns, manifest.appended, manifest.base))
+        if not manifest.upserted:
             return rows
-        patches = self._scan(manifest.columns, manifest.patches)
-        if len(manifest.patches) > 1:
-            # Folder names begin with the version, so the greatest path holds the latest write.
-            patches = keyed.last_per_key(patches, manifest.key, "_metadata.file_path")
-        return keyed.upsert(rows, patches, manifest.key)
-
-
-def _widened(manifest: _Manifest, rows: DataFrame) -> dict[str, str]:
-    """The table's columns plus any new ones. Older files read as null there."""
-    incoming = dict(rows.dtypes)
-    if clashes := [name for name, kind in incoming.items() if manifest.columns.get(name, kind) != kind]:
-        raise TypeError(f"columns differ in type from the stored table: {', '.join(clashes)}")
-    return manifest.columns | incoming
+        newer = narrow(self._scan(manifest.columns, manifest.upserted))
+        if len(manifest.upserted) > 1:
+            newer = keyed.last_per_key(newer, manifest.key, _STAMP)
+        return keyed.upsert(rows, newer, manifest.key)
+
+    def _rows(self, manifest: _Manifest, narrow: Narrowing | None = None) -> DataFrame:
+        if manifest.base and not (manifest.appended or manifest.upserted):
+            if (bucketed := read_bucketed(self.spark, manifest.base, _schema(manifest.columns))) is not None:
+                return narrow(bucketed) if narrow else bucketed
+        return self._stamped_rows(manifest, narrow).drop(_STAMP)
+
+
+def _schema(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
 class Warehouse:

@@ -1,24 +1,27 @@
 """Loading the alert feed continuously. ``lines`` come from ``watch_feed_files`` or look like ``alert_lines``."""
 
-from dataclasses import replace
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from alertsift.functions.buckets import ONLINE, Ladder
+from alertsift.functions.text import quoted
 from alertsift.jobs.ingest import load_alert_lines, quarantine
 from alertsift.ml.scoring import Model
 from alertsift.operators import parsing
-from alertsift.operators.alerts import to_alerts, with_scores
-from alertsift.operators.skew import thinned
+from alertsift.operators.alerts import to_alerts
+from alertsift.operators.keyed import BatchIds
 from alertsift.sources.feeds import number_lines
 from alertsift.sources.field_map import STANDARD_MAP, FieldMap
 from alertsift.sources.scratch import cached
 from alertsift.sources.warehouse import Warehouse
-from alertsift.streaming.outbox import hand_over
 from alertsift.streaming.runner import StreamOptions, batch_name, start
 from alertsift.streaming.scoring import live_scores
 
+# Of an id's lines the one that arrived first wins, and its alert is stored with that time.
+_BY_ARRIVAL = ("struct(arrived_ms, line_no) AS line_no", "struct(alert.*, arrived_ms) AS alert")
+
 
 def load_alerts(
     warehouse: Warehouse, lines: DataFrame, options: StreamOptions, field_map: FieldMap = STANDARD_MAP
@@ -35,20 +38,16 @@ def load_and_score_alerts(
     field_map: FieldMap = STANDARD_MAP,
     store: str = "online",
     ladder: Ladder = ONLINE,
-    outbox: str | None = None,
 ) -> StreamingQuery:
-    """``load_alerts`` that also scores what it adds, and with an ``outbox`` hands it on to the rollups.
+    """``load_alerts`` that also scores what it adds, before the alerts are committed.
 
-    Both happen before the alerts are committed. A stop in between only repeats steps that are harmless to repeat, and
-    no stored alert is ever left without a score.
+    A stop in between only repeats steps that are harmless to repeat, and no stored alert is ever left without a score.
     """
 
-    def write(batch: DataFrame, number: int) -> None:
-        def score(events: DataFrame) -> None:
-            scores = warehouse.scores(store).upsert(live_scores(to_alerts(events), model, ladder))
-            if outbox and scores.count:
-                hand_over(with_scores(events, scores.rows), outbox, batch_name(warehouse.spark, options, number))
+    def score(events: DataFrame) -> None:
+        warehouse.scores(store).upsert(live_scores(to_alerts(events), model, ladder))
 
+    def write(batch: DataFrame, _: int) -> None:
         load_alert_lines(warehouse, number_lines(batch), field_map, before_commit=score)
 
     return start(lines, write, options)
@@ -62,27 +61,33 @@ def load_alerts_with_bounded_memory(
     field_map: FieldMap = STANDARD_MAP,
     target: str = "feed_events",
 ) -> StreamingQuery:
-    """Load without ever looking at the stored history: an id is remembered only for ``lateness`` after it arrives.
+    """Load while remembering an id only for ``lateness`` after it was stored, so a batch's cost never grows.
 
-    The watermark runs on arrival time. Alert times are dirty, and by them late alerts would be dropped and one bogus
-    future date would drop everything. A repeat that comes after the limit is stored as a further row.
+    Time is the lines' ``arrived_ms`` or, without that column, the time of the batch. Alert times are too dirty for it.
+    The memory is the target's own recent rows, which Parquet finds by their arrival time. A repeat within the limit
+    is always dropped, and so is one in the same batch. One that comes later is stored as a further row.
     """
-    # Only ids go through the state store. Which of a batch's lines wins is decided below, where they can be ordered.
-    ids = parsing.good_lines(parsing.parse_alert_lines(lines, replace(field_map, columns=["id"])))
-    first_sightings = (
-        thinned(ids.select("id"))
-        .selectExpr("id AS sighted_id", "current_timestamp() AS arrived")
-        .withWatermark("arrived", lateness)
-        .dropDuplicatesWithinWatermark(["sighted_id"])
-        .drop("arrived")
-    )
+    table, epoch = warehouse.table(target), "TIMESTAMP_NTZ '1970-01-01'"
+    limit = f"SELECT timestampdiff(MILLISECOND, {epoch}, {epoch} + INTERVAL {quoted(lateness)})"
+    limit_ms = warehouse.spark.sql(limit).first()[0]
+    is_timed = "arrived_ms" in lines.columns
 
     def write(batch: DataFrame, number: int) -> None:
-        with cached(number_lines(batch)) as both:
-            quarantine(warehouse, both, "file_name", "line_no")
-            sighted = both.where("sighted_id IS NOT NULL").selectExpr("sighted_id AS id")
-            alerts = parsing.first_lines(both).join(sighted, "id", "left_semi").select("alert.*")
-            warehouse.table(target).append_once(alerts, batch_name(warehouse.spark, options, number))
-
-    parsed = parsing.parse_alert_lines(lines, field_map)
-    return start(parsed.unionByName(first_sightings, allowMissingColumns=True), write, options)
+        name = batch_name(warehouse.spark, options, number)
+        if table.mark("batch") == name:
+            return
+        if not is_timed:
+            batch = batch.selectExpr("*", f"{time.time_ns() // 1_000_000}L AS arrived_ms")
+        with cached(parsing.parse_alert_lines(number_lines(batch), field_map)) as parsed:
+            quarantine(warehouse, parsed, "file_name", "arrived_ms" if is_timed else "line_no")
+            span = parsed.selectExpr("min(arrived_ms)", "max(arrived_ms)").first()
+            times = [at for at in (table.mark("clock"), *span) if at is not None]
+            remembered = None
+            if times and table.exists():
+                recent = table.read().where(f"arrived_ms >= {min(times) - limit_ms}")
+                remembered = BatchIds.of(parsing.good_lines(parsed)).candidates_in(recent)
+            timed = parsed.selectExpr("id", *_BY_ARRIVAL)
+            marks = {"batch": name, "clock": max(times, default=None)}
+            table.append(parsing.new_alerts(timed, remembered), marks=marks)
+
+    return start(lines, write, options)

@@ -1,23 +1,53 @@
-"""A folder through which the live loader hands each new scored alert, exactly once, to other streams."""
+"""A folder through which scored alerts reach the stateful rollups, each exactly once.
+
+A stream that joined a score store directly would scan all of it for every batch. Here each batch looks up its own ids.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from alertsift.operators.alerts import with_scores
+from alertsift.operators.keyed import BatchIds
 from alertsift.sources.catalog import EVENT_TYPES
 from alertsift.sources.feeds import watch_parquet
 from alertsift.sources.files import Folder
+from alertsift.sources.warehouse import Table
+from alertsift.streaming.runner import StreamOptions, batch_name, start
 
 # What the rollups need of an event.
 _EVENT_COLUMNS = ("id", "ts", "rule_level", "rule_description", "srcip", "dstip", "dstport", "agent_ip", "agent_name")
 _SCHEMA = ", ".join(f"{name} {EVENT_TYPES[name]}" for name in _EVENT_COLUMNS) + ", risk_score double"
+_REACHED = "_reached.json"
+
+
+def hand_over_arriving(store: Table, outbox: str, events: DataFrame, options: StreamOptions) -> StreamingQuery:
+    """Hand over those of a stream's events that the store has a row for."""
+
+    def write(batch: DataFrame, number: int) -> None:
+        _hand_over(batch, store, outbox, batch_name(store.spark, options, number))
+
+    return start(events, write, options)
+
+
+def hand_over_stored(events: Table, store: Table, outbox: str) -> None:
+    """Hand over the scored events that were stored since the last call; at the first call, the whole history."""
+    progress = Table(events.spark, f"{outbox}/_progress")
+    while (new := events.changes(since := progress.mark(events.name))).stamp != since:
+        if new.is_whole and since is not None:
+            raise ValueError("the event table was replaced, so the rollups need a new outbox and new checkpoints")
+        progress.note({events.name: _hand_over(new.rows, store, outbox, f"after-{since}", new.stamp)})
 
 
-def hand_over(scored_events: DataFrame, outbox: str, batch: str) -> None:
-    """Make a batch's rows appear in one step. A replay finds them there and does nothing."""
-    folder, name = Folder(scored_events.sparkSession, outbox), f"batch-{batch}"
+def _hand_over(events: DataFrame, store: Table, outbox: str, batch: str, reached: int | None = None) -> int | None:
+    """Make a batch appear in one step. A replay finds it there, and is told how far the first attempt ``reached``."""
+    folder, name = Folder(store.spark, outbox), f"batch-{batch}"
     if not folder.has(name):
         draft = folder.new_subfolder("_draft")
-        scored_events.selectExpr(*_EVENT_COLUMNS, "risk_score").write.parquet(draft.path)
+        scored = with_scores(events.select(*_EVENT_COLUMNS), store.read(BatchIds.of(events).narrowed))
+        scored.select(*_EVENT_COLUMNS, "risk_score").write.parquet(draft.path)
+        Folder(store.spark, draft.path).create_json(_REACHED, reached)
         draft.publish_as(name)
+    return folder.read_json(f"{name}/{_REACHED}")
 
 
 def watch_outbox(spark: SparkSession, outbox: str, files_per_batch: int | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ BURST_KEY = ("scope", "hour_key", "srcip", "dstip")
 
 # The real ports, and the -1 that senders use for none.
 _IS_PORT = "port BETWEEN -1 AND 65535 AND port = rint(port)"
+_SALTS = 4096
 
 
 def burst_counts(events: DataFrame) -> DataFrame:
@@ -29,8 +30,9 @@ def burst_counts(events: DataFrame) -> DataFrame:
 
     Streams have no distinct count. Real ports are kept as a set per source-hour, which merges before the shuffle and
     can't exceed 65,537 entries. Any other number has no such bound, so those are deduplicated one by one and summed.
+    That has no step before its shuffle, so a first round with a salt spreads a flood on one such number over all tasks.
     """
-    alerts = activity(events)
+    alerts = activity(events, f"pmod(xxhash64(id), {_SALTS}) AS salt")
     in_scope = alerts.selectExpr("*", "explode(if(dstip IS NULL, array('source'), array('source', 'pair'))) AS scope")
     counted = in_scope.selectExpr(
         "scope",
@@ -41,7 +43,8 @@ def burst_counts(events: DataFrame) -> DataFrame:
         f"if(scope = 'source' AND {_IS_PORT}, int(port), NULL) AS port",
         "0 AS odd_ports",
     )
-    odd = alerts.where(f"NOT ({_IS_PORT})").dropDuplicates(["hour_key", "srcip", "port"])
+    odd_port = ["hour_key", "srcip", "port"]
+    odd = alerts.where(f"NOT ({_IS_PORT})").dropDuplicates([*odd_port, "salt"]).dropDuplicates(odd_port)
     once_each = odd.selectExpr("'source'", "hour_key", "srcip", "NULL", "0", "NULL", "1")
     return counted.union(once_each).groupBy(*BURST_KEY).agg(
         F.expr("sum(alerts) AS n"),

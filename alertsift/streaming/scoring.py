@@ -10,7 +10,7 @@ from alertsift.functions.buckets import ONLINE, Ladder
 from alertsift.jobs.scoring import score_records
 from alertsift.ml.scoring import MODEL_FILLS, SENTINELS, GapPolicy, Model, score_rows
 from alertsift.operators.features import with_online_features
-from alertsift.operators.keyed import BatchIds, first_per_key, pending
+from alertsift.operators.keyed import first_per_key
 from alertsift.sources.scratch import cached
 from alertsift.sources.warehouse import Table
 from alertsift.streaming.runner import StreamOptions, start
@@ -45,8 +45,7 @@ def score_new_alerts(
 
     def write(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            due = pending(batch, BatchIds.of(batch).candidates_in(store.read()))
-            store.append(live_scores(_one_per_id(due), model, ladder, featurize))
+            store.append(live_scores(_one_per_id(store.lacking(batch)), model, ladder, featurize))
 
     return start(alerts, write, options)
 

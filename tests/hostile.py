@@ -64,12 +64,13 @@ REPLACEMENTS = {
     **dict.fromkeys(("srcport", "dstport"), PORTS),
     **dict.fromkeys(("srcip", "dstip", "agent_ip", "source_ip", "destination_ip"), ADDRESSES),
 }
+INPUT_TABLES = [name for name in (*SCHEMAS, "analyst_survey") if name not in ("scores_anomaly", "scores_online")]
 FLOOD = {"srcip": "203.0.113.9", "dstip": "10.0.0.1", "ts": "2025-03-12T02:15:00Z", "rule_description": "ssh flood"}
 
 
 def write_hostile_tables(source: Path, target: Path) -> None:
     chance = random.Random(0)
-    for name in (*SCHEMAS, "analyst_survey"):
+    for name in INPUT_TABLES:
         table = pq.read_table(source / f"{name}.parquet")
         rows = table.to_pylist()
         for column in (column for column in table.column_names if column in REPLACEMENTS):

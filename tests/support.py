@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import math
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -60,6 +61,26 @@ def lines_of(spark, *texts: str, first: int = 0) -> DataFrame:
     return literal_rows(spark, rows, SCHEMAS["alert_lines"])
 
 
+def read_csv(spark, path: str, schema) -> DataFrame:
+    """Read back what ``write_csv`` wrote."""
+    # With the default null marker, the empty text, Spark would read a quoted empty field as null too.
+    return spark.read.csv(path, schema, header=True, multiLine=True, escape='"', lineSep="\n", nullValue="\0")
+
+
+def shuffled_rows(spark, action) -> int:
+    """How many rows the Spark jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def roc_auc(labels_and_scores) -> float:
     """By counting pairs."""
     attacks = [score for label, score in labels_and_scores if label == 1]

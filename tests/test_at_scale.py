@@ -28,6 +28,7 @@ from alertsift.plans import (
 )
 from alertsift.session import overriding
 from alertsift.sources.catalog import read_table
+from alertsift.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows
 
 NO_SHORTCUTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -194,6 +195,9 @@ def test_plans_over_a_snapshot_join_without_a_shuffle(spark, as_if_large, stocke
     assert "hashpartitioning(id" not in plan_of(metrics, capsys)
     assert_matches_sql(metrics, small_dir, quality_sql.THRESHOLD_METRICS)
     assert "hashpartitioning(id" not in plan_of(triage.triage_cases(spark, snapshot), capsys)
+    on_snapshot = Warehouse.fresh(spark, snapshot)
+    scored = on_snapshot.read("alert_events").join(on_snapshot.scores("rf").read(), "id")
+    assert "Exchange" not in plan_of(scored, capsys)
 
 
 def test_retried_tasks_neither_lose_nor_repeat_rows(spark, warehouse):

@@ -6,8 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from alertsift import cli
+from alertsift.operators.alerts import to_alerts, with_scores
+from alertsift.operators.trends import score_trend
+from alertsift.operators.triage import cases
 from alertsift.plans import triage_sql
-from tests.support import assert_matches_sql
+from alertsift.streaming.rollups import burst_counts
+from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.fixture(autouse=True)
@@ -43,6 +47,13 @@ def test_plan_options_reach_the_query(small_dir, tmp_path):
     assert [row["rank"] for row in rows] == ["3", "4", "5"] and all("ssh" in str(row).lower() for row in rows)
 
 
+def test_a_search_starts_at_the_riskiest_hit_of_all_times(small_dir, tmp_path):
+    cli.main(["plan", "search-alerts", small_dir, "--texts", "ssh", "--csv", f"{tmp_path}/search"])
+    cli.main(["plan", "triage-queue", small_dir, "--text", "ssh", "--csv", f"{tmp_path}/queue"])
+    found, queued = ([(row["rank"], row["id"]) for row in csv_rows(tmp_path / name)] for name in ("search", "queue"))
+    assert found == queued and found[0][0] == "1"
+
+
 def test_cycle_over_feed_files(job, stocked, small_dir, tmp_path):
     lines = pq.read_table(f"{small_dir}/alert_lines.parquet").sort_by("line_no")["line"].to_pylist()
     (tmp_path / "feed.json").write_text("\n".join(lines), encoding="utf-8")
@@ -100,8 +111,14 @@ def test_watching_commands(job, stocked, small_dir, tmp_path):
     job("watch-feed", tmp_path / "incoming", "--model", "online")
     job("watch-scores", events, "--cutoffs", 0.9, 0.8, 0.7)
     job("watch-staging", staged)
-    for rollup, table in {"trend": "live_score_trend", "cases": "live_cases", "bursts": "live_burst_counts"}.items():
+    (tmp_path / "by-hand.json").write_text('{"id":"loaded in a batch","srcip":"192.0.2.1","timestamp":"noon"}')
+    job("load-alerts", tmp_path / "by-hand.json")
+    job("watch-feed", tmp_path / "incoming", "--model", "online")
+    for rollup in ("trend", "cases", "bursts"):
         job("watch-rollup", rollup)
-        assert [row.n for row in stocked.read(table).collect()] == [1]
-    assert stocked.scores("online").read().count() == 1
+    scored = with_scores(to_alerts(stocked.read("alert_events")), stocked.scores("published").read())
+    assert scored.count() == stocked.read("alert_events").count()
+    assert_rows(stocked.read("live_cases"), cases(scored))
+    assert_rows(stocked.read("live_score_trend"), score_trend(scored, "minute"))
+    assert_rows(stocked.read("live_burst_counts"), burst_counts(stocked.read("alert_events")))
     assert stocked.read("alert_staging").where("risk_score IS NULL").isEmpty()

@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from alertsift.functions.json_values import LONGEST_STRING
 from alertsift.jobs import ingest
 from alertsift.operators.questionnaire import analyst_styles
 from alertsift.operators.techniques import with_techniques
@@ -31,6 +32,24 @@ def test_load_accounts_for_every_line_and_a_rerun_adds_nothing(spark, warehouse)
     )
 
 
+def test_quarantine_adds_up_a_text_over_batches_but_not_over_replays(spark, warehouse):
+    early, late = lines_of(spark, "{x", "{x", first=1), lines_of(spark, "{x", first=10)
+    for batch in (early, late, late, early):
+        ingest.load_alert_lines(warehouse, batch)
+    assert_rows(warehouse.quarantine().read().select("text", "position", "copies"), [("{x", "1", 3)])
+
+
+def test_a_line_beyond_the_parser_is_kept_under_its_true_reason(spark, warehouse, tmp_path):
+    line = f"""concat('{{"id":"a","full_log":"', repeat('x', int(id) + {LONGEST_STRING + 1}), '"}}') AS line"""
+    lines = spark.range(0, 1, 1, 1).selectExpr("id AS line_no", "'feed.json' AS file_name", line)
+    ingest.load_alert_lines(warehouse, lines)
+    ingest.archive_lines(lines, str(tmp_path / "archive"))
+    size = lines.selectExpr("length(line)").first()[0]
+    kept = warehouse.quarantine().read().selectExpr("reason", "length(text)")
+    assert_rows(kept, [("too long for the JSON parser", size)])
+    assert sum(path.stat().st_size for path in (tmp_path / "archive" / "_too_long").glob("part-*")) == size + 1
+
+
 def test_load_that_cannot_quarantine_stores_nothing(spark, warehouse, tmp_path):
     (tmp_path / "warehouse").mkdir()
     (tmp_path / "warehouse" / "quarantine").write_text("a file where the table's folder should be")

@@ -14,6 +14,7 @@ from alertsift.plans import (
     ingest_sql,
     quality,
     quality_sql,
+    saved_views,
     scoring,
     scoring_sql,
     streams_sql,
@@ -28,6 +29,7 @@ AREAS = ("ingest", "features", "scoring", "triage", "monitoring", "quality", "tr
 ALL_BUT_ONE_COLUMN = {
     "ingest_sensor_events": ("id", ingest_sql.SENSOR_EVENTS_WITHOUT_ID),
     "score_new_and_publish": ("scored_at", scoring_sql.NEW_SCORES_WITHOUT_TIME),
+    "evaluate_then_score_new": ("scored_at", training_sql.SCORES_BY_RECORDED_THRESHOLD_WITHOUT_TIME),
     "rescore_all_alerts": ("scored_at", scoring_sql.ALL_SCORES_WITHOUT_TIME),
     "score_table_to_csv": ("model_path", scoring_sql.EXPORTED_SCORES_WITHOUT_PATH),
     "stream_score_new_alerts": ("scored_at", streams_sql.LIVE_SCORES_WITHOUT_TIME),
@@ -42,7 +44,7 @@ def stated_plans():
             name = plan.__name__
             free_column, sql = ALL_BUT_ONE_COLUMN.get(name, (None, getattr(statements, name.upper(), None)))
             if sql:
-                yield pytest.param(plan, free_column, sql, id=name)
+                yield pytest.param(getattr(saved_views, name, plan), free_column, sql, id=name)
 
 
 def check_plan(spark, data_dir, plan, free_column, sql):

@@ -1,20 +1,27 @@
 """Feature refreshes, scoring, publishing and the batch cycle: what they store, and how they resume."""
 
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
+from alertsift.functions.buckets import Ladder
 from alertsift.functions.times import TimeWindow
 from alertsift.jobs import cycle, features, registry, scoring
-from alertsift.jobs.dashboard import refresh_dashboard
+from alertsift.jobs.dashboard import Page, refresh_dashboard
 from alertsift.ml import scoring as gaps
 from alertsift.ml.deployed import find_deployed, load_deployed
+from alertsift.operators.alerts import AlertFilter, with_scores
 from alertsift.operators.bursts import BURST_FEATURES, alert_features
+from alertsift.operators.features import rule_features
+from alertsift.operators.triage import cases, largest_cases, triage_queue
 from alertsift.plans import inputs, triage, triage_sql
+from alertsift.session import overriding
 from alertsift.sources.catalog import SCHEMAS, SCORE_COLUMNS
-from alertsift.sources.exports import read_csv
 from alertsift.sources.warehouse import Table
-from tests.support import assert_matches_sql, assert_rows, events_of
+from tests.support import assert_matches_sql, assert_rows, events_of, lines_of, read_csv, shuffled_rows
 
 
 def stop(*_, **__):
@@ -43,6 +50,7 @@ def test_late_alerts_correct_their_hour_and_leave_other_features_alone(spark, wa
         events_of(spark, first | {"rule_level": 9}, first | {"id": "late", "dstip": None, "dstport": "22.0"})
     )
     assert [features.refresh_rule_features(warehouse).count for _ in range(2)] == [1, 0]
+    assert_rows(warehouse.read(features.FEATURES).where("id = 'late'").select(*BURST_FEATURES), [(0, 0, 0)])
     updated = features.update_burst_features(warehouse).rows.select("id", "rule_level", *BURST_FEATURES)
     assert_rows(updated, [("a", 3, 2, 1, 1), ("b", 3, 1, 1, 1), ("late", 3, 2, 1, 0)])
 
@@ -58,13 +66,29 @@ def test_incremental_refresh_equals_a_full_one_and_skips_untouched_hours(spark,
     assert_rows(warehouse.read(features.FEATURES), alert_features(events.read()).drop("ts"))
 
 
-def test_refresh_recounts_everything_when_many_hours_changed(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(features, "MAX_LISTED_HOURS", 1)
+@pytest.mark.parametrize("hours", [2, 300])
+def test_refresh_keeps_other_rows_and_columns_however_many_hours_changed(spark, warehouse, hours):
+    events, table = warehouse.table("alert_events"), warehouse.table(features.FEATURES)
+
+    def arrive(run, count):
+        events.append(events_of(spark, *({"id": f"{run}{n}", "srcip": "s", "ts": f"{n}"} for n in range(count))))
+        return features.refresh_features(warehouse)
+
+    table.upsert(arrive("a", hours + 5).rows.selectExpr("*", "'by hand' AS note"))
+    assert arrive("b", hours).count == 2 * hours
+    expected = alert_features(events.read()).drop("ts").selectExpr("*", "if(id < 'b', 'by hand', NULL)")
+    assert_rows(table.read(), expected)
+
+
+def test_burst_update_writes_only_the_hours_of_new_alerts_even_if_their_rows_come_later(spark, warehouse):
     events = warehouse.table("alert_events")
-    for run in "ab":
-        events.append(events_of(spark, *({"id": run + ts, "srcip": "s", "ts": ts} for ts in ("1", "2", run))))
-        written = features.refresh_features(warehouse)
-    assert written.count == 6
+    events.append(events_of(spark, *({"srcip": "s", "ts": f"2025-03-01T{hour:02}:00:00Z"} for hour in range(9))))
+    features.refresh_rule_features(warehouse)
+    features.update_burst_features(warehouse)
+    events.append(events_of(spark, {"id": "late", "srcip": "s", "ts": "2025-03-01T03:30:00Z"}))
+    assert features.update_burst_features(warehouse).count == 1
+    features.refresh_rule_features(warehouse)
+    assert [features.update_burst_features(warehouse).count for _ in range(2)] == [2, 0]
     assert_rows(warehouse.read(features.FEATURES), alert_features(events.read()).drop("ts"))
 
 
@@ -138,17 +162,54 @@ def test_publishing_that_stops_midway_loses_nothing(stocked, monkeypatch):
     old = stocked.scores("published").read().select(*SCORE_COLUMNS)
     with pytest.raises(ValueError):
         scoring.publish(stocked, "published")
-    steps = iter([Table.replace, stop])
-    monkeypatch.setattr(Table, "replace", lambda table, rows: next(steps)(table, rows))
+    steps = iter([Table.adopt, stop])
+    monkeypatch.setattr(Table, "adopt", lambda *arguments: next(steps)(*arguments))
     with pytest.raises(InterruptedError):
         scoring.publish(stocked, "rf")
     for slot in ("published", scoring.BACKUP):
         assert_rows(stocked.scores(slot).read().select(*SCORE_COLUMNS), old)
 
 
+def test_publishing_writes_no_rows_and_a_staged_merge_only_its_batch(stocked):
+    scoring.publish(stocked, "rf")
+    assert not list(Path(stocked.root).rglob("*.parquet"))
+    staging, published = stocked.read("alert_staging"), stocked.scores("published")
+    assert scoring.merge_staged_scores(stocked, staging, "now").count == staging.where("risk_score IS NOT NULL").count()
+    once = published.read()
+    scoring.merge_staged_scores(stocked, staging, "now")
+    assert_rows(published.read(), once)
+    assert stocked.scores("rf").read().where("scored_at = 'now'").isEmpty()
+
+
+def test_a_cycle_for_one_late_alert_costs_its_hour_and_equals_a_rebuild(spark, small_dir, stocked):
+    cycle.run_cycle(stocked, inputs.feed(spark, small_dir))
+    events, before = stocked.table("alert_events"), set(Path(stocked.root).rglob("*.parquet"))
+    old = events.read().where("ts LIKE '2025-03-05T%' AND srcip != ''").orderBy("id").first()
+    line = json.dumps({"id": "late", "timestamp": old.ts, "srcip": old.srcip})
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = shuffled_rows(spark, lambda: cycle.run_cycle(stocked, lines_of(spark, line)))
+    in_hour = events.read().where(f"startswith(ts, '{old.ts[:13]}')").count()
+    written = spark.read.parquet(*map(str, set(Path(stocked.root).rglob("*.parquet")) - before)).count()
+    assert 0 < written <= 2 * in_hour + 2 and 0 < shuffled <= 4 * in_hour + 60 < events.read().count() / 4
+
+    assert_rows(stocked.read(features.FEATURES), alert_features(events.read()).drop("ts"))
+    assert_rows(stocked.read(cycle.CASES), cycle.update_cases(stocked, stocked.scores("published")).rows)
+
+
+def test_recorded_thresholds_move_the_medium_cutoff(spark, frame, small_dir, stocked):
+    predictions = frame("model string, is_important int, risk_score double", ("brf", 0, 0.01), ("brf", 1, 0.2))
+    registry.record_metrics(stocked, predictions, ["brf"], 8, "now")
+    rows, ladder = inputs.forest_features(spark, small_dir), Ladder(2, 2, 0.0)
+    added = scoring.score_new(stocked, rows, ladder=ladder, recorded_thresholds=True)
+    sides = added["brf"].rows.selectExpr("risk_score >= 0.2", "risk_bucket").distinct()
+    assert_rows(sides, [(True, "Medium"), (False, "Low")])
+    assert_rows(added["rf"].rows.select("risk_bucket").distinct(), [("Medium",)])
+
+
 def test_cycle_completes_after_a_stop_at_every_stage(spark, small_dir, stocked, monkeypatch):
     lines = inputs.feed(spark, small_dir)
-    for module, stage in ((features, "refresh_features"), (scoring, "score_new"), (scoring, "publish")):
+    stages = (features, "refresh_features"), (scoring, "score_arrivals"), (scoring, "publish"), (cycle, "update_cases")
+    for module, stage in stages:
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(module, stage, stop)
             cycle.run_cycle(stocked, lines)
@@ -177,3 +238,14 @@ def test_dashboard_panels_equal_the_single_queries(spark, small_dir, stocked):
         assert_rows(panel.where("model = 'rf'").drop("model"), plan(spark, small_dir, "rf", **bounds))
     in_window = inputs.scored_by(spark, small_dir, "rf", **bounds).count()
     assert board.trend.where("model = 'rf'").selectExpr("sum(n)").first()[0] == in_window
+
+
+def test_dashboard_shows_anomaly_scores_under_filters_and_paging(spark, small_dir, stocked):
+    scores = scoring.score_anomalies(stocked, rule_features(inputs.events(spark, small_dir)), trees=5).rows
+    wanted = AlertFilter(text="s", min_score=0.1)
+    board = refresh_dashboard(stocked, TimeWindow(), ["anomaly", "online"], panel_filter=wanted, page=Page(3, 4))
+    scored = with_scores(inputs.alerts(spark, small_dir), scores)
+    assert sorted(row["rank"] for row in board.queue.collect()) == [9, 10, 11, 12]
+    assert_rows(board.queue.drop("model"), triage_queue(scored.where(wanted.holds()), limit=4, offset=8))
+    assert_rows(board.cases.drop("model"), largest_cases(cases(scored, min_score=0.1)))
+    assert_rows(board.summary.select("model", "total"), [("anomaly", scores.count()), ("online", 0)])

@@ -10,9 +10,9 @@ from alertsift.session import overriding
 from alertsift.sources import scratch
 from alertsift.sources import warehouse as warehouse_module
 from alertsift.sources.catalog import restrict
-from alertsift.sources.exports import read_csv, write_csv
+from alertsift.sources.exports import write_csv
 from alertsift.sources.warehouse import Table
-from tests.support import assert_rows
+from tests.support import assert_rows, read_csv
 
 SCHEMA = "id string, n int"
 
@@ -71,7 +71,7 @@ def test_changing_a_type_is_refused(frame, warehouse):
 
 
 def test_upserts_match_a_dictionary_across_compactions(frame, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 2)
     table, expected = warehouse.table("things"), {}
     for batch in ({"a": 1, None: 1}, {"a": None, "b": 2}, {}, {None: 3, "b": 3}, {"c": 4}, {"a": 5}, {"c": 6}):
         table.upsert(frame(SCHEMA, *batch.items()))
@@ -79,6 +79,49 @@ def test_upserts_match_a_dictionary_across_compactions(frame, warehouse, monkeyp
         assert_rows(table.read(), list(expected.items()))
 
 
+@pytest.mark.parametrize("operation, writes", [("upsert", 1), ("upsert", 40), ("append", 20)])
+def test_many_writes_change_no_meaning_and_rewrite_no_history(spark, frame, tmp_path, operation, writes):
+    frame(SCHEMA, ("base", 0)).write.parquet(str(tmp_path / "base"))
+    table = Table(spark, tmp_path / "table", base=str(tmp_path / "base"))
+    history = table.append(spark.range(1_000).selectExpr("string(id) AS id", "0 AS n")).rows
+    seen, recent = table.changes(None).stamp, [(f"new-{number}", number) for number in range(writes)]
+    for row in recent:
+        getattr(table, operation)(frame(SCHEMA, row))
+
+    files = table.read().inputFiles()
+    assert set(history.inputFiles()) <= set(files) - set(table.changes(seen).rows.inputFiles())
+    assert len({path.rpartition("/")[0] for path in files}) <= warehouse_module.MAX_FOLDERS + 2
+    for _ in ("as written", "compacted"):
+        assert_rows(table.changes(seen).rows, recent)
+        assert_rows(table.changes(seen + writes - 1).rows, recent[-1:])
+        assert table.added().count() == 1_000 + writes
+        assert_rows(table.read_flagged("is_added").where("NOT is_added"), [("base", 0, False)])
+        table.compact()
+
+
+def test_marks_are_committed_with_their_rows_and_end_with_a_replace(frame, warehouse):
+    table = warehouse.table("things")
+    table.append(frame(SCHEMA), marks={"source": 3})
+    seen = table.changes(None).stamp
+    assert table.mark("source") == 3 and not table.changes(seen).is_whole
+    table.replace(frame(SCHEMA))
+    assert table.mark("source") is None and table.changes(seen).is_whole
+
+
+def test_an_adopted_table_shares_files_and_then_goes_its_own_way(frame, warehouse):
+    source, copy = warehouse.table("source"), warehouse.table("copy")
+    for number in range(3):
+        source.upsert(frame(f"{SCHEMA}, legacy int", ("a", number, 9)))
+    copy.adopt(source, ["id", "n"])
+    source.replace(frame(SCHEMA, ("b", 0)))
+    assert_rows(copy.read(), [("a", 2)])
+    assert source.unused_folders() == []
+    copy.upsert(frame(SCHEMA, ("a", 7)))
+    assert_rows(copy.read(), [("a", 7)])
+    copy.compact()
+    assert len(source.unused_folders()) == 3
+
+
 def test_compaction_merges_appends_and_keeps_the_base_apart(frame, stocked):
     table = stocked.table("alert_labels")
     for number in range(3):
@@ -92,7 +135,7 @@ def test_compaction_merges_appends_and_keeps_the_base_apart(frame, stocked):
 def test_merge_operators(frame):
     target = frame(SCHEMA, ("a", 1), ("b", 2))
     batch = frame(SCHEMA, ("b", 0), ("c", 9), ("c", 3))
-    assert_rows(keyed.append_new(target, batch, "n"), [("a", 1), ("b", 2), ("c", 3)])
+    assert_rows(keyed.pending(keyed.first_per_key(batch, ["id"], "n"), target), [("c", 3)])
     assert_rows(keyed.upsert(target, keyed.last_per_key(batch, ["id"], "n")), [("a", 1), ("b", 0), ("c", 9)])
     patch = frame("id string, n int, extra int", ("b", None, 7), ("z", 1, 1))
     assert_rows(keyed.update_columns(target, patch, {"n": 0, "extra": 0}), [("a", 1, 0), ("b", None, 7)])
