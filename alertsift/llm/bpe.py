@@ -141,10 +141,13 @@ class Encoder:
 def decode_ids(vocabulary: Vocabulary, ids: Ragged) -> list[str]:
     """The text of each row of ids. Unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD."""
     known = ids.where((ids.values >= 0) & (ids.values < len(vocabulary.tokens)))
-    return [text.tobytes().decode(errors="replace") for text in vocabulary.tokens.take(known.values).joined(known.offsets)]
+    texts = vocabulary.tokens.take(known.values).joined(known.offsets)
+    return [text.tobytes().decode(errors="replace") for text in texts]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] | None = None, packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] | None = None, packed: bool = False
+) -> DataFrame:
     """Add the ``ids`` of each whole ``text``, as the tokenizers library gives them without adding special tokens.
 
     They are an array or, if ``packed``, little-endian unsigned 32-bit integers in one binary value, which is cheaper
@@ -159,11 +162,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] | None =
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] | None = None) -> DataFrame:
-    """Add the ``decoded`` text of each row's ``ids``, packed or not, special tokens included. Nulls decode to nothing."""
+    """Add the ``decoded`` text of each row's ``ids``, packed or not, special tokens included. Nulls give no text."""
     packed = dict(rows.dtypes)["ids"] == "binary"
 
     def decoded(ids: pa.Array) -> list:
-        return [decode_ids(vocabulary, Ragged.from_binary(ids.fill_null(b""), np.int32) if packed else Ragged.from_list(ids))]
+        lists = Ragged.from_binary(ids.fill_null(b""), np.int32) if packed else Ragged.from_list(ids)
+        return [decode_ids(vocabulary, lists)]
 
     return annotate(rows, lambda: decoded, "decoded string", keep, [F.col("ids") if packed else F.array_compact("ids")])
 

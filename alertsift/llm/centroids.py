@@ -96,7 +96,8 @@ class CentroidGraph:
             to_reached = np.where(new, distances(np.einsum("pd,pcd->pc", points, self.centroids[reached])), np.inf)
             best = np.hstack([how_far, to_reached]).argsort(axis=1, kind="stable")[:, : shape[1]]
             beam, how_far, waiting = (
-                np.take_along_axis(np.hstack(both), best, 1) for both in ((beam, reached), (how_far, to_reached), (waiting, new))
+                np.take_along_axis(np.hstack(both), best, 1)
+                for both in ((beam, reached), (how_far, to_reached), (waiting, new))
             )
             if not waiting.any():
                 return beam, how_far

@@ -74,9 +74,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Per row: ``doc_id``, whether it is ``contaminated``, by ``n_items`` items, and the closest of its ``find_leaks``."""
+    """Per row: ``doc_id``, whether it is ``contaminated``, by ``n_items`` items, and its closest ``find_leaks``."""
     closest = "max(struct(lcs_share, cosine, item_id, answer_found, first_word, last_word)) AS closest"
-    leaks = find_leaks(docs, benchmark, rules).distinct().groupBy("row_key").agg(F.expr("count(*) AS n"), F.expr(closest))
+    found = find_leaks(docs, benchmark, rules).dropDuplicates(["row_key", "item_id"])
+    leaks = found.groupBy("row_key").agg(F.expr("count(*) AS n"), F.expr(closest))
     judged = lookup_join(docs.select("doc_id", row_key()), stored(leaks), "row_key")
     return judged.selectExpr("doc_id", "n IS NOT NULL AS contaminated", "coalesce(n, 0) AS n_items", "closest.*")
 
@@ -130,7 +131,8 @@ def _search(docs: DataFrame, items: _Items, rules: LeakRules) -> DataFrame:
             finder = _Finder(items, space, rules)
             return lambda terms: [finder.leaks(Ragged.from_binary(terms, TERM))]
 
-        judged = annotate(documents, start, f"leaks array<struct<{_LEAK}>>", keys, [F.col("terms")], TERMS_AT_ONCE_BYTES)
+        leaks = f"leaks array<struct<{_LEAK}>>"
+        judged = annotate(documents, start, leaks, keys, [F.col("terms")], TERMS_AT_ONCE_BYTES)
         return stored(judged.select(*keys, F.inline("leaks")))
 
 
@@ -154,7 +156,8 @@ class _Finder:
         for (row, item), cosines in proposed.items():
             if match := max(self._matches(documents[row], item, list(cosines)), default=None):
                 names = ("lcs_share", "answer_found", "first_word", "last_word")
-                found[row].append({"item_id": self._items.ids[item], "cosine": max(cosines.values()), **dict(zip(names, match))})
+                leak = {"item_id": self._items.ids[item], "cosine": max(cosines.values())}
+                found[row].append(leak | dict(zip(names, match)))
         return found
 
     def _candidates(self, documents: Ragged) -> Iterator[tuple]:
@@ -166,14 +169,16 @@ class _Finder:
             some = slice(first, first + _ITEMS_AT_ONCE)
             cosines = projected @ self._directions[some].T
             passage, piece = np.divmod(np.flatnonzero(cosines >= self._least_cosines[some]), cosines.shape[1])
-            columns = rows[passage], self._items.piece_items[first + piece], starts.values[passage], cosines[passage, piece]
+            item = self._items.piece_items[first + piece]
+            columns = rows[passage], item, starts.values[passage], cosines[passage, piece]
             yield from zip(*(column.tolist() for column in columns))
 
     def _matches(self, document: np.ndarray, item: int, starts: list[int]) -> Iterator[tuple]:
         """Check the overlapping stretches of the document that reach into one of the candidate passages."""
         rules, words = self._rules, self._items.texts[item].tolist()
         step, reach, wanted = max(len(words) // 2, 1), 2 * len(words), set(words)
-        firsts = {at for start in starts for at in range(max(start - reach + step, 0) // step * step, start + rules.passage_words, step)}
+        spans = [(max(start - reach + step, 0) // step * step, start + rules.passage_words) for start in starts]
+        firsts = {first for span in spans for first in range(*span, step)}
         least_share = min(rules.lcs_share, rules.lcs_share_with_answer)
         for first in firsts:
             stretch = document[first : first + reach].tolist()
@@ -195,7 +200,8 @@ class _Finder:
         if answer:
             return any(near[at : at + len(answer)] == answer for at in range(len(near)))
         terms = np.unique(self._items.texts[item])
-        return set(near) >= set(terms[np.argsort(-self._space.idf[terms], kind="stable")[: self._rules.key_words]].tolist())
+        rarest = terms[np.argsort(-self._space.idf[terms], kind="stable")[: self._rules.key_words]]
+        return set(rarest.tolist()) <= set(near)
 
 
 def longest_common_subsequence(pattern: list[int], text: list[int]) -> tuple[int, int]:

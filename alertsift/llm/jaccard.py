@@ -97,7 +97,8 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 def _groups(sets: DataFrame, threshold: Fraction, group_members: int) -> DataFrame:
     """Group the sets that have one anchor and about one size. A crowd of them is split evenly."""
-    sets = sets.selectExpr("*", "ceil(log2(size)) AS size_class").selectExpr("*", "xxhash64(anchor, size_class) AS family")
+    sets = sets.withColumn("size_class", F.ceil(F.log2("size")))
+    sets = sets.withColumn("family", F.xxhash64("anchor", "size_class"))
     room = f"greatest(least({GROUP_SHINGLES} / pow(2, size_class), {group_members}), 1)"
     crowds = sets.groupBy("family", "size_class").count().selectExpr("family", f"ceil(count / {room}) AS parts")
     placed = lookup_join(sets, crowds.where("parts > 1"), "family")
@@ -160,7 +161,8 @@ def _links(groups: DataFrame, threshold: Fraction) -> DataFrame:
     meeting = (
         cells.alias("a")
         .join(cells.alias("b"), "shingle")
-        .where(f"a.id < b.id AND {denominator} * least(a.largest, b.largest) >= {numerator} * greatest(a.smallest, b.smallest)")
+        .where("a.id < b.id")
+        .where(f"{denominator} * least(a.largest, b.largest) >= {numerator} * greatest(a.smallest, b.smallest)")
         .selectExpr("a.id AS query_id", "b.id AS target_id")
         .distinct()
     )
@@ -221,6 +223,8 @@ def _linked_sets(sets: DataFrame, links: DataFrame, store: Callable[[DataFrame],
         sets.join(counts, "node", "left")
         .where("copies > 1 OR links > 0")
         .join(connected_components(links, store), "node", "left")
-        .selectExpr("fingerprint", "first", "coalesce(root, node) AS root", "copies - 1 + coalesce(links, 0) AS n_links")
+        .withColumns({"root": F.coalesce("root", "node"), "n_links": F.expr("copies - 1 + coalesce(links, 0)")})
+        .select("fingerprint", "first", "root", "n_links")
     )
-    return lookup_join(linked.drop("first"), linked.groupBy("root").agg(F.min("first").alias("first")), "root").drop("root")
+    firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
+    return lookup_join(linked.drop("first"), firsts, "root").drop("root")

@@ -73,7 +73,9 @@ class LatentSpace:
         return terms, self.idf[terms, None] * sum_rows(scaled, by_term)
 
 
-def fit_latent_space(documents: DataFrame, queries: Ragged, terms: int, width: int, rank: int, passes: int) -> LatentSpace:
+def fit_latent_space(
+    documents: DataFrame, queries: Ragged, terms: int, width: int, rank: int, passes: int
+) -> LatentSpace:
     """The leading right singular vectors of all passages of ``documents`` together with the ``queries``.
 
     The queries weigh as much as the whole corpus, for otherwise no dimension would be spent on what sets them apart.

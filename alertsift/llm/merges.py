@@ -7,12 +7,12 @@ import pandas as pd
 
 from alertsift.llm.ragged import Ragged
 
-# Up to this length, fragments merge side by side, one pair per round. A heap keeps longer ones from taking squared time.
+# Up to this length, fragments merge side by side, a pair per round. A heap keeps longer ones from taking squared time.
 SHORT_FRAGMENT = 64
 
 
 class Merges:
-    """``pairs[rank]`` is ``left << 32 | right`` and becomes ``results[rank]``. The lowest rank merges first, leftmost."""
+    """``pairs[rank]`` is ``left << 32 | right`` and becomes ``results[rank]``. The leftmost lowest rank goes first."""
 
     def __init__(self, pairs: np.ndarray, results: np.ndarray):
         self._ranks = pd.Index(pairs)

@@ -74,8 +74,9 @@ class PostingIndex:
 
         def dealt(rows: DataFrame, split: str, copied: str):
             placed = rows.selectExpr("vec_id", "embedding", "explode(lists) AS list").join(grid, "list")
-            where = f"int(pmod(xxhash64(vec_id), {split}s)) AS {split}", f"explode(sequence(0, {copied}s - 1)) AS {copied}"
-            return placed.selectExpr("vec_id", "embedding", "list + 0 AS cell", *where).groupBy("cell", "part", "lane")
+            one = f"int(pmod(xxhash64(vec_id), {split}s)) AS {split}"
+            each = f"explode(sequence(0, {copied}s - 1)) AS {copied}"
+            return placed.selectExpr("vec_id", "embedding", "list", one, each).groupBy("list", "part", "lane")
 
         def compare(postings: pa.Table, asking: pa.Table) -> pa.Table:
             return _nearest(asking, postings, chooser.k).select(["query_id", "vec_id", "score"])
@@ -85,7 +86,12 @@ class PostingIndex:
 
 
 def build_index(
-    vectors: DataFrame, k: int = 5, recall: float = 0.98, replicas: int = 4, boundary: float = 1.3, sample_values: int = 1 << 23
+    vectors: DataFrame,
+    k: int = 5,
+    recall: float = 0.98,
+    replicas: int = 4,
+    boundary: float = 1.3,
+    sample_values: int = 1 << 23,
 ) -> PostingIndex:
     """Index all rows of ``vec_id`` and ``embedding`` for searches of ``k`` neighbours at about the given ``recall``.
 
@@ -133,7 +139,7 @@ def _one_per_id(vectors: DataFrame, dimension: int) -> DataFrame:
 
 
 def _reachable(vectors: DataFrame, k: int) -> DataFrame:
-    """Of equal vectors only the ``k + 1`` smallest ids can ever be returned. Spark drops the rest before its shuffle."""
+    """Of equal vectors only the ``k + 1`` smallest ids can be returned. Spark drops the rest before its shuffle."""
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     return vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
 
@@ -155,7 +161,7 @@ def _list_counts(rows: DataFrame, lists: int) -> np.ndarray:
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:
-    """The vectors in double precision, each scaled by a power of two so that its squares neither overflow nor vanish."""
+    """The vectors as doubles, each scaled by a power of two so that its squares neither overflow nor vanish."""
     matrix = Ragged.from_list(embeddings).values.astype(np.float64).reshape(len(embeddings), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
@@ -209,7 +215,7 @@ def _brute_force(queries: pa.Table, indexed: DataFrame, k: int) -> list:
 
 
 def _tuned(exhaustive: ListChooser, queries: pa.Table, truth: list, recall: float) -> tuple[ListChooser, float]:
-    """Let the number of probes and the ratio each lose half of what may be lost, and widen them if the graph loses more."""
+    """Let the probes and the ratio each lose half of what may be lost, and widen them if the graph loses more."""
     if not truth:
         return exhaustive, 1.0
     points, place = _matrix(queries["embedding"]), {key: row for row, key in enumerate(queries["vec_id"].to_pylist())}

@@ -121,7 +121,11 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 24) -> Data
         "doc_id", (F.octet_length(content).cast("long") + 8).alias("size"), F.crc32(content).alias("text_crc32")
     )
     return manifest(records, "doc_id", shards).select(
-        *records.columns, F.lit("key").alias("law"), "shard", "slot", shard_of("doc_id", shards + 1).alias("grown_shard")
+        *records.columns,
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of("doc_id", shards + 1).alias("grown_shard"),
     )
 
 

@@ -63,7 +63,8 @@ def _out_of_fold_margins(examples: ScaledExamples, cost: float) -> np.ndarray:
     for fold in range(CALIBRATION_FOLDS):
         unseen = by_class[fold::CALIBRATION_FOLDS]
         seen = np.setdiff1d(by_class, unseen)
-        effects = examples.scales * fit_hinge(examples.features.take(seen), examples.scales, examples.labels[seen], cost)
+        weights = fit_hinge(examples.features.take(seen), examples.scales, examples.labels[seen], cost)
+        effects = weights * examples.scales
         tested = examples.features.take(unseen)
         margins[unseen] = tested.holding(effects[tested.values]).sums()
     return margins

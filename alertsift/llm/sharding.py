@@ -75,4 +75,5 @@ def manifest(rows: DataFrame, key: str, shards: Shards) -> DataFrame:
     numbered = runs.withColumn("run_start", copies_before("turn", *carried, "_run", within=["shard", "range"]))
     first = F.col("range_start") + F.col("run_start")
     slots = F.explode(F.sequence(first, first + F.col("copies") - 1))
-    return numbered.join(F.broadcast(starts), ["shard", "range"]).select(*carried, "shard", slots).toDF(*names, "shard", "slot")
+    slotted = numbered.join(F.broadcast(starts), ["shard", "range"]).select(*carried, "shard", slots)
+    return slotted.toDF(*names, "shard", "slot")

@@ -77,7 +77,7 @@ class SegmentTrees:
         return first
 
     def refill(self, leaf: int, chars: list[int], tokens: list[int]) -> None:
-        """Replace a leaf by its counted pieces, up to two per free leaf; else grow the trees. Earlier leaves stay put."""
+        """Replace a leaf by its counted pieces, up to two per free leaf, or grow the trees. Earlier leaves stay put."""
         width = len(self.chars) // 2
         first = width + leaf
         end = next((node for node in range(first + 1, 2 * width) if self.chars[node]), 2 * width)

@@ -28,11 +28,16 @@ def _short(digest: str, prefix_bytes: int) -> Column:
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A short list of ``(verdict, host, path)`` as a table of rules."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(0, 1, 1, 1).select(F.inline(listed.cast("array<struct<verdict string, host string, path string>>")))
+    typed = listed.cast("array<struct<verdict string, host string, path string>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(typed))
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, keep: Sequence[str] = ("page_id",), default: str = "allow", prefix_bytes: int = 4
+    pages: DataFrame,
+    rules: DataFrame,
+    keep: Sequence[str] = ("page_id",),
+    default: str = "allow",
+    prefix_bytes: int = 4,
 ) -> DataFrame:
     """For every row, its ``keep`` columns and the ``host``, ``path``, deciding ``rule`` and ``verdict`` of its ``url``.
 
@@ -51,7 +56,9 @@ def judge_urls(
     rules = _tidy(rules)
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     parsed = pages.select(
-        *map(named, keep), _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
+        *map(named, keep),
+        _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)),
+        F.regexp_extract(url, _HOST_AND_PATH, 2),
     ).toDF(*carried, "host", "path")
 
     expanded = parsed.select("*", F.posexplode_outer(_expressions(rules)).alias("place", "expression"))

@@ -8,7 +8,8 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "One", "one  TWO", "Ünï\u00a0ÜNÏ\x
 _SYLLABLES = "ka lo mi nu pe ra si to vu we".split()
 
 # Pieces that sit on every kind of boundary of the byte-level pre-tokenizer.
-_PIECES = [*" \n\t'srelvdmtS1²!<|>é猫🙂\u00a0\u2003\x85\x1c\u0301", "  ", "'ll", "'re", " the", "ing", "<|endoftext|>", "<|end"]
+_CHARACTERS = " \n\t'srelvdmtS1²!<|>é猫🙂  \x85\x1ć"
+_PIECES = [*_CHARACTERS, "  ", "'ll", "'re", " the", "ing", "<|endoftext|>", "<|end"]
 tricky_text = st.lists(st.sampled_from(_PIECES) | st.characters(codec="utf-8"), max_size=40).map("".join)
 
 

@@ -88,7 +88,8 @@ def test_without_both_classes(docs_of, frame, fit, classes, side):
 def test_held_out_accuracy(spark, data_root, plan, label, cutoff, least_recall):
     scored = plan(spark, str(data_root / "sf0.1")).toPandas()
     assert list(scored.held_out) == [zlib.crc32(str(key).encode()) % 5 == 0 for key in scored.doc_id]
-    assert len(scored) == 10_000 and scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= cutoff)).all()
+    assert len(scored) == 10_000 and scored.score.between(0, 1).all()
+    assert (scored.predicted == (scored.score >= cutoff)).all()
     tested = scored[scored.held_out].merge(pd.read_parquet(data_root / "sf0.1" / "labels.parquet"))
     right = tested.predicted == tested[label]
     assert right.mean() >= 0.98 and right.groupby(tested[label]).mean().min() >= least_recall
@@ -98,5 +99,6 @@ def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
     labels = pd.read_parquet(f"{small_dir}/labels.parquet")
     labels.loc[[zlib.crc32(str(key).encode()) % 5 == 0 for key in labels.doc_id], "quality"] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
-    pd.read_parquet(f"{small_dir}/documents.parquet").assign(lang="", source="")[::-1].to_parquet(tmp_path / "documents.parquet")
+    docs = pd.read_parquet(f"{small_dir}/documents.parquet")
+    docs.assign(lang="", source="")[::-1].to_parquet(tmp_path / "documents.parquet")
     assert_rows(plans.quality_scores(spark, str(tmp_path)), plans.quality_scores(spark, small_dir))

@@ -10,7 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from alertsift.llm import plans
-from alertsift.llm.decontamination import LeakRules, contamination, decontaminate, find_leaks, longest_common_subsequence
+from alertsift.llm.decontamination import (
+    LeakRules,
+    contamination,
+    decontaminate,
+    find_leaks,
+    longest_common_subsequence,
+)
 from alertsift.llm.latent import TERM, fit_latent_space
 from alertsift.llm.ragged import Ragged
 from tests.llm.made_up import ODD_TEXTS, prose, words
@@ -34,7 +40,8 @@ def test_the_randomised_svd_finds_the_leading_subspace(frame):
     rng = np.random.default_rng(0)
     bags = [np.unique(1 + 30 * (number % 4) + rng.integers(0, 30, 16)).astype(TERM) for number in range(400)]
     queries = Ragged.of_lengths(np.concatenate(bags[:8]), [len(bag) for bag in bags[:8]])
-    space = fit_latent_space(frame("terms binary", *((bag.tobytes(),) for bag in bags)), queries, 121, 16, rank=4, passes=3)
+    documents = frame("terms binary", *((bag.tobytes(),) for bag in bags))
+    space = fit_latent_space(documents, queries, terms=121, width=16, rank=4, passes=3)
 
     present = np.array([np.bincount(bag, minlength=121) for bag in bags])
     np.testing.assert_allclose(space.idf[1:], 1 + np.log(401 / (1 + present.sum(axis=0)[1:])), rtol=1e-6)
@@ -52,7 +59,7 @@ def reworded(item, seed):
     return [*copy[:7], "indeed", *copy[7:]]
 
 
-@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(rank=24, block_bytes=12_000)], ids=["default", "low rank in blocks"])
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(rank=24, block_bytes=12_000)], ids=["default", "in blocks"])
 def test_verbatim_restyled_and_reworded_items_are_found_and_nothing_else(docs_of, frame, rules):
     items = [words(length, length) for length in (*range(14, 90), 400)]
     texts, planted = [*ODD_TEXTS], set()
@@ -70,7 +77,7 @@ def test_verbatim_restyled_and_reworded_items_are_found_and_nothing_else(docs_of
 def test_the_answer_decides_a_loose_match(docs_of, frame):
     question = [f"q{number}" for number in range(20)]
     loose = " ".join(word if at % 5 < 3 else "hm" for at, word in enumerate(question))
-    docs = docs_of(f"{prose(30_000, 0)} {loose} so: Forty-two", f"{loose} so: two, forty", f"a b {' '.join(question)} c")
+    docs = docs_of(f"{prose(30_000, 0)} {loose} so: Forty-two", f"{loose}: two, forty", f"a b {' '.join(question)} c")
     judged = contamination(docs, frame(f"{ITEMS}, answer string", (7, " ".join(question), "forty two")))
     assert_rows(
         judged.select("doc_id", "contaminated", "item_id", "lcs_share", "answer_found", "first_word", "last_word"),
@@ -82,7 +89,8 @@ def test_odd_rows_and_items(frame, docs_of):
     item = prose(20, "item")
     clean = [(1, "harmless", "a"), (1, "harmless", "a"), (None, None, "b")]
     docs = frame("doc_id long, text string, leaks string", *clean, (1, item, "c"), (None, item, "d"))
-    assert_rows(decontaminate(docs, frame(ITEMS, (None, item), (None, item), (2, None), (3, ""), (4, "harmless"))), clean)
+    benchmark = frame(ITEMS, (None, item), (None, item), (2, None), (3, ""), (4, "harmless"))
+    assert_rows(decontaminate(docs, benchmark), clean)
     assert_rows(decontaminate(docs, frame(ITEMS)), docs)
     assert contamination(docs_of(), frame(ITEMS, (1, item))).collect() == []
 
@@ -90,9 +98,10 @@ def test_odd_rows_and_items(frame, docs_of):
 def test_plan_flags_exactly_the_documents_that_hold_an_item(spark, medium_dir):
     def plain(name):
         table = pq.read_table(f"{medium_dir}/{name}.parquet")
-        return {key: f" {' '.join(re.findall(r'\w+', text.lower()))} " for key, text in zip(*table.select([0, 1]).to_pydict().values())}
+        keys, texts = table.select([0, 1]).to_pydict().values()
+        return {key: " ".join(re.findall(r"\w+", text.lower())) for key, text in zip(keys, texts)}
 
     items = plain("benchmark").values()
-    expected = [(key, sum(item.strip() in text for item in items)) for key, text in plain("documents").items()]
+    expected = [(key, sum(item in text for item in items)) for key, text in plain("documents").items()]
     assert any(count for _, count in expected)
     assert_rows(plans.benchmark_contamination(spark, medium_dir).select("doc_id", "n_items"), expected)

@@ -96,4 +96,5 @@ def test_components_of_a_long_path_and_a_star(frame, as_if_large):
 
 
 def test_plan_matches_its_sql(spark, medium_dir):
-    assert_matches_sql(plans.near_duplicate_components(spark, medium_dir), medium_dir, plans_sql.NEAR_DUPLICATE_COMPONENTS)
+    found = plans.near_duplicate_components(spark, medium_dir)
+    assert_matches_sql(found, medium_dir, plans_sql.NEAR_DUPLICATE_COMPONENTS)

@@ -73,10 +73,10 @@ def test_scores_are_exact_whichever_entries_are_broadcast(docs_of, as_if_large,
 
 def test_without_training_texts_all_symbols_cost_the_same(frame, docs_of):
     model = fit_ppm(docs_of())
-    rows = frame("doc_id long, text string, score string, row int", *[(1, "ab", "old", 7)] * 2, (None, None, None, None))
+    rows = frame("doc_id long, text string, score string, row int", *[(1, "ab", "old", 7)] * 2, (None,) * 4)
     scored = score_texts(rows, model, keep=["doc_id", "score", "row"]).sort("doc_id").collect()
     cost = -math.log10(257)
-    assert [tuple(row) for row in scored] == [(None, None, pytest.approx(cost), 0), *[(1, 7, pytest.approx(3 * cost), 2)] * 2]
+    assert list(map(tuple, scored)) == [(None, None, pytest.approx(cost), 0), *[(1, 7, pytest.approx(3 * cost), 2)] * 2]
     assert score_texts(docs_of(), model).collect() == []
 
 

@@ -60,7 +60,8 @@ def test_search_prunes_and_keeps_its_recall_with_a_third_of_the_rows_equal(frame
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(frame):
     usable = [(1, [1e300, 0.0]), (1, [1e300, 0.0]), (2, [-1e-300, 0.0]), (3, [0.0, 2.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 1.0, 1.0]]
-    rows = frame(SCHEMA, *usable, *enumerate(unusable, 10), (None, [1.0, 1.0])).selectExpr("*", "7 AS lists", "8 AS score")
+    rows = frame(SCHEMA, *usable, *enumerate(unusable, 10), (None, [1.0, 1.0]))
+    rows = rows.selectExpr("*", "7 AS lists", "8 AS score")
     expected = [(1, 1, 3, 0.0), (1, 2, 2, -1.0), (2, 1, 3, 0.0), (2, 2, 1, -1.0), (3, 1, 1, 0.0), (3, 2, 2, 0.0)]
     assert_rows(build_index(rows).search(rows), expected)
 

@@ -22,7 +22,11 @@ def test_shares_follow_the_weights(spark):
 
 @pytest.mark.parametrize(
     "after, column, shard, share",
-    [(5, "to_shard", 4, 1 / 5), ({0: 1, 2: 1, 3: 1}, "from_shard", 1, 1 / 4), ({0: 1, 1: 1, 2: 3, 3: 1}, "to_shard", 2, 1 / 4)],
+    [
+        (5, "to_shard", 4, 1 / 5),
+        ({0: 1, 2: 1, 3: 1}, "from_shard", 1, 1 / 4),
+        ({0: 1, 1: 1, 2: 3, 3: 1}, "to_shard", 2, 1 / 4),
+    ],
 )
 def test_a_change_moves_only_what_it_must(spark, after, column, shard, share):
     moved = dict(moves(spark.range(40_000), "id", 4, after).groupBy(column).count().collect())
@@ -36,7 +40,8 @@ def test_the_type_of_a_key_plays_no_part(spark):
 
 def test_slots_are_gapless_and_repeatable_with_repeated_and_null_keys(frame, as_if_large, monkeypatch):
     monkeypatch.setattr(columns, "RUN_LENGTH", 7)
-    listed = [*((key, key % 3, -1) for key in range(300)), *[(5, 2, -1)] * 200, *((None, key % 9, -1) for key in range(50))]
+    unnamed = [(None, key % 9, -1) for key in range(50)]
+    listed = [*((key, key % 3, -1) for key in range(300)), *[(5, 2, -1)] * 200, *unnamed]
     rows = frame("key long, copies int, slot int", *listed)
     placed = manifest(rows, "key", 3)
     assert_gapless(placed.toPandas())
@@ -61,7 +66,8 @@ def test_written_shards_hold_their_rows_and_are_never_overwritten(spark, tmp_pat
 
 def test_plan_describes_every_document(spark, medium_dir):
     placed = plans.shard_manifest(spark, medium_dir).toPandas().sort_values("doc_id")
-    texts = [text.encode() for text in pq.read_table(f"{medium_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()]
+    docs = pq.read_table(f"{medium_dir}/documents.parquet").sort_by("doc_id")
+    texts = [text.encode() for text in docs["text"].to_pylist()]
     assert list(zip(placed["size"], placed.text_crc32)) == [(len(text) + 8, zlib.crc32(text)) for text in texts]
     assert set(placed.shard) == set(range(24)) and set(placed.grown_shard[placed.grown_shard != placed.shard]) == {24}
     assert_gapless(placed)

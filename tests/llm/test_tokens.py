@@ -36,7 +36,8 @@ def test_ids_equal_the_library_and_decode_to_the_text(encoder, vocabulary, libra
 
 
 def test_long_fragments_and_tokens_split_between_texts(encoder, library_ids):
-    texts = ["a" * 1001, "=" * 777, prose(3_000, 0).replace(" ", ""), "7" * 300, "\n" * 131, "<|endof", "text|>", "it'", "s"]
+    long = ["a" * 1001, "=" * 777, prose(3_000, 0).replace(" ", ""), "7" * 300, "\n" * 131]
+    texts = [*long, "<|endof", "text|>", "it'", "s"]
     assert [row.tolist() for row in encoder.encode(pa.array(texts))] == list(map(library_ids, texts))
 
 
@@ -75,7 +76,8 @@ def test_plan_digests(spark, medium_dir, library_ids):
 @MANY_EXAMPLES
 @given(st.lists(tricky_text, max_size=5), st.integers(1, 9))
 def test_each_leaf_encodes_alone_as_it_does_in_its_text(encoder, library_ids, texts, leaf_bytes):
-    for text, (chars, tokens) in zip(texts, counted_leaves(encoder, pa.array(texts, pa.string()), leaf_bytes), strict=True):
+    leaves = counted_leaves(encoder, pa.array(texts, pa.string()), leaf_bytes)
+    for text, (chars, tokens) in zip(texts, leaves, strict=True):
         alone = [library_ids(text[end - length : end]) for length, end in zip(chars, np.cumsum(chars))]
         assert list(map(len, alone)) == tokens and sum(alone, []) == library_ids(text)
 
@@ -100,7 +102,8 @@ def test_counts_stay_exact_through_rounds_of_edits(frame, docs_of, vocabulary, l
         counted = apply_edits(counted.join(edits, "doc_id"), vocabulary, ["doc_id"], leaf_bytes=6).checkpoint()
         for row, text in zip(sorted(counted.collect()), texts, strict=True):
             assert (row.text, row.n_tokens, row.char_sums[1]) == (text, len(library_ids(text)), len(text))
-            assert all(SegmentTrees.sums_over(sums[len(sums) // 2 :]) == sums for sums in (row.char_sums, row.token_sums))
+            for sums in (row.char_sums, row.token_sums):
+                assert SegmentTrees.sums_over(sums[len(sums) // 2 :]) == sums
 
 
 def test_a_small_edit_of_a_long_text_encodes_little(docs_of, vocabulary, library_ids):

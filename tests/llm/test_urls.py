@@ -37,11 +37,16 @@ def test_colliding_prefixes_are_told_apart_without_a_broadcast(frame, as_if_larg
     visited = [*places, *[places[-1]] * 300]
 
     def decide(host, path):
-        fitting = [(len(h + p), verdict, h + p) for verdict, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(suffix + prefix), verdict, suffix + prefix)
+            for verdict, suffix, prefix in rules
+            if f".{host}".endswith(f".{suffix}") and path.startswith(prefix)
+        ]
         return max(fitting, default=(0, "block", None))[:0:-1]
 
     pages = frame(PAGES, *((None, f"ftp://{host}{path}") for host, path in visited))
-    judged = judge_urls(pages, frame("verdict string, host string, path string", *rules), default="block", prefix_bytes=1)
+    listed = frame("verdict string, host string, path string", *rules)
+    judged = judge_urls(pages, listed, default="block", prefix_bytes=1)
     assert_rows(judged, [(None, *place, *decide(*place)) for place in visited])
 
 
