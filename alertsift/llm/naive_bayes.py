@@ -108,9 +108,10 @@ def scaled_examples(
 ) -> ScaledExamples:
     """The design matrix of a bounded sample of the labelled documents, in the order of their ids."""
     tasks = min(docs.sparkSession.sparkContext.defaultParallelism, max(1, bounds.examples // 1000))
-    with cached(labelled_sample(docs, labels, label, bounds.examples).repartition(tasks, "doc_id")) as sample:
+    with cached(labelled_sample(docs, labels, label, bounds.examples).coalesce(tasks)) as sample:
         positives, negatives = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-        best = _most_telling(_class_counts(sample, ngrams), positives, negatives).limit(bounds.features).toArrow()
+        counts = _class_counts(sample, ngrams).coalesce(tasks)
+        best = _most_telling(counts, positives, negatives).limit(bounds.features).toArrow()
         slots, with_one, with_zero, g = (np.asarray(column) for column in best.columns)
         telling = g > min(SIGNIFICANT_G, g.max(initial=0) / 3 + 1e-6)
         kept = telling & (np.cumsum(with_one + with_zero) <= bounds.entries)
