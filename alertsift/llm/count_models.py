@@ -7,23 +7,28 @@ frequent in the training texts.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertsift.llm.batches import annotate, slices
 from alertsift.llm.columns import named, whole_text
-from alertsift.llm.ragged import one_chunk
+from alertsift.llm.ragged import Ragged
+from alertsift.llm.texts import GOLDEN
 from alertsift.operators.skew import salted_join
 from alertsift.sources.scratch import stored
 
-FREQUENT_ENTRIES = 1 << 19
+# How many entries of a model are broadcast, at 16 bytes each.
+FREQUENT = 1 << 19
 # A task merges its partial counts in memory until it holds this many.
-_HELD_COUNTS = 1 << 20
-_SLICE_BYTES = 1 << 21
+_HELD_COUNTS = 1 << 19
+_COUNTED_BYTES = 1 << 20
+_CACHE_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -40,50 +45,87 @@ class CountModel:
     start: Callable[[], Callable[[pa.Array], Sequence]]
 
 
-def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], pa.Array], key_type: str) -> DataFrame:
+def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], Ragged]) -> DataFrame:
     """``key`` and ``n``: how often each key occurs in all texts. Tasks add up their own counts before the shuffle."""
 
-    def merged(parts: list[pa.Table]) -> pa.Table:
-        totals = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("n", "sum")])
-        return pa.table({"key": totals["key"], "n": totals["n_sum"]})
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in slices(batches, _SLICE_BYTES):
-            held.append(pa.table(pc.value_counts(keys_of(batch["text"])).flatten(), names=["key", "n"]))
-            if sum(map(len, held)) > 2 * _HELD_COUNTS:
-                held = [merged(held)]
-                if len(held[0]) > _HELD_COUNTS:
-                    yield from held.pop().to_batches(1 << 16)
+        for batch in slices(batches, _COUNTED_BYTES):
+            held.append(np.unique(keys_of(batch["text"]).values, return_counts=True))
+            if sum(len(keys) for keys, _ in held) > 2 * _HELD_COUNTS:
+                held = [_merged(held)]
+                if len(held[0][0]) > _HELD_COUNTS:
+                    yield from _in_batches(*held.pop())
         if held:
-            yield from merged(held).to_batches(1 << 16)
+            yield from _in_batches(*_merged(held))
 
-    partial = docs.select(whole_text()).mapInArrow(count, f"key {key_type}, n long")
+    partial = docs.select(whole_text()).mapInArrow(count, "key long, n long")
     return partial.groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def least_frequent_count(entries: DataFrame, room: int) -> int:
-    """A count ``n`` that at most ``room`` entries reach, read from a histogram with eight steps per doubling."""
+def _merged(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*counted))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def _in_batches(keys: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
+    return pa.table({"key": keys, "n": counts}).to_batches(1 << 16)
+
+
+def split_by_count(entries: DataFrame, room: int) -> tuple[Broadcast, DataFrame]:
+    """Broadcast ``key`` and ``value`` of at most ``room`` entries, those with the highest ``n``, and return the rest.
+
+    The count that divides them is read from a histogram with eight steps per doubling.
+    """
     steps = entries.groupBy(F.floor(8 * F.log2("n"))).agg(F.max("n").alias("most"), F.count("*").alias("entries"))
-    for step in sorted(steps.collect(), reverse=True):
-        room -= step["entries"]
-        if room < 0:
-            return step["most"] + 1
-    return 0
+    steps = sorted(steps.collect(), reverse=True)
+    taken = accumulate(step["entries"] for step in steps)
+    most_rare = next((step["most"] for step, total in zip(steps, taken) if total > room), 0)
+    frequent = entries.where(f"n > {most_rare}").select("key", "value", "n").toArrow().sort_by("n")
+    columns = np.asarray(frequent["key"]), np.asarray(frequent["value"])
+    return entries.sparkSession.sparkContext.broadcast(columns), entries.where(f"n <= {most_rare}")
+
+
+class FrequentEntries:
+    """A task's view of the broadcast entries. A small direct-mapped cache of the commonest answers most lookups."""
+
+    def __init__(self, shared: Broadcast):
+        keys, values = shared.value
+        self._index, self._values = pd.Index(keys), np.append(values, np.nan)
+        winners = np.full(1 << _CACHE_BITS, -1)
+        np.maximum.at(winners, self._slots(keys), np.arange(len(keys)))
+        self._cached_keys, self._cached_values = np.append(keys, 0)[winners], self._values[winners]
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, or NaN if it is rare or absent."""
+        slots = self._slots(keys)
+        values, others = self._cached_values.take(slots), np.flatnonzero(self._cached_keys.take(slots) != keys)
+        values[others] = self._values[self._index.get_indexer(keys[others])]
+        return values
+
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        slots = keys.view(np.uint64) * GOLDEN
+        slots >>= 64 - _CACHE_BITS
+        return slots.view(np.int64)
 
 
-def tally(rows: np.ndarray, keys: pa.Array | np.ndarray, counts: np.ndarray) -> pa.Table:
-    """``row``, ``key`` and ``n``: the total count of each key within each row."""
-    totals = pa.table({"row": rows, "key": keys, "n": counts}).group_by(["row", "key"], use_threads=False)
-    return totals.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+def tally(rows: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The total count of each key within each row, in the order of the rows."""
+    order = np.lexsort((keys, rows))
+    rows, keys = rows[order], keys[order]
+    firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(keys, prepend=0))
+    return rows[firsts], keys[firsts], np.add.reduceat(counts[order], firsts)
 
 
-def lookups(tallied: pa.Table, texts: int) -> pa.Array:
-    """A ``tally`` as one list of keys and counts per text."""
-    tallied = tallied.sort_by("row")
-    offsets = np.searchsorted(np.asarray(tallied["row"]), np.arange(texts + 1)).astype(np.int32)
-    entries = pa.StructArray.from_arrays([one_chunk(tallied["key"]), one_chunk(tallied["n"])], ["key", "n"])
-    return pa.ListArray.from_arrays(offsets, entries)
+def lookups(rows: np.ndarray, keys: np.ndarray, counts: np.ndarray, texts: int) -> pa.Array:
+    """The ``tally`` as one list of keys and counts per text."""
+    rows, keys, counts = tally(rows, keys, counts)
+    offsets = np.searchsorted(rows, np.arange(texts + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([keys, counts], ["key", "n"]))
 
 
 def score_texts(docs: DataFrame, *models: CountModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -96,7 +138,7 @@ def score_texts(docs: DataFrame, *models: CountModel, keep: Sequence[str] = ("do
     starts, columns = [model.start for model in models], []
     for place, model in enumerate(models):
         columns += [f"{name} {kind}" for name, kind in model.sums.items()]
-        columns.append(f"open_{place} array<struct<key: {dict(model.rare.dtypes)['key']}, n: bigint>>")
+        columns.append(f"open_{place} array<struct<key: bigint, n: bigint>>")
 
     def start() -> Callable:
         scorers = [start_model() for start_model in starts]
@@ -104,7 +146,7 @@ def score_texts(docs: DataFrame, *models: CountModel, keep: Sequence[str] = ("do
 
     carried = [f"kept_{place}" for place in range(len(keep))]
     boxed = docs.select("text", *map(named, keep)).toDF("text", *carried)
-    partial = annotate(boxed, start, ", ".join(columns), carried, size=_SLICE_BYTES)
+    partial = annotate(boxed, start, ", ".join(columns), carried)
     # Row numbers are only stable once they are written down.
     partial = stored(partial.withColumn("row", F.monotonically_increasing_id()))
     scored = partial.select("row", *carried, *sums)

@@ -12,13 +12,12 @@ import math
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertsift.llm.count_models import FREQUENT_ENTRIES, CountModel, count_keys, least_frequent_count, lookups, tally
+from alertsift.llm.count_models import FREQUENT, CountModel, FrequentEntries, count_keys, lookups, split_by_count, tally
 from alertsift.llm.ragged import Ragged
 from alertsift.llm.texts import ngrams
 from alertsift.sources.scratch import stored
@@ -84,7 +83,7 @@ def fit_ppm(
     docs: DataFrame,
     order: int = 4,
     prepare: Callable[[pa.Array], pa.Array] | None = None,
-    frequent: int = FREQUENT_ENTRIES,
+    frequent: int = FREQUENT,
 ) -> CountModel:
     """Count the contexts of up to ``order`` bytes in all texts, each first rewritten by ``prepare`` if given.
 
@@ -99,39 +98,38 @@ def fit_ppm(
     def keys_of(texts: pa.Array) -> Ragged:
         return _longest_keys(prepare(texts.cast(pa.string())) if prepare else texts, order)
 
-    trie = stored(build_trie(count_keys(docs, lambda texts: pa.array(keys_of(texts).values), "long"), order))
-    least = least_frequent_count(trie, frequent)
-    shared = docs.sparkSession.sparkContext.broadcast(trie.where(f"n >= {least}").select("key", "value").toArrow())
+    shared, rare = split_by_count(stored(build_trie(count_keys(docs, keys_of), order)), frequent)
 
     def start() -> Callable:
-        index, values = pd.Index(np.asarray(shared.value["key"])), np.append(shared.value["value"], 0.0)
-        return lambda texts: _walk(keys_of(texts), order, index, values)
+        entries = FrequentEntries(shared)
+        return lambda texts: _walk(keys_of(texts), order, entries)
 
-    rare = trie.where(f"n < {least}").selectExpr("key", "weight AS score", "0L AS n_bytes")
-    return CountModel({"score": "double", "n_bytes": "long"}, rare, start)
+    weights = rare.selectExpr("key", "weight AS score", "0L AS n_bytes")
+    return CountModel({"score": "double", "n_bytes": "long"}, weights, start)
 
 
-def _walk(longest: Ragged, order: int, index: pd.Index, values: np.ndarray) -> list:
+def _walk(longest: Ragged, order: int, entries: FrequentEntries) -> list:
     """Follow every byte to shorter contexts until a broadcast edge predicts it.
 
-    Entries on the way that are not broadcast are either rare or absent, and are left to the join. Their place in
-    ``index`` is -1, where ``values`` holds 0.
+    Entries on the way that are not broadcast are either rare or absent, and are left to the join.
     """
-    texts = len(longest)
-    found = longest.holding(index.get_indexer(longest.values))
-    score = found.holding(values.take(found.values)).sums()
-    escaped = longest.where(found.values < 0)
-    pending, asked = tally(escaped.rows(), escaped.values, np.ones_like(escaped.values)), []
-
-    def charge(rows: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-        places = index.get_indexer(keys)
-        score[:] += np.bincount(rows, counts * values[places], texts)
-        return tally(rows[places < 0], keys[places < 0], counts[places < 0])
+    values = entries.get(longest.values)
+    escaped = np.flatnonzero(np.isnan(values))
+    values[escaped] = 0
+    score, asked = longest.holding(values).sums(), []
+    rows = np.searchsorted(longest.offsets, escaped, "right") - 1
+    pending = tally(rows, longest.values[escaped], np.ones_like(escaped))
+
+    def charge(rows: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> tuple:
+        """Add what is broadcast to the scores, and return the rest."""
+        found = entries.get(keys)
+        score[:] += np.bincount(rows, counts * np.nan_to_num(found), len(score))
+        return tuple(column[np.isnan(found)] for column in (rows, keys, counts))
 
     for length in range(order, -1, -1):
-        rows, keys, counts = (np.asarray(pending[name]) for name in ("row", "key", "n"))
+        rows, keys, counts = pending
         asked += [pending, charge(rows, keys & ~_SUCCESSOR, counts)]
         if length:
             pending = charge(rows, keys & _up_to(length - 1), counts)
-    score -= np.bincount(rows, counts, texts) * math.log10(ALPHABET)
-    return [score, longest.lengths - 1, lookups(pa.concat_tables(asked), texts)]
+    score -= np.bincount(rows, counts, len(score)) * math.log10(ALPHABET)
+    return [score, longest.lengths - 1, lookups(*map(np.concatenate, zip(*asked)), len(score))]

@@ -5,58 +5,48 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from alertsift.llm.count_models import FREQUENT_ENTRIES, CountModel, count_keys, least_frequent_count, lookups, tally
-from alertsift.llm.ragged import Ragged, one_chunk
+from alertsift.llm.count_models import FREQUENT, CountModel, FrequentEntries, count_keys, lookups, split_by_count
+from alertsift.llm.ragged import Ragged
+from alertsift.llm.texts import word_hashes
 from alertsift.sources.scratch import stored
 
 SMOOTHING = 0.5
-# Longer words are always joined, so that the broadcast is bounded in bytes as well as in entries.
-_BROADCAST_WORD_BYTES = 32
+END = 0
 
 
-def tokens(texts: pa.Array) -> pa.Array:
-    """The words between ASCII white space with A-Z in lower case, then an empty string for the end of the text."""
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
-    ended = pc.if_else(pc.equal(trimmed, ""), trimmed, pc.binary_join_element_wise(trimmed, "", " "))
-    return pc.ascii_split_whitespace(ended)
+def tokens(texts: pa.Array) -> Ragged:
+    """A 64-bit hash of each word between ASCII white space, with A-Z in lower case, and then ``END``."""
+    words = word_hashes(texts)
+    return Ragged.of_lengths(np.insert(words.values.view(np.int64), words.offsets[1:], END), words.lengths + 1)
 
 
-def fit_unigram(docs: DataFrame, frequent: int = FREQUENT_ENTRIES) -> CountModel:
+def fit_unigram(docs: DataFrame, frequent: int = FREQUENT) -> CountModel:
     """Count the ``tokens`` of all texts.
 
     The model gives a text its ``n_tokens``, how many of them were seen in training (``n_known``), the number N of
     ``train_tokens``, and ``base_score``: the sum of log10((c + 0.5) / (N + 0.5 (V + 1))) over its tokens, where c is a
     token's count and V the number of distinct tokens. ``frequent`` only decides which counts are broadcast.
     """
-    counts = stored(count_keys(docs, lambda texts: tokens(texts).flatten(), "string"))
+    counts = stored(count_keys(docs, tokens))
     total, distinct = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     unseen = math.log10(SMOOTHING / (total + SMOOTHING * (distinct + 1)))
-    entries = counts.selectExpr(
-        "key",
-        "0L AS n_tokens",
-        "1L AS n_known",
-        "0L AS train_tokens",
-        f"log10(1 + n / {SMOOTHING}D) AS base_score",
-        f"n >= {least_frequent_count(counts, frequent)} AND octet_length(key) <= {_BROADCAST_WORD_BYTES} AS frequent",
-    )
-    shared = docs.sparkSession.sparkContext.broadcast(entries.where("frequent").select("key", "base_score").toArrow())
+    shared, rare = split_by_count(counts.selectExpr("*", f"log10(1 + n / {SMOOTHING}D) AS value"), frequent)
 
     def start() -> Callable:
-        words, gains = one_chunk(shared.value["key"]), np.asarray(shared.value["base_score"])
+        entries = FrequentEntries(shared)
 
         def sums(texts: pa.Array) -> list:
-            lists = tokens(texts)
-            places = np.asarray(pc.index_in(lists.flatten(), words).fill_null(-1))
-            found = Ragged.of_lengths(places, np.asarray(lists.value_lengths()))
-            known, missing = found.where(places >= 0), np.flatnonzero(places < 0)
-            asked = tally(found.rows()[missing], lists.flatten().take(missing), np.ones_like(missing))
-            score = unseen * found.lengths + known.holding(gains[known.values]).sums()
-            return [found.lengths, known.lengths, np.full(len(texts), total), score, lookups(asked, len(texts))]
+            keys = tokens(texts)
+            gains = keys.holding(entries.get(keys.values))
+            known, missing = gains.where(~np.isnan(gains.values)), keys.where(np.isnan(gains.values))
+            asked = lookups(missing.rows(), missing.values, np.ones_like(missing.values), len(texts))
+            score = unseen * keys.lengths + known.sums()
+            return [keys.lengths, known.lengths, np.full(len(texts), total), score, asked]
 
         return sums
 
     kinds = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double"}
-    return CountModel(kinds, entries.where("NOT frequent").drop("frequent"), start)
+    rare = rare.selectExpr("key", "0L AS n_tokens", "1L AS n_known", "0L AS train_tokens", "value AS base_score")
+    return CountModel(kinds, rare, start)
