@@ -34,6 +34,12 @@ def filtered(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], *derived
     return choose(boxed).select(hidden).toDF(*docs.columns)
 
 
+def drawn_by_hash(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
+    """Of about ``total`` rows, the ``size`` whose keys hash lowest. Few others get as far as the final sort."""
+    share = 4 * size / max(total, 1)
+    return rows.where(F.xxhash64(key) / 2.0**64 + 0.5 <= share).orderBy(F.xxhash64(key), key).limit(size)
+
+
 def in_runs(counted: DataFrame, copies: str) -> DataFrame:
     """Split rows that stand for ``copies`` equal rows into numbered runs (``_run``) of at most ``RUN_LENGTH``."""
     runs = counted.selectExpr("*", f"explode(sequence(0L, ({copies} - 1) div {RUN_LENGTH})) AS _run")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertsift.llm.batches import annotate, slices
-from alertsift.llm.columns import named, whole_text
+from alertsift.llm.columns import drawn_by_hash, named, whole_text
 from alertsift.llm.ragged import Ragged
 from alertsift.llm.solvers import sigmoid
 from alertsift.llm.texts import GOLDEN
@@ -91,14 +91,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     Labels other than 0 and 1, null ids and ids with contradicting labels are ignored. An id with several texts
     contributes the greatest.
     """
-    agreed = (
-        labels.select("doc_id", named(label).alias("label"))
-        .where("doc_id IS NOT NULL AND label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.expr("int(min(label)) AS label"), F.expr("min(label) = max(label) AS agreed"))
-        .where("agreed")
-    )
-    drawn = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    given = labels.select("doc_id", named(label).try_cast("double").alias("label"))
+    given = given.where("doc_id IS NOT NULL AND label IN (0, 1)")
+    per_id = given.groupBy("doc_id").agg(F.expr("int(min(label)) AS label"), F.expr("max(label) AS greatest"))
+    drawn = drawn_by_hash(per_id.where("label = greatest"), "doc_id", size, given.count())
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", whole_text(), "label")
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 

@@ -6,16 +6,17 @@ is tuned against brute force when the index is built, so recall does not hinge o
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from alertsift.llm.batches import annotate, slices
 from alertsift.llm.centroids import CentroidGraph, balanced_centroids, closest, distances, in_chunks, unit
+from alertsift.llm.columns import drawn_by_hash
 from alertsift.llm.ragged import Ragged
 from alertsift.sources.scratch import literal_rows, stored, work_tables
 
@@ -69,10 +70,11 @@ class PostingIndex:
         usable = _one_per_id(_usable(queries), dimension)
         probes = stored(_with_lists(usable, chooser))
         demand = _list_counts(probes, lists)[0]
+        # A list's postings are cut into parts and its queries into lanes, and every part meets every lane.
         cuts = zip(range(lists), (-(-self.list_sizes // part_rows)).tolist(), (-(-demand // part_rows)).tolist())
         grid = F.broadcast(literal_rows(spark, cuts, "list int, parts int, lanes int").where("parts * lanes > 0"))
 
-        def dealt(rows: DataFrame, split: str, copied: str):
+        def dealt(rows: DataFrame, split: str, copied: str) -> GroupedData:
             placed = rows.selectExpr("vec_id", "embedding", "explode(lists) AS list").join(grid, "list")
             one = f"int(pmod(xxhash64(vec_id), {split}s)) AS {split}"
             each = f"explode(sequence(0, {copied}s - 1)) AS {copied}"
@@ -105,11 +107,12 @@ def build_index(
     common = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if common is None:
         return PostingIndex(usable)
-    dimension, rows = common
+    dimension = common["size"]
     with work_tables(vectors.sparkSession, "index") as store:
         usable = store(_one_per_id(usable, dimension))
         distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
-        sample = distinct.orderBy(F.xxhash64("vec_id")).limit(max(sample_values // dimension, 1)).toArrow()
+        rows = distinct.count()
+        sample = drawn_by_hash(distinct, "vec_id", max(sample_values // dimension, 16), rows).toArrow()
         tuning = sample.slice(0, min(TUNING_QUERIES, len(sample) // 2))
         fitting = unit(_matrix(sample["embedding"][len(tuning) :]))
         lists = max(min(math.isqrt(rows), len(fitting) // _SAMPLES_PER_LIST), 1)
@@ -144,8 +147,8 @@ def _reachable(vectors: DataFrame, k: int) -> DataFrame:
     return vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
 
 
-def _with_lists(vectors: DataFrame, lists_of) -> DataFrame:
-    def start():
+def _with_lists(vectors: DataFrame, lists_of: Callable[[np.ndarray], object]) -> DataFrame:
+    def start() -> Callable:
         return lambda embeddings: [lists_of(_matrix(embeddings))]
 
     return annotate(vectors, start, "lists array<int>", inputs=[F.col("embedding")])

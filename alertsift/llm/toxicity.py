@@ -3,7 +3,7 @@
 Character n-grams see through inflections, compounds and misspellings of an abusive stem, in any language.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,9 +18,9 @@ from alertsift.llm.texts import characters, ngrams
 def character_ngrams(orders: Sequence[int]) -> NgramSource:
     """The n-grams of the lower-cased text, with a space at either end so that outer words look like inner ones."""
 
-    def source(texts: pa.Array) -> list[Ragged]:
+    def source(texts: pa.Array) -> Iterator[Ragged]:
         letters = characters(pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " "))
-        return [ngrams(letters, order) for order in orders]
+        return (ngrams(letters, order) for order in orders)
 
     return source
 
