@@ -1,3 +1,3 @@
 """Security-alert ingestion, scoring and triage analytics on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

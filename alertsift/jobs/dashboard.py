@@ -39,6 +39,10 @@ class Page:
     number: int = 1
     size: int = 50
 
+    @property
+    def offset(self) -> int:
+        return self.size * (self.number - 1)
+
 
 def scored_window(warehouse: Warehouse, window: TimeWindow, models: Sequence[str]) -> DataFrame:
     """One row per ``model`` and alert of the window that its store has a row for, joined once for all panels."""
@@ -55,7 +59,7 @@ def panels(scored: DataFrame, wanted: AlertFilter, page: Page) -> dict[str, Data
     matching, by = scored.where(wanted.holds()), ["model"]
     context = scored.where(replace(wanted, bucket=None, text=None).holds())
     return {
-        "queue": triage.triage_queue(matching, page.size, page.size * (page.number - 1), by=by),
+        "queue": triage.triage_queue(matching, page.size, page.offset, by=by),
         "cases": triage.largest_cases(triage.cases(context, by=by), by=by),
         "sources": triage.top_sources(matching, by=by),
         "trend": trends.latest_buckets(trends.score_trend(context, "hour", by), by=by),
@@ -93,7 +97,7 @@ def refresh_dashboard(
             ),
             recent.groupBy("model").agg(F.expr(f"count_if(risk_score >= {double(threshold)}) AS surfaced")),
             quality.select("model", "precision", "recall", "f1"),
-            queue.where("rank = 1").selectExpr("model", "id AS top_alert_id"),
+            queue.where(f"rank = {page.offset + 1}").selectExpr("model", "id AS top_alert_id"),
             sources.where("rank = 1").selectExpr("model", "source_ip AS top_source"),
             cases.where("rank = 1").selectExpr("model", "n AS top_case_size"),
         ]
