@@ -19,22 +19,22 @@ from alertsift.llm.batches import annotate, arrow_schema, slices
 from alertsift.llm.columns import row_key, whole_text
 from alertsift.llm.ragged import Ragged, one_chunk
 from alertsift.llm.texts import mix, ngrams, word_hashes
-from alertsift.session import shuffle_width, side_by_side
+from alertsift.session import shuffle_width
 
-# Bytes of text per block, and per bucket. They bound the memory of a task at any size of corpus.
+# Bytes of text per block, and shingles per bucket. They bound the memory of a task at any size of corpus.
 BLOCK_BYTES = 1 << 22
-BUCKET_BYTES = 1 << 24
+BUCKET_SHINGLES = 1 << 20
 # A shingle's count is kept as one byte, its commonness, with this many steps per doubling.
 STEPS_PER_DOUBLING = 4
 
-# A shingle that a sample shows to be very common would flood its bucket. It stays with its block, at its estimated count.
+# A shingle that a sample shows to be very common would flood its bucket. It stays with its block, at an estimate.
 _PROBE_FRACTION = 0.01
 _FLOOD_FROM = 2_000
 _MOST_FLOODS = 1 << 18
 
 # One parcel per block has ``docs`` and the flooding shingles. ``owners`` are places in that list.
 _PARCEL = (
-    "block long, bucket long, shingles binary, owners binary, commonness binary, "
+    "block long, bucket int, shingles binary, owners binary, commonness binary, "
     "docs array<struct<doc_id long, row_key string, fingerprint binary, size long>>"
 )
 _SETS = "doc_id long, row_key string, fingerprint binary, size long, shared binary, anchor long"
@@ -61,11 +61,9 @@ def shared_shingles(docs: DataFrame, words: int, threshold: Fraction) -> DataFra
     its ``shared`` shingles, packed and rarest first in an order common to all rows, and an ``anchor``: a rare shingle
     that most of its near copies pick as well.
     """
-    spark = docs.sparkSession
-    text_bytes, floods = side_by_side(
-        spark, lambda: docs.select(F.sum(F.octet_length("text"))).first()[0], lambda: _flooding_shingles(docs, words)
-    )
-    buckets = max(shuffle_width(spark), (text_bytes or 0) // BUCKET_BYTES)
+    total, floods = _probe(docs, words)
+    width = shuffle_width(docs.sparkSession)
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, total // BUCKET_SHINGLES)
     parcel = arrow_schema(_PARCEL)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +73,8 @@ def shared_shingles(docs: DataFrame, words: int, threshold: Fraction) -> DataFra
 
     # The local sort makes a retried task form the same blocks as the lost one, in whatever order it gets its rows.
     ordered = docs.select(whole_text(), F.col("doc_id").cast("long"), row_key()).sortWithinPartitions("row_key")
-    counted = ordered.mapInArrow(send, _PARCEL).groupBy("bucket").applyInArrow(_count_bucket, _PARCEL)
+    sent = ordered.mapInArrow(send, _PARCEL).repartitionById(min(buckets, 4 * width), "bucket")
+    counted = sent.groupBy("bucket").applyInArrow(_count_bucket, _PARCEL)
     return counted.groupBy("block").applyInArrow(lambda parcels: _reassemble(parcels, threshold), _SETS)
 
 
@@ -83,14 +82,16 @@ def _commonness(counts: np.ndarray) -> np.ndarray:
     return np.ceil(STEPS_PER_DOUBLING * np.log2(counts)).astype(np.uint8)
 
 
-def _flooding_shingles(docs: DataFrame, words: int) -> pd.Series:
-    """The estimated commonness of the most common shingles. It affects their order only, and so never a result."""
+def _probe(docs: DataFrame, words: int) -> tuple[int, pd.Series]:
+    """Estimates of the number of shingles and of the commonness of the most common. Neither can change a result."""
     sample = docs.select("text").sample(_PROBE_FRACTION, seed=0)
     sets = annotate(sample, lambda: lambda texts: [shingle_sets(texts, words).to_list()], "shingles array<long>", [])
-    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    counts = sets.select(F.explode("shingles").alias("shingle")).rollup("shingle").count()
     common = counts.where(F.col("count") >= _FLOOD_FROM * _PROBE_FRACTION)
     found = common.orderBy(F.desc("count"), "shingle").limit(_MOST_FLOODS).toArrow()
-    return pd.Series(_commonness(np.asarray(found["count"]) / _PROBE_FRACTION), np.asarray(found["shingle"]))
+    total, floods = np.asarray(found["count"]).max(initial=0), found.drop_null()
+    commonness = _commonness(np.asarray(floods["count"]) / _PROBE_FRACTION)
+    return int(total / _PROBE_FRACTION), pd.Series(commonness, np.asarray(floods["shingle"]))
 
 
 def _parcels(block: pa.RecordBatch, words: int, buckets: int, floods: pd.Series) -> Iterator[dict]:
@@ -160,4 +161,5 @@ def _reassemble(parcels: pa.Table, threshold: Fraction) -> pa.Table:
     anchors = np.zeros(len(docs), np.int64)
     anchors[can_link] = shared.values[np.searchsorted(ladder, ladder[prefix_ends] - STEPS_PER_DOUBLING)]
     linkable = pa.array(np.arange(len(docs)), mask=~can_link)
-    return docs.append_column("shared", shared.to_binary().take(linkable)).append_column("anchor", pa.array(anchors).take(linkable))
+    docs = docs.append_column("shared", shared.to_binary().take(linkable))
+    return docs.append_column("anchor", pa.array(anchors).take(linkable))
