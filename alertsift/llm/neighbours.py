@@ -22,7 +22,8 @@ from alertsift.sources.scratch import literal_rows, stored, work_tables
 
 # A task compares at most about this many postings with this many queries at once. Longer lists are read in parts.
 PART_ROWS = 4096
-TUNING_QUERIES = 256
+TUNING_QUERIES = 512
+NEVER_PRUNED = 8
 _SAMPLES_PER_LIST = 16
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -31,8 +32,8 @@ _FOUND = "query_id long, vec_id long, score double"
 class ListChooser:
     """Of a query's ``probes`` nearest centroids, picks those within ``ratio`` times the distance of the nearest.
 
-    ``homes`` counts the vectors nearest to each centroid. A query whose lists might hold no more than ``k`` vectors
-    also reads the fullest lists.
+    The first few are never pruned, since a query may lie right on a centroid. ``homes`` counts the vectors nearest to
+    each centroid. A query whose lists might hold no more than ``k`` vectors also reads the fullest lists.
     """
 
     graph: CentroidGraph
@@ -42,8 +43,10 @@ class ListChooser:
     ratio: float
 
     def __call__(self, queries: np.ndarray) -> list[np.ndarray]:
-        near, how_far = self.graph.search(unit(queries), self.probes)
-        chosen = [lists[apart <= self.ratio * apart[0]] for lists, apart in zip(near, how_far)]
+        near, how_far = self.graph.search(unit(queries), max(self.probes, NEVER_PRUNED))
+        close_enough = how_far <= self.ratio * how_far[:, :1]
+        close_enough[:, :NEVER_PRUNED] = True
+        chosen = [lists[kept] for lists, kept in zip(near, close_enough)]
         fullest = np.argsort(-self.homes)
         fullest = fullest[: np.searchsorted(np.cumsum(self.homes[fullest]), self.k + 1) + 1]
         return [lists if self.homes[lists].sum() > self.k else np.union1d(lists, fullest) for lists in chosen]
@@ -113,8 +116,9 @@ def build_index(
         distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
         rows = distinct.count()
         sample = drawn_by_hash(distinct, "vec_id", max(sample_values // dimension, 16), rows).toArrow()
-        tuning = sample.slice(0, min(TUNING_QUERIES, len(sample) // 2))
-        fitting = unit(_matrix(sample["embedding"][len(tuning) :]))
+        # A vector lies closer to a centroid that was fitted on it, so the tuning queries are of both kinds.
+        tuning = sample.take(np.arange(min(len(sample), TUNING_QUERIES)))
+        fitting = unit(_matrix(sample["embedding"][len(tuning) // 3 :]))
         lists = max(min(math.isqrt(rows), len(fitting) // _SAMPLES_PER_LIST), 1)
         graph = CentroidGraph.over(balanced_centroids(fitting, lists))
 

@@ -72,7 +72,8 @@ def test_nothing_to_find(frame, rows):
     assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.collect() == []
 
 
-def test_plan_reaches_its_recall(spark, data_root):
-    table = pq.read_table(data_root / "sf0.1" / "embeddings.parquet").sort_by("vec_id")
-    found = plans.nearest_neighbours(spark, str(data_root / "sf0.1")).collect()
-    assert recall(found, np.array(table["embedding"].to_pylist()), range(0, len(table), 50)) >= 0.9
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_plan_reaches_its_recall(spark, data_root, scale):
+    table = pq.read_table(data_root / scale / "embeddings.parquet").sort_by("vec_id")
+    found = plans.nearest_neighbours(spark, str(data_root / scale)).collect()
+    assert recall(found, np.array(table["embedding"].to_pylist()), range(0, len(table), 50)) >= 0.95
