@@ -1,6 +1,5 @@
 """The whole batch cycle, from raw log lines to the case table."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,16 +7,9 @@ from pyspark.sql import DataFrame
 from alertsift.functions.buckets import INCREMENTAL
 from alertsift.jobs import features, ingest, scoring
 from alertsift.jobs.registry import available_models
-from alertsift.operators.alerts import to_alerts, with_scores
-from alertsift.operators.keyed import BatchIds
-from alertsift.operators.periods import MINUTE, TouchedPeriods
-from alertsift.operators.triage import CASE_KEY, cases
+from alertsift.jobs.summaries import update_cases
 from alertsift.sources.field_map import STANDARD_MAP, FieldMap
-from alertsift.sources.warehouse import Table, Warehouse, Written
-
-log = logging.getLogger(__name__)
-
-CASES = "cases"
+from alertsift.sources.warehouse import Warehouse, Written
 
 
 def run_cycle(
@@ -39,27 +31,3 @@ def run_cycle(
     if store.exists():
         scoring.publish(warehouse, model, backup=False)
     return update_cases(warehouse, store)
-
-
-def update_cases(warehouse: Warehouse, store: Table) -> Written:
-    """Regroup the minutes whose alerts or scores changed; all of them if the store is another one or was replaced.
-
-    ``n_new`` counts a case's alerts that came from feeds rather than the initial history.
-    """
-    table, events = warehouse.table(CASES, CASE_KEY), warehouse.table("alert_events")
-    loaded, scored = events.changes(table.mark(events.name)), store.changes(table.mark(store.name))
-    marks, alerts = {events.name: loaded.stamp, store.name: scored.stamp}, events.read_flagged("is_new")
-
-    def grouped(rows: DataFrame, scores: DataFrame) -> DataFrame:
-        return cases(with_scores(to_alerts(rows, "is_new"), scores), also=["count_if(is_new) AS n_new"])
-
-    if all(table.mark(name) == stamp for name, stamp in marks.items()):
-        return Written(table.read().limit(0), 0)
-    if loaded.is_whole or scored.is_whole:
-        written = table.replace(grouped(alerts, store.read()), marks)
-    else:
-        rescored = BatchIds.of(scored.rows).narrowed(alerts)
-        affected = TouchedPeriods.of(loaded.rows.select("ts").union(rescored.select("ts")), MINUTE).alerts_in(alerts)
-        written = table.upsert(grouped(affected, store.read(BatchIds.of(affected).narrowed)), marks)
-    log.info("%s: %d written", CASES, written.count)
-    return written

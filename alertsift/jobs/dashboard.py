@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertsift.functions.buckets import BUCKETS
 from alertsift.functions.text import double
 from alertsift.functions.times import TimeWindow
+from alertsift.jobs.summaries import BUCKET_COUNTS, HOURLY_TOTALS, update_hourly_totals
 from alertsift.operators import trends, triage
 from alertsift.operators.alerts import AlertFilter, to_alerts, with_each_score, with_labels
 from alertsift.operators.evaluation import OPERATING_THRESHOLD, threshold_metrics
@@ -80,20 +80,18 @@ def refresh_dashboard(
         partial(warehouse.table(f"dashboard_{name}", ["model"]).replace, rows)
         for name, rows in panels(recent, panel_filter, page).items()
     )
-    ids, *written = side_by_side(warehouse.spark, lambda: BatchIds.of(recent), *writes)
+    totals = partial(update_hourly_totals, warehouse, models)
+    _, ids, *written = side_by_side(warehouse.spark, totals, lambda: BatchIds.of(recent), *writes)
     queue, cases, sources, trend = (panel.rows for panel in written)
 
-    stores = {name: warehouse.scores(name).read() for name in models}
-    all_time = with_each_score(warehouse.read("alert_events").select("id"), stores, ["risk_score", "risk_bucket"])
-    in_bucket = {f"n_{name.lower()}": f"count_if(risk_bucket = '{name}')" for name in BUCKETS}
     labelled = with_labels(recent, warehouse.table("alert_labels").read(ids.narrowed))
     quality = threshold_metrics(labelled, models, threshold)
     tiles = union_all(
         [
-            all_time.groupBy("model").agg(
-                F.expr("count(*) AS total"),
-                F.expr("round(avg(risk_score), 4) AS avg_score"),
-                *(F.expr(f"{count} AS {name}") for name, count in in_bucket.items()),
+            warehouse.read(HOURLY_TOTALS).groupBy("model").agg(
+                F.expr("sum(total) AS total"),
+                F.expr("round(try_divide(sum(score_sum), sum(n_scores)), 4) AS avg_score"),
+                *(F.expr(f"sum({name}) AS {name}") for name in BUCKET_COUNTS),
             ),
             recent.groupBy("model").agg(F.expr(f"count_if(risk_score >= {double(threshold)}) AS surfaced")),
             quality.select("model", "precision", "recall", "f1"),
@@ -103,5 +101,5 @@ def refresh_dashboard(
         ]
     )
     merged = tiles.groupBy("model").agg(*(F.expr(f"max({name}) AS {name}") for name in tiles.columns[1:]))
-    summary = one_row_each(merged, models, zeros=["total", *in_bucket, "surfaced"])
+    summary = one_row_each(merged, models, zeros=["total", *BUCKET_COUNTS, "surfaced"])
     return Dashboard(summary, queue, cases, sources, trend)

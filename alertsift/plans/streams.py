@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alertsift.jobs.cycle import CASES
+from alertsift.jobs.summaries import CASES
 from alertsift.ml.deployed import DeployedForest, load_deployed
 from alertsift.operators.alerts import to_alerts, with_scores
 from alertsift.operators.skew import spread

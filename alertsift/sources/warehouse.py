@@ -96,7 +96,7 @@ class Table:
 
     def read(self, narrow: Narrowing | None = None) -> DataFrame:
         """The current rows, or those that ``narrow`` keeps. The result stays valid while later writes go on."""
-        return self._rows(self._current(), narrow)
+        return self._stamped_rows(self._current(), narrow).drop(_STAMP)
 
     def mark(self, name: str) -> Any:
         """What a write last noted under this name. None if none did since the table was replaced."""
@@ -111,7 +111,7 @@ class Table:
         """The rows written after a stamp, from the folders that have any. Without a stamp, or after a replace, all."""
         manifest = self._current()
         if since is None or since < manifest.replaced_at:
-            return Changes(self._rows(manifest), manifest.stamp, True)
+            return Changes(self._stamped_rows(manifest).drop(_STAMP), manifest.stamp, True)
         appended, upserted = (
             [part for part in parts if part.last_stamp > since] for parts in (manifest.appended, manifest.upserted)
         )
@@ -263,7 +263,9 @@ class Table:
         """Files that lack a column read as null there, as the base does for the stamp."""
         if not columns:
             raise FileNotFoundError(f"no table at {self._folder.path}")
-        schema = _schema(columns | {_STAMP: "bigint"})
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in (columns | {_STAMP: "bigint"}).items())
+        if base and not parts and (bucketed := read_bucketed(self.spark, base, schema)) is not None:
+            return bucketed
         paths = [*([base] if base else []), *(self._path(part.folder) for part in parts)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
 
@@ -277,16 +279,6 @@ class Table:
             newer = keyed.last_per_key(newer, manifest.key, _STAMP)
         return keyed.upsert(rows, newer, manifest.key)
 
-    def _rows(self, manifest: _Manifest, narrow: Narrowing | None = None) -> DataFrame:
-        if manifest.base and not (manifest.appended or manifest.upserted):
-            if (bucketed := read_bucketed(self.spark, manifest.base, _schema(manifest.columns))) is not None:
-                return narrow(bucketed) if narrow else bucketed
-        return self._stamped_rows(manifest, narrow).drop(_STAMP)
-
-
-def _schema(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-
 
 class Warehouse:
     """Named tables under ``root``. One that also lies in ``base_dir`` starts out with those rows, without a copy."""

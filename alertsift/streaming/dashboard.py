@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from alertsift.functions.buckets import ONLINE, Ladder
-from alertsift.jobs.cycle import update_cases
 from alertsift.jobs.ingest import load_alert_lines
 from alertsift.jobs.scoring import score_arrivals
+from alertsift.jobs.summaries import update_cases
 from alertsift.ml.scoring import Model
 from alertsift.operators.alerts import to_alerts
 from alertsift.sources.feeds import number_lines

@@ -22,6 +22,7 @@ from alertsift.plans import (
     inputs,
     quality,
     quality_sql,
+    saved_views,
     training,
     training_sql,
     triage,
@@ -170,7 +171,7 @@ def test_crowded_scores_fall_back_to_the_exact_ranking_quality(spark):
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir, capsys):
-    plan = plan_of(triage.search_alerts(spark, small_dir), capsys)
+    plan = plan_of(saved_views.search_alerts(spark, small_dir), capsys)
     assert "GreaterThanOrEqual(ts,2025-03-03T00:00:00)" in plan and "LessThan(ts,2025-03-12T12:00:01)" in plan
     assert "GreaterThanOrEqual(risk_score,0.02)" in plan
     assert "full_log" not in plan

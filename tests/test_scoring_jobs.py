@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from alertsift.functions.buckets import Ladder
 from alertsift.functions.times import TimeWindow
-from alertsift.jobs import cycle, features, registry, scoring
+from alertsift.jobs import cycle, features, registry, scoring, summaries
 from alertsift.jobs.dashboard import Page, refresh_dashboard
 from alertsift.ml import scoring as gaps
 from alertsift.ml.deployed import find_deployed, load_deployed
@@ -19,7 +19,7 @@ from alertsift.operators.features import rule_features
 from alertsift.operators.triage import cases, largest_cases, triage_queue
 from alertsift.plans import inputs, triage, triage_sql
 from alertsift.session import overriding
-from alertsift.sources.catalog import SCHEMAS, SCORE_COLUMNS
+from alertsift.sources.catalog import SCHEMAS, SCORE_COLUMNS, SCORE_SCHEMA
 from alertsift.sources.warehouse import Table
 from tests.support import assert_matches_sql, assert_rows, events_of, lines_of, read_csv, shuffled_rows
 
@@ -193,7 +193,7 @@ def test_a_cycle_for_one_late_alert_costs_its_hour_and_equals_a_rebuild(spark, s
     assert 0 < written <= 2 * in_hour + 2 and 0 < shuffled <= 4 * in_hour + 60 < events.read().count() / 4
 
     assert_rows(stocked.read(features.FEATURES), alert_features(events.read()).drop("ts"))
-    assert_rows(stocked.read(cycle.CASES), cycle.update_cases(stocked, stocked.scores("published")).rows)
+    assert_rows(stocked.read(summaries.CASES), summaries.update_cases(stocked, stocked.scores("published")).rows)
 
 
 def test_recorded_thresholds_move_the_medium_cutoff(spark, frame, small_dir, stocked):
@@ -249,3 +249,13 @@ def test_dashboard_shows_anomaly_scores_under_filters_and_paging(spark, small_di
     assert_rows(board.queue.drop("model"), triage_queue(scored.where(wanted.holds()), limit=4, offset=8))
     assert_rows(board.cases.drop("model"), largest_cases(cases(scored, min_score=0.1)))
     assert_rows(board.summary.select("model", "total"), [("anomaly", scores.count()), ("online", 0)])
+
+
+def test_all_time_totals_follow_changed_scores_without_a_recount(frame, stocked):
+    everything = summaries.update_hourly_totals(stocked, ["rf", "published"]).count
+    alert = stocked.read("alert_events").orderBy("id").first().id
+    stocked.scores("published").upsert(frame(SCORE_SCHEMA, (alert, 0.123, "Critical", "now")))
+    assert [summaries.update_hourly_totals(stocked, ["rf", "published"]).count for _ in range(2)] == [2, 0]
+    kept = stocked.read(summaries.HOURLY_TOTALS)
+    assert kept.count() == everything
+    assert_rows(kept.where("model = 'published'"), summaries.update_hourly_totals(stocked, ["published"]).rows)
