@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from alertsift.operators.skew import salted_join
 
-_HELD_EDGES = 1 << 21
+# Writes rows down and reads them back, which cuts their lineage.
+Store = Callable[[DataFrame], DataFrame]
+
+_HELD_EDGES = 1 << 20
 
 
 def local_roots(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -25,11 +28,11 @@ def local_roots(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray,
     return nodes, nodes[roots]
 
 
-def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """From edges between ``node`` and ``root``, one such edge from each node to the smallest of its component.
 
     The smallest nodes themselves get no row. Rounds of large-star and small-star (Kiveris et al., 2014) run until only
-    stars are left, and in between each task contracts the edges it holds. ``store`` cuts the lineage of a round.
+    stars are left, and in between each task contracts the edges it holds.
     """
     while True:
         edges = store(edges.select("node", "root").distinct().mapInArrow(_contract, "node long, root long"))

@@ -5,35 +5,23 @@ its members' shingles, which is its column of the matrix. A set's overlap with t
 member, so the group is opened only for sets whose bound reaches the threshold.
 
 Nearly all bounds are tiny and are never computed: two sets that reach the threshold share a shingle of their prefixes,
-their rarest few, so only groups that share such a shingle meet at all.
+their rarest few, so only groups that share such a shingle meet at all. Nor do the groups of one clique meet, a crowd
+of near copies whose links are certain.
 """
 
-from collections.abc import Callable, Iterator
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertsift.llm.batches import arrow_schema
+from alertsift.llm.cliques import clique_links, pivots_of, with_cliques
 from alertsift.llm.columns import filtered, row_key
-from alertsift.llm.components import connected_components, local_roots
-from alertsift.llm.ragged import Ragged
-from alertsift.llm.shingles import least_overlap, shared_shingles
+from alertsift.llm.components import Store, connected_components
+from alertsift.llm.shingles import shared_shingles
+from alertsift.llm.token_groups import GROUP_MEMBERS, build_groups, group_links, in_parts
 from alertsift.operators.skew import lookup_join
 from alertsift.sources.scratch import stored, work_tables
 
-# A group has about this many members at most, and fewer if they would exceed this many shingles together.
-GROUP_MEMBERS = 512
-GROUP_SHINGLES = 1 << 18
-
-_GROUP = (
-    "id long, n_members int, smallest long, largest long, prefixes array<long>, "
-    "content struct<members binary, shingles binary, places binary>"
-)
-_COLUMNS_AT_ONCE = 8192
-
 
 def jaccard_components(
     docs: DataFrame, words: int = 5, threshold: float = 0.8, group_members: int = GROUP_MEMBERS
@@ -69,8 +57,10 @@ def _classes(docs: DataFrame, words: int, threshold: float, group_members: int)
     with work_tables(docs.sparkSession, "jaccard") as store:
         rows = store(shared_shingles(docs, words, threshold))
         sets = store(_distinct_sets(rows))
-        groups = store(_groups(sets.where("anchor IS NOT NULL"), threshold, group_members))
-        linked = store(_linked_sets(sets, store(_links(groups, threshold)), store))
+        placed = _placed(sets, threshold, group_members, store)
+        groups = store(build_groups(placed, threshold))
+        links = store(group_links(groups, threshold).union(clique_links(placed)))
+        linked = store(_linked_sets(sets, links, store))
         described = lookup_join(rows.select("doc_id", "row_key", "fingerprint", "size"), linked, "fingerprint")
         return stored(
             described.selectExpr(
@@ -95,128 +85,18 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _groups(sets: DataFrame, threshold: Fraction, group_members: int) -> DataFrame:
-    """Group the sets that have one anchor and about one size. A crowd of them is split evenly."""
-    sets = sets.withColumn("size_class", F.ceil(F.log2("size")))
-    sets = sets.withColumn("family", F.xxhash64("anchor", "size_class"))
-    room = f"greatest(least({GROUP_SHINGLES} / pow(2, size_class), {group_members}), 1)"
-    crowds = sets.groupBy("family", "size_class").count().selectExpr("family", f"ceil(count / {room}) AS parts")
-    placed = lookup_join(sets, crowds.where("parts > 1"), "family")
-    gathered = placed.groupBy(F.expr("xxhash64(family, pmod(xxhash64(fingerprint), coalesce(parts, 1))) AS id")).agg(
-        F.expr("collect_list(struct(node, size, copies, shared)) AS members")
-    )
-    schema = arrow_schema(_GROUP)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            listed = zip(batch["id"].to_pylist(), batch["members"])
-            rows = [_group_row(group_id, members.values, threshold) for group_id, members in listed]
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return gathered.mapInArrow(describe, _GROUP)
-
-
-def _group_row(group_id: int, members: pa.StructArray, threshold: Fraction) -> dict:
-    *numbers, shared = members.flatten()
-    nodes, sizes, copies = map(np.asarray, numbers)
-    shared = Ragged.from_binary(shared, np.int64)
-    union, places = np.unique(shared.values, return_inverse=True)
-    in_prefix = shared.places() <= np.repeat(shared.lengths - least_overlap(sizes, threshold), shared.lengths)
-    return {
-        "id": group_id,
-        "n_members": len(nodes),
-        "smallest": sizes.min(),
-        "largest": sizes.max(),
-        "prefixes": np.unique(shared.values[in_prefix]),
-        "content": {
-            "members": np.stack([nodes, sizes, copies, shared.lengths]).tobytes(),
-            "shingles": union.tobytes(),
-            "places": places.astype(np.int32).tobytes(),
-        },
-    }
-
-
-class _Group:
-    """A stored group: the ``union`` of its shingles, and each member's shingles as places in that union."""
-
-    def __init__(self, members: bytes, shingles: bytes, places: bytes):
-        self.nodes, self.sizes, self.copies, lengths = np.frombuffer(members, np.int64).reshape(4, -1)
-        self.union = np.frombuffer(shingles, np.int64)
-        self._places = Ragged.of_lengths(np.frombuffer(places, np.int32), lengths)
-
-    def qualifying(self, common: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, Ragged]:
-        """The members that have enough of the shingles at the places ``common``, and which of them each one has."""
-        renumbered = np.full(len(self.union), -1)
-        renumbered[common] = np.arange(len(common))
-        held = self._places.holding(renumbered[self._places.values])
-        held = held.where(held.values >= 0)
-        members = np.flatnonzero(held.lengths >= least_overlap(self.sizes, threshold))
-        return members, held.take(members)
-
-
-def _links(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each opened pair of groups, a row per linked set: a ``root`` it is connected to and its count of links."""
-    cells = groups.select("id", "smallest", "largest", F.explode("prefixes").alias("shingle"))
-    numerator, denominator = threshold.as_integer_ratio()
-    meeting = (
-        cells.alias("a")
-        .join(cells.alias("b"), "shingle")
-        .where("a.id < b.id")
-        .where(f"{denominator} * least(a.largest, b.largest) >= {numerator} * greatest(a.smallest, b.smallest)")
-        .selectExpr("a.id AS query_id", "b.id AS target_id")
-        .distinct()
-    )
-    across = meeting.join(groups.selectExpr("id AS query_id", "content AS queries"), "query_id").join(
-        groups.selectExpr("id AS target_id", "content AS targets"), "target_id"
-    )
-    within = groups.where("n_members > 1").selectExpr("content AS queries", "NULL AS targets")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            pairs = zip(batch["queries"].to_pylist(), batch["targets"].to_pylist())
-            found = [_open(_Group(**queries), targets and _Group(**targets), threshold) for queries, targets in pairs]
-            yield pa.record_batch(list(np.hstack(found)), names=["node", "root", "links"])
-
-    return across.select("queries", "targets").union(within).mapInArrow(compare, "node long, root long, links long")
-
-
-def _open(queries: _Group, other: _Group | None, threshold: Fraction) -> np.ndarray:
-    """Nodes, roots and link counts from comparing a group with another, or else with itself."""
-    targets = other or queries
-    _, here, there = np.intersect1d(queries.union, targets.union, assume_unique=True, return_indices=True)
-    asking, asked_shingles = queries.qualifying(here, threshold)
-    if len(asking) == 0:
-        return np.empty((3, 0), np.int64)
-    opened, opened_shingles = targets.qualifying(there, threshold)
-    overlaps = _overlaps(asked_shingles, opened_shingles, len(here))
-    unions = queries.sizes[asking, None] + targets.sizes[opened] - overlaps
-    similar = threshold.denominator * overlaps >= threshold.numerator * unions
-    left, right = np.nonzero(similar if other else np.triu(similar, 1))
-    left, right = asking[left], opened[right]
-    nodes, roots = local_roots(queries.nodes[left], targets.nodes[right])
-    links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, np.searchsorted(nodes, queries.nodes)[left], targets.copies[right])
-    np.add.at(links, np.searchsorted(nodes, targets.nodes)[right], queries.copies[left])
-    return np.stack([nodes, roots, links])
-
-
-def _overlaps(left: Ragged, right: Ragged, width: int) -> np.ndarray:
-    """How many of the numbers below ``width`` each row on the left has in common with each row on the right."""
-
-    def dense(lists: Ragged, start: int, end: int) -> np.ndarray:
-        inside = lists.where((lists.values >= start) & (lists.values < end))
-        matrix = np.zeros((len(lists), end - start), np.float32)
-        matrix[inside.rows(), inside.values - start] = 1
-        return matrix
-
-    overlaps = np.zeros((len(left), len(right)), np.int64)
-    for start in range(0, width, _COLUMNS_AT_ONCE):
-        end = min(start + _COLUMNS_AT_ONCE, width)
-        overlaps += (dense(left, start, end) @ dense(right, start, end).T).astype(np.int64)
-    return overlaps
-
-
-def _linked_sets(sets: DataFrame, links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _placed(sets: DataFrame, threshold: Fraction, group_members: int, store: Store) -> DataFrame:
+    """The sets that might have a link, each in a ``part`` of a ``family``: its clique, or one anchor and like size."""
+    sets = sets.where("anchor IS NOT NULL").selectExpr("*", "bigint(NULL) AS clique")
+    sets = sets.withColumn("family", F.xxhash64("anchor", F.ceil(F.log2("size"))))
+    parted = in_parts(sets, group_members)
+    if pivots := pivots_of(parted):
+        sets = with_cliques(sets, pivots, threshold).withColumn("family", F.coalesce("clique", "family"))
+        parted = in_parts(store(sets), group_members)
+    return parted
+
+
+def _linked_sets(sets: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """For each set with a copy or a link: the ``first`` row of its component, and the ``n_links`` of each copy."""
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = store(

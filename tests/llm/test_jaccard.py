@@ -4,8 +4,9 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from alertsift.llm import plans, plans_sql, shingles
+from alertsift.llm import jaccard, plans, plans_sql, shingles
 from alertsift.llm.components import connected_components
 from alertsift.llm.jaccard import drop_near_duplicates, jaccard_components
 from alertsift.sources.scratch import stored
@@ -63,6 +64,21 @@ def test_no_link_is_lost_across_blocks_floods_and_split_groups(docs_of, as_if_la
     assert_rows(found, by_all_pairs(texts, width, Fraction(threshold)))
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_groups(spark, monkeypatch):
+    template = F.lit(words(200, "template"))
+    text = F.array_join(F.array_insert(template, F.expr("int(id % 150) + 1"), F.expr("string(id)")), " ")
+    compared = []
+
+    def counting_links(*arguments, links=jaccard.group_links):
+        compared.append(links(*arguments).count())
+        return links(*arguments)
+
+    monkeypatch.setattr(jaccard, "group_links", counting_links)
+    found = jaccard_components(spark.range(5_000).select(F.col("id").alias("doc_id"), text.alias("text")), 3, 0.9)
+    assert_rows(found.groupBy("component_id", "n_links").count(), [(0, 4_999, 5_000)])
+    assert compared == [0]
+
+
 def test_the_threshold_itself_links(docs_of):
     letters = "a b c d e f g h i j k l".split()
     texts = [" ".join(letters[:9]), " ".join(letters[:10]), " ".join(letters[:12])]
