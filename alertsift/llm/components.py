@@ -12,7 +12,8 @@ from alertsift.operators.skew import salted_join
 # Writes rows down and reads them back, which cuts their lineage.
 Store = Callable[[DataFrame], DataFrame]
 
-_HELD_EDGES = 1 << 20
+# The more edges a task contracts together, the fewer rounds are needed. This many bound its memory.
+EDGES_PER_TASK = 1 << 20
 
 
 def local_roots(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,29 +30,35 @@ def local_roots(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray,
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
-    """From edges between ``node`` and ``root``, one such edge from each node to the smallest of its component.
+    """From stored edges between ``node`` and ``root``, one such edge from each node to the smallest of its component.
 
     The smallest nodes themselves get no row. Rounds of large-star and small-star (Kiveris et al., 2014) run until only
-    stars are left, and in between each task contracts the edges it holds.
+    stars are left. Each starts by contracting the edges where they lie, and no step adds to their number.
     """
     while True:
-        edges = store(edges.select("node", "root").distinct().mapInArrow(_contract, "node long, root long"))
+        tasks = edges.count() // EDGES_PER_TASK + 1
+        edges = store(edges.select("node", "root").coalesce(tasks).mapInArrow(_contract, "node long, root long"))
         around = _both_ways(edges).groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("greatest"))
-        if around.where("least < node AND least != greatest").count() == 0:
-            return edges.distinct()
-        upwards = edges.selectExpr("root AS node", "node AS larger")
-        large_star = salted_join(upwards, around, "node").selectExpr("larger AS node", "least(least, node) AS root")
-        edges = _small_star(store(large_star))
+        children = store(around.where("least < node"))
+        if children.where("least != greatest").count() == 0:
+            return children.selectExpr("node", "least AS root")
+        edges = store(_small_star(store(_large_star(edges, children))))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, root, root, node) AS (node, root)")
 
 
+def _large_star(edges: DataFrame, children: DataFrame) -> DataFrame:
+    """Tie each node's larger neighbours to its ``least`` one, if that is smaller than the node."""
+    tied = salted_join(edges.selectExpr("root AS node", "node AS larger"), children, "node")
+    return tied.selectExpr("larger AS node", "coalesce(least, node) AS root")
+
+
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     tied = salted_join(edges, edges.groupBy("node").agg(F.min("root").alias("least")), "node")
-    return tied.selectExpr("stack(2, node, least, root, least) AS (node, root)")
+    return tied.selectExpr("if(root = least, node, root) AS node", "least AS root")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +69,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= _HELD_EDGES:
+        if sum(map(len, held)) >= EDGES_PER_TASK:
             yield stars(held)
             held = []
     if held:

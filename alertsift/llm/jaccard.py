@@ -89,10 +89,10 @@ def _placed(sets: DataFrame, threshold: Fraction, group_members: int, store: Sto
     """The sets that might have a link, each in a ``part`` of a ``family``: its clique, or one anchor and like size."""
     sets = sets.where("anchor IS NOT NULL").selectExpr("*", "bigint(NULL) AS clique")
     sets = sets.withColumn("family", F.xxhash64("anchor", F.ceil(F.log2("size"))))
-    parted = in_parts(sets, group_members)
+    parted = in_parts(sets, group_members, store)
     if pivots := pivots_of(parted):
         sets = with_cliques(sets, pivots, threshold).withColumn("family", F.coalesce("clique", "family"))
-        parted = in_parts(store(sets), group_members)
+        parted = in_parts(store(sets), group_members, store)
     return parted
 
 
@@ -106,5 +106,5 @@ def _linked_sets(sets: DataFrame, links: DataFrame, store: Store) -> DataFrame:
         .withColumns({"root": F.coalesce("root", "node"), "n_links": F.expr("copies - 1 + coalesce(links, 0)")})
         .select("fingerprint", "first", "root", "n_links")
     )
-    firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
+    firsts = store(linked.groupBy("root").agg(F.min("first").alias("first")))
     return lookup_join(linked.drop("first"), firsts, "root").drop("root")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertsift.llm.batches import arrow_schema
-from alertsift.llm.components import local_roots
+from alertsift.llm.components import Store, local_roots
 from alertsift.llm.ragged import Ragged
 from alertsift.llm.shingles import least_overlap
 from alertsift.operators.skew import lookup_join
@@ -25,10 +25,10 @@ _GROUP = (
 _COLUMNS_AT_ONCE = 8192
 
 
-def in_parts(sets: DataFrame, group_members: int) -> DataFrame:
+def in_parts(sets: DataFrame, group_members: int, store: Store) -> DataFrame:
     """Split each ``family`` of sets evenly into as many ``parts`` as make a ``part`` small enough for a group."""
     needed = f"ceil(greatest(count(*) / {group_members}, least(sum(size) / {GROUP_SHINGLES}, count(*)))) AS parts"
-    crowds = sets.groupBy("family").agg(F.expr(needed)).where("parts > 1")
+    crowds = store(sets.groupBy("family").agg(F.expr(needed)).where("parts > 1"))
     return lookup_join(sets, crowds, "family").selectExpr("*", "pmod(hash(fingerprint), coalesce(parts, 1)) AS part")
 
 

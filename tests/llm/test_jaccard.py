@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from alertsift.llm import jaccard, plans, plans_sql, shingles
+from alertsift.llm import components, jaccard, plans, plans_sql, shingles
 from alertsift.llm.components import connected_components
 from alertsift.llm.jaccard import drop_near_duplicates, jaccard_components
 from alertsift.sources.scratch import stored
@@ -104,11 +104,15 @@ def test_no_documents(docs_of):
         jaccard_components(docs_of(), threshold=0)
 
 
-def test_components_of_a_long_path_and_a_star(frame, as_if_large):
+@pytest.mark.parametrize("edges_per_task", [10, 1_000])
+def test_components_of_a_long_path_and_a_star(frame, as_if_large, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     path = random.Random(0).sample(range(1, 41), 40)
     edges = frame("node long, root long", *zip(path, path[1:]), *((leaf, 199) for leaf in range(100, 200)), (500, 500))
     expected = [(node, 1) for node in range(2, 41)] + [(node, 100) for node in range(101, 200)]
-    assert_rows(connected_components(edges, stored), expected)
+    tables = []
+    assert_rows(connected_components(edges, lambda rows: tables.append(stored(rows)) or tables[-1]), expected)
+    assert (len(tables) > 2) == (edges.count() > edges_per_task)
 
 
 def test_plan_matches_its_sql(spark, medium_dir):
