@@ -5,7 +5,7 @@ order and forgives changed words, so it only proposes candidates. A candidate is
 follow in their order nearby, or if somewhat fewer do and the item's answer stands there too.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertsift.llm.batches import annotate
@@ -24,6 +24,7 @@ from alertsift.llm.texts import CharacterKinds, run_hashes
 from alertsift.operators.skew import lookup_join
 from alertsift.sources.scratch import literal_rows, stored, work_tables
 
+_KEYS = ("doc_id", "row_key")
 _LEAK = "item_id long, cosine double, lcs_share double, answer_found boolean, first_word long, last_word long"
 _ITEMS_AT_ONCE = 4096
 
@@ -61,24 +62,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     ``first_word`` and ``last_word`` of the match, counted from 0. Words are runs of letters and digits, in lower case.
     Null texts have no words, repeated items count once, and an empty corpus or benchmark has no leaks.
     """
-    answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text(), answer).distinct()
-    size = items.selectExpr("sum(8 + octet_length(text) + octet_length(answer))").first()[0] or 0
-    blocks = -(-size // rules.block_bytes)
-    found = [literal_rows(docs.sparkSession, [], f"doc_id long, row_key string, {_LEAK}")]
-    for number in range(blocks):
-        block = _Items(items.where(F.pmod(F.xxhash64("*"), blocks) == number).toArrow(), rules)
-        if block.ids:
-            found.append(_search(docs, block, rules))
-    return reduce(DataFrame.union, found)
+    return _leaks_of(docs.sparkSession, _searches(docs, benchmark, rules))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Per row: ``doc_id``, whether it is ``contaminated``, by ``n_items`` items, and its closest ``find_leaks``."""
     closest = "max(struct(lcs_share, cosine, item_id, answer_found, first_word, last_word)) AS closest"
-    found = find_leaks(docs, benchmark, rules).dropDuplicates(["row_key", "item_id"])
+    searches = list(_searches(docs, benchmark, rules))
+    found = _leaks_of(docs.sparkSession, searches).dropDuplicates(["row_key", "item_id"])
     leaks = found.groupBy("row_key").agg(F.expr("count(*) AS n"), F.expr(closest))
-    judged = lookup_join(docs.select("doc_id", row_key()), stored(leaks), "row_key")
+    # A search lists every row, which spares a second scan of the texts.
+    rows = searches[0] if searches else _keyed(docs)
+    judged = lookup_join(rows.select(*_KEYS), stored(leaks), "row_key")
     return judged.selectExpr("doc_id", "n IS NOT NULL AS contaminated", "coalesce(n, 0) AS n_items", "closest.*")
 
 
@@ -118,11 +113,33 @@ class _Items:
         return words.holding((np.fmod(places, np.iinfo(TERM).max) + 1).astype(TERM))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("text", F.col("doc_id").cast("long"), row_key())
+
+
+def _leaks_of(spark: SparkSession, searches: Iterable[DataFrame]) -> DataFrame:
+    none = literal_rows(spark, [], f"doc_id long, row_key string, {_LEAK}")
+    return reduce(DataFrame.union, (search.select(*_KEYS, F.inline("leaks")) for search in searches), none)
+
+
+def _searches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Iterator[DataFrame]:
+    """For each block of the benchmark, a table of every row's keys and its list of ``leaks``."""
+    answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text(), answer).distinct()
+    size = items.selectExpr("sum(8 + octet_length(text) + octet_length(answer))").first()[0] or 0
+    blocks = -(-size // rules.block_bytes)
+    for number in range(blocks):
+        block = _Items(items.where(F.pmod(F.xxhash64("*"), blocks) == number).toArrow(), rules)
+        if block.ids:
+            yield _search(docs, block, rules)
+
+
 def _search(docs: DataFrame, items: _Items, rules: LeakRules) -> DataFrame:
-    keyed = docs.select("text", F.col("doc_id").cast("long"), row_key())
-    keys = ["doc_id", "row_key"]
+    def terms_of(texts: pa.Array) -> list[pa.Array]:
+        return [items.terms(texts).to_binary()]
+
     with work_tables(docs.sparkSession, "leaks") as store:
-        documents = store(annotate(keyed, lambda: lambda texts: [items.terms(texts).to_binary()], "terms binary", keys))
+        documents = store(annotate(_keyed(docs), lambda: terms_of, "terms binary", _KEYS))
         space = fit_latent_space(
             documents, items.pieces.distinct(), items.term_count, rules.passage_words, rules.rank, rules.passes
         )
@@ -132,8 +149,7 @@ def _search(docs: DataFrame, items: _Items, rules: LeakRules) -> DataFrame:
             return lambda terms: [finder.leaks(Ragged.from_binary(terms, TERM))]
 
         leaks = f"leaks array<struct<{_LEAK}>>"
-        judged = annotate(documents, start, leaks, keys, [F.col("terms")], TERMS_AT_ONCE_BYTES)
-        return stored(judged.select(*keys, F.inline("leaks")))
+        return stored(annotate(documents, start, leaks, _KEYS, [F.col("terms")], TERMS_AT_ONCE_BYTES))
 
 
 class _Finder:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from alertsift.llm.batches import slices
@@ -19,6 +20,8 @@ TERM = np.uint16
 TERMS_AT_ONCE_BYTES = 1 << 16
 _OVERSAMPLING = 8
 _SHORT_LIST = 32
+# The sums of this many lists stay in the processor's cache while they are added up.
+_LISTS_AT_ONCE = 256
 _STRIPE_VALUES = 1 << 14
 
 
@@ -28,8 +31,9 @@ def passages(documents: Ragged, width: int, stride: int) -> tuple[Ragged, Ragged
     starts = Ragged.of_ranges(0, np.maximum(-((width - lengths) // stride), 0) + (lengths > 0))
     starts.values *= stride
     rows = starts.rows()
-    places = (documents.offsets[rows] + starts.values)[:, None] + np.arange(width)
-    terms = documents.values.take(places, mode="clip") * (places < documents.offsets[rows + 1, None])
+    terms = sliding_window_view(np.pad(documents.values, (0, width)), width)[documents.offsets[rows] + starts.values]
+    last = starts.offsets[1:][lengths > 0] - 1
+    terms[last] *= np.arange(width) < (lengths[rows[last]] - starts.values[last])[:, None]
     terms.sort(axis=1)
     distinct = terms != 0
     distinct[:, 1:] &= terms[:, 1:] != terms[:, :-1]
@@ -38,15 +42,24 @@ def passages(documents: Ragged, width: int, stride: int) -> tuple[Ragged, Ragged
 
 def sum_rows(table: np.ndarray, lists: Ragged) -> np.ndarray:
     """For each list, the sum of the table's rows that it names: a sparse matrix of ones times a dense one."""
-    longest_first = np.argsort(-lists.lengths)
+    longest_first, named = np.argsort(-lists.lengths), lists.values.astype(np.intp)
     starts, lengths = lists.offsets[longest_first], lists.lengths[longest_first]
-    sums = np.zeros((len(lists), table.shape[1]), table.dtype)
-    for place in range(min(lengths.max(initial=0), _SHORT_LIST)):
-        reaching = np.count_nonzero(lengths > place)
-        sums[:reaching] += table.take(lists.values[starts[:reaching] + place], axis=0)
-    for row in range(np.count_nonzero(lengths > _SHORT_LIST)):
-        sums[row] += table.take(lists[longest_first[row]][_SHORT_LIST:], axis=0).sum(axis=0)
-    return sums.take(np.argsort(longest_first), axis=0)
+    sums = np.empty((len(lists), table.shape[1]), table.dtype)
+    for first in range(0, len(lists), _LISTS_AT_ONCE):
+        some = slice(first, first + _LISTS_AT_ONCE)
+        sums[longest_first[some]] = _sum_spans(table, named, starts[some], lengths[some])
+    return sums
+
+
+def _sum_spans(table: np.ndarray, named: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The spans of ``named``, longest first, advance side by side. The rest of a long one is added on its own."""
+    sums = np.zeros((len(starts), table.shape[1]), table.dtype)
+    places = np.arange(min(lengths[0], _SHORT_LIST))[:, None]
+    for rows, reaching in zip(named.take(starts + places, mode="clip"), (lengths > places).sum(axis=1).tolist()):
+        sums[:reaching] += table.take(rows[:reaching], axis=0)
+    for span in range(np.count_nonzero(lengths > _SHORT_LIST)):
+        sums[span] += table.take(named[starts[span] + _SHORT_LIST : starts[span] + lengths[span]], axis=0).sum(axis=0)
+    return sums
 
 
 @dataclass(frozen=True)

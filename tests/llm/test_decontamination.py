@@ -17,7 +17,7 @@ from alertsift.llm.decontamination import (
     find_leaks,
     longest_common_subsequence,
 )
-from alertsift.llm.latent import TERM, fit_latent_space
+from alertsift.llm.latent import TERM, fit_latent_space, passages, sum_rows
 from alertsift.llm.ragged import Ragged
 from tests.llm.made_up import ODD_TEXTS, prose, words
 from tests.support import assert_rows
@@ -36,6 +36,24 @@ def test_longest_common_subsequence_equals_the_table_method(pattern, text):
     assert longest_common_subsequence(pattern, text) == (row[-1], row.index(row[-1]))
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.integers(0, 9), max_size=20), max_size=5), st.integers(1, 6))
+def test_passages_cover_each_document_and_never_reach_into_the_next(documents, stride):
+    packed = Ragged.of_lengths(np.array(sum(documents, []), TERM), list(map(len, documents)))
+    starts, bags = passages(packed, 6, stride)
+    expected = [[at for at in range(0, size, stride) if at == 0 or at - stride + 6 < size] for size in packed.lengths]
+    assert [row.tolist() for row in starts] == expected
+    windows = (terms[at : at + 6] for terms, own in zip(documents, expected) for at in own)
+    assert [bag.tolist() for bag in bags] == [sorted(set(window) - {0}) for window in windows]
+
+
+def test_the_sparse_product_equals_plain_sums():
+    rng = np.random.default_rng(0)
+    table, lengths = rng.integers(-9, 9, (50, 3)), rng.choice([0, 1, 5, 32, 33, 200], 700)
+    lists = Ragged.of_lengths(rng.integers(0, 50, lengths.sum()), lengths)
+    np.testing.assert_array_equal(sum_rows(table, lists), [table[rows].sum(axis=0) for rows in lists])
+
+
 def test_the_randomised_svd_finds_the_leading_subspace(frame):
     rng = np.random.default_rng(0)
     bags = [np.unique(1 + 30 * (number % 4) + rng.integers(0, 30, 16)).astype(TERM) for number in range(400)]
