@@ -24,6 +24,7 @@ from alertsift.sources.scratch import cached
 NgramSource = Callable[[pa.Array], Iterable[Ragged]]
 
 SLOT_BITS = 22
+_STRIPE_SLOTS = 1 << 16
 # Every n-gram is credited with this many more documents of the smaller class, and the same share of the larger.
 SMOOTHING = 1.0
 # Chance n-grams would add up to noise in long texts. So one's tie to the label must be significant at 0.01% by the
@@ -156,19 +157,31 @@ def _indicators(ngrams: NgramSource, slots: np.ndarray) -> Callable[[pa.Array],
 
 
 def _class_counts(sample: DataFrame, ngrams: NgramSource) -> DataFrame:
-    """For each slot, how many documents of either class contain it."""
+    """For each slot, how many documents of either class contain it.
+
+    A task sees most of the slots, so its counts are shuffled as compressed stripes of slots rather than a row each.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << SLOT_BITS, np.int32)
         for batch in slices(batches):
             present = _united(map(_slots, ngrams(batch["text"])), len(batch))
             np.add.at(counts, 2 * present.values + np.repeat(np.asarray(batch["label"]), present.lengths), np.int32(1))
-        with_zero, with_one = counts[0::2], counts[1::2]
+        stripes = counts.reshape(-1, 2 * _STRIPE_SLOTS)
+        packed = [pa.compress(stripe.tobytes(), "zstd", asbytes=True) for stripe in stripes]
+        yield pa.record_batch({"first_slot": np.arange(len(packed)) * _STRIPE_SLOTS, "counts": packed})
+
+    def add(stripes: pa.Table) -> pa.Table:
+        totals = np.zeros(2 * _STRIPE_SLOTS, np.int32)
+        for packed in stripes["counts"].to_pylist():
+            totals += np.frombuffer(pa.decompress(packed, totals.nbytes, "zstd"), np.int32)
+        with_zero, with_one = totals.astype(np.int64).reshape(-1, 2).T
         seen = np.flatnonzero(with_zero | with_one)
-        yield pa.record_batch({"slot": seen, "with_one": with_one[seen], "with_zero": with_zero[seen]})
+        slots = stripes["first_slot"][0].as_py() + seen
+        return pa.table({"slot": slots, "with_one": with_one[seen], "with_zero": with_zero[seen]})
 
-    partial = sample.select("text", "label").mapInArrow(count, "slot long, with_one int, with_zero int")
-    return partial.groupBy("slot").agg(F.sum("with_one").alias("with_one"), F.sum("with_zero").alias("with_zero"))
+    partial = sample.select("text", "label").mapInArrow(count, "first_slot long, counts binary")
+    return partial.groupBy("first_slot").applyInArrow(add, "slot long, with_one long, with_zero long")
 
 
 def _most_telling(counts: DataFrame, positives: int, negatives: int) -> DataFrame:
