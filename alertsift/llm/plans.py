@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from alertsift.llm import bpe
 from alertsift.llm.count_models import score_texts
 from alertsift.llm.decontamination import contamination
+from alertsift.llm.exact_copies import mark_copies, without_white_space
+from alertsift.llm.hard_negatives import mine_hard_negatives
 from alertsift.llm.jaccard import jaccard_components
 from alertsift.llm.naive_bayes import LinearTextModel
 from alertsift.llm.neighbours import build_index
+from alertsift.llm.periodic_runs import find_runs
 from alertsift.llm.ppm import fit_ppm, plain_words
 from alertsift.llm.quality import fit_quality
 from alertsift.llm.sharding import manifest, shard_of
@@ -19,6 +22,7 @@ from alertsift.llm.unigram import fit_unigram
 from alertsift.llm.urls import judge_urls, rule_table
 from alertsift.operators.skew import spread
 from alertsift.sources.catalog import read_table
+from alertsift.sources.scratch import stored, work_tables
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # The scores from which a text counts as toxic, and as good enough to keep.
@@ -77,6 +81,28 @@ def encoded_with_digests(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFra
     )
 
 
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's count of runs, the longest of them, and digests of all runs and of the collapsed text.
+
+    Among equally long runs the first is shown. Its ``exponent_milli`` says how often it repeats, in thousandths.
+    """
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1) AS longest"
+    listing = r"array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')), '')"
+    return find_runs(docs, keep=["doc_id"]).selectExpr("*", longest).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length div longest.period AS exponent_milli",
+        f"sha2({listing}, 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Positives and their hard negatives for every embedding whose id is divisible by 100."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a PPM model and under a unigram baseline, both learnt outside fold 1."""
     docs = read_texts(spark, data_dir)
@@ -142,3 +168,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's count of tokens, with digests of its ids and of the text that they decode to."""
     return encoded_with_digests(read_texts(spark, data_dir), read_vocabulary(tokenizer_dir)).drop("ids")
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that differ only in white space, and which of them stays."""
+    with work_tables(spark, "copies") as spill:
+        marked = mark_copies(read_texts(spark, data_dir), without_white_space(), ["doc_id"], spill=spill)
+        digest = F.sha2("content", 256).alias("text_sha256")
+        return stored(marked.select("doc_id", "keep_id", "group_size", "kept", digest))

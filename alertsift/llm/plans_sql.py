@@ -47,3 +47,10 @@ FROM documents
 LEFT JOIN sizes USING (doc_id)
 LEFT JOIN (SELECT doc_id, min(other) AS least FROM reached GROUP BY doc_id) USING (doc_id)
 LEFT JOIN (SELECT one AS doc_id, count(*) - 1 AS n FROM links GROUP BY one) USING (doc_id)"""
+
+EXACT_COPY_GROUPS = r"""
+SELECT doc_id, first_value(doc_id) OVER by_merit AS keep_id, count(*) OVER (PARTITION BY content) AS group_size,
+    row_number() OVER by_merit = 1 AS kept, sha256(content) AS text_sha256
+FROM (SELECT doc_id, length(coalesce(text, '')) AS code_points,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content FROM documents)
+WINDOW by_merit AS (PARTITION BY content ORDER BY code_points DESC, doc_id NULLS LAST)"""

@@ -1,9 +1,40 @@
 """Expected values that several test modules need."""
 
 import hashlib
+import re
 import struct
 
+import numpy as np
+
 
 def token_digests(text: str | None, ids: list[int]) -> tuple[int, str, str]:
     packed = struct.pack(f"<{len(ids)}I", *ids)
     return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest()
+
+
+def runs_by_definition(words: list, min_words: int) -> list[tuple[int, int, int]]:
+    """Try every period, smallest first, and note each maximal stretch under the first period that it has."""
+    numbers, periods = np.unique(words, return_inverse=True)[1], {}
+    for period in range(1, len(words) // 2 + 1):
+        repeats = np.diff(numbers[period:] == numbers[:-period], prepend=False, append=False)
+        for start, end in np.flatnonzero(repeats).reshape(-1, 2).tolist():
+            if end + period - start >= max(min_words, 2 * period):
+                periods.setdefault((start, end + period - start), period)
+    return sorted(((*span, period) for span, period in periods.items()), key=lambda run: run[::2])
+
+
+def collapsed_by_definition(words: list[str], runs: list[tuple[int, int, int]]) -> str:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def run_report_by_definition(words: list[str]) -> tuple:
+    runs = runs_by_definition(words, 12)
+    start, length, period = max(runs, key=lambda run: run[1], default=(None, None, None))
+    texts = "".join("%d,%d,%d\n" % run for run in runs), collapsed_by_definition(words, runs)
+    digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
+    return len(runs), start, length, period, length and 1000 * length // period, *digests
+
+
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
