@@ -244,7 +244,8 @@ def dashboard(
 
 def show(warehouse: Warehouse, table: str, where: str | None = None, limit: int | None = None) -> DataFrame:
     """Show or export a stored table."""
-    return restrict(ingest.read_alerts(warehouse) if table == "alerts" else warehouse.read(table), where, limit)
+    readers = {"alerts": ingest.read_alerts, "quarantine": ingest.read_quarantine}
+    return restrict(readers[table](warehouse) if table in readers else warehouse.read(table), where, limit)
 
 
 def sql(warehouse: Warehouse, query: str) -> DataFrame:

@@ -107,6 +107,15 @@ class JsonFields:
 DOCUMENT = JsonValue("_json", "$[0]")
 # Spark's JSON parser gives up on a string value of more characters than this.
 LONGEST_STRING = 20_000_000
+# One character of a JSON string, plain or escaped. A key has at most 50,000 of them.
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_KEPT_CHARACTERS = 100_000
+
+
+def with_strings_cut(text: str) -> str:
+    """A JSON text that is too long for the parser with its long strings cut short. Its keys and its shape stay."""
+    string = f'"({_CHARACTER}{{0,{_KEPT_CHARACTERS}}}+){_CHARACTER}*+"'
+    return f"""if(octet_length({text}) > {LONGEST_STRING}, regexp_replace({text}, {quoted(string)}, '"$1"'), {text})"""
 
 
 def with_json_object(rows: DataFrame, column: str) -> DataFrame:

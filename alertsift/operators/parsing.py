@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertsift.functions.json_values import DOCUMENT, LONGEST_STRING, JsonValue, with_json_object
+from alertsift.functions.json_values import DOCUMENT, LONGEST_STRING, JsonValue, with_json_object, with_strings_cut
 from alertsift.functions.text import quoted, stripped
 from alertsift.operators.groups import stack
 from alertsift.operators.keyed import BatchIds, first_per_key, pending
@@ -70,18 +70,14 @@ def new_alerts(parsed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return (first if stored is None else pending(first, stored)).select("alert.*")
 
 
-def rejects(parsed: DataFrame, origin: str, position: str = "NULL", also: Sequence[str] = ()) -> DataFrame:
-    """Quarantine rows: each distinct unreadable text once per origin, with its reason, first position and copies.
-
-    ``also`` holds further SQL aggregates to compute per row.
-    """
-    grouped = (
+def rejects(parsed: DataFrame, origin: str, position: str = "NULL", by: Sequence[str] = ()) -> DataFrame:
+    """Each distinct unreadable text once per origin and value of ``by``, with its reason, first position and copies."""
+    return (
         parsed.where("reason IS NOT NULL")
-        .groupBy(F.expr(f"string({origin}) AS origin"), "text", "reason")
-        .agg(F.expr(f"string(min({position})) AS position"), F.expr("count(*) AS copies"), *map(F.expr, also))
+        .groupBy(F.expr(f"string({origin}) AS origin"), "text", "reason", *by)
+        .agg(F.expr(f"string(min({position})) AS position"), F.expr("count(*) AS copies"))
+        .selectExpr("origin", "sha2(text, 256) AS text_hash", "position", "reason", "copies", "text", *by)
     )
-    shown = ("position", "reason", "copies", "text")
-    return grouped.selectExpr("origin", "sha2(text, 256) AS text_hash", *shown, *grouped.drop("origin", *shown).columns)
 
 
 def load_report(lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -177,7 +173,8 @@ def bundle_alerts(parsed: DataFrame) -> DataFrame:
 def field_coverage(lines: DataFrame) -> DataFrame:
     """How many distinct objects carry, and fill, each top-level key and each network field under ``data``.
 
-    Objects are reduced to their hash and their key lists before the shuffle, and counted per such shape.
+    Objects are reduced to their hash and their key lists before the shuffle, and counted per such shape. Values
+    only need to be told from empty ones, so a line counts even if one of them is too long for the parser.
     """
     as_map = "map<string, string>"
     network = f"map_filter(data, (key, value) -> key IN ({', '.join(map(quoted, NETWORK_FIELDS))}))"
@@ -187,7 +184,7 @@ def field_coverage(lines: DataFrame) -> DataFrame:
         for tally, chosen in {"present": fields, "filled": f"map_filter({fields}, (key, value) -> value != '')"}.items()
     }
     shapes = cut_lineage(
-        with_json_object(_non_blank(lines), "line")
+        with_json_object(_non_blank(lines).selectExpr("line", f"{with_strings_cut('line')} AS outline"), "outline")
         .where("is_object")
         .selectExpr("line", f"{DOCUMENT.get(as_map)} AS top", f"{DOCUMENT.at('data').get(as_map)} AS data")
         .selectExpr("unhex(sha2(line, 256))", *(f"{keys} AS {name}" for name, keys in key_lists.items()))

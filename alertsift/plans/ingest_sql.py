@@ -78,6 +78,10 @@ def _new_events(columns: dict[str, str]) -> str:
 
 INGEST_ALERT_FEED = _new_events(_STANDARD_EVENT)
 
+DELIVERED_ALERTS = f"""
+SELECT {", ".join(f"{sql} AS {name}" for name, sql in _STANDARD_EVENT.items())}, arrived_ms, delivery_no
+FROM (SELECT *, nullif({_STRING_ID}, '') AS id FROM {_documents("alert_deliveries", "line")}) WHERE id IS NOT NULL"""
+
 INGEST_WITH_FIELD_MAP = _new_events(_MAPPED_EVENT)
 
 INGEST_RUN_REPORT = f"""

@@ -1,7 +1,7 @@
 """What the streams' sinks hold once all input has arrived, stated in DuckDB's SQL."""
 
 from alertsift.plans.features_sql import EXACT_PORT_SPREAD, online_features
-from alertsift.plans.ingest_sql import INGEST_ALERT_FEED
+from alertsift.plans.ingest_sql import DELIVERED_ALERTS, INGEST_ALERT_FEED
 from alertsift.plans.inputs_sql import ALERTS, PUBLISHED_ALERTS, TRIAGE_COLUMNS, bucket, cases
 from alertsift.plans.monitoring_sql import trend
 from alertsift.plans.scoring_sql import forest_scores
@@ -15,6 +15,16 @@ def _live_scores(alerts: str, fill: str) -> str:
 
 STREAM_INGEST_ALERTS = INGEST_ALERT_FEED
 
+STREAM_INGEST_DELIVERIES = f"""
+WITH RECURSIVE delivered AS MATERIALIZED ({DELIVERED_ALERTS}), admitted(id, arrived_ms) AS (
+    SELECT id, min(arrived_ms) FROM delivered GROUP BY id
+    UNION ALL
+    SELECT id, min(delivered.arrived_ms) FROM admitted JOIN delivered USING (id)
+    WHERE delivered.arrived_ms > admitted.arrived_ms + 24 * 3600 * 1000 GROUP BY id
+)
+SELECT delivered.* EXCLUDE (delivery_no) FROM delivered JOIN admitted USING (id, arrived_ms)
+QUALIFY row_number() OVER (PARTITION BY id, arrived_ms ORDER BY delivery_no) = 1"""
+
 STREAM_FEED_TO_SCORES = f"""
 WITH loaded AS MATERIALIZED (SELECT {TRIAGE_COLUMNS} FROM ({INGEST_ALERT_FEED}))
 SELECT * FROM loaded JOIN ({_live_scores("loaded", "-1")}) USING (id)"""

@@ -314,4 +314,4 @@ class Warehouse:
         return self.table(f"scores_{model}", schema=SCORE_SCHEMA)
 
     def quarantine(self) -> Table:
-        return self.table("quarantine", key=("origin", "text_hash"))
+        return self.table("quarantine", key=("origin", "text_hash", "line_number"))

@@ -1,7 +1,5 @@
 """Loading the alert feed continuously. ``lines`` come from ``watch_feed_files`` or look like ``alert_lines``."""
 
-import time
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,16 +9,17 @@ from alertsift.jobs.ingest import load_alert_lines, quarantine
 from alertsift.ml.scoring import Model
 from alertsift.operators import parsing
 from alertsift.operators.alerts import to_alerts
-from alertsift.operators.keyed import BatchIds
+from alertsift.operators.groups import union_all
+from alertsift.operators.keyed import first_per_key
 from alertsift.sources.feeds import number_lines
 from alertsift.sources.field_map import STANDARD_MAP, FieldMap
 from alertsift.sources.scratch import cached
 from alertsift.sources.warehouse import Warehouse
+from alertsift.streaming.recent_ids import admissions
 from alertsift.streaming.runner import StreamOptions, batch_name, start
 from alertsift.streaming.scoring import live_scores
 
-# Of an id's lines the one that arrived first wins, and its alert is stored with that time.
-_BY_ARRIVAL = ("struct(arrived_ms, line_no) AS line_no", "struct(alert.*, arrived_ms) AS alert")
+_ARRIVAL = ["id", "arrived_ms"]
 
 
 def load_alerts(
@@ -61,33 +60,29 @@ def load_alerts_with_bounded_memory(
     field_map: FieldMap = STANDARD_MAP,
     target: str = "feed_events",
 ) -> StreamingQuery:
-    """Load while remembering an id only for ``lateness`` after it was stored, so a batch's cost never grows.
+    """Load while remembering an id only for ``lateness`` after it was stored. The target is never read.
 
     Time is the lines' ``arrived_ms`` or, without that column, the time of the batch. Alert times are too dirty for it.
-    The memory is the target's own recent rows, which Parquet finds by their arrival time. A repeat within the limit
-    is always dropped, and so is one in the same batch. One that comes later is stored as a further row.
+    A repeat within the limit is dropped, and a later one is stored as a further row, as ``admissions`` decides. Among
+    an id's lines of one millisecond the first is stored.
     """
     table, epoch = warehouse.table(target), "TIMESTAMP_NTZ '1970-01-01'"
     limit = f"SELECT timestampdiff(MILLISECOND, {epoch}, {epoch} + INTERVAL {quoted(lateness)})"
-    limit_ms = warehouse.spark.sql(limit).first()[0]
-    is_timed = "arrived_ms" in lines.columns
+    if (limit_ms := warehouse.spark.sql(limit).first()[0]) < 0:
+        raise ValueError("the lateness limit must not be negative")
+    if "arrived_ms" not in lines.columns:
+        lines = lines.selectExpr("*", "unix_millis(current_timestamp()) AS arrived_ms")
 
     def write(batch: DataFrame, number: int) -> None:
-        name = batch_name(warehouse.spark, options, number)
-        if table.mark("batch") == name:
-            return
-        if not is_timed:
-            batch = batch.selectExpr("*", f"{time.time_ns() // 1_000_000}L AS arrived_ms")
-        with cached(parsing.parse_alert_lines(number_lines(batch), field_map)) as parsed:
-            quarantine(warehouse, parsed, "file_name", "arrived_ms" if is_timed else "line_no")
-            span = parsed.selectExpr("min(arrived_ms)", "max(arrived_ms)").first()
-            times = [at for at in (table.mark("clock"), *span) if at is not None]
-            remembered = None
-            if times and table.exists():
-                recent = table.read().where(f"arrived_ms >= {min(times) - limit_ms}")
-                remembered = BatchIds.of(parsing.good_lines(parsed)).candidates_in(recent)
-            timed = parsed.selectExpr("id", *_BY_ARRIVAL)
-            marks = {"batch": name, "clock": max(times, default=None)}
-            table.append(parsing.new_alerts(timed, remembered), marks=marks)
-
-    return start(lines, write, options)
+        name, arrived = batch_name(warehouse.spark, options, number), batch.where("id IS NULL").drop("id")
+        with cached(batch), cached(parsing.parse_alert_lines(number_lines(arrived), field_map)) as parsed:
+            # The state only advances if the whole batch is computed, which a replay needs as well.
+            if batch.count() and table.mark("batch") != name:
+                quarantine(warehouse, parsed, "file_name", "line_no")
+                firsts = first_per_key(parsing.good_lines(parsed)[*_ARRIVAL, "line_no", "alert"], _ARRIVAL, "line_no")
+                admitted = firsts.join(batch, _ARRIVAL, "left_semi")
+                table.append(admitted.select("alert.*", "arrived_ms"), marks={"batch": name})
+
+    # Only ids and times pass through the state. The lines travel beside the verdicts and meet them in the sink.
+    verdicts = admissions(parsing.parse_alert_lines(lines, field_map), limit_ms)
+    return start(union_all([lines, verdicts]), write, options)

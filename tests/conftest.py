@@ -6,6 +6,7 @@ import pytest
 from alertsift.session import build_session
 from alertsift.sources.scratch import literal_rows
 from alertsift.sources.warehouse import Warehouse
+from alertsift.streaming.runner import StreamOptions
 from tests.hostile import write_hostile_tables
 
 pytest.register_assert_rewrite("tests.support")
@@ -65,3 +66,15 @@ def warehouse(spark, tmp_path):
 def stocked(spark, tmp_path, small_dir):
     """A warehouse that starts out with the small tables."""
     return Warehouse(spark, tmp_path / "stocked", small_dir)
+
+
+@pytest.fixture
+def options(tmp_path):
+    return StreamOptions(str(tmp_path / "checkpoint"), state_partitions=2)
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    """An empty folder for a stream to watch."""
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"

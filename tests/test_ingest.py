@@ -7,6 +7,7 @@ import pytest
 
 from alertsift.functions.json_values import LONGEST_STRING
 from alertsift.jobs import ingest
+from alertsift.operators import parsing
 from alertsift.operators.questionnaire import analyst_styles
 from alertsift.operators.techniques import with_techniques
 from alertsift.session import overriding
@@ -27,7 +28,7 @@ def test_load_accounts_for_every_line_and_a_rerun_adds_nothing(spark, warehouse)
     assert counts(ingest.load_alert_lines(warehouse, lines)) == (0, 2, 4)
     assert_rows(warehouse.read("alert_events").select("id", "location"), [("a", "first")])
     assert_rows(
-        warehouse.quarantine().read().select("text", "reason", "position", "copies"),
+        ingest.read_quarantine(warehouse).select("text", "reason", "position", "copies"),
         [("{x", "not one JSON object", "3", 2), ("[1]", "not one JSON object", "5", 1), ("{}", "no id", "6", 1)],
     )
 
@@ -36,7 +37,14 @@ def test_quarantine_adds_up_a_text_over_batches_but_not_over_replays(spark, ware
     early, late = lines_of(spark, "{x", "{x", first=1), lines_of(spark, "{x", first=10)
     for batch in (early, late, late, early):
         ingest.load_alert_lines(warehouse, batch)
-    assert_rows(warehouse.quarantine().read().select("text", "position", "copies"), [("{x", "1", 3)])
+    assert_rows(ingest.read_quarantine(warehouse).select("text", "position", "copies"), [("{x", "1", 3)])
+
+
+def test_quarantine_counts_lines_that_come_out_of_order_or_in_overlapping_batches(spark, warehouse):
+    lines = lines_of(spark, *["{x"] * 12)
+    for numbers in ((2, 11), (5, 5), (5, 10)):
+        ingest.load_alert_lines(warehouse, lines.where(f"line_no IN {numbers}"))
+    assert_rows(ingest.read_quarantine(warehouse).select("position", "copies"), [("2", 4)])
 
 
 def test_a_line_beyond_the_parser_is_kept_under_its_true_reason(spark, warehouse, tmp_path):
@@ -50,6 +58,14 @@ def test_a_line_beyond_the_parser_is_kept_under_its_true_reason(spark, warehouse
     assert sum(path.stat().st_size for path in (tmp_path / "archive" / "_too_long").glob("part-*")) == size + 1
 
 
+def test_field_coverage_counts_valid_lines_beyond_the_parser(spark):
+    endings = r"""array('\\"é","data":{"srcip":""}}', '","data":{"srcip":"b"}}', '\\q"}', '"} junk')"""
+    line = f"""concat('{{"id":"a","full_log":"', repeat('x', int(id) + {LONGEST_STRING + 1}), {endings}[int(id)])"""
+    coverage = parsing.field_coverage(spark.range(0, 4, 1, 2).selectExpr(f"{line} AS line")).where("n_present > 0")
+    expected = [("top", "id", 2, 2), ("top", "full_log", 2, 2), ("top", "data", 2, 2), ("data", "srcip", 2, 1)]
+    assert_rows(coverage.drop("share"), expected)
+
+
 def test_load_that_cannot_quarantine_stores_nothing(spark, warehouse, tmp_path):
     (tmp_path / "warehouse").mkdir()
     (tmp_path / "warehouse" / "quarantine").write_text("a file where the table's folder should be")
