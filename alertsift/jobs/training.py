@@ -44,7 +44,7 @@ class TrainingOptions:
     time_column: str | None = None
     quantiles: Sequence[float] = CUTOFF_QUANTILES
     publish: str | None = "brf"
-    max_rows: int = MAX_FIT_ROWS
+    max_rows: int | None = MAX_FIT_ROWS
 
 
 @dataclass(frozen=True)
@@ -144,7 +144,7 @@ def cross_validate(
     folder: str,
     forests: Mapping[str, ForestSettings] = DEFAULT_FORESTS,
     folds: int = 5,
-    max_rows: int = MAX_FIT_ROWS,
+    max_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Compare uncalibrated forests on the same stratified folds. Writes ``<folder>/folds`` and ``<folder>/summary``."""
     spark = labelled.sparkSession

@@ -1,5 +1,6 @@
 """Applying any model to a table: lining up its inputs and deciding what stands in for gaps."""
 
+import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Protocol
@@ -41,6 +42,8 @@ class GapPolicy:
 MODEL_FILLS = GapPolicy()
 ZEROS = GapPolicy(missing=0, infinity=0)
 STRICT_ZEROS = GapPolicy(missing=0, require_columns=True)
+# No vocabulary has a text that was made up in this run.
+ZEROS_AND_UNSEEN = GapPolicy(missing=0, missing_category=uuid.uuid4().hex, require_columns=True)
 SENTINELS = GapPolicy(missing=-1, infinity=1e9)
 ANOMALY_FILLS = GapPolicy(missing=0, by_feature={"dst_port": -1}, require_columns=True)
 _BEFORE_MEDIANS = GapPolicy(0, {"srcip_int": -1, "dstip_int": -1}, missing_category="missing", require_columns=True)

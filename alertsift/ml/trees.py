@@ -7,16 +7,20 @@ else to ``left + 1``. A leaf is its own ``left``, and its ``value`` is the predi
 import math
 import sys
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from alertsift.ml.splits import SEED
+
 # Tasks receive these functions with their closures, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NODE = np.dtype([("feature", "<i2"), ("left", "<i4"), ("value", "<f8")])
+TREE_SCHEMA = "member int, tree int, nodes binary, decrease array<double>"
 
 # Leaf values are multiples of this, so their sums are exact and don't depend on the order in which tasks finish.
 LEAF_RESOLUTION = 2.0**-30
@@ -26,6 +30,33 @@ _ROWS_PER_PASS = 8192
 _STEPS_PER_CHECK = 8
 
 
+@dataclass(frozen=True)
+class ForestSettings:
+    """How trees are grown. Every split tries a square-root share of the features."""
+
+    trees: int = 300
+    max_depth: int = 30
+    min_leaf: int = 1
+    balanced: bool = False
+    """Draw the larger class down to the smaller for each tree, instead of weighting the classes."""
+    seed: int = SEED
+
+    def __post_init__(self):
+        if min(self.trees, self.max_depth, self.min_leaf) < 1:
+            raise ValueError("trees, depth and leaf size must be at least 1")
+
+    def resampling(self, class_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many rows of each class a tree's bootstrap draws from, and what each of them weighs."""
+        quotas = np.full(2, class_sizes.min()) if self.balanced and class_sizes.min() else class_sizes
+        return quotas, np.ones(2) if self.balanced else class_sizes.sum() / (2 * np.maximum(class_sizes, 1))
+
+
+def leaf_values(counts: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
+    """The weighted share of attacks in each leaf, or 0 if it is empty. ``counts`` is classes by leaves."""
+    noise, attacks = counts * class_weights[:, None]
+    return np.round(attacks / np.where(attacks > 0, noise + attacks, 1) / LEAF_RESOLUTION) * LEAF_RESOLUTION
+
+
 def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack([column.to_numpy() for column in columns])
 
@@ -182,8 +213,7 @@ class _GrowingTree:
     def with_leaf_values(self) -> np.ndarray:
         tree = self.tree[: self.size]
         leaves = np.flatnonzero(tree["left"] == np.arange(self.size))
-        noise, attacks = self.totals.take(leaves, axis=1) * self.class_weights[:, None]
-        tree["value"][leaves] = np.round(attacks / (noise + attacks) / LEAF_RESOLUTION) * LEAF_RESOLUTION
+        tree["value"][leaves] = leaf_values(self.totals.take(leaves, axis=1), self.class_weights)
         return tree
 
 
@@ -195,14 +225,16 @@ def grow_tree(
     max_depth: int,
     min_leaf: int,
     rng: np.random.Generator,
+    max_nodes: float = math.inf,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Grow a Gini tree on distinct vectors with class counts. Returns it and each feature's impurity decrease.
 
     A feature that can't split a node is *spent* for its whole subtree; a node stays open until it splits or has no
-    feature left. ``keys`` are the ``sort_keys`` of ``x``, which all trees of a task share.
+    feature left. ``keys`` are the ``sort_keys`` of ``x``, which all trees of a task share. Growth stops before a
+    level that could exceed ``max_nodes``.
     """
     growing = _GrowingTree(x, keys, counts, class_weights)
-    while growing.keep_open_nodes(max_depth, min_leaf):
+    while growing.keep_open_nodes(max_depth, min_leaf) and growing.size + 2 * len(growing.nodes) <= max_nodes:
         growing.advance(min_leaf, rng)
     return growing.with_leaf_values(), growing.decrease
 
