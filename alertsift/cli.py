@@ -8,12 +8,12 @@ from types import ModuleType, NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
 from alertsift import commands
-from alertsift.plans import features, ingest, monitoring, quality, scoring, streams, training, triage
+from alertsift.plans import features, history, ingest, monitoring, quality, scoring, streams, training, triage
 from alertsift.session import build_session
 from alertsift.sources.exports import write_csv
 from alertsift.sources.warehouse import Warehouse
 
-PLAN_MODULES = (ingest, features, scoring, streams, training, quality, triage, monitoring)
+PLAN_MODULES = (ingest, history, features, scoring, streams, training, quality, triage, monitoring)
 
 
 def public_functions(*modules: ModuleType) -> Iterator[Callable]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from alertsift.functions.buckets import CUTOFF_QUANTILES, INCREMENTAL, ONLINE, Ladder
 from alertsift.functions.times import TimeWindow
-from alertsift.jobs import features, ingest, registry, scoring, training
+from alertsift.jobs import features, feed_model, history, ingest, registry, scoring, training
 from alertsift.jobs.cycle import run_cycle
 from alertsift.jobs.dashboard import Page, refresh_dashboard
 from alertsift.jobs.snapshot import write_snapshot
@@ -17,19 +17,19 @@ from alertsift.jobs.views import register_views
 from alertsift.ml.forest import BALANCED, WEIGHTED
 from alertsift.ml.splits import SEED, TEST, feature_names, holdout_split
 from alertsift.ml.training_set import MAX_FIT_ROWS
-from alertsift.operators import evaluation, profiling
+from alertsift.operators import evaluation, profiling, triage
 from alertsift.operators.alerts import AlertFilter, to_alerts, with_labels
 from alertsift.operators.bursts import LEAKY_FEATURES
 from alertsift.operators.techniques import with_techniques
 from alertsift.sources import feeds
 from alertsift.sources.catalog import FORESTS, SCHEMAS, STORES, restrict
 from alertsift.sources.field_map import STANDARD_MAP, FieldMap
+from alertsift.sources.scratch import literal_rows
 from alertsift.sources.warehouse import Warehouse
 from alertsift.streaming import ingest as live_ingest
-from alertsift.streaming import rollups
 from alertsift.streaming import scoring as live_scoring
 from alertsift.streaming.dashboard import keep_dashboard
-from alertsift.streaming.outbox import watch_outbox
+from alertsift.streaming.rollups import ROLLUPS, keep_rollups
 from alertsift.streaming.runner import StreamOptions
 
 log = logging.getLogger(__name__)
@@ -50,10 +50,6 @@ def _stream_options(warehouse: Warehouse, name: str, every: str | None) -> Strea
     return StreamOptions(f"{warehouse.root}/_checkpoints/{name}", every)
 
 
-def _outbox(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/outbox"
-
-
 def load_alerts(warehouse: Warehouse, path: str, field_map: str | None = None, target: str = "alert_events") -> None:
     """Load JSON-lines alert files into the event table."""
     ingest.load_alert_lines(warehouse, feeds.read_feed_files(warehouse.spark, path), _field_map(field_map), target)
@@ -116,26 +112,40 @@ def train(
     publish: Publish = "brf",
     max_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
-    """Train, calibrate and evaluate both forests on a feature table, rescore all alerts and publish."""
+    """Train, calibrate and evaluate both forests on a feature table, rescore all alerts and publish.
+
+    Trees learn from a sample of so many rows at most, or from all rows if that is 0.
+    """
     forests = {
         "rf": replace(WEIGHTED, trees=trees, max_depth=rf_depth),
         "brf": replace(BALANCED, trees=trees, max_depth=brf_depth, min_leaf=brf_min_leaf),
     }
     calibration = {"rf": rf_calibration, "brf": brf_calibration}
     options = training.TrainingOptions(
-        forests, calibration, folds, drop, time_column, quantiles, _or_nothing(publish), max_rows
+        forests, calibration, folds, drop, time_column, quantiles, _or_nothing(publish), max_rows or None
     )
     rows = features.read_with_times(warehouse, table)
     return training.train_and_publish(warehouse, rows, warehouse.read("alert_labels"), options).metrics
 
 
+def train_wide(warehouse: Warehouse, trees: int = WEIGHTED.trees, folds: int = 5) -> DataFrame:
+    """Train a calibrated forest on all training rows of the wide feature table, texts included, and record it."""
+    feed_model.train_wide_model(warehouse, replace(WEIGHTED, trees=trees), folds)
+    return registry.recorded_models(warehouse)
+
+
+def score_feed(warehouse: Warehouse, path: str, field_map: str | None = None) -> DataFrame:
+    """Load feed files, and score their new alerts with the wide model."""
+    return feed_model.score_feed(warehouse, feeds.read_feed_files(warehouse.spark, path), _field_map(field_map)).rows
+
+
 def cross_validate(
     warehouse: Warehouse, out: str, trees: int = WEIGHTED.trees, folds: int = 5, max_rows: int = MAX_FIT_ROWS
 ) -> DataFrame:
     """Compare both forests by stratified cross-validation and write the results as CSV."""
     labelled = with_labels(warehouse.read(features.FEATURES), warehouse.read("alert_labels"))
     forests = {name: replace(settings, trees=trees) for name, settings in training.DEFAULT_FORESTS.items()}
-    return training.cross_validate(labelled, feature_names(labelled), out, forests, folds, max_rows)
+    return training.cross_validate(labelled, feature_names(labelled), out, forests, folds, max_rows or None)
 
 
 def evaluate(
@@ -168,7 +178,7 @@ def score_new(
     recorded_thresholds: bool = False,
 ) -> None:
     """Score the alerts that each forest has not scored yet, then publish."""
-    rows, ladder = warehouse.read(table), Ladder(*cutoffs)
+    rows, ladder = warehouse.table(table), Ladder(*cutoffs)
     scoring.score_new(warehouse, rows, FORESTS, ladder, batch_size, _or_nothing(publish), recorded_thresholds)
 
 
@@ -242,6 +252,25 @@ def dashboard(
     return getattr(board, panel)
 
 
+def window(
+    warehouse: Warehouse, since: str | None = None, until: str | None = None, model: str = "published"
+) -> DataFrame:
+    """List the alerts of a time window with their scores and verdicts."""
+    return history.alerts_during(warehouse, TimeWindow(since, until), model)
+
+
+def look_up(warehouse: Warehouse, ids: Sequence[str], model: str = "published") -> DataFrame:
+    """List the alerts with these ids, however old, with their scores and verdicts."""
+    return history.alerts_with_ids(warehouse, literal_rows(warehouse.spark, zip(ids), "id string"), model)
+
+
+def largest_cases(
+    warehouse: Warehouse, since: str | None = None, until: str | None = None, model: str = "published", limit: int = 100
+) -> DataFrame:
+    """Group the stored alerts of a period into cases under any model's scores, and list the largest."""
+    return triage.largest_cases(triage.cases(history.scored_alerts(warehouse, model, TimeWindow(since, until))), limit)
+
+
 def show(warehouse: Warehouse, table: str, where: str | None = None, limit: int | None = None) -> DataFrame:
     """Show or export a stored table."""
     readers = {"alerts": ingest.read_alerts, "quarantine": ingest.read_quarantine}
@@ -259,6 +288,11 @@ def snapshot(warehouse: Warehouse, out: str, buckets: int = 256) -> None:
     write_snapshot(warehouse, out, buckets)
 
 
+def organize(warehouse: Warehouse, buckets: int | None = None) -> None:
+    """Lay out the initial history for quick time windows and id lookups; with buckets, also for joins by id."""
+    history.organize(warehouse, buckets)
+
+
 def compact(warehouse: Warehouse, table: str) -> None:
     """Rewrite a table that many small writes have fragmented, and list the folders that it no longer needs."""
     stored = warehouse.table(table)
@@ -286,7 +320,7 @@ def watch_feed(
 ) -> None:
     """Load feed files as they arrive; with a model also score them, or with a lateness limit remember ids that long.
 
-    Scoring into the published store also keeps the case table current and feeds the rollups.
+    Scoring into the published store also keeps the case table current.
     """
     if model and lateness:
         raise ValueError("choose either a model or a lateness limit")
@@ -296,7 +330,7 @@ def watch_feed(
         query = live_ingest.load_alerts_with_bounded_memory(warehouse, lines, options, lateness, mapping)
     elif model and store == "published":
         loaded = registry.require_model(warehouse, model)
-        query = keep_dashboard(warehouse, loaded, lines, options, mapping, outbox=_outbox(warehouse))
+        query = keep_dashboard(warehouse, loaded, lines, options, mapping)
     elif model:
         loaded = registry.require_model(warehouse, model)
         query = live_ingest.load_and_score_alerts(warehouse, loaded, lines, options, mapping, store)
@@ -335,18 +369,18 @@ def watch_staging(
     live_scoring.fill_staging_scores(target, loaded, staged, options, Ladder(*cutoffs)).awaitTermination()
 
 
-def watch_rollup(
+def watch_rollups(
     warehouse: Warehouse,
-    rollup: Literal["bursts", "trend", "cases"],
+    rollups: Sequence[str] = ROLLUPS,
+    folder: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> None:
-    """Keep a table of running aggregates current over all stored alerts, as watch-feed scores and hands them on."""
-    scored = watch_outbox(warehouse.spark, _outbox(warehouse), files_per_batch)
-    options = _stream_options(warehouse, rollup, every)
-    if rollup == "bursts":
-        query = rollups.keep_burst_counts(warehouse, scored, options)
-    else:
-        keep = rollups.keep_cases if rollup == "cases" else rollups.keep_score_trend
-        query = keep(warehouse, to_alerts(scored, "risk_score"), options)
-    query.awaitTermination()
+    """Keep the live cases, trend and burst counts true to all stored alerts and to the current published scores.
+
+    With a folder, the events that arrive in it as Parquet files are stored first. Otherwise other jobs load the alerts.
+    """
+    spark, name = warehouse.spark, "-".join(["rollups", *sorted(rollups), "fed" if folder else "following"])
+    arriving = feeds.watch_parquet(spark, folder, SCHEMAS["alert_events"], files_per_batch) if folder else None
+    options = _stream_options(warehouse, name, every)
+    keep_rollups(warehouse, warehouse.scores("published"), arriving, options, rollups).awaitTermination()

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from alertsift.functions.text import double
 from alertsift.functions.times import TimeWindow
-from alertsift.jobs.summaries import BUCKET_COUNTS, HOURLY_TOTALS, update_hourly_totals
+from alertsift.jobs.summaries import BUCKET_COUNTS, hourly_totals, update_hourly_totals
 from alertsift.operators import trends, triage
 from alertsift.operators.alerts import AlertFilter, to_alerts, with_each_score, with_labels
 from alertsift.operators.evaluation import OPERATING_THRESHOLD, threshold_metrics
-from alertsift.operators.groups import one_row_each, union_all
+from alertsift.operators.groups import one_row_each, stack, union_all
 from alertsift.operators.keyed import BatchIds
+from alertsift.operators.periods import during
 from alertsift.session import side_by_side
 from alertsift.sources.catalog import SCORE_COLUMNS, SHOWN_STORES, STORES
 from alertsift.sources.scratch import cut_lineage
-from alertsift.sources.warehouse import Warehouse
+from alertsift.sources.warehouse import Warehouse, Written
 
 
 @dataclass(frozen=True)
@@ -44,11 +45,15 @@ class Page:
         return self.size * (self.number - 1)
 
 
-def scored_window(warehouse: Warehouse, window: TimeWindow, models: Sequence[str]) -> DataFrame:
-    """One row per ``model`` and alert of the window that its store has a row for, joined once for all panels."""
+def _check_shown(models: Sequence[str]) -> None:
     if unknown := [name for name in models if name not in SHOWN_STORES]:
         raise ValueError(f"unknown models: {', '.join(unknown)}; choose from {', '.join(SHOWN_STORES)}")
-    in_window = to_alerts(warehouse.read("alert_events")).where(window.holds())
+
+
+def scored_window(warehouse: Warehouse, window: TimeWindow, models: Sequence[str]) -> DataFrame:
+    """One row per ``model`` and alert of the window that its store has a row for, joined once for all panels."""
+    _check_shown(models)
+    in_window = to_alerts(warehouse.table("alert_events").read(during(window)))
     ids = BatchIds.of(in_window)
     nearby = {name: warehouse.scores(name).read(ids.narrowed) for name in models}
     return cut_lineage(with_each_score(in_window, nearby, SCORE_COLUMNS[1:]))
@@ -75,21 +80,28 @@ def refresh_dashboard(
     page: Page = Page(),
 ) -> Dashboard:
     """Store the window's ``panels`` and derive the summary tiles, for all models together."""
-    recent = scored_window(warehouse, window, models)
-    writes = (
-        partial(warehouse.table(f"dashboard_{name}", ["model"]).replace, rows)
-        for name, rows in panels(recent, panel_filter, page).items()
-    )
-    totals = partial(update_hourly_totals, warehouse, models)
-    _, ids, *written = side_by_side(warehouse.spark, totals, lambda: BatchIds.of(recent), *writes)
+    _check_shown(models)
+
+    def store_panels() -> tuple[DataFrame, BatchIds, list[Written]]:
+        scored = scored_window(warehouse, window, models)
+        writes = (
+            partial(warehouse.table(f"dashboard_{name}", ["model"]).replace, rows)
+            for name, rows in panels(scored, panel_filter, page).items()
+        )
+        measured, *stored = side_by_side(warehouse.spark, lambda: BatchIds.of(scored), *writes)
+        return scored, measured, stored
+
+    updates = (partial(update_hourly_totals, warehouse, model) for model in models)
+    recent, ids, written = side_by_side(warehouse.spark, store_panels, *updates)[0]
     queue, cases, sources, trend = (panel.rows for panel in written)
+    totals = stack({model: hourly_totals(model).table(warehouse).read() for model in models})
 
     labelled = with_labels(recent, warehouse.table("alert_labels").read(ids.narrowed))
     quality = threshold_metrics(labelled, models, threshold)
     tiles = union_all(
         [
-            warehouse.read(HOURLY_TOTALS).groupBy("model").agg(
-                F.expr("sum(total) AS total"),
+            totals.groupBy("model").agg(
+                F.expr("sum(n) AS total"),
                 F.expr("round(try_divide(sum(score_sum), sum(n_scores)), 4) AS avg_score"),
                 *(F.expr(f"sum({name}) AS {name}") for name in BUCKET_COUNTS),
             ),

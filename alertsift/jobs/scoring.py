@@ -68,17 +68,27 @@ def merge_staged_scores(warehouse: Warehouse, staging: DataFrame, scored_at: str
     return warehouse.scores("published").upsert(batch)
 
 
-def score_arrivals(source: Table, store: Table, score: Callable[[DataFrame], DataFrame]) -> None:
-    """Append the ``score`` records of the rows that ``source`` gained since the last call and the store still lacks."""
+def score_arrivals(
+    source: Table, store: Table, score: Callable[[DataFrame], DataFrame], limit: int | None = None
+) -> Written:
+    """Append the ``score`` records of the rows that ``source`` gained since the last call and the store still lacks.
+
+    With a ``limit``, only so many of the least ids are scored, and the others wait for the next call.
+    """
     new = source.changes(since := store.mark(source.name))
-    if new.stamp != since:
-        written = store.append(score(store.lacking(new.rows)), marks={source.name: new.stamp})
-        log.info("%s: %d alerts scored", store.name, written.count)
+    if new.stamp == since:
+        return Written(store.read().select(*SCORE_COLUMNS).limit(0), 0)
+    due, marks = store.lacking(new.rows), {source.name: new.stamp}
+    if limit and due.count() > limit:
+        due, marks = top_k(due, ["id"], limit), None
+    written = store.append(score(due), marks=marks)
+    log.info("%s: %d alerts scored", store.name, written.count)
+    return written
 
 
 def score_new(
     warehouse: Warehouse,
-    features: DataFrame,
+    features: Table,
     names: Sequence[str] = FORESTS,
     ladder: Ladder = INCREMENTAL,
     batch_size: int | None = None,
@@ -87,39 +97,24 @@ def score_new(
 ) -> dict[str, Written]:
     """Per model, score the alerts that its store has no row for, at most ``batch_size`` if given. Then publish.
 
+    Only a store's first run compares it with the whole feature table. Later runs look at the rows written since.
     Medium starts no lower than the model's own threshold or, with ``recorded_thresholds``, than the one last recorded
     in the metrics table. Without such a threshold the ladder holds as it is.
     """
     check_publishable(publish_model)
     models = available_models(warehouse, names)
-    added = {}
-    if models:
-        backlog = _backlog(warehouse, features, list(models))
-
-        def add_scores(name: str) -> Written:
-            due = backlog.where(f"`_done_{name}` IS NULL")
-            due = top_k(due, ["id"], batch_size) if batch_size else due
-            threshold = latest_threshold(warehouse, name, None) if recorded_thresholds else models[name].threshold
-            cutoffs = ladder.raised_to(threshold)
-            written = warehouse.scores(name).append(batch_scores(due, models[name], cutoffs))
-            log.info("%s: %d alerts scored with %s", name, written.count, cutoffs)
-            return written
-
-        added = dict(zip(models, side_by_side(warehouse.spark, *(partial(add_scores, name) for name in models))))
+
+    def add_scores(name: str) -> Written:
+        threshold = latest_threshold(warehouse, name, None) if recorded_thresholds else models[name].threshold
+        score = partial(batch_scores, model=models[name], ladder=ladder.raised_to(threshold))
+        return score_arrivals(features, warehouse.scores(name), score, batch_size)
+
+    added = dict(zip(models, side_by_side(warehouse.spark, *(partial(add_scores, name) for name in models))))
     if publish_model and warehouse.scores(publish_model).exists():
         publish(warehouse, publish_model, backup=False)
     return added
 
 
-def _backlog(warehouse: Warehouse, features: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows that any of the stores lacks, computed once for all of them."""
-    for name in names:
-        features = features.join(
-            warehouse.scores(name).read().selectExpr("id", f"true AS `_done_{name}`"), "id", "left"
-        )
-    return cut_lineage(features.where(" OR ".join(f"`_done_{name}` IS NULL" for name in names)))
-
-
 def replace_scores(
     warehouse: Warehouse, scored: Mapping[str, DataFrame], quantiles: Sequence[float] = CUTOFF_QUANTILES
 ) -> dict[str, Ladder]:

@@ -1,65 +1,199 @@
-"""Stored aggregates of the scored alerts, brought up to date one period of time at a time."""
+"""Stored aggregates of the scored alerts that stay true to the current scores, at the cost of what changed.
+
+Alerts and scores are two growing inputs, and either half of a pair may come first, by any margin. Each update joins the
+new rows of both sides with the stored rows of the other. The tables are thus the join's state, and nothing stays in
+memory or ever expires. A new pair is added to its group's stored figures. A score that may have replaced another can't
+be, since a maximum can't be undone: the rows of its period are retracted, and its alerts are reloaded and counted anew.
+"""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertsift.functions.buckets import BUCKETS
-from alertsift.operators.alerts import to_alerts, with_each_score, with_scores
+from alertsift.functions.times import time_label
+from alertsift.operators.alerts import to_alerts, with_scores
 from alertsift.operators.groups import union_all
-from alertsift.operators.keyed import BatchIds
+from alertsift.operators.keyed import BatchIds, pending
 from alertsift.operators.periods import HOUR, MINUTE, TouchedPeriods
+from alertsift.operators.trends import score_trend
 from alertsift.operators.triage import CASE_KEY, cases
-from alertsift.sources.warehouse import Table, Warehouse, Written
+from alertsift.session import side_by_side
+from alertsift.sources.layout import Layout
+from alertsift.sources.scratch import cut_lineage
+from alertsift.sources.warehouse import Marks, Narrowing, Table, Warehouse, Written
 
 log = logging.getLogger(__name__)
 
-CASES = "cases"
-HOURLY_TOTALS = "hourly_totals"
 BUCKET_COUNTS = {f"n_{name.lower()}": f"count_if(risk_bucket = '{name}')" for name in BUCKETS}
+_SCORE_SUMS = {"n_scores": "count(risk_score)", "score_sum": "sum(risk_score)"}
+_HOURLY_SUMS = {"n": "count(*)", **_SCORE_SUMS, **BUCKET_COUNTS}
+
+
+@dataclass(frozen=True)
+class Summary:
+    """A table with one row per ``key``, whose first column labels the group's ``period`` of time.
+
+    ``grouped`` makes its rows from scored alerts, with their count as ``n``. ``merges`` has, for each of its other
+    columns, the SQL aggregate that combines several such rows of one group.
+    """
+
+    name: str
+    key: Sequence[str]
+    grouped: Callable[[DataFrame], DataFrame]
+    merges: Mapping[str, str]
+    period: str = MINUTE
+    label: str = time_label("ts", "minute")
+    grows_with_alerts: bool = False
+    """Such a table is partitioned by day. One with a row per period stays small enough to be merely sorted."""
+
+    def table(self, warehouse: Warehouse) -> Table:
+        layout = Layout.by_period(self.key[0]) if self.grows_with_alerts else Layout(self.key[0])
+        return warehouse.table(self.name, self.key, layout=layout)
+
+
+def _named(aggregates: Mapping[str, str]) -> list[str]:
+    return [f"{sql} AS {name}" for name, sql in aggregates.items()]
+
+
+def summed(*names: str) -> dict[str, str]:
+    return {name: f"sum({name})" for name in names}
+
+
+LIVE_CASES = Summary(
+    "live_cases",
+    CASE_KEY,
+    cases,
+    {
+        "n": "sum(n)",
+        "max_score": "max(max_score)",
+        "bucket": f"min_by(bucket, array_position(array{BUCKETS}, bucket))",
+        "last_seen": "max(last_seen)",
+    },
+    grows_with_alerts=True,
+)
+# ``n_new`` counts the alerts that came from feeds, not from the initial history.
+CASES = replace(
+    LIVE_CASES,
+    name="cases",
+    grouped=partial(cases, also=["count_if(is_new) AS n_new"]),
+    merges={**LIVE_CASES.merges, **summed("n_new")},
+)
+LIVE_TREND = Summary(
+    "live_score_trend",
+    ["time_bucket"],
+    partial(score_trend, unit="minute", also=_named(_SCORE_SUMS)),
+    {
+        "avg_score": "round(try_divide(sum(score_sum), sum(n_scores)), 4)",
+        "max_score": "max(max_score)",
+        **summed("n", *_SCORE_SUMS),
+    },
+)
+
+
+def hourly_totals(model: str) -> Summary:
+    """A model's counts and score sums per hour, so that its all-time figures need no join of the history."""
+
+    def grouped(scored: DataFrame) -> DataFrame:
+        return scored.groupBy(F.expr(f"{HOUR} AS hour_key")).agg(*map(F.expr, _named(_HOURLY_SUMS)))
+
+    return Summary(f"hourly_totals_{model}", ["hour_key"], grouped, summed(*_HOURLY_SUMS), HOUR, HOUR)
 
 
 def update_cases(warehouse: Warehouse, store: Table) -> Written:
-    """Keep the cases under one store. ``n_new`` counts the alerts that came from feeds, not the initial history."""
-
-    def grouped(events: DataFrame, scores: DataFrame) -> DataFrame:
-        return cases(with_scores(to_alerts(events, "is_new"), scores), also=["count_if(is_new) AS n_new"])
-
-    return _regroup(warehouse.table(CASES, CASE_KEY), warehouse.table("alert_events"), [store], MINUTE, grouped)
-
-
-def update_hourly_totals(warehouse: Warehouse, models: Sequence[str]) -> Written:
-    """Keep each model's counts and score sums per hour, so that all-time figures need no join of the history."""
-    sums = {"total": "count(*)", "n_scores": "count(risk_score)", "score_sum": "sum(risk_score)", **BUCKET_COUNTS}
-
-    def grouped(events: DataFrame, *scores: DataFrame) -> DataFrame:
-        hours = events.selectExpr("id", f"{HOUR} AS hour_key")
-        scored = with_each_score(hours, dict(zip(models, scores)), ["risk_score", "risk_bucket"])
-        return scored.groupBy("model", "hour_key").agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
-
-    table, stores = warehouse.table(HOURLY_TOTALS, ["model", "hour_key"]), [warehouse.scores(name) for name in models]
-    return _regroup(table, warehouse.table("alert_events"), stores, HOUR, grouped)
-
-
-def _regroup(table: Table, events: Table, stores: Sequence[Table], period: str, grouped: Callable) -> Written:
-    """Aggregate again the periods whose alerts or scores changed; all of them if a source is new or was replaced."""
-    names, reached = [source.name for source in (events, *stores)], table.mark("reached") or {}
-    reached = reached if reached.keys() == set(names) else {}
-    changes = [source.changes(reached.get(source.name)) for source in (events, *stores)]
-    marks = {"reached": {name: change.stamp for name, change in zip(names, changes)}}
-    if marks["reached"] == reached:
-        return Written(table.read().limit(0), 0)
-
-    alerts = events.read_flagged("is_new")
-    if any(change.is_whole for change in changes):
-        written = table.replace(grouped(alerts, *(store.read() for store in stores)), marks)
-    else:
-        loaded, *scored = (change.rows for change in changes)
-        rescored = BatchIds.of(union_all(scored)).narrowed(alerts)
-        affected = TouchedPeriods.of(loaded.select("ts").union(rescored.select("ts")), period).alerts_in(alerts)
-        ids = BatchIds.of(affected)
-        written = table.upsert(grouped(affected, *(store.read(ids.narrowed) for store in stores)), marks)
-    log.info("%s: %d rows written", table.name, written.count)
-    return written
+    """Keep the ``CASES`` under one store."""
+    return update_summaries(warehouse, store, [CASES])[0]
+
+
+def update_hourly_totals(warehouse: Warehouse, model: str) -> Written:
+    return update_summaries(warehouse, warehouse.scores(model), [hourly_totals(model)])[0]
+
+
+def update_summaries(warehouse: Warehouse, store: Table, summaries: Sequence[Summary]) -> list[Written]:
+    """Bring summaries up to date with the event table and a score store, and return what each of them wrote.
+
+    Each commits with its rows how far it has read both inputs, so a stop anywhere loses and repeats nothing. A summary
+    is rebuilt if it is new, follows another store than before, or an input was replaced.
+    """
+    events, store = warehouse.table("alert_events").pinned(), store.pinned()
+    reached = {source.name: source.stamp() for source in (events, store)}
+    changes_after = cache(partial(_ScoredChanges.of, events, store, is_shared=len(summaries) > 1))
+
+    def update(summary: Summary, changes: _ScoredChanges | None) -> Written:
+        table, marks = summary.table(warehouse), {"reached": reached}
+        if changes is None:
+            return Written(table.read().limit(0), 0)
+        groups = summary.grouped(changes.scored)
+        if changes.is_whole:
+            written = table.replace(groups, marks)
+        else:
+            retracted = None if changes.rescored is None else changes.rescored.selectExpr(summary.label)
+            written = add_to_groups(table, summary.key, groups, summary.merges, marks, retracted)
+        log.info("%s: %d rows written", table.name, written.count)
+        return written
+
+    updates = []
+    for summary in summaries:
+        before = summary.table(warehouse).mark("reached") or {}
+        seen = (before.get(source.name) for source in (events, store))
+        updates.append(partial(update, summary, None if before == reached else changes_after(*seen, summary.period)))
+    return side_by_side(warehouse.spark, *updates)
+
+
+@dataclass(frozen=True)
+class _ScoredChanges:
+    """The ``scored`` alerts to count. They include all alerts of the periods in which any alert was ``rescored``."""
+
+    scored: DataFrame
+    is_whole: bool = False
+    rescored: DataFrame | None = None
+
+    @classmethod
+    def of(
+        cls, events: Table, store: Table, events_seen: int | None, scores_seen: int | None, period: str, is_shared: bool
+    ) -> "_ScoredChanges":
+        def alerts(narrow: Narrowing | None = None) -> DataFrame:
+            return to_alerts(events.read_flagged("is_new", narrow), "is_new")
+
+        loaded, written = events.changes(events_seen), store.changes(scores_seen)
+        if loaded.is_whole or written.is_whole or loaded.may_revise:
+            scored = with_scores(alerts(), store.read())
+            return cls(cut_lineage(scored) if is_shared else scored, is_whole=True)
+
+        due, rescored = to_alerts(loaded.rows, "true AS is_new"), None
+        if written.stamp != scores_seen:
+            earlier = pending(alerts(BatchIds.of(written.rows).matching), due)
+            if written.may_revise:
+                rescored = cut_lineage(earlier.select("ts"))
+                earlier = pending(alerts(TouchedPeriods.of(rescored, period).rows_in), due)
+            due = cut_lineage(due.union(earlier))
+        scored = with_scores(due, store.read(BatchIds.of(due).narrowed))
+        return cls(cut_lineage(scored) if is_shared else scored, rescored=rescored)
+
+
+def add_to_groups(
+    table: Table,
+    key: Sequence[str],
+    gains: DataFrame,
+    merges: Mapping[str, str],
+    marks: Marks,
+    retracted: DataFrame | None = None,
+) -> Written:
+    """Merge rows into the stored ones of their keys, reading only the periods that the first key column names.
+
+    The stored rows of the ``retracted`` periods count for nothing, and a group whose ``n`` ends up 0 is removed.
+    """
+    label, gains = key[0], cut_lineage(gains)
+    periods = gains.select(label) if retracted is None else gains.select(label).union(retracted)
+    stored = table.read(TouchedPeriods.of(periods, label, label).rows_in)
+    if retracted is not None:
+        void = retracted.toDF("_void").distinct().selectExpr("*", "true AS _changed")
+        emptied = (f"if(_changed, {0 if name == 'n' else 'NULL'}, {name}) AS {name}" for name in merges)
+        stored = stored.join(void, F.expr(f"{label} <=> _void"), "left").selectExpr(*key, *emptied, "_changed")
+    parts = union_all([gains.selectExpr("*", "true AS _changed"), stored])
+    merged = parts.groupBy(*key).agg(*map(F.expr, _named({**merges, "_changed": "any(_changed)"})))
+    return table.upsert(merged.where("_changed").select(gains.columns), marks, removing="n = 0")

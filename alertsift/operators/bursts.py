@@ -3,6 +3,8 @@
 An alert's counts cover its whole hour, later alerts included, so they are final only once no more arrive for it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,10 +97,11 @@ def burst_features(events: DataFrame) -> DataFrame:
     return with_burst_features(events.selectExpr("id", "ts", "srcip", "dstip", "dstport")).select("id", *BURST_FEATURES)
 
 
-def alert_features(events: DataFrame) -> DataFrame:
-    """``id``, ``ts``, and all rule and burst features, without a join between the two sets."""
-    counted = with_burst_features(rule_features(events, "ts", "srcip", "dstip", "dstport"))
-    return counted.selectExpr("id", "ts", *RULE_FEATURES, *BURST_FEATURES)
+def alert_features(events: DataFrame, also: Mapping[str, str] | None = None) -> DataFrame:
+    """``id``, ``ts``, all rule and burst features and the named SQL in ``also``, without a join between these sets."""
+    more = [f"{sql} AS {name}" for name, sql in (also or {}).items()]
+    counted = with_burst_features(rule_features(events, "ts", "srcip", "dstip", "dstport", *more))
+    return counted.selectExpr("id", "ts", *RULE_FEATURES, *BURST_FEATURES, *(also or ()))
 
 
 def port_spread(events: DataFrame) -> DataFrame:

@@ -93,6 +93,18 @@ def service_features(events: DataFrame) -> DataFrame:
     )
 
 
+def service_details() -> dict[str, str]:
+    """SQL, for ``rule_features`` to add, of the ``service_features`` that it has no version of."""
+    return {
+        "rule_description": "rule_description",
+        "source_ip": "srcip",
+        "destination_ip": "dstip",
+        "src_port": leading_integer("srcport"),
+        **{name: name for name in ("proto", "agent_id", "agent_name", "decoder_name")},
+        **{name: flag(_mentions(*words)) for name, words in SERVICE_WORDS.items() if name not in RULE_FEATURES},
+    }
+
+
 def with_online_features(alerts: DataFrame) -> DataFrame:
     """Add what the live scorer can derive from the six triage columns."""
     derived = (f"{flag(_mentions('nmap'))} AS is_nmap", f"int(right({time_label('ts', 'hour')}, 2)) AS hour")

@@ -2,11 +2,20 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alertsift.functions.text import quoted
 from alertsift.operators import skew
+from alertsift.operators.groups import union_all
+
+# A scan is told so many of a batch's ids by name, and so many ranges around them. No result depends on these.
+LISTED_IDS = 1_000
+_MOST_RANGES = 12
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -19,6 +28,11 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return _pick(rows, key, order, F.max_by)
 
 
+def one_per_id(batch: DataFrame) -> DataFrame:
+    """A sender may repeat an id within a batch; choosing by content makes a replay choose the same row."""
+    return first_per_key(batch, ["id"], "xxhash64(*)")
+
+
 def _pick(rows: DataFrame, key: Sequence[str], order: str, choose: Callable[[Column, Column], Column]) -> DataFrame:
     others = ", ".join(f"`{name}`" for name in rows.columns if name not in key)
     picked = rows.groupBy(*key).agg(choose(F.expr(f"struct({others})"), F.expr(order)).alias("_row"))
@@ -48,11 +62,31 @@ class BatchIds:
     def narrowed(self, stored: DataFrame) -> DataFrame:
         """A subset of the stored rows that includes all those with an id in the batch.
 
-        The batch's id range lets Parquet skip old row groups. A small batch is also broadcast against the rest, so
-        that the history is not shuffled.
+        For a batch that is small enough to broadcast, these are exactly its rows, and the history is not shuffled.
         """
-        nearby = stored.where(F.col("id").between(self.least, self.greatest))
-        return nearby.join(F.broadcast(self.ids), "id", "left_semi") if skew.fits_broadcast(self.size) else nearby
+        if not skew.fits_broadcast(self.size):
+            return stored.where(F.col("id").between(self.least, self.greatest))
+        return union_all(map(stored.where, self._conditions)).join(F.broadcast(self.ids), "id", "left_semi")
+
+    def matching(self, stored: DataFrame) -> DataFrame:
+        """Exactly the stored rows with an id in the batch."""
+        nearby = self.narrowed(stored)
+        return nearby if skew.fits_broadcast(self.size) else nearby.join(self.ids, "id", "left_semi")
+
+    @cached_property
+    def _conditions(self) -> list[str]:
+        """Filters for one or two scans that find the batch's rows and let Parquet skip nearly all others.
+
+        Ids begin with their time, so resent old ones sort first. The first are therefore asked for by name, which the
+        Bloom filters answer, and only the bulk after them as a range. Parquet can't use both means for one filter.
+        """
+        first = self.ids.where("id IS NOT NULL").distinct().orderBy("id").limit(LISTED_IDS)
+        listed = [key for (key,) in first.collect()]
+        if not listed:
+            return ["false"]
+        by_name = f"({_ranges_around(listed)}) AND id IN ({', '.join(map(quoted, listed))})"
+        bulk = f"id > {quoted(listed[-1])} AND id <= {quoted(self.greatest)}"
+        return [by_name] if listed[-1] == self.greatest else [by_name, bulk]
 
     def candidates_in(self, stored: DataFrame) -> DataFrame:
         """The ``narrowed`` ids. Stored ids are unique, so for a small batch they are no larger than it."""
@@ -60,10 +94,17 @@ class BatchIds:
         return F.broadcast(ids) if skew.fits_broadcast(self.size) else ids
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
-    """Insert-or-replace. Nothing of a replaced row survives, and null is a key value like any other."""
+def _ranges_around(ids: Sequence[str]) -> str:
+    """A few ranges that hold all of the sorted ids, cut where two neighbours have the least in common."""
+    gaps = sorted(range(1, len(ids)), key=lambda at: len(commonprefix(ids[at - 1 : at + 1])))
+    cuts = [0, *sorted(gaps[: _MOST_RANGES - 1]), len(ids)]
+    return " OR ".join(f"(id >= {quoted(ids[at])} AND id <= {quoted(ids[end - 1])})" for at, end in pairwise(cuts))
+
+
+def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str] = ("id",), null_keys: bool = True) -> DataFrame:
+    """Insert-or-replace. Nothing of a replaced row survives. With ``null_keys``, null is a key value like any other."""
     batch_keys = batch.selectExpr(*(f"`{name}` AS `_new_{name}`" for name in key))
-    same_key = F.expr(" AND ".join(f"`{name}` <=> `_new_{name}`" for name in key))
+    same_key = F.expr(" AND ".join(f"`{name}` {'<=>' if null_keys else '='} `_new_{name}`" for name in key))
     return target.join(batch_keys, same_key, "left_anti").unionByName(batch, allowMissingColumns=True)
 
 

@@ -4,7 +4,8 @@
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,6 +53,15 @@ def with_running_sums(rows: DataFrame, order: Order, sums: Mapping[str, str], by
     )
 
 
+def ascending_parts(rows: DataFrame, column: str, parts: int) -> Iterator[DataFrame]:
+    """All rows in at most so many ranges of a number column that is never null, of about equal size."""
+    shares = [number / parts for number in range(1, parts)]
+    cuts = rows.agg(F.percentile_approx(column, shares, 100)).first()[0] if shares else None
+    for low, high in pairwise([None, *sorted(set(cuts or [])), None]):
+        part = rows if low is None else rows.where(F.col(column) > low)
+        yield part if high is None else part.where(F.col(column) <= high)
+
+
 def _names(rows: DataFrame) -> list[str]:
     return [f"`{name}`" for name in rows.columns]
 

@@ -24,12 +24,13 @@ def alert_volume(alerts: DataFrame, units: Sequence[str] = GRANULARITIES) -> Dat
     return partial.groupBy("granularity", "time_bucket").agg(F.expr("sum(n) AS n"))
 
 
-def score_trend(scored: DataFrame, unit: str = "hour", by: Sequence[str] = ()) -> DataFrame:
-    """Mean and peak score and the alert count per ``time_bucket``. Works on streams as well."""
+def score_trend(scored: DataFrame, unit: str = "hour", by: Sequence[str] = (), also: Sequence[str] = ()) -> DataFrame:
+    """Mean and peak score and the alert count per ``time_bucket``, and the SQL aggregates in ``also``."""
     return scored.groupBy(*by, F.expr(f"{time_label('ts', unit)} AS time_bucket")).agg(
         F.expr("round(avg(risk_score), 4) AS avg_score"),
         F.expr("round(max(risk_score), 4) AS max_score"),
         F.expr("count(*) AS n"),
+        *map(F.expr, also),
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alertsift.plans import scoring, triage
+from alertsift.plans import history, scoring, triage
 
 INVESTIGATION = {"since": "2025-03-03T00:00:00", "until": "2025-03-12T12:00:00"}
 
@@ -32,3 +32,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_staged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merge of the staged scores under a fixed run time, which makes it repeatable."""
     return scoring.upsert_staged_scores(spark, data_dir, scored_at="2025-03-17T00:00:00Z")
+
+
+def load_and_query_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour and the week up to four o'clock on the first morning of the feed, and the alerts of the inbox."""
+    return history.load_and_query_history(spark, data_dir, until="2025-03-15T04:00:00")

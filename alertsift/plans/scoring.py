@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from alertsift.functions import buckets
 from alertsift.functions.text import double
 from alertsift.jobs import scoring
+from alertsift.jobs.features import FEATURES, refresh_features
 from alertsift.jobs.training import evaluate_stored_scores
 from alertsift.ml.deployed import load_deployed
 from alertsift.operators import quantiles, score_reports, triage
@@ -26,14 +27,17 @@ def upsert_staged_scores(spark: SparkSession, data_dir: str, scored_at: str | No
 
 def score_new_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each forest's backlog, publish the balanced forest, and return the new scores."""
-    return _stacked(spark, scoring.score_new(Warehouse.fresh(spark, data_dir), inputs.forest_features(spark, data_dir)))
+    warehouse = Warehouse.fresh(spark, data_dir)
+    refresh_features(warehouse)
+    return _stacked(spark, scoring.score_new(warehouse, warehouse.table(FEATURES)))
 
 
 def evaluate_then_score_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record each forest's best threshold on the verdicts, bucket its backlog by it, and return the new scores."""
     warehouse = Warehouse.fresh(spark, data_dir)
     recorded = evaluate_stored_scores(warehouse).selectExpr("model", "best_thr AS recorded_thr")
-    added = scoring.score_new(warehouse, inputs.forest_features(spark, data_dir), recorded_thresholds=True)
+    refresh_features(warehouse)
+    added = scoring.score_new(warehouse, warehouse.table(FEATURES), recorded_thresholds=True)
     medium = f"greatest({double(buckets.INCREMENTAL.medium)}, recorded_thr) AS medium_cutoff"
     scored = _stacked(spark, added).join(F.broadcast(recorded), "model")
     return scored.selectExpr("model", "id", "risk_score", "risk_bucket", "recorded_thr", medium, "scored_at")

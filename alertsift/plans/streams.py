@@ -3,20 +3,26 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from alertsift.jobs.summaries import CASES
+from alertsift.jobs.burst_counts import BURST_COUNTS
+from alertsift.jobs.scoring import merge_staged_scores, publish
+from alertsift.jobs.summaries import CASES, LIVE_CASES, LIVE_TREND
 from alertsift.ml.deployed import DeployedForest, load_deployed
 from alertsift.operators.alerts import to_alerts, with_scores
+from alertsift.operators.groups import stack
 from alertsift.operators.skew import spread
+from alertsift.operators.triage import CASE_KEY
 from alertsift.plans import inputs
-from alertsift.sources.catalog import SCHEMAS, read_table
+from alertsift.sources.catalog import SCHEMAS, SCORE_COLUMNS, read_table
 from alertsift.sources.feeds import watch_table
-from alertsift.sources.scratch import temporary_folder
 from alertsift.sources.warehouse import Warehouse
-from alertsift.streaming import ingest, rollups, scoring
+from alertsift.streaming import ingest, scoring
 from alertsift.streaming.dashboard import keep_dashboard
-from alertsift.streaming.outbox import hand_over_arriving, watch_outbox
-from alertsift.streaming.runner import Job, drain, replay_in_order
+from alertsift.streaming.rollups import ROLLUP_COLUMNS, keep_rollups
+from alertsift.streaming.runner import drain, feeding, replay_in_order
+
+_TREND_COLUMNS = ("time_bucket", "avg_score", "max_score", "n")
 
 
 def _online_model(spark: SparkSession, data_dir: str) -> DeployedForest:
@@ -27,12 +33,12 @@ def _arriving_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_alerts(watch_table(spark, data_dir, "alert_events"))
 
 
-def _roll_up_scored_alerts(warehouse: Warehouse, data_dir: str, rollup: Job) -> None:
-    spark = warehouse.spark
-    with temporary_folder(spark, "outbox") as outbox:
-        look_up = partial(hand_over_arriving, warehouse.scores("published"), outbox)
-        drain(look_up, watch_table(spark, data_dir, "alert_events"))
-        drain(rollup, to_alerts(watch_outbox(spark, outbox), "risk_score"))
+def _rolled_up(spark: SparkSession, data_dir: str, rollup: str) -> Warehouse:
+    """A warehouse that started without alerts and had all of them streamed in, past the published scores."""
+    warehouse, store = Warehouse.fresh(spark), Warehouse.fresh(spark, data_dir).scores("published")
+    job = partial(keep_rollups, warehouse, store, rollups=[rollup])
+    drain(job, watch_table(spark, data_dir, "alert_events").select(*ROLLUP_COLUMNS))
+    return warehouse
 
 
 def stream_ingest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +73,7 @@ def stream_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark, data_dir)
     job = partial(keep_dashboard, warehouse, _online_model(spark, data_dir))
     replay_in_order(job, inputs.feed(spark, data_dir), "line_no")
-    return warehouse.read(CASES)
+    return warehouse.read(CASES.name)
 
 
 def stream_feed_to_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,20 +102,36 @@ def stream_fill_staging_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_burst_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running hourly counts per source and per pair after streaming all events."""
-    warehouse = Warehouse.fresh(spark)
-    drain(partial(rollups.keep_burst_counts, warehouse), watch_table(spark, data_dir, "alert_events"))
-    return warehouse.read(rollups.BURST_COUNTS)
+    return _rolled_up(spark, data_dir, "bursts").read(BURST_COUNTS)
 
 
 def stream_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running per-minute risk trend after streaming all events."""
-    warehouse = Warehouse.fresh(spark, data_dir)
-    _roll_up_scored_alerts(warehouse, data_dir, partial(rollups.keep_score_trend, warehouse))
-    return warehouse.read(rollups.SCORE_TREND)
+    return _rolled_up(spark, data_dir, "trend").read(LIVE_TREND.name).select(*_TREND_COLUMNS)
 
 
 def stream_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running case table after streaming all events."""
-    warehouse = Warehouse.fresh(spark, data_dir)
-    _roll_up_scored_alerts(warehouse, data_dir, partial(rollups.keep_cases, warehouse))
-    return warehouse.read(rollups.CASES)
+    return _rolled_up(spark, data_dir, "cases").read(LIVE_CASES.name)
+
+
+def stream_rollups_follow_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live cases and trend after alerts have arrived in between first scores, a publish and corrections."""
+    warehouse, alerts = Warehouse.fresh(spark), inputs.events(spark, data_dir).select(*ROLLUP_COLUMNS)
+    published = warehouse.scores("published")
+    warehouse.scores("brf").replace(inputs.store(spark, data_dir, "brf").select(*SCORE_COLUMNS))
+    score_writes = (
+        partial(published.append, inputs.store(spark, data_dir).select(*SCORE_COLUMNS)),
+        partial(publish, warehouse, "brf", backup=False),
+        partial(merge_staged_scores, warehouse, read_table(spark, data_dir, "alert_staging")),
+    )
+    # The alerts are dealt out by id, so each batch is late for every minute, and scores come both before and after.
+    turn = F.pmod(F.xxhash64("id"), len(score_writes) + 1)
+    with feeding(partial(keep_rollups, warehouse, published, rollups=["cases", "trend"]), alerts) as feed:
+        feed(alerts.where(turn == 0))
+        for number, write_scores in enumerate(score_writes, 1):
+            write_scores()
+            feed(alerts.where(turn == number))
+    trend = warehouse.read(LIVE_TREND.name).withColumnRenamed("time_bucket", "minute")
+    panels = stack({"case": warehouse.read(LIVE_CASES.name), "trend": trend}, "panel")
+    return panels.select("panel", *CASE_KEY, "n", "avg_score", "max_score", "bucket", "last_seen")

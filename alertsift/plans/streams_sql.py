@@ -57,3 +57,15 @@ WITH alerts AS MATERIALIZED (
     FROM ({_live_scores("(SELECT * FROM alerts ANTI JOIN scores_published USING (id))", "-1")})
 )
 {cases("(SELECT * FROM alerts JOIN published USING (id))", ", count(*) FILTER (from_feed) AS n_new")}"""
+
+STREAM_ROLLUPS_FOLLOW_SCORES = f"""
+WITH corrections AS (
+    SELECT id, risk_score FROM alert_staging WHERE risk_score IS NOT NULL
+), scores_final AS (
+    SELECT * FROM corrections UNION ALL SELECT id, risk_score FROM scores_brf ANTI JOIN corrections USING (id)
+)
+SELECT 'case' AS panel, minute, rule_description, source_ip, destination_ip, n, NULL::DOUBLE AS avg_score, max_score,
+    bucket, last_seen
+FROM ({cases(f"(SELECT * FROM {ALERTS} JOIN scores_final USING (id))")})
+UNION ALL
+SELECT 'trend', time_bucket, NULL, NULL, NULL, n, avg_score, max_score, NULL, NULL FROM ({trend("final", "minute")})"""

@@ -2,22 +2,25 @@
 
 from functools import partial
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertsift.functions.text import leading_integer
 from alertsift.functions.times import utc_now
-from alertsift.jobs import registry, scoring, training
-from alertsift.ml import calibration, preparation, splits
+from alertsift.jobs import feed_model, registry, scoring, training
+from alertsift.ml import calibration, preparation, splits, stages
 from alertsift.ml.deployed import load_deployed
 from alertsift.ml.forest import BALANCED, WEIGHTED, ForestSettings, class_weights, train_forest
 from alertsift.ml.scoring import score_rows
 from alertsift.ml.splits import TEST, TRAIN
 from alertsift.ml.training_set import prepare_training
 from alertsift.operators import evaluation
-from alertsift.operators.alerts import verdicts, with_each_score
-from alertsift.operators.bursts import FOREST_FEATURES
-from alertsift.operators.features import rule_features
+from alertsift.operators.alerts import verdicts, with_each_score, with_labels
+from alertsift.operators.bursts import FOREST_FEATURES, alert_features
+from alertsift.operators.features import rule_features, service_details
+from alertsift.operators.groups import stack
 from alertsift.plans import inputs
 from alertsift.session import side_by_side
 from alertsift.sources.catalog import FORESTS
@@ -121,6 +124,32 @@ def train_evaluate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_and_publish(Warehouse.fresh(spark, data_dir), features, labels).scores
 
 
+def train_then_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the wide model on all training rows, reload it for the feed, and score held-out and new alerts."""
+    warehouse = Warehouse.fresh(spark, data_dir)
+    tested = feed_model.train_wide_model(warehouse)
+    new = feed_model.score_feed(warehouse, inputs.feed(spark, data_dir)).rows
+    threshold = F.lit(registry.latest_threshold(warehouse, feed_model.WIDE, None)).cast("double").alias("best_thr")
+    scored = stack({"test": tested, "new": new}, "split")
+    return scored.select("id", "split", "is_important", "risk_score", threshold, "risk_bucket")
+
+
+def train_stacked_pipeline(spark: SparkSession, data_dir: str, trees: int = 100, out: str | None = None) -> DataFrame:
+    """Fit, save and reload a Spark ML pipeline whose forest also sees an anomaly score; score held-out alerts."""
+    features = alert_features(inputs.events(spark, data_dir), service_details())
+    rows = splits.time_split(cut_lineage(with_labels(features, inputs.labels(spark, data_dir))))
+    names, location = splits.feature_names(rows), out or new_folder(spark, "pipeline")
+    steps = [
+        stages.GapFiller(inputCols=names),
+        stages.OrdinalEncoder(inputCols=[name for name, kind in rows.select(names).dtypes if kind == "string"]),
+        stages.AnomalyScorer(inputCols=FOREST_FEATURES),
+        stages.ForestClassifier(inputCols=[*names, "anomaly_score"], labelCol="is_important", numTrees=trees),
+    ]
+    Pipeline(stages=steps).fit(rows.where(TRAIN)).save(location)
+    tested = PipelineModel.load(location).transform(rows.where(TEST))
+    return tested.select("id", "is_important", "anomaly_score", vector_to_array("probability")[1].alias("probability"))
+
+
 def anomaly_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and store how unusual each alert is, using no labels."""
     return scoring.score_anomalies(Warehouse.fresh(spark), rule_features(inputs.spread_events(spark, data_dir))).rows

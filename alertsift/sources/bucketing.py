@@ -5,38 +5,73 @@ or without a metastore, declare it again.
 """
 
 import hashlib
+import threading
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from alertsift.functions.text import quoted
 from alertsift.sources.files import Folder
 
 _NOTE = "_buckets.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_declaring = threading.Lock()
 
 
-def _catalog_name(folder: Folder, buckets: int, schema: str = "") -> str:
-    return f"alertsift_{hashlib.sha256((folder.uri('.') + schema).encode()).hexdigest()[:16]}_{buckets}"
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:24]
 
 
-def write_bucketed(rows: DataFrame, path: str, buckets: int) -> None:
-    """Write a new folder with one file per bucket. Ids begin with their time, so sorted files still prune by time."""
-    folder = Folder(rows.sparkSession, path)
+def save_bucketed(writer: DataFrameWriter, folder: Folder, buckets: int, order: str = "id") -> None:
+    """Write a new folder in buckets. Spark only does so for a table, whose entry is dropped again; its files stay."""
     if folder.has("."):
-        raise FileExistsError(path)
-    writer = rows.repartition(buckets, "id").write.bucketBy(buckets, "id").sortBy("id")
-    writer.saveAsTable(_catalog_name(folder, buckets), format="parquet", path=folder.uri("."))
+        raise FileExistsError(folder.path)
+    name = f"alertsift_draft_{_digest(folder.uri('.'))}"
+    writer.bucketBy(buckets, "id").sortBy(order).saveAsTable(name, format="parquet", path=folder.uri("."))
+    folder.spark.sql(f"DROP TABLE {name}")
     folder.create_json(_NOTE, {"buckets": buckets})
 
 
-def read_bucketed(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The table with its layout known to the optimizer, or None if ``write_bucketed`` didn't write it."""
+def write_bucketed(rows: DataFrame, path: str, buckets: int) -> None:
+    """Write a new folder with one file per bucket. Ids begin with their time, so sorted files still prune by time."""
+    save_bucketed(rows.repartition(buckets, "id").write, Folder(rows.sparkSession, path), buckets)
+
+
+def bucket_count(spark: SparkSession, path: str) -> int | None:
+    """None if ``save_bucketed`` didn't write the table."""
     folder = Folder(spark, path)
-    if not (folder.exists() and folder.has(_NOTE)):
-        return None
-    buckets = int(folder.read_json(_NOTE)["buckets"])
-    name = _catalog_name(folder, buckets, schema)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet "
-        f"CLUSTERED BY (id) SORTED BY (id) INTO {buckets} BUCKETS LOCATION {quoted(folder.uri('.'))}"
-    )
-    return spark.table(name)
+    return int(folder.read_json(_NOTE)["buckets"]) if folder.exists() and folder.has(_NOTE) else None
+
+
+def read_bucketed(
+    spark: SparkSession, paths: Sequence[str], schema: str, buckets: int, partition: str | None = None
+) -> DataFrame:
+    """Folders with the same buckets as one scan whose layout the optimizer knows.
+
+    Each folder becomes a partition of one catalog table, or several if it is divided by the text column ``partition``.
+    The scan picks its folders by partition pruning, so folders that are declared later don't change it.
+    """
+    folders = {_digest(folder.uri(".")): folder for folder in (Folder(spark, path) for path in paths)}
+    name, levels = f"alertsift_{_digest(schema, buckets, partition)}", ["_folder", *filter(None, [partition])]
+    with _declaring:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet "
+            f"PARTITIONED BY ({', '.join(f'{level} string' for level in levels)}) "
+            f"CLUSTERED BY (id) INTO {buckets} BUCKETS LOCATION {quoted(Folder(spark, paths[0]).uri('.'))}"
+        )
+        declared = {spec.split("/")[0] for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for key, folder in folders.items():
+            if f"_folder={key}" not in declared:
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {_partitions_in(folder, key, partition)}")
+    return spark.table(name).where(f"_folder IN ({', '.join(map(quoted, folders))})").drop("_folder")
+
+
+def _partitions_in(folder: Folder, key: str, column: str | None) -> str:
+    """A folder that is not divided by the column counts as its null partition."""
+    entries = [entry for entry in folder.names(".") if entry.startswith(f"{column}=")] if column else []
+    values = {entry: entry.partition("=")[2] for entry in entries} or {".": _NULL_PARTITION}
+    clauses = []
+    for entry, value in values.items():
+        inner = f", {column} = {'NULL' if value == _NULL_PARTITION else quoted(value)}" if column else ""
+        clauses.append(f"PARTITION (_folder = '{key}'{inner}) LOCATION {quoted(folder.uri(entry))}")
+    return " ".join(clauses)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alertsift.sources.bucketing import read_bucketed
+from alertsift.sources.bucketing import bucket_count, read_bucketed
 
 EVENT_TYPES = {
     "id": "string",
@@ -77,8 +77,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``, a file or a folder. Known tables skip schema inference."""
     path = table_path(data_dir, name)
-    if name in JOINED_BY_ID and (bucketed := read_bucketed(spark, path, SCHEMAS[name])) is not None:
-        return bucketed
+    if name in JOINED_BY_ID and (buckets := bucket_count(spark, path)):
+        return read_bucketed(spark, [path], SCHEMAS[name], buckets)
     return (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
 
 

@@ -11,6 +11,7 @@ class Folder:
     """A folder addressed through Hadoop's file system API. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path).rstrip("/")
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._as_path(self.path)

@@ -11,18 +11,20 @@ read its source, in the same commit as its result, and next time asks only for w
 import posixpath
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alertsift.operators import keyed
-from alertsift.sources.bucketing import read_bucketed
+from alertsift.sources.bucketing import bucket_count
 from alertsift.sources.catalog import SCHEMAS, SCORE_SCHEMA
 from alertsift.sources.files import Folder
-from alertsift.sources.scratch import literal_rows, new_folder
+from alertsift.sources.layout import BY_ID, BY_TIME, DAY, UNORDERED, Layout
+from alertsift.sources.scratch import new_folder
 
 # A table has at most this many folders of appended rows, and as many of upserted ones. Then the newest are merged.
 MAX_FOLDERS = 16
@@ -50,6 +52,8 @@ class Changes:
     rows: DataFrame
     stamp: int
     is_whole: bool
+    may_revise: bool = False
+    """Whether some of the rows were upserted, and so may take the place of rows that the reader has seen."""
 
 
 class _Part(NamedTuple):
@@ -64,6 +68,11 @@ class _Manifest:
     version: int = 0
     stamp: int = 0
     replaced_at: int = 0
+    upserted_at: int = 0
+    offset: int = 0
+    """Readers see all stamps moved by this much, so that they keep rising when another table's rows are adopted."""
+    layout: Layout = UNORDERED
+    removing: str | None = None
     columns: dict[str, str] = field(default_factory=dict)
     defaults: dict[str, Any] = field(default_factory=dict)
     key: Sequence[str] = ()
@@ -83,6 +92,7 @@ class Table:
         key: Sequence[str] = ("id",),
         base: str | None = None,
         schema: str | None = None,
+        layout: Layout = UNORDERED,
     ):
         self.spark = spark
         self._key = list(key)
@@ -90,6 +100,14 @@ class Table:
         self._home, self.name = posixpath.split(self._folder.path)
         self._base = base
         self._schema = schema
+        self._layout = layout
+        self._pinned: _Manifest | None = None
+
+    def pinned(self) -> "Table":
+        """The table as it is now, for several reads that must agree while another job writes."""
+        view = copy(self)
+        view._pinned = self._current()
+        return view
 
     def exists(self) -> bool:
         return self._base is not None or self._has_version(1)
@@ -98,6 +116,16 @@ class Table:
         """The current rows, or those that ``narrow`` keeps. The result stays valid while later writes go on."""
         return self._stamped_rows(self._current(), narrow).drop(_STAMP)
 
+    def stamp(self) -> int:
+        """A number that rises with every change of the rows."""
+        manifest = self._current()
+        return manifest.stamp + manifest.offset
+
+    def commits(self) -> DataFrame:
+        """A stream with one row for every commit, to wake a job that follows this table."""
+        # The braces make a pattern, which unlike a plain path need not match anything yet.
+        return self.spark.readStream.text(f"{self._folder.path}/{{manifests}}").selectExpr("true AS is_commit")
+
     def mark(self, name: str) -> Any:
         """What a write last noted under this name. None if none did since the table was replaced."""
         return self._current().marks.get(name)
@@ -110,23 +138,24 @@ class Table:
     def changes(self, since: int | None) -> Changes:
         """The rows written after a stamp, from the folders that have any. Without a stamp, or after a replace, all."""
         manifest = self._current()
-        if since is None or since < manifest.replaced_at:
-            return Changes(self._stamped_rows(manifest).drop(_STAMP), manifest.stamp, True)
+        if since is None or (since := since - manifest.offset) < manifest.replaced_at:
+            return Changes(self._stamped_rows(manifest).drop(_STAMP), manifest.stamp + manifest.offset, True)
         appended, upserted = (
             [part for part in parts if part.last_stamp > since] for parts in (manifest.appended, manifest.upserted)
         )
         rows = self._stamped_rows(replace(manifest, base=None, appended=appended, upserted=upserted))
-        return Changes(rows.where(f"{_STAMP} > {since}").drop(_STAMP), manifest.stamp, False)
+        newer = rows.where(f"{_STAMP} > {since}").drop(_STAMP)
+        return Changes(newer, manifest.stamp + manifest.offset, False, manifest.upserted_at > since)
 
     def added(self) -> DataFrame:
         """The rows written on top of the ones the table started with."""
         return self.changes(0).rows
 
-    def read_flagged(self, flag: str) -> DataFrame:
+    def read_flagged(self, flag: str, narrow: Narrowing | None = None) -> DataFrame:
         """The current rows, with a column that says whether they are among the ``added`` ones."""
         manifest = self._current()
-        is_added = F.lit(manifest.replaced_at > 0) | F.isnotnull(_STAMP)
-        return self._stamped_rows(manifest).withColumn(flag, is_added).drop(_STAMP)
+        is_added = F.lit(manifest.replaced_at + manifest.offset > 0) | F.isnotnull(_STAMP)
+        return self._stamped_rows(manifest, narrow).withColumn(flag, is_added).drop(_STAMP)
 
     def lacking(self, rows: DataFrame) -> DataFrame:
         """The rows whose id the table doesn't have yet. Few rows are looked up without shuffling the table."""
@@ -136,7 +165,7 @@ class Table:
         """Stored ids, among them all that the batch has."""
         manifest = self._current()
         parts = [*manifest.appended, *manifest.upserted]
-        return batch.candidates_in(self._scan(manifest.columns, parts, manifest.base))
+        return batch.candidates_in(self._scan(manifest, parts, manifest.base))
 
     def append(
         self, rows: DataFrame, before_commit: Callable[[DataFrame], object] | None = None, marks: Marks | None = None
@@ -149,13 +178,16 @@ class Table:
         self._commit(manifest, replace(grown, appended=self._bounded(grown, [*manifest.appended, *parts])))
         return written
 
-    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> Written:
-        """Insert rows, one per key, hiding stored rows of the same key. Only these rows are written."""
+    def upsert(self, rows: DataFrame, marks: Marks | None = None, removing: str | None = None) -> Written:
+        """Insert rows, one per key, hiding stored rows of the same key. Only these rows are written.
+
+        A row that meets the SQL condition ``removing`` is hidden as well, and so removes its key.
+        """
         manifest = self._current()
-        grown, parts, written = self._write(rows, manifest, marks)
+        grown, parts, written = self._write(rows, replace(manifest, removing=removing or manifest.removing), marks)
         if manifest.base or manifest.appended:
             upserted = self._bounded(grown, [*manifest.upserted, *parts], latest_only=True)
-            self._commit(manifest, replace(grown, upserted=upserted))
+            self._commit(manifest, replace(grown, upserted=upserted, upserted_at=grown.stamp))
         else:
             self._commit(manifest, replace(grown, appended=parts))
         return written
@@ -164,17 +196,35 @@ class Table:
         """Swap the whole content, which may be derived from the old. Later rows without a column get its default."""
         manifest = self._current()
         stamp = manifest.stamp + 1
-        emptied = _Manifest(manifest.version, manifest.stamp, stamp, key=manifest.key, defaults=dict(defaults or {}))
+        kept = {"key": manifest.key, "offset": manifest.offset, "layout": manifest.layout}
+        emptied = _Manifest(manifest.version, manifest.stamp, stamp, defaults=dict(defaults or {}), **kept)
         filled, parts, written = self._write(rows, emptied, marks)
         self._commit(manifest, replace(filled, stamp=stamp, appended=parts))
         return written
 
     def adopt(self, source: "Table", columns: Sequence[str]) -> None:
-        """Become these columns of what a table beside this one holds now, by listing its files. Nothing is copied."""
+        """Become these columns of what a table beside this one holds now, by listing its files. Nothing is copied.
+
+        To readers of ``changes`` that is a replace, unless the table only catches up with the source it last adopted.
+        """
         manifest, theirs = self._current(), source._current()
-        stamp = max(manifest.stamp, theirs.stamp) + 1
-        kept = {name: theirs.columns[name] for name in columns}
-        self._commit(manifest, replace(theirs, stamp=stamp, replaced_at=stamp, columns=kept, defaults={}, marks={}))
+        lineage = [source.name, theirs.replaced_at, theirs.offset]
+        if manifest.marks.get("adopted") == [*lineage, manifest.stamp]:
+            moved = {"replaced_at": manifest.replaced_at, "offset": manifest.offset}
+        else:
+            moved = {"replaced_at": theirs.stamp, "offset": manifest.stamp + manifest.offset + 1 - theirs.stamp}
+        kept, marks = {name: theirs.columns[name] for name in columns}, {"adopted": [*lineage, theirs.stamp]}
+        adopted = replace(theirs, version=manifest.version, columns=kept, defaults={}, marks=marks, **moved)
+        self._commit(manifest, adopted)
+
+    def organize(self, buckets: int | None = None) -> None:
+        """Rewrite all rows, those of the base too, in the table's layout with so many buckets. No row changes."""
+        manifest = self._current()
+        layout, rows = replace(self._layout, buckets=buckets), self._stamped_rows(manifest)
+        if layout.order and not (layout.day or buckets):
+            rows = rows.repartitionByRange(layout.order)
+        parts = self._store(rows, manifest.stamp, layout)
+        self._commit(manifest, replace(manifest, layout=layout, base=None, appended=parts, upserted=()))
 
     def compact(self) -> None:
         """Rewrite the table in one folder. Its base stays where it is, unless upserts may hide some of its rows."""
@@ -182,7 +232,7 @@ class Table:
         if manifest.upserted or len(manifest.appended) > 1:
             base = None if manifest.upserted else manifest.base
             rows = self._stamped_rows(replace(manifest, base=None) if base else manifest)
-            parts = self._store(rows, manifest.stamp)
+            parts = self._store(rows, manifest.stamp, manifest.layout)
             self._commit(manifest, replace(manifest, base=base, appended=parts, upserted=()))
 
     def unused_folders(self) -> list[str]:
@@ -210,12 +260,13 @@ class Table:
         if version := self._latest_version():
             saved = self._folder.read_json(_MANIFEST_FILE.format(version))
             parts = {kind: [_Part(*part) for part in saved[kind]] for kind in ("appended", "upserted")}
-            return _Manifest(**saved | parts)
+            return _Manifest(**saved | parts | {"layout": Layout(**saved.get("layout", {}))})
         if self._schema:
             columns = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(self._schema)}
         else:
             columns = dict(self.spark.read.parquet(self._base).dtypes) if self._base else {}
-        return _Manifest(columns=columns, key=self._key, base=self._base)
+        layout = replace(self._layout, buckets=bucket_count(self.spark, self._base)) if self._base else self._layout
+        return _Manifest(columns=columns, key=self._key, base=self._base, layout=layout)
 
     def _commit(self, previous: _Manifest, manifest: _Manifest) -> None:
         if manifest != previous or not previous.version:
@@ -230,20 +281,20 @@ class Table:
         incoming, stamp = dict(rows.dtypes), manifest.stamp + 1
         if clashes := [name for name, kind in incoming.items() if manifest.columns.get(name, kind) != kind]:
             raise TypeError(f"columns differ in type from the stored table: {', '.join(clashes)}")
-        parts = self._store(rows.selectExpr("*", f"{stamp}L AS {_STAMP}"), stamp)
+        parts = self._store(rows.selectExpr("*", f"{stamp}L AS {_STAMP}"), stamp, manifest.layout)
         grown = replace(
             manifest,
             stamp=stamp if parts else manifest.stamp,
             columns=manifest.columns | incoming,
             marks=manifest.marks | dict(marks or {}),
         )
-        return grown, parts, Written(self._scan(incoming, parts).drop(_STAMP), sum(part.rows for part in parts))
+        alone = replace(grown, columns=incoming, base=None, appended=parts, upserted=())
+        return grown, parts, Written(self._stamped_rows(alone).drop(_STAMP), sum(part.rows for part in parts))
 
-    def _store(self, stamped: DataFrame, last_stamp: int) -> list[_Part]:
+    def _store(self, stamped: DataFrame, last_stamp: int, layout: Layout) -> list[_Part]:
         """Write to a new folder. It comes back in a list, which is empty if there were no rows."""
-        folder, counter = self._folder.new_subfolder(f"data/{last_stamp:010d}"), Observation()
-        stamped.observe(counter, F.expr("count(*) AS n")).write.parquet(folder.path)
-        if count := counter.get["n"]:
+        folder = self._folder.new_subfolder(f"data/{last_stamp:010d}")
+        if count := layout.write(stamped, folder.path):
             return [_Part(f"{self.name}/{folder.name}", count, last_stamp)]
         folder.discard()
         return []
@@ -255,29 +306,27 @@ class Table:
         first = len(parts) - 2
         while first and parts[first - 1].rows <= sum(part.rows for part in parts[first:]):
             first -= 1
-        rows = self._scan(manifest.columns, parts[first:])
+        rows = self._scan(manifest, parts[first:])
         rows = keyed.last_per_key(rows, manifest.key, _STAMP) if latest_only else rows
-        return [*parts[:first], *self._store(rows, parts[-1].last_stamp)]
+        return [*parts[:first], *self._store(rows, parts[-1].last_stamp, manifest.layout)]
 
-    def _scan(self, columns: dict[str, str], parts: Sequence[_Part], base: str | None = None) -> DataFrame:
+    def _scan(self, manifest: _Manifest, parts: Sequence[_Part], base: str | None = None) -> DataFrame:
         """Files that lack a column read as null there, as the base does for the stamp."""
-        if not columns:
+        if not manifest.columns:
             raise FileNotFoundError(f"no table at {self._folder.path}")
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in (columns | {_STAMP: "bigint"}).items())
-        if base and not parts and (bucketed := read_bucketed(self.spark, base, schema)) is not None:
-            return bucketed
-        paths = [*([base] if base else []), *(self._path(part.folder) for part in parts)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in (manifest.columns | {_STAMP: "bigint"}).items())
+        return manifest.layout.scan(self.spark, schema, [self._path(part.folder) for part in parts], base)
 
     def _stamped_rows(self, manifest: _Manifest, narrow: Narrowing | None = None) -> DataFrame:
         narrow = narrow or (lambda rows: rows)
-        rows = narrow(self._scan(manifest.columns, manifest.appended, manifest.base))
-        if not manifest.upserted:
-            return rows
-        newer = narrow(self._scan(manifest.columns, manifest.upserted))
-        if len(manifest.upserted) > 1:
-            newer = keyed.last_per_key(newer, manifest.key, _STAMP)
-        return keyed.upsert(rows, newer, manifest.key)
+        rows = narrow(self._scan(manifest, manifest.appended, manifest.base)).drop(DAY)
+        if manifest.upserted:
+            newer = narrow(self._scan(manifest, manifest.upserted)).drop(DAY)
+            if len(manifest.upserted) > 1:
+                newer = keyed.last_per_key(newer, manifest.key, _STAMP)
+            # Matching null keys as well would hide from Spark that buckets, whose ids are never null, already agree.
+            rows = keyed.upsert(rows, newer, manifest.key, null_keys=not manifest.layout.buckets)
+        return rows.where(f"({manifest.removing}) IS NOT TRUE") if manifest.removing else rows
 
 
 class Warehouse:
@@ -295,11 +344,14 @@ class Warehouse:
         """A new warehouse in the cluster's shared folder."""
         return cls(spark, new_folder(spark, "warehouse"), base_dir)
 
-    def table(self, name: str, key: Sequence[str] = ("id",), schema: str | None = None) -> Table:
-        """A table with a known schema reads as empty until it is first written."""
+    def table(
+        self, name: str, key: Sequence[str] = ("id",), schema: str | None = None, layout: Layout | None = None
+    ) -> Table:
+        """A table with a known schema reads as empty until it is first written. That write fixes its key and layout."""
+        layout = layout or (BY_TIME if name == "alert_events" else BY_ID if list(key) == ["id"] else UNORDERED)
         file_name = f"{name}.parquet"
         base = self._base_dir.uri(file_name) if self._base_dir and self._base_dir.has(file_name) else None
-        return Table(self.spark, f"{self.root}/{name}", key, base, SCHEMAS.get(name, schema))
+        return Table(self.spark, f"{self.root}/{name}", key, base, SCHEMAS.get(name, schema), layout)
 
     def table_names(self) -> list[str]:
         files = self._base_dir.names(".") if self._base_dir else []

@@ -12,7 +12,6 @@ from alertsift.operators.alerts import to_alerts
 from alertsift.sources.feeds import number_lines
 from alertsift.sources.field_map import STANDARD_MAP, FieldMap
 from alertsift.sources.warehouse import Warehouse
-from alertsift.streaming.outbox import hand_over_stored
 from alertsift.streaming.runner import StreamOptions, start
 from alertsift.streaming.scoring import live_scores
 
@@ -24,20 +23,17 @@ def keep_dashboard(
     options: StreamOptions,
     field_map: FieldMap = STANDARD_MAP,
     ladder: Ladder = ONLINE,
-    outbox: str | None = None,
 ) -> StreamingQuery:
     """Load each batch, publish a score for every stored alert that has none, and update the case table.
 
-    With an ``outbox``, every stored alert is also handed to the rollups. These steps follow the event table and not the
-    batch. So they cover the history and what batch jobs loaded, and after a stop each resumes at its own last commit.
+    The last two steps follow the event table and not the batch. So they cover the history and what batch jobs loaded,
+    and after a stop each resumes at its own last commit.
     """
     events, published = warehouse.table("alert_events"), warehouse.scores("published")
 
     def catch_up() -> None:
         score_arrivals(events, published, lambda due: live_scores(to_alerts(due), model, ladder))
         update_cases(warehouse, published)
-        if outbox:
-            hand_over_stored(events, published, outbox)
 
     def write(batch: DataFrame, _: int) -> None:
         load_alert_lines(warehouse, number_lines(batch), field_map)

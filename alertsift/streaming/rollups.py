@@ -1,73 +1,61 @@
-"""Tables of running aggregates, so that dashboards need not regroup the history.
+"""Live tables of cases, of the risk trend and of hourly activity, so that dashboards need not regroup the history.
 
-Alerts can be days late and must still count, so there is no watermark: the state holds one small row per result row,
-on disk. Each batch emits the whole new value of the rows it touched, and those replace the stored ones by key.
+The job follows two streams: the arriving alerts, and the commits of a score store. It keeps no state of its own. A
+score may come weeks after its alert or be corrected at any time, so no watermark could let state go without losing
+something. Instead each batch reads back just the stored rows that it touches, as ``jobs.summaries`` describes.
 """
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from alertsift.operators.bursts import activity
-from alertsift.operators.trends import score_trend
-from alertsift.operators.triage import CASE_KEY, cases
+from alertsift.jobs.burst_counts import update_burst_counts
+from alertsift.jobs.summaries import LIVE_CASES, LIVE_TREND, update_summaries
+from alertsift.operators.groups import union_all
+from alertsift.operators.keyed import one_per_id
+from alertsift.session import side_by_side
+from alertsift.sources.scratch import cached
 from alertsift.sources.warehouse import Table, Warehouse
 from alertsift.streaming.runner import StreamOptions, start
 
-BURST_COUNTS = "live_burst_counts"
-SCORE_TREND = "live_score_trend"
-CASES = "live_cases"
-
-BURST_KEY = ("scope", "hour_key", "srcip", "dstip")
-
-# The real ports, and the -1 that senders use for none.
-_IS_PORT = "port BETWEEN -1 AND 65535 AND port = rint(port)"
-_SALTS = 4096
+_SUMMARIES = {"cases": LIVE_CASES, "trend": LIVE_TREND}
+ROLLUPS = (*_SUMMARIES, "bursts")
+# All that the rollups need of an event.
+ROLLUP_COLUMNS = ("id", "ts", "rule_description", "srcip", "dstip", "dstport", "agent_ip", "agent_name")
 
 
-def burst_counts(events: DataFrame) -> DataFrame:
-    """Alerts per source-hour and per pair-hour, and each source's distinct ports, in a form that streams allow.
-
-    Streams have no distinct count. Real ports are kept as a set per source-hour, which merges before the shuffle and
-    can't exceed 65,537 entries. Any other number has no such bound, so those are deduplicated one by one and summed.
-    That has no step before its shuffle, so a first round with a salt spreads a flood on one such number over all tasks.
-    """
-    alerts = activity(events, f"pmod(xxhash64(id), {_SALTS}) AS salt")
-    in_scope = alerts.selectExpr("*", "explode(if(dstip IS NULL, array('source'), array('source', 'pair'))) AS scope")
-    counted = in_scope.selectExpr(
-        "scope",
-        "hour_key",
-        "srcip",
-        "if(scope = 'pair', dstip, NULL) AS dstip",
-        "1 AS alerts",
-        f"if(scope = 'source' AND {_IS_PORT}, int(port), NULL) AS port",
-        "0 AS odd_ports",
-    )
-    odd_port = ["hour_key", "srcip", "port"]
-    odd = alerts.where(f"NOT ({_IS_PORT})").dropDuplicates([*odd_port, "salt"]).dropDuplicates(odd_port)
-    once_each = odd.selectExpr("'source'", "hour_key", "srcip", "NULL", "0", "NULL", "1")
-    return counted.union(once_each).groupBy(*BURST_KEY).agg(
-        F.expr("sum(alerts) AS n"),
-        F.expr("if(scope = 'source', size(collect_set(port)) + sum(odd_ports), NULL) AS distinct_ports"),
-    )
-
+def update_rollups(warehouse: Warehouse, store: Table, rollups: Collection[str] = ROLLUPS) -> None:
+    """Bring some of the ``ROLLUPS`` up to date with the event table and a score store."""
+    updates = [partial(update_burst_counts, warehouse)] if "bursts" in rollups else []
+    if summaries := [summary for name, summary in _SUMMARIES.items() if name in rollups]:
+        updates.append(partial(update_summaries, warehouse, store, summaries))
+    side_by_side(warehouse.spark, *updates)
 
-def _keep_current(table: Table, aggregates: DataFrame, options: StreamOptions) -> StreamingQuery:
-    return start(aggregates, lambda changed, _: table.upsert(changed), options, "update")
 
-
-def keep_burst_counts(warehouse: Warehouse, events: DataFrame, options: StreamOptions) -> StreamingQuery:
-    """Keep the hourly activity counts of a stream of events."""
-    return _keep_current(warehouse.table(BURST_COUNTS, BURST_KEY), burst_counts(events), options)
-
-
-def keep_score_trend(
-    warehouse: Warehouse, scored: DataFrame, options: StreamOptions, unit: str = "minute"
+def keep_rollups(
+    warehouse: Warehouse,
+    store: Table,
+    arriving: DataFrame | None,
+    options: StreamOptions,
+    rollups: Collection[str] = ROLLUPS,
 ) -> StreamingQuery:
-    """Keep the risk trend of a stream of scored alerts."""
-    return _keep_current(warehouse.table(SCORE_TREND, ["time_bucket"]), score_trend(scored, unit), options)
+    """After every batch, the rollups equal the batch reports over all stored alerts and the store's current scores.
 
-
-def keep_cases(warehouse: Warehouse, scored: DataFrame, options: StreamOptions) -> StreamingQuery:
-    """Keep the cases of a stream of scored alerts."""
-    return _keep_current(warehouse.table(CASES, CASE_KEY), cases(scored), options)
+    ``arriving`` is a stream of events, whose new ids are added to the event table. Without one, the job follows what
+    other jobs add to that table. Arrival order, lateness, batch boundaries and restarts change no result.
+    """
+    if unknown := [name for name in rollups if name not in ROLLUPS]:
+        raise ValueError(f"unknown rollups: {', '.join(unknown)}; choose from {', '.join(ROLLUPS)}")
+    events = warehouse.table("alert_events")
+
+    def write(batch: DataFrame, _: int) -> None:
+        if arriving is not None:
+            with cached(batch.where("id IS NOT NULL").select(arriving.columns)) as alerts:
+                events.append(one_per_id(events.lacking(alerts)))
+        update_rollups(warehouse, store, rollups)
+
+    if events.exists():
+        update_rollups(warehouse, store, rollups)
+    return start(union_all([events.commits() if arriving is None else arriving, store.commits()]), write, options)

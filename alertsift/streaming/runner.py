@@ -1,14 +1,14 @@
 """Starting a stream, and replaying a stored table through one."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from alertsift.operators.ordering import ascending_parts
 from alertsift.session import is_local, overriding
 from alertsift.sources.files import Folder
 from alertsift.sources.scratch import temporary_folder
@@ -69,18 +69,28 @@ def drain(job: Job, stream: DataFrame) -> None:
         job(stream, StreamOptions(checkpoint)).awaitTermination()
 
 
-def replay_in_order(job: Job, rows: DataFrame, column: str, batches: int = 3) -> None:
-    """Backfill: feed a table to a job in batches of ascending ``column``, as if it were arriving.
+@contextmanager
+def feeding(job: Job, like: DataFrame) -> Iterator[Callable[[DataFrame], None]]:
+    """Gives a function that lands rows of this shape and runs the job until it has drained all of its inputs.
 
-    Files keep no order among rows, so each range is landed and drained before the next; the job resumes in between.
+    The job stops after each call and resumes from its checkpoint at the next.
     """
-    spark = rows.sparkSession
-    shares = [number / batches for number in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(column, shares, 100)).first()[0] if shares else None
+    spark = like.sparkSession
     with temporary_folder(spark, "replay") as folder:
-        for low, high in pairwise([None, *sorted(set(cuts or [])), None]):
-            part = rows if low is None else rows.where(F.col(column) > low)
-            part = part if high is None else part.where(F.col(column) <= high)
-            part.write.mode("append").parquet(f"{folder}/landed")
-            stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/landed")
+
+        def feed(rows: DataFrame) -> None:
+            rows.write.mode("append").parquet(f"{folder}/landed")
+            stream = spark.readStream.schema(like.schema).parquet(f"{folder}/landed")
             job(stream, StreamOptions(f"{folder}/checkpoint")).awaitTermination()
+
+        yield feed
+
+
+def replay_in_order(job: Job, rows: DataFrame, column: str, batches: int = 3) -> None:
+    """Backfill: feed a table to a job in batches of ascending ``column``, as if it were arriving.
+
+    Files keep no order among rows, so each range is landed and drained before the next.
+    """
+    with feeding(job, rows) as feed:
+        for part in ascending_parts(rows, column, batches):
+            feed(part)

@@ -10,7 +10,7 @@ from alertsift.functions.buckets import ONLINE, Ladder
 from alertsift.jobs.scoring import score_records
 from alertsift.ml.scoring import MODEL_FILLS, SENTINELS, GapPolicy, Model, score_rows
 from alertsift.operators.features import with_online_features
-from alertsift.operators.keyed import first_per_key
+from alertsift.operators.keyed import one_per_id
 from alertsift.sources.scratch import cached
 from alertsift.sources.warehouse import Table
 from alertsift.streaming.runner import StreamOptions, start
@@ -25,11 +25,6 @@ def live_scores(
     return score_records(score_rows(featurize(alerts), model, SENTINELS), ladder)
 
 
-def _one_per_id(batch: DataFrame) -> DataFrame:
-    """A sender may repeat an id within a batch; choosing by content makes a replay choose the same row."""
-    return first_per_key(batch, ["id"], "xxhash64(*)")
-
-
 def score_new_alerts(
     store: Table,
     model: Model,
@@ -45,7 +40,7 @@ def score_new_alerts(
 
     def write(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            store.append(live_scores(_one_per_id(store.lacking(batch)), model, ladder, featurize))
+            store.append(live_scores(one_per_id(store.lacking(batch)), model, ladder, featurize))
 
     return start(alerts, write, options)
 
@@ -61,7 +56,7 @@ def fill_staging_scores(
     """Upsert staged alerts by id, giving a score and a bucket to those that came without a score."""
 
     def write(batch: DataFrame, _: int) -> None:
-        with cached(_one_per_id(batch)) as staged:
+        with cached(one_per_id(batch)) as staged:
             scored = score_rows(with_online_features(staged.where("risk_score IS NULL")), model, gaps)
             filled = scored.withColumn("risk_bucket", F.expr(ladder.bucket())).select(batch.columns)
             target.upsert(staged.where("risk_score IS NOT NULL").union(filled))

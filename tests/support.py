@@ -73,6 +73,15 @@ def read_csv(spark, path: str, schema) -> DataFrame:
 
 def shuffled_rows(spark, action) -> int:
     """How many rows the Spark jobs of an action write to shuffles."""
+    return _summed_over_stages(spark, action, lambda stage: stage.shuffleWriteRecords())
+
+
+def rows_read(spark, action) -> int:
+    """How many rows the Spark jobs of an action get from files and caches, after Parquet has skipped what it can."""
+    return _summed_over_stages(spark, action, lambda stage: stage.inputRecords())
+
+
+def _summed_over_stages(spark, action, measure) -> int:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -82,7 +91,7 @@ def shuffled_rows(spark, action) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return sum(measure(store.lastStageAttempt(stage)) for stage in stages if tracker.getStageInfo(stage))
 
 
 def forget_last_commit(options):

@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from alertsift import cli
+from alertsift.jobs.burst_counts import burst_counts, probed_ports
 from alertsift.operators.alerts import to_alerts, with_scores
 from alertsift.operators.trends import score_trend
 from alertsift.operators.triage import cases
 from alertsift.plans import triage_sql
-from alertsift.streaming.rollups import burst_counts
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -107,18 +107,18 @@ def test_watching_commands(job, stocked, small_dir, tmp_path):
     (tmp_path / "incoming").mkdir()
     (tmp_path / "incoming" / "a.json").write_text('{"id":"new","srcip":"192.0.2.1","timestamp":"noon"}')
     events, staged = (f"{small_dir}/{name}.*" for name in ("alert_events", "alert_staging"))
-    job("watch-rollup", "trend")
+    job("watch-rollups", "--rollups", "trend")
     job("watch-feed", tmp_path / "incoming", "--model", "online")
     job("watch-scores", events, "--cutoffs", 0.9, 0.8, 0.7)
     job("watch-staging", staged)
     (tmp_path / "by-hand.json").write_text('{"id":"loaded in a batch","srcip":"192.0.2.1","timestamp":"noon"}')
     job("load-alerts", tmp_path / "by-hand.json")
     job("watch-feed", tmp_path / "incoming", "--model", "online")
-    for rollup in ("trend", "cases", "bursts"):
-        job("watch-rollup", rollup)
+    job("watch-rollups")
     scored = with_scores(to_alerts(stocked.read("alert_events")), stocked.scores("published").read())
     assert scored.count() == stocked.read("alert_events").count()
     assert_rows(stocked.read("live_cases"), cases(scored))
-    assert_rows(stocked.read("live_score_trend"), score_trend(scored, "minute"))
-    assert_rows(stocked.read("live_burst_counts"), burst_counts(stocked.read("alert_events")))
+    assert_rows(stocked.read("live_score_trend").drop("n_scores", "score_sum"), score_trend(scored, "minute"))
+    stored = stocked.read("alert_events")
+    assert_rows(stocked.read("live_burst_counts"), burst_counts(stored, probed_ports(stored)))
     assert stocked.read("alert_staging").where("risk_score IS NULL").isEmpty()

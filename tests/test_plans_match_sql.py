@@ -23,7 +23,7 @@ from alertsift.plans import (
 from alertsift.session import side_by_side
 from tests.support import assert_matches_sql, duck_over
 
-AREAS = ("ingest", "features", "scoring", "triage", "monitoring", "quality", "training", "streams")
+AREAS = ("ingest", "history", "features", "scoring", "triage", "monitoring", "quality", "training", "streams")
 
 # Plans with one column that SQL can't predict, and the statement for the other columns.
 ALL_BUT_ONE_COLUMN = {

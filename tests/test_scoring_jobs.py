@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 
 from alertsift.functions.buckets import Ladder
 from alertsift.functions.times import TimeWindow
-from alertsift.jobs import cycle, features, registry, scoring, summaries
+from alertsift.jobs import cycle, features, history, registry, scoring, summaries
 from alertsift.jobs.dashboard import Page, refresh_dashboard
 from alertsift.ml import scoring as gaps
 from alertsift.ml.deployed import find_deployed, load_deployed
@@ -62,7 +62,7 @@ def test_incremental_refresh_equals_a_full_one_and_skips_untouched_hours(spark,
         for run, arriving in enumerate((times, times[2:], [])):
             events.append(events_of(spark, *({"id": f"{run}{ts}", "srcip": "s", "ts": ts} for ts in arriving)))
             features.refresh_features(warehouse)
-    assert caplog.messages == [f"features: {count} rows written" for count in (6, 8, 0)]
+    assert caplog.messages == [f"features: {count} rows written" for count in (6, 7, 0)]
     assert_rows(warehouse.read(features.FEATURES), alert_features(events.read()).drop("ts"))
 
 
@@ -147,9 +147,10 @@ def test_any_spark_ml_classifier_can_score(frame):
     assert all(round(row.risk_score) == row.label for row in scored.collect())
 
 
-def test_new_scores_arrive_in_batches_and_never_twice(spark, small_dir, stocked, caplog):
-    rows, before = inputs.forest_features(spark, small_dir), stocked.scores("brf").read()
-    backlog = rows.join(before, "id", "left_anti").count()
+def test_new_scores_arrive_in_batches_and_never_twice(stocked, caplog):
+    features.refresh_features(stocked)
+    rows, before = stocked.table(features.FEATURES), stocked.scores("brf").read()
+    backlog = rows.read().join(before, "id", "left_anti").count()
     runs = [scoring.score_new(stocked, rows, ["brf", "gone"], batch_size=size) for size in (10, None, None)]
     assert [run["brf"].count for run in runs] == [10, backlog - 10, 0]
     assert "no model named gone" in caplog.text
@@ -193,13 +194,14 @@ def test_a_cycle_for_one_late_alert_costs_its_hour_and_equals_a_rebuild(spark, s
     assert 0 < written <= 2 * in_hour + 2 and 0 < shuffled <= 4 * in_hour + 60 < events.read().count() / 4
 
     assert_rows(stocked.read(features.FEATURES), alert_features(events.read()).drop("ts"))
-    assert_rows(stocked.read(summaries.CASES), summaries.update_cases(stocked, stocked.scores("published")).rows)
+    assert_rows(stocked.read(summaries.CASES.name), summaries.update_cases(stocked, stocked.scores("published")).rows)
 
 
-def test_recorded_thresholds_move_the_medium_cutoff(spark, frame, small_dir, stocked):
+def test_recorded_thresholds_move_the_medium_cutoff(frame, stocked):
     predictions = frame("model string, is_important int, risk_score double", ("brf", 0, 0.01), ("brf", 1, 0.2))
     registry.record_metrics(stocked, predictions, ["brf"], 8, "now")
-    rows, ladder = inputs.forest_features(spark, small_dir), Ladder(2, 2, 0.0)
+    features.refresh_features(stocked)
+    rows, ladder = stocked.table(features.FEATURES), Ladder(2, 2, 0.0)
     added = scoring.score_new(stocked, rows, ladder=ladder, recorded_thresholds=True)
     sides = added["brf"].rows.selectExpr("risk_score >= 0.2", "risk_bucket").distinct()
     assert_rows(sides, [(True, "Medium"), (False, "Low")])
@@ -252,10 +254,25 @@ def test_dashboard_shows_anomaly_scores_under_filters_and_paging(spark, small_di
 
 
 def test_all_time_totals_follow_changed_scores_without_a_recount(frame, stocked):
-    everything = summaries.update_hourly_totals(stocked, ["rf", "published"]).count
+    totals = summaries.hourly_totals("published")
+    everything = summaries.update_hourly_totals(stocked, "published").count
     alert = stocked.read("alert_events").orderBy("id").first().id
     stocked.scores("published").upsert(frame(SCORE_SCHEMA, (alert, 0.123, "Critical", "now")))
-    assert [summaries.update_hourly_totals(stocked, ["rf", "published"]).count for _ in range(2)] == [2, 0]
-    kept = stocked.read(summaries.HOURLY_TOTALS)
-    assert kept.count() == everything
-    assert_rows(kept.where("model = 'published'"), summaries.update_hourly_totals(stocked, ["published"]).rows)
+    assert [summaries.update_hourly_totals(stocked, "published").count for _ in range(2)] == [1, 0]
+    assert stocked.read(totals.name).count() == everything
+    assert_rows(stocked.read(totals.name), totals.grouped(history.scored_alerts(stocked)))
+
+
+def test_scoring_and_publishing_one_more_alert_shuffles_no_history_and_recounts_one_hour(spark, stocked):
+    def score_and_count():
+        features.refresh_features(stocked)
+        added = scoring.score_new(stocked, stocked.table(features.FEATURES))
+        counts[:] = added["rf"].count, added["brf"].count, summaries.update_hourly_totals(stocked, "published").count
+
+    counts, totals = [], summaries.hourly_totals("published")
+    score_and_count()
+    stocked.table("alert_events").append(events_of(spark, {"id": "new", "ts": "2025-03-05T10:00:00Z"}))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, score_and_count) < stocked.read("alert_events").count() / 10
+    assert counts == [1, 1, 1]
+    assert_rows(stocked.read(totals.name), totals.grouped(history.scored_alerts(stocked)))

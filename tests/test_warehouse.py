@@ -122,6 +122,42 @@ def test_an_adopted_table_shares_files_and_then_goes_its_own_way(frame, warehous
     assert len(source.unused_folders()) == 3
 
 
+def test_catching_up_with_an_adopted_source_is_no_replace(frame, warehouse):
+    source, other, copy = (warehouse.table(name) for name in ("source", "other", "copy"))
+
+    def adopting(table):
+        seen = copy.stamp()
+        copy.adopt(table, ["id", "n"])
+        return copy.changes(seen)
+
+    for number in range(3):
+        other.upsert(frame(SCHEMA, ("z", number)))
+    source.append(frame(SCHEMA, ("a", 1)))
+    assert adopting(other).is_whole and adopting(source).is_whole
+    source.append(frame(SCHEMA, ("b", 2)))
+    assert not (caught_up := adopting(source)).may_revise
+    assert_rows(caught_up.rows, [("b", 2)])
+    assert_rows(adopting(source).rows, [])
+    source.upsert(frame(SCHEMA, ("a", 3)))
+    source.compact()
+    assert (caught_up := adopting(source)).may_revise
+    assert_rows(caught_up.rows, [("a", 3)])
+    copy.upsert(frame(SCHEMA, ("own", 4)))
+    assert adopting(source).is_whole
+    source.replace(frame(SCHEMA))
+    assert adopting(source).is_whole
+
+
+def test_a_removed_key_stays_away_until_it_is_written_again(frame, warehouse):
+    table = warehouse.table("things")
+    table.append(frame(SCHEMA, ("a", 1), ("b", 1), ("c", None)))
+    assert_rows(table.upsert(frame(SCHEMA, ("a", 0), ("b", 0)), removing="n = 0").rows, [])
+    table.upsert(frame(SCHEMA, ("b", 5)))
+    for _ in ("as written", "compacted"):
+        assert_rows(table.read(), [("b", 5), ("c", None)])
+        table.compact()
+
+
 def test_compaction_merges_appends_and_keeps_the_base_apart(frame, stocked):
     table = stocked.table("alert_labels")
     for number in range(3):
