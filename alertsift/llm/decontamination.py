@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, word for word or reworded.
 
-Every passage of every document is compared with every item by cosine in a latent semantic space. That ignores word
-order and forgives changed words, so it only proposes candidates. A candidate is a leak if enough of the item's words
-follow in their order nearby, or if somewhat fewer do and the item's answer stands there too.
+Items are looked for piece by piece. An index over the pieces pairs each with the passages that it could be about, and a
+pair is a candidate if its cosine in a latent semantic space is high enough. That ignores word order and forgives
+changed words. A candidate is a leak if enough of the piece's words follow in their order nearby, or if somewhat fewer
+do and the item's answer stands there too.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -10,67 +11,75 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertsift.llm.batches import annotate
 from alertsift.llm.columns import filtered, row_key, whole_text
-from alertsift.llm.latent import TERM, TERMS_AT_ONCE_BYTES, LatentSpace, fit_latent_space, passages
+from alertsift.llm.item_index import ItemIndex, Words
+from alertsift.llm.latent import LatentSpace, fit_latent_space, terms_of
 from alertsift.llm.ragged import Ragged
-from alertsift.llm.texts import CharacterKinds, run_hashes
 from alertsift.operators.skew import lookup_join
 from alertsift.sources.scratch import literal_rows, stored, work_tables
 
 _KEYS = ("doc_id", "row_key")
 _LEAK = "item_id long, cosine double, lcs_share double, answer_found boolean, first_word long, last_word long"
-_ITEMS_AT_ONCE = 4096
+_TEXT_AT_ONCE_BYTES = 1 << 19
+_PROPOSALS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """How candidates are found and judged.
 
-    Passages have ``passage_words`` words and overlap by half. One is a candidate for an item if its cosine reaches
-    ``cosine_share`` of what a verbatim copy among ordinary words would get. The space has ``rank`` dimensions and takes
-    ``passes`` steps of subspace iteration.
+    The space is learnt from the corpus's passages of ``passage_words`` words, in ``passes`` steps of subspace
+    iteration, and has ``rank`` singular vectors. A passage is a candidate for a piece from a cosine of ``min_cosine``.
 
-    A leak has ``lcs_share`` of the item's words in order within a stretch twice as long as the item, or
+    A leak has ``lcs_share`` of a piece's words in order within a stretch twice as long as the piece, or
     ``lcs_share_with_answer`` of them and the answer. An item without an answer has its ``key_words`` rarest words in
-    that role. Items of fewer than ``min_item_words`` words occur by chance and are not looked for.
+    that role. An item of fewer than ``short_words`` words would match loosely by chance, so it must stand there word
+    for word, with its answer if it has one.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, and the corpus is searched once per block.
+    The benchmark travels to the tasks in blocks of about ``block_bytes``, and the corpus is searched once per block.
+    All blocks use the same space, so their size changes no result.
     """
 
     passage_words: int = 32
-    cosine_share: float = 0.55
-    rank: int = 128
+    min_cosine: float = 0.25
+    rank: int = 48
     passes: int = 2
     lcs_share: float = 0.7
     lcs_share_with_answer: float = 0.5
     key_words: int = 3
-    min_item_words: int = 5
-    block_bytes: int = 1 << 21
+    short_words: int = 5
+    block_bytes: int = 1 << 23
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """A row for each document row and each item of ``benchmark`` (``item_id``, ``text``, maybe ``answer``) it holds.
 
-    It has ``doc_id``, ``row_key``, ``item_id``, the best ``cosine``, the ``lcs_share``, ``answer_found``, and the
-    ``first_word`` and ``last_word`` of the match, counted from 0. Words are runs of letters and digits, in lower case.
-    Null texts have no words, repeated items count once, and an empty corpus or benchmark has no leaks.
+    It has ``doc_id``, ``row_key``, ``item_id``, and of the best match the ``cosine``, the ``lcs_share``,
+    ``answer_found``, and the ``first_word`` and ``last_word``, counted from 0. Words are runs of letters and digits in
+    lower case, or single letters in scripts without spaces. Every item that has a word is looked for. One of over 64
+    words is cut into even pieces, and one piece is enough.
+
+    Null texts have no words, repeated items count once, repeated rows are judged alike, other columns are ignored, and
+    an empty corpus or benchmark has no leaks. A text of any length is read whole, at about 20 bytes per character.
     """
     return _leaks_of(docs.sparkSession, _searches(docs, benchmark, rules))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Per row: ``doc_id``, whether it is ``contaminated``, by ``n_items`` items, and its closest ``find_leaks``."""
-    closest = "max(struct(lcs_share, cosine, item_id, answer_found, first_word, last_word)) AS closest"
+    """Per row: ``doc_id``, whether it is ``contaminated``, by ``n_items`` items, and its closest ``find_leaks``.
+
+    The closest has the greatest share, then the greatest cosine, then the smallest ``item_id``.
+    """
+    leak = "struct(lcs_share, cosine, item_id, answer_found, first_word, last_word)"
+    closest = f"max_by({leak}, struct(lcs_share, cosine, ~item_id, {leak})) AS closest"
     searches = list(_searches(docs, benchmark, rules))
-    found = _leaks_of(docs.sparkSession, searches).dropDuplicates(["row_key", "item_id"])
-    leaks = found.groupBy("row_key").agg(F.expr("count(*) AS n"), F.expr(closest))
+    found = _leaks_of(docs.sparkSession, searches)
+    leaks = found.groupBy("row_key").agg(F.expr("count(DISTINCT struct(item_id)) AS n"), F.expr(closest))
     # A search lists every row, which spares a second scan of the texts.
     rows = searches[0] if searches else _keyed(docs)
     judged = lookup_join(rows.select(*_KEYS), stored(leaks), "row_key")
@@ -78,41 +87,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = Leak
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns."""
+    """The rows in which ``find_leaks`` finds nothing, with exactly their own columns, whatever their names."""
     leaking = stored(find_leaks(docs, benchmark, rules).selectExpr("row_key", "true AS leaks").distinct())
     return filtered(docs, lambda boxed: lookup_join(boxed, leaking, "row_key").where("leaks IS NULL"), row_key())
 
 
-def _word_hashes(texts: pa.Array, kinds_of: CharacterKinds) -> Ragged:
-    data = Ragged.from_binary(pc.utf8_lower(texts))
-    return run_hashes(data, kinds_of(data.values))
-
-
-class _Items:
-    """A block of the benchmark. Its words are the vocabulary; beyond 65,535 of them, some share a term number."""
-
-    def __init__(self, table: pa.Table, rules: LeakRules):
-        self._kinds_of = CharacterKinds(str.isalnum)
-        table = table.filter(_word_hashes(table["text"], self._kinds_of).lengths >= rules.min_item_words)
-        table = table.sort_by([(name, "ascending") for name in table.column_names])
-        words = [_word_hashes(table[name], self._kinds_of).values for name in ("text", "answer")]
-        self._vocabulary = pd.Index(np.unique(np.concatenate(words)))
-        self.term_count = min(len(self._vocabulary), np.iinfo(TERM).max) + 1
-        self.ids = table["item_id"].to_pylist()
-        self.texts, self.answers = self.terms(table["text"]), self.terms(table["answer"])
-
-        # A long item is looked for in even pieces, none longer than two passages.
-        parts = Ragged.of_ranges(0, -(-self.texts.lengths // (2 * rules.passage_words)))
-        self.piece_items = item = parts.rows()
-        starts = self.texts.offsets[item] + self.texts.lengths[item] * parts.values // parts.lengths[item]
-        self.pieces = Ragged(self.texts.values, np.append(starts, len(self.texts.values)))
-
-    def terms(self, texts: pa.Array) -> Ragged:
-        words = _word_hashes(texts, self._kinds_of)
-        places = self._vocabulary.get_indexer(words.values)
-        return words.holding((np.fmod(places, np.iinfo(TERM).max) + 1).astype(TERM))
-
-
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.col("doc_id").cast("long"), row_key())
 
@@ -128,98 +107,97 @@ def _searches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Iterat
     items = benchmark.select(F.col("item_id").cast("long"), whole_text(), answer).distinct()
     size = items.selectExpr("sum(8 + octet_length(text) + octet_length(answer))").first()[0] or 0
     blocks = -(-size // rules.block_bytes)
+    space = _corpus_space(docs, rules) if blocks else None
     for number in range(blocks):
-        block = _Items(items.where(F.pmod(F.xxhash64("*"), blocks) == number).toArrow(), rules)
-        if block.ids:
-            yield _search(docs, block, rules)
-
-
-def _search(docs: DataFrame, items: _Items, rules: LeakRules) -> DataFrame:
-    def terms_of(texts: pa.Array) -> list[pa.Array]:
-        return [items.terms(texts).to_binary()]
-
-    with work_tables(docs.sparkSession, "leaks") as store:
-        documents = store(annotate(_keyed(docs), lambda: terms_of, "terms binary", _KEYS))
-        space = fit_latent_space(
-            documents, items.pieces.distinct(), items.term_count, rules.passage_words, rules.rank, rules.passes
-        )
-
-        def start() -> Callable:
-            finder = _Finder(items, space, rules)
-            return lambda terms: [finder.leaks(Ragged.from_binary(terms, TERM))]
-
-        leaks = f"leaks array<struct<{_LEAK}>>"
-        return stored(annotate(documents, start, leaks, _KEYS, [F.col("terms")], TERMS_AT_ONCE_BYTES))
-
-
-class _Finder:
-    def __init__(self, items: _Items, space: LatentSpace, rules: LeakRules):
-        self._items, self._space, self._rules = items, space, rules
-        bags, filled = items.pieces.distinct(), items.pieces.lengths / rules.passage_words
-        projected, energies = space.project(bags), space.energies(bags)
-        to_itself = np.maximum(np.linalg.norm(projected, axis=1), np.float32(1e-9))
-        # A short piece shares its passage with other words, and of a long one a passage holds only a part.
-        undiluted = energies / (energies + space.typical_energy * np.maximum(1 - filled, 0)) / np.maximum(filled, 1)
-        self._directions = projected / to_itself[:, None]
-        self._least_cosines = (rules.cosine_share * to_itself * np.sqrt(undiluted)).astype(np.float32)
-
-    def leaks(self, documents: Ragged) -> list[list[dict]]:
-        """For each document, the best match of every item that it holds."""
-        proposed = {}
-        for row, item, start, cosine in self._candidates(documents):
-            proposed.setdefault((row, item), {})[start] = cosine
-        found = [[] for _ in range(len(documents))]
-        for (row, item), cosines in proposed.items():
-            if match := max(self._matches(documents[row], item, list(cosines)), default=None):
-                names = ("lcs_share", "answer_found", "first_word", "last_word")
-                leak = {"item_id": self._items.ids[item], "cosine": max(cosines.values())}
-                found[row].append(leak | dict(zip(names, match)))
-        return found
-
-    def _candidates(self, documents: Ragged) -> Iterator[tuple]:
-        """Document, item, start and cosine of the passages close to the low-rank reconstruction of an item's piece."""
-        width = self._rules.passage_words
-        starts, bags = passages(documents, width, max(width // 2, 1))
-        projected, rows = self._space.project(bags), starts.rows()
-        for first in range(0, len(self._directions), _ITEMS_AT_ONCE):
-            some = slice(first, first + _ITEMS_AT_ONCE)
-            cosines = projected @ self._directions[some].T
-            passage, piece = np.divmod(np.flatnonzero(cosines >= self._least_cosines[some]), cosines.shape[1])
-            item = self._items.piece_items[first + piece]
-            columns = rows[passage], item, starts.values[passage], cosines[passage, piece]
-            yield from zip(*(column.tolist() for column in columns))
-
-    def _matches(self, document: np.ndarray, item: int, starts: list[int]) -> Iterator[tuple]:
-        """Check the overlapping stretches of the document that reach into one of the candidate passages."""
-        rules, words = self._rules, self._items.texts[item].tolist()
-        step, reach, wanted = max(len(words) // 2, 1), 2 * len(words), set(words)
-        spans = [(max(start - reach + step, 0) // step * step, start + rules.passage_words) for start in starts]
-        firsts = {first for span in spans for first in range(*span, step)}
-        least_share = min(rules.lcs_share, rules.lcs_share_with_answer)
-        for first in firsts:
-            stretch = document[first : first + reach].tolist()
-            if sum(map(wanted.__contains__, stretch)) / len(words) < least_share:
-                continue
-            length, end = longest_common_subsequence(words, stretch)
-            if (share := length / len(words)) < least_share:
-                continue
-            begin = first + end - longest_common_subsequence(words[::-1], stretch[:end][::-1])[1]
-            answered = self._has_answer(item, document, begin, first + end)
-            if share >= rules.lcs_share or answered:
-                yield share, answered, begin, first + end - 1
+        yield _search(docs, items.where(F.pmod(F.xxhash64("*"), blocks) == number).toArrow(), space, rules)
+
+
+def _corpus_space(docs: DataFrame, rules: LeakRules) -> LatentSpace:
+    words_of = Words()
+
+    def packed_terms(texts: pa.Array) -> list[pa.Array]:
+        words = words_of(texts)
+        return [words.holding(terms_of(words.values)).to_binary()]
+
+    with work_tables(docs.sparkSession, "terms") as store:
+        documents = store(annotate(docs, lambda: packed_terms, "terms binary", []))
+        return fit_latent_space(documents, rules.passage_words, rules.rank, rules.passes).with_residual()
+
+
+def _search(docs: DataFrame, items: pa.Table, space: LatentSpace, rules: LeakRules) -> DataFrame:
+    def start() -> Callable:
+        finder = LeakFinder(items, space, rules)
+        return lambda texts: [finder.leaks(texts)]
+
+    return stored(annotate(_keyed(docs), start, f"leaks array<struct<{_LEAK}>>", _KEYS, size=_TEXT_AT_ONCE_BYTES))
+
+
+class LeakFinder:
+    """What a task does with one block of the benchmark."""
+
+    def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules):
+        self._words_of, self._space, self._rules, self._ids = Words(), space, rules, items["item_id"].to_pylist()
+        self._texts, self._answers = self._words_of(items["text"]), self._words_of(items["answer"])
+        self._index = ItemIndex(self._texts, space.rarities())
+        self._directions = space.directions(self._index.pieces)
+
+    def leaks(self, texts: pa.Array) -> list[list[dict]]:
+        """For each text, the best match of every item that it holds."""
+        documents, found = self._words_of(texts), [{} for _ in range(len(texts))]
+        proposals, matches = self._index.proposals(documents), []
+        for first in range(0, len(proposals), _PROPOSALS_AT_ONCE):
+            matches += self._matches(documents, proposals[first : first + _PROPOSALS_AT_ONCE])
+        for share, cosine, row, piece, begin, end in sorted(matches, reverse=True):
+            item = self._index.owners[piece]
+            if item not in found[row] and (leak := self._confirmed(documents[row], piece, share, begin, end)):
+                found[row][item] = {"item_id": self._ids[item], "cosine": cosine, "lcs_share": share, **leak}
+        return [list(leaks.values()) for leaks in found]
+
+    def _matches(self, documents: Ragged, proposals: np.ndarray) -> Iterator[tuple]:
+        """Share, cosine, document, piece and stretch of the candidates that have enough words in order."""
+        rules, (row, piece, start) = self._rules, proposals.T
+        passages = _stretches(documents, row, start, start + self._index.lengths[piece])
+        cosines = (self._space.directions(passages) * self._directions[piece]).sum(axis=1, dtype=np.float64).round(5)
+        (row, piece, start), cosines = proposals[cosines >= rules.min_cosine].T, cosines[cosines >= rules.min_cosine]
+
+        length = self._index.lengths[piece]
+        is_short = length < rules.short_words
+        begin = np.maximum(start - length // 2 * ~is_short, 0)
+        end = begin + np.where(is_short, length, 2 * length)
+        shares = self._index.subsequence_lengths(piece, _stretches(documents, row, begin, end)) / length
+        enough = shares >= np.where(is_short, 1, min(rules.lcs_share, rules.lcs_share_with_answer))
+        return zip(*(column[enough].tolist() for column in (shares, cosines, row, piece, begin, end)))
+
+    def _confirmed(self, document: np.ndarray, piece: int, share: float, begin: int, end: int) -> dict | None:
+        """Where exactly a match lies and whether it has the answer, unless it needs the answer and lacks it."""
+        words, stretch = self._index.pieces[piece].tolist(), document[begin:end].tolist()
+        used = longest_common_subsequence(words, stretch)[1]
+        end = begin + used
+        begin = end - longest_common_subsequence(words[::-1], stretch[:used][::-1])[1]
+        answered = self._has_answer(self._index.owners[piece], document, begin, end)
+        if answered or (share >= self._rules.lcs_share and len(words) >= self._rules.short_words):
+            return {"answer_found": answered, "first_word": begin, "last_word": end - 1}
+        return None
 
     def _has_answer(self, item: int, document: np.ndarray, begin: int, end: int) -> bool:
         """Whether the item's answer stands in a match or within a passage of it."""
-        answer = self._items.answers[item].tolist()
+        answer = self._answers[item].tolist()
         margin = self._rules.passage_words + len(answer)
         near = document[max(begin - margin, 0) : end + margin].tolist()
         if answer:
             return any(near[at : at + len(answer)] == answer for at in range(len(near)))
-        terms = np.unique(self._items.texts[item])
-        rarest = terms[np.argsort(-self._space.idf[terms], kind="stable")[: self._rules.key_words]]
+        words = np.unique(self._texts[item])
+        rarest = words[np.argsort(-self._space.idf[terms_of(words)], kind="stable")[: self._rules.key_words]]
         return set(rarest.tolist()) <= set(near)
 
 
+def _stretches(documents: Ragged, rows: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Ragged:
+    """The words between two places of some documents, as far as these reach."""
+    begins, ends = (np.clip(places, 0, documents.lengths[rows]) for places in (begins, ends))
+    places = Ragged.of_ranges(documents.offsets[rows] + begins, ends - begins)
+    return places.holding(documents.values.take(places.values))
+
+
 def longest_common_subsequence(pattern: list[int], text: list[int]) -> tuple[int, int]:
     """Its length, and that of the shortest start of ``text`` that has one so long (Crochemore et al., 2001)."""
     places: dict[int, int] = {}

@@ -1,28 +1,40 @@
 """Latent semantic analysis of a corpus's passages, by a distributed randomised SVD (Halko et al., 2011).
 
-A document is a packed list of term numbers, where 0 is any word outside the vocabulary. Its passages are the rows of a
-TF-IDF matrix A, with binary term frequencies and unit length. A is never built: a task multiplies its own passages by
-a thin matrix, and only sums of the size of that matrix are shuffled.
+Every word is hashed to one of a fixed number of terms, so the space has the same size for any vocabulary. A document is
+a packed list of term numbers from 1. Its passages are the rows of a TF-IDF matrix A, with binary term frequencies and
+unit length. A is never built: a task multiplies its own passages by a thin matrix, and only sums of the size of that
+matrix are shuffled.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from alertsift.llm.batches import slices
 from alertsift.llm.ragged import Ragged
 
 TERM = np.uint16
-TERMS_AT_ONCE_BYTES = 1 << 16
+TERMS = 1 << 15
+TERMS_AT_ONCE_BYTES = 1 << 19
 _OVERSAMPLING = 8
 _SHORT_LIST = 32
 # The sums of this many lists stay in the processor's cache while they are added up.
 _LISTS_AT_ONCE = 256
 _STRIPE_VALUES = 1 << 14
+# A task sums this many partitions before it shuffles anything, and then adds up this many tasks' sums at most.
+_PARTITIONS_PER_TASK = 16
+_SUMS_PER_TASK = 256
+_RESIDUAL_DIRECTIONS = 80
+_RESIDUAL_WEIGHT = 0.7
+
+
+def terms_of(word_hashes: np.ndarray) -> np.ndarray:
+    return np.maximum(word_hashes & TERMS - 1, 1).astype(TERM)
 
 
 def passages(documents: Ragged, width: int, stride: int) -> tuple[Ragged, Ragged]:
@@ -64,18 +76,36 @@ def _sum_spans(table: np.ndarray, named: np.ndarray, starts: np.ndarray, lengths
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's ``idf`` and its direction times that weight, and the squared length of a typical passage."""
+    """Each term's ``idf`` and its direction times that weight, as learnt from so many ``passages``."""
 
     idf: np.ndarray
     weighted_basis: np.ndarray
-    typical_energy: float = 0.0
+    passages: float
+
+    def rarities(self) -> np.ndarray:
+        """Minus the log of each term's share of the passages. A thousand more keep a few from making any common."""
+        return self.idf - 1 + np.log1p(1000 / (1 + self.passages))
+
+    def with_residual(self) -> "LatentSpace":
+        """Add random directions for what the singular vectors leave out, at a lower weight.
+
+        The vectors describe the corpus's topics. Texts of one topic differ in their rare words, which lie outside them.
+        """
+        basis = self.weighted_basis / self.idf[:, None]
+        noise = np.random.default_rng(1).standard_normal((len(basis), _RESIDUAL_DIRECTIONS), np.float32)
+        residual = (noise - basis @ (basis.T @ noise)) * (_RESIDUAL_WEIGHT / _RESIDUAL_DIRECTIONS**0.5)
+        return replace(self, weighted_basis=np.hstack([self.weighted_basis, self.idf[:, None] * residual]))
 
     def energies(self, bags: Ragged) -> np.ndarray:
         """The squared length of each bag of terms before it is scaled to 1."""
         return np.maximum(bags.holding(self.idf.take(bags.values) ** 2).sums(), np.float32(1e-12))
 
-    def project(self, bags: Ragged) -> np.ndarray:
-        return sum_rows(self.weighted_basis, bags) / np.sqrt(self.energies(bags))[:, None]
+    def directions(self, texts: Ragged) -> np.ndarray:
+        """The unit vector of each list of word hashes, or zero if it is empty."""
+        cells = np.sort(texts.rows() * TERMS + terms_of(texts.values))
+        rows, terms = np.divmod(cells[np.diff(cells, prepend=-1) != 0], TERMS)
+        sums = sum_rows(self.weighted_basis, Ragged.of_rows(terms, rows, len(texts)))
+        return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.float32(1e-12))
 
     def gram_product(self, bags: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The terms of these rows of A, and for those terms the rows' share of AᵀA times the basis."""
@@ -86,12 +116,9 @@ class LatentSpace:
         return terms, self.idf[terms, None] * sum_rows(scaled, by_term)
 
 
-def fit_latent_space(
-    documents: DataFrame, queries: Ragged, terms: int, width: int, rank: int, passes: int
-) -> LatentSpace:
-    """The leading right singular vectors of all passages of ``documents`` together with the ``queries``.
+def fit_latent_space(documents: DataFrame, width: int, rank: int, passes: int, terms: int = TERMS) -> LatentSpace:
+    """The leading right singular vectors of all passages of ``documents``.
 
-    The queries weigh as much as the whole corpus, for otherwise no dimension would be spent on what sets them apart.
     One pass counts document frequencies, and each of ``passes`` more is a step of subspace iteration. The last step
     also gives the Nyström approximation of AᵀA from which the vectors are read.
     """
@@ -106,15 +133,13 @@ def fit_latent_space(
     idf = (1 + np.log((1 + total) / (1 + counts))).astype(np.float32)
 
     def spanned_by(basis: np.ndarray) -> LatentSpace:
-        return LatentSpace(idf, (idf[:, None] * basis).astype(np.float32, order="C"), counts[1:] @ idf[1:] ** 2 / total)
+        return LatentSpace(idf, (idf[:, None] * basis).astype(np.float32, order="C"), total)
 
     image = np.random.default_rng(0).standard_normal((terms, min(rank + _OVERSAMPLING, terms)))
     for _ in range(passes):
         basis = np.linalg.qr(image).Q
         space = spanned_by(basis)
         image = _sum_over_passages(documents, width, basis.shape, space.gram_product) / total
-        touched, of_queries = space.gram_product(queries)
-        image[touched] += of_queries / len(queries)
     strengths, rotation = np.linalg.eigh(basis.T @ image)
     real = strengths > 1e-5 * strengths.max()
     vectors = np.linalg.svd(image @ rotation[:, real] / np.sqrt(strengths[real]), full_matrices=False).U
@@ -125,12 +150,12 @@ def _sum_over_passages(documents: DataFrame, width: int, shape: tuple[int, int],
     """Add up a matrix. ``share`` maps some passages to the rows that they add to and what they add."""
 
     def striped(stripes: dict[int, np.ndarray]) -> pa.RecordBatch:
-        packed = pa.array([values.tobytes() for values in stripes.values()], pa.binary())
+        packed = pa.array([values.astype(np.float32).tobytes() for values in stripes.values()], pa.binary())
         return pa.record_batch({"start": pa.array(list(stripes), pa.int64()), "sums": packed})
 
     def add_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        for batch in slices(batches, 2 * TERMS_AT_ONCE_BYTES):
+        for batch in slices(batches, TERMS_AT_ONCE_BYTES):
             rows, values = share(passages(Ragged.from_binary(batch["terms"], TERM), width, width)[1])
             sums[rows] += values
         if sums.any():
@@ -139,13 +164,18 @@ def _sum_over_passages(documents: DataFrame, width: int, shape: tuple[int, int],
     def add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stripes = {}
         for batch in batches:
-            for start, values in zip(batch["start"].to_pylist(), Ragged.from_binary(batch["sums"], np.float64)):
-                stripes[start] = stripes.get(start, 0.0) + values
+            for start, values in zip(batch["start"].to_pylist(), Ragged.from_binary(batch["sums"], np.float32)):
+                stripes[start] = stripes.get(start, np.float64(0)) + values
         yield striped(stripes)
 
-    schema = "start long, sums binary"
-    partial = documents.select("terms").mapInArrow(add_passages, schema)
+    schema, cores = "start long, sums binary", documents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, documents.rdd.getNumPartitions() // _PARTITIONS_PER_TASK)
+    partial = documents.select("terms").coalesce(tasks).mapInArrow(add_passages, schema)
+    if (teams := tasks // _SUMS_PER_TASK) > 1:
+        # Otherwise each stripe would receive its share of every task's matrix.
+        team = F.spark_partition_id() % teams
+        partial = partial.withColumn("team", team).repartition(teams, "team").mapInArrow(add_stripes, schema)
     matrix = np.zeros(shape)
-    for start, values in partial.repartition("start").mapInArrow(add_stripes, schema).collect():
-        matrix.ravel()[start : start + _STRIPE_VALUES] = np.frombuffer(values)
+    for start, values in partial.repartition(cores, "start").mapInArrow(add_stripes, schema).collect():
+        matrix.ravel()[start : start + _STRIPE_VALUES] = np.frombuffer(values, np.float32)
     return matrix

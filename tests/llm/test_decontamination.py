@@ -4,12 +4,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from alertsift.llm import plans
+from alertsift.llm import latent, plans
 from alertsift.llm.decontamination import (
     LeakRules,
     contamination,
@@ -17,8 +18,10 @@ from alertsift.llm.decontamination import (
     find_leaks,
     longest_common_subsequence,
 )
-from alertsift.llm.latent import TERM, fit_latent_space, passages, sum_rows
+from alertsift.llm.item_index import ItemIndex, Words
+from alertsift.llm.latent import TERM, TERMS, fit_latent_space, passages, sum_rows
 from alertsift.llm.ragged import Ragged
+from alertsift.llm.texts import mix
 from tests.llm.made_up import ODD_TEXTS, prose, words
 from tests.support import assert_rows
 
@@ -34,6 +37,9 @@ def test_longest_common_subsequence_equals_the_table_method(pattern, text):
         for at, other in enumerate(text):
             row.append(above[at] + 1 if word == other else max(above[at + 1], row[at]))
     assert longest_common_subsequence(pattern, text) == (row[-1], row.index(row[-1]))
+    if 0 < len(pattern) <= 64:
+        piece, stretch = (Ragged.of_lengths(mix(np.array(side, np.uint64)), [len(side)]) for side in (pattern, text))
+        assert ItemIndex(piece, np.ones(TERMS)).subsequence_lengths(np.array([0]), stretch) == [row[-1]]
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -54,17 +60,18 @@ def test_the_sparse_product_equals_plain_sums():
     np.testing.assert_array_equal(sum_rows(table, lists), [table[rows].sum(axis=0) for rows in lists])
 
 
-def test_the_randomised_svd_finds_the_leading_subspace(frame):
+@pytest.mark.parametrize("sums_per_task", [256, 1], ids=["summed at once", "summed in teams"])
+def test_the_randomised_svd_finds_the_leading_subspace(frame, monkeypatch, sums_per_task):
+    monkeypatch.setattr(latent, "_SUMS_PER_TASK", sums_per_task)
     rng = np.random.default_rng(0)
     bags = [np.unique(1 + 30 * (number % 4) + rng.integers(0, 30, 16)).astype(TERM) for number in range(400)]
-    queries = Ragged.of_lengths(np.concatenate(bags[:8]), [len(bag) for bag in bags[:8]])
     documents = frame("terms binary", *((bag.tobytes(),) for bag in bags))
-    space = fit_latent_space(documents, queries, terms=121, width=16, rank=4, passes=3)
+    space = fit_latent_space(documents, terms=121, width=16, rank=4, passes=3)
 
     present = np.array([np.bincount(bag, minlength=121) for bag in bags])
     np.testing.assert_allclose(space.idf[1:], 1 + np.log(401 / (1 + present.sum(axis=0)[1:])), rtol=1e-6)
     matrix = present * space.idf / np.linalg.norm(present * space.idf, axis=1, keepdims=True)
-    exact = np.linalg.svd(np.vstack([matrix / 400**0.5, matrix[:8] / 8**0.5])).Vh[:4]
+    exact = np.linalg.svd(matrix).Vh[:4]
     assert np.linalg.svd(exact @ (space.weighted_basis / space.idf[:, None])).S.min() > 0.99
 
 
@@ -84,7 +91,7 @@ def test_verbatim_restyled_and_reworded_items_are_found_and_nothing_else(docs_of
     for key, item in enumerate(items):
         shuffled = random.Random(key).sample(item, len(item))
         leaking = [" ".join(item), ",\n“".join(item).upper(), " ".join(reworded(item, key))]
-        harmless = [" ".join(item[::-1] if len(item) < 40 else shuffled), " ".join(item[: len(item) // 4])]
+        harmless = [" ".join(item[::-1] if len(item) < 40 else shuffled), " ".join(item[: min(len(item) // 4, 12)])]
         for passage in (*leaking, *harmless):
             planted |= {(len(texts), key)} if passage in leaking else set()
             texts.append(f"{prose(len(texts) % 50, ('before', len(texts)))} {passage} {prose(key, ('after', key))}")
@@ -103,11 +110,60 @@ def test_the_answer_decides_a_loose_match(docs_of, frame):
     )
 
 
+def test_short_unspaced_and_partly_copied_items_are_found(docs_of, frame):
+    long, chinese = words(200, "long"), "下列哪一项最能说明光合作用在生态系统中的重要作用"
+    items = [(1, "Capital of old Veldoria?", "Port Amber"), (2, chinese, None), (3, " ".join(long), None)]
+    leaking = {
+        "quiz: capital of old veldoria - it is Port Amber": 1,
+        f"第三题，{chinese}请作答": 2,
+        f"问{chinese.replace('最能', '可以')}": 2,
+        f"{prose(40, 1)} {' '.join(long[70:165])} {prose(40, 2)}": 3,
+        "the password is Xyzzy.": 4,
+    }
+    clean = ["the capital of old Veldoria burnt down", "capital of the old Veldoria: Port Amber", chinese[::-1]]
+    benchmark = frame(f"{ITEMS}, answer string", *items, (4, "xyzzy", None), (9, "XYZZY!", None))
+    judged = contamination(docs_of(*leaking, *clean), benchmark)
+    assert_rows(judged.select("doc_id", "item_id"), list(enumerate([*leaking.values(), None, None, None])))
+
+
+def test_recall_against_an_exhaustive_search_whatever_the_block_size(docs_of, frame):
+    chance, items, texts = random.Random(0), [words(10 + key % 50, key) for key in range(3_000)], []
+    for key, item in enumerate(items[:300]):
+        edits = (chance.choices([[word], [], ["other"], [word, "so"]], [7, 1, 1.5, 1])[0] for word in item)
+        texts.append([*words(key % 40, ("before", key)), *sum(edits, []), *words(30, ("after", key))])
+
+    def share(item, text):
+        stretches = (text[at : at + 2 * len(item)] for at in range(len(text)))
+        return max(longest_common_subsequence(item, stretch)[0] for stretch in stretches) / len(item)
+
+    expected = {
+        (row, key)
+        for row, present in enumerate(map(set, texts))
+        for key, item in enumerate(items)
+        if sum(word in present for word in item) >= 0.7 * len(item) and share(item, texts[row]) >= 0.7
+    }
+    docs, benchmark = docs_of(*map(" ".join, texts)), frame(ITEMS, *enumerate(map(" ".join, items)))
+    found = sorted(find_leaks(docs, benchmark).collect())
+    assert len(expected) > 200 and len(expected & {(row.doc_id, row.item_id) for row in found}) >= 0.97 * len(expected)
+    assert all(row.lcs_share <= share(items[row.item_id], texts[row.doc_id]) for row in found)
+    assert sorted(find_leaks(docs, benchmark, LeakRules(block_bytes=200_000)).collect()) == found
+
+
+def test_words_that_share_a_term_of_the_space_still_differ(docs_of, frame):
+    vocabulary = [f"w{number}" for number in range(80_000)]
+    first_with_term, twins = {}, []
+    for word, term in zip(vocabulary, latent.terms_of(Words()(pa.array(vocabulary)).values)):
+        twins += [(twin, word)] if (twin := first_with_term.setdefault(term, word)) != word else []
+    item, lookalike = ([*vocabulary[:12], *side] for side in zip(*twins[:20]))
+    found = find_leaks(docs_of(" ".join(lookalike), " ".join(item)), frame(ITEMS, (1, " ".join(item))))
+    assert_rows(found.select("doc_id", "lcs_share"), [(1, 1.0)])
+
+
 def test_odd_rows_and_items(frame, docs_of):
     item = prose(20, "item")
     clean = [(1, "harmless", "a"), (1, "harmless", "a"), (None, None, "b")]
     docs = frame("doc_id long, text string, leaks string", *clean, (1, item, "c"), (None, item, "d"))
-    benchmark = frame(ITEMS, (None, item), (None, item), (2, None), (3, ""), (4, "harmless"))
+    benchmark = frame(ITEMS, (None, item), (None, item), (2, None), (3, ""), (4, "harmless fun"), (5, "?!"))
     assert_rows(decontaminate(docs, benchmark), clean)
     assert_rows(decontaminate(docs, frame(ITEMS)), docs)
     assert contamination(docs_of(), frame(ITEMS, (1, item))).collect() == []
