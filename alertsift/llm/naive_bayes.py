@@ -1,8 +1,8 @@
 """What the text classifiers share: hashed n-gram indicators scaled by naive Bayes log-count ratios.
 
 The scaling is that of Wang and Manning (2012). Spark samples the labelled texts, counts their n-grams per class, picks
-the informative ones and builds the design matrix, whose size is bounded. The model is a few thousand weights, applied
-to any number of texts without a shuffle.
+the informative ones and builds the sample's design matrix. The model is a weight for each of them, applied to any
+number of texts without a shuffle.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -34,16 +34,13 @@ SIGNIFICANT_G = 15.14
 
 @dataclass(frozen=True)
 class FitBounds:
-    """What bounds the memory of a fit.
+    """``examples`` is the most labelled documents that are learnt from; beyond it they are drawn by a hash of their id.
 
-    ``examples`` is the most labelled documents that are learnt from; beyond it they are drawn by a hash of their id.
-    The n-grams that say most about the label are kept: at most ``features``, and no more than occur ``entries`` times
-    in the examples together.
+    It is the only bound of a fit: every n-gram that tells about the label becomes a feature. The solvers hold about 30
+    bytes for each feature of each example, so lower it if the labelled texts are very long.
     """
 
-    examples: int = 40_000
-    features: int = 4_096
-    entries: int = 4_000_000
+    examples: int = 10_000
 
 
 @dataclass(frozen=True)
@@ -56,7 +53,11 @@ class LinearTextModel:
     bias: float
 
     def score(self, docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-        """Add each whole text's ``score``. A null or empty text has no n-grams and scores by the bias alone."""
+        """Add each whole text's ``score``, in place of any old column of that name, and ``keep`` these others or all.
+
+        A null text scores as an empty one. Rows are scored one by one, so repeated rows stay repeated and no rows in
+        means none out. A text of any length is read in one piece, at about 40 bytes per character.
+        """
 
         def start() -> Callable:
             find = _indicators(self.ngrams, self.slots)
@@ -107,12 +108,11 @@ def scaled_examples(
     tasks = min(docs.sparkSession.sparkContext.defaultParallelism, max(1, bounds.examples // 1000))
     with cached(labelled_sample(docs, labels, label, bounds.examples).coalesce(tasks)) as sample:
         positives, negatives = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-        counts = _class_counts(sample, ngrams).coalesce(tasks)
-        best = _most_telling(counts, positives, negatives).limit(bounds.features).toArrow()
-        slots, with_one, with_zero, g = (np.asarray(column) for column in best.columns)
-        telling = g > min(SIGNIFICANT_G, g.max(initial=0) / 3 + 1e-6)
-        kept = telling & (np.cumsum(with_one + with_zero) <= bounds.entries)
-        slots = slots[kept]
+        with cached(_with_g(_class_counts(sample, ngrams).coalesce(tasks), positives, negatives)) as counts:
+            strongest = counts.selectExpr("coalesce(max(g), 0)").first()[0]
+            telling = counts.where(F.col("g") > min(SIGNIFICANT_G, strongest / 3 + 1e-6)).toArrow()
+        ranked = telling.sort_by([("g", "descending"), ("slot", "ascending")])
+        slots, with_one, with_zero = (np.asarray(ranked[name]) for name in ("slot", "with_one", "with_zero"))
 
         def start() -> Callable:
             find = _indicators(ngrams, slots)
@@ -120,7 +120,7 @@ def scaled_examples(
 
         rows = annotate(sample, start, "features array<int>", ["doc_id", "label"])
         table = rows.withColumn("features", F.array_append("features", len(slots))).toArrow().sort_by("doc_id")
-    scales = np.append(log_count_ratios(with_one[kept], with_zero[kept], positives, negatives), 1.0)
+    scales = np.append(log_count_ratios(with_one, with_zero, positives, negatives), 1.0)
     return ScaledExamples(ngrams, slots, scales, Ragged.from_list(table["features"]), np.asarray(table["label"]))
 
 
@@ -184,8 +184,8 @@ def _class_counts(sample: DataFrame, ngrams: NgramSource) -> DataFrame:
     return partial.groupBy("first_slot").applyInArrow(add, "slot long, with_one long, with_zero long")
 
 
-def _most_telling(counts: DataFrame, positives: int, negatives: int) -> DataFrame:
-    """The slots with their G statistic, a multiple of their mutual information with the label, largest first."""
+def _with_g(counts: DataFrame, positives: int, negatives: int) -> DataFrame:
+    """The slots with their G statistic, a multiple of their mutual information with the label."""
 
     def disorder(ones: str, zeros: str) -> str:
         terms = (f"({n}) * ln(greatest({n}, 1))" for n in (f"{ones} + {zeros}", ones, zeros))
@@ -193,4 +193,4 @@ def _most_telling(counts: DataFrame, positives: int, negatives: int) -> DataFram
 
     overall, present = disorder(f"{positives}", f"{negatives}"), disorder("with_one", "with_zero")
     absent = disorder(f"{positives} - with_one", f"{negatives} - with_zero")
-    return counts.withColumn("g", F.expr(f"2 * ({overall} - {present} - {absent})")).orderBy(F.desc("g"), "slot")
+    return counts.withColumn("g", F.expr(f"2 * ({overall} - {present} - {absent})"))

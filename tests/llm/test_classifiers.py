@@ -1,17 +1,19 @@
 """The solvers by their optimality conditions, and both classifiers by held-out accuracy. The insult is made up."""
 
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from alertsift.llm import plans, solvers
-from alertsift.llm.naive_bayes import FitBounds, labelled_sample, scaled_examples
+from alertsift.llm.naive_bayes import SIGNIFICANT_G, FitBounds, labelled_sample, scaled_examples
 from alertsift.llm.quality import fit_quality
 from alertsift.llm.ragged import Ragged
 from alertsift.llm.toxicity import character_ngrams, fit_toxicity
-from tests.llm.made_up import ODD_TEXTS, prose
+from tests.llm.made_up import ODD_TEXTS, prose, words
 from tests.support import assert_rows
 
 LABELS = "doc_id long, label int"
@@ -57,6 +59,84 @@ def test_telling_indicators_are_kept_and_scaled_by_their_log_count_ratios(docs_o
     assert [examples.scales[row].tolist() for row in examples.features] == expected
 
 
+def letter_trigrams(text):
+    padded = f" {text} "
+    return {padded[at : at + 3] for at in range(len(padded) - 2)}
+
+
+def words_and_pairs(text):
+    return {*text.split(), *pairwise(text.split())}
+
+
+def dense_design(texts, labels, ngrams_of):
+    """A column for every n-gram that passes the G-test, scaled by its log-count ratio, and one for the intercept."""
+    sets = list(map(ngrams_of, texts))
+    present = np.array([[gram in own for own in sets] for gram in set().union(*sets)]).T
+    sizes, holders = np.bincount(labels)[:, None], np.array([present[labels == side].sum(axis=0) for side in (0, 1)])
+    observed = np.array([holders, sizes - holders])
+    expected = observed.sum(axis=1, keepdims=True) * sizes / len(texts)
+    g = 2 * (observed * np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
+    shares = holders / sizes + 1 / sizes.min()
+    return np.column_stack([(present * np.log(shares[1] / shares[0]))[:, g > SIGNIFICANT_G], np.ones(len(texts))])
+
+
+def dense_logistic(design, targets, ridge):
+    weights = np.zeros(design.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * (p * (1 - p)) @ design + ridge * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, design.T @ (p - targets) + ridge * weights)
+    return weights
+
+
+def dense_hinge(design, labels, cost):
+    """By projected gradient steps on the dual."""
+    signed = design * (2 * labels[:, None] - 1)
+    duals, step = np.zeros(len(labels)), 1 / np.linalg.norm(signed, 2) ** 2
+    for _ in range(5_000):
+        duals = np.clip(duals + step * (1 - signed @ (duals @ signed)), 0, cost)
+    return duals @ signed
+
+
+@pytest.fixture(scope="module")
+def hinted():
+    """Texts without repeated words, in which three words hint at the label but don't settle it."""
+    rng = np.random.default_rng(0)
+    labels = rng.integers(2, size=600)
+    odds = {"grzbx": (0.05, 0.6), "fjqh": (0.2, 0.7), "cdyy": (0.5, 0.1)}
+    hints = ([word for word, chances in odds.items() if rng.random() < chances[label]] for label in labels)
+    return [" ".join(rng.permutation(sorted({*words(12, key), *own}))) for key, own in enumerate(hints)], labels
+
+
+def test_toxicity_scores_equal_a_dense_version(docs_of, frame, hinted):
+    texts, labels = hinted
+    model = fit_toxicity(docs_of(*texts), frame(LABELS, *enumerate(labels.tolist())), "label", orders=[3])
+    design = dense_design(texts, labels, letter_trigrams)
+    scores = [row.score for row in sorted(model.score(docs_of(*texts)).collect())]
+    np.testing.assert_allclose(scores, solvers.sigmoid(design @ dense_logistic(design, labels, 1)), atol=1e-3)
+
+
+def test_quality_scores_equal_a_dense_version(docs_of, frame, hinted):
+    texts, labels = hinted
+    model = fit_quality(docs_of(*texts), frame(LABELS, *enumerate(labels.tolist())), "label")
+    design, folds = dense_design(texts, labels, words_and_pairs), np.argsort(np.argsort(labels, kind="stable")) % 3
+    without = np.array([dense_hinge(design[folds != fold], labels[folds != fold], 0.1) for fold in range(3)])
+    unseen = np.column_stack([(design * without[folds]).sum(axis=1), np.ones(len(texts))])
+    targets = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
+    slope, intercept = dense_logistic(unseen, targets, 1e-3)
+    expected = solvers.sigmoid(slope * design @ dense_hinge(design, labels, 0.1) + intercept)
+    scores = [row.score for row in sorted(model.score(docs_of(*texts)).collect())]
+    # Coordinate descent stops once every margin is within 0.05 of its optimum.
+    np.testing.assert_allclose(scores, expected, atol=0.05)
+
+
+def test_eight_copies_of_the_labels_lose_no_feature(spark, medium_dir):
+    once = [spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels")]
+    copies = [table.withColumn("doc_id", F.expr("explode(sequence(8 * doc_id, 8 * doc_id + 7))")) for table in once]
+    few, many = (scaled_examples(*given, "quality", character_ngrams([3, 5]), FitBounds()) for given in (once, copies))
+    assert len(many.labels) == 8 * len(few.labels) and len(many.slots) > 10_000 and set(few.slots) <= set(many.slots)
+
+
 def test_only_clear_labels_are_learnt_and_no_more_than_the_bound(frame):
     docs = frame("doc_id long, text string, label string", *((key, "t", "x") for key in (1, 1, 2, 3, 4, 5, 6, None)))
     labels = frame(LABELS, (1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 2), (5, 0), (None, 1))
