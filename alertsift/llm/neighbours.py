@@ -18,6 +18,7 @@ from alertsift.llm.batches import annotate, slices
 from alertsift.llm.centroids import CentroidGraph, balanced_centroids, closest, distances, in_chunks, unit
 from alertsift.llm.columns import drawn_by_hash
 from alertsift.llm.ragged import Ragged
+from alertsift.operators.groups import union_all
 from alertsift.sources.scratch import literal_rows, stored, work_tables
 
 # A task compares at most about this many postings with this many queries at once. Longer lists are read in parts.
@@ -90,6 +91,14 @@ class PostingIndex:
         return _ranked(cells.applyInArrow(compare, _FOUND), chooser.k).distinct()
 
 
+def find_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+    """``PostingIndex.search`` for vectors of any lengths. Only those of one length have a cosine and share an index."""
+    found = [PostingIndex(vectors).search(queries)]
+    for length in _lengths(queries):
+        found.append(build_index(vectors.where(F.size("embedding") == length), k).search(queries))
+    return union_all(found)
+
+
 def build_index(
     vectors: DataFrame,
     k: int = 5,
@@ -103,14 +112,16 @@ def build_index(
     The centroids are fitted on distinct vectors drawn by hash, at most ``sample_values`` numbers in all. A vector is
     posted under up to ``replicas`` centroids, those within ``boundary`` times the distance of its nearest.
 
-    Rows take no part if their id is null, or their vector is null, zero, not of the most common length, or has a null
-    or non-finite component. A repeated id counts once, with its greatest vector. An index of no rows finds nothing.
+    Rows take no part if their id is null, or their vector is null, zero, or has a null or non-finite component. The
+    others must be of one length; ``find_neighbours`` takes any. A repeated id counts once, with its greatest vector.
+    Other columns are ignored, whatever their names. An index of no rows finds nothing.
     """
-    usable = _usable(vectors)
-    common = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if common is None:
+    usable, lengths = _usable(vectors), _lengths(vectors)
+    if not lengths:
         return PostingIndex(usable)
-    dimension = common["size"]
+    if len(lengths) > 1:
+        raise ValueError(f"one index can't hold vectors of lengths {lengths[0]} and {lengths[1]}")
+    dimension = lengths[0]
     with work_tables(vectors.sparkSession, "index") as store:
         usable = store(_one_per_id(usable, dimension))
         distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
@@ -141,6 +152,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return chosen.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, value -> value != 0)")
 
 
+def _lengths(vectors: DataFrame) -> list[int]:
+    return sorted(length for (length,) in _usable(vectors).select(F.size("embedding")).distinct().collect())
+
+
 def _one_per_id(vectors: DataFrame, dimension: int) -> DataFrame:
     return vectors.where(F.size("embedding") == dimension).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 

@@ -12,7 +12,7 @@ from alertsift.llm.exact_copies import mark_copies, without_white_space
 from alertsift.llm.hard_negatives import mine_hard_negatives
 from alertsift.llm.jaccard import jaccard_components
 from alertsift.llm.naive_bayes import LinearTextModel
-from alertsift.llm.neighbours import build_index
+from alertsift.llm.neighbours import find_neighbours
 from alertsift.llm.periodic_runs import find_runs
 from alertsift.llm.ppm import fit_ppm, plain_words
 from alertsift.llm.quality import fit_quality
@@ -124,7 +124,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every one whose id is divisible by 50."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return build_index(embeddings, k=5).search(embeddings.where("vec_id % 50 = 0"))
+    return find_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from alertsift.llm import plans
 from alertsift.llm.centroids import CentroidGraph, balanced_centroids, closest, unit
-from alertsift.llm.neighbours import build_index
+from alertsift.llm.neighbours import build_index, find_neighbours
 from tests.support import assert_rows
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -63,7 +63,15 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(frame
     rows = frame(SCHEMA, *usable, *enumerate(unusable, 10), (None, [1.0, 1.0]))
     rows = rows.selectExpr("*", "7 AS lists", "8 AS score")
     expected = [(1, 1, 3, 0.0), (1, 2, 2, -1.0), (2, 1, 3, 0.0), (2, 2, 1, -1.0), (3, 1, 1, 0.0), (3, 2, 2, 0.0)]
-    assert_rows(build_index(rows).search(rows), expected)
+    assert_rows(find_neighbours(rows, rows), expected)
+
+
+def test_vectors_of_a_rarer_length_find_each_other(frame):
+    rows = frame(SCHEMA, (1, [1.0]), (2, [2.0]), (3, [-1.0]), (4, [1.0, 0.0]), (5, [0.0, 1.0]))
+    found = find_neighbours(rows, rows.where("vec_id IN (1, 4)"))
+    assert_rows(found, [(1, 1, 2, 1.0), (1, 2, 3, -1.0), (4, 1, 5, 0.0)])
+    with pytest.raises(ValueError, match="lengths 1 and 2"):
+        build_index(rows)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
