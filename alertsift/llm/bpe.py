@@ -152,6 +152,9 @@ def encode(
 
     They are an array or, if ``packed``, little-endian unsigned 32-bit integers in one binary value, which is cheaper
     to move and ready for a trainer to read. A null text is empty. A special token spelled out in a text gets its id.
+
+    Rows are encoded one by one, so repeated rows stay repeated and no rows in means none out. A new column replaces an
+    old one of its name. A text of any length is read in one piece, at about 40 bytes per character.
     """
 
     def start() -> Callable:
@@ -173,7 +176,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] | None =
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] | None = None) -> DataFrame:
-    """``encode`` to packed ``ids`` and ``decode`` them again, in one trip to Python."""
+    """``encode`` to packed ``ids`` and ``decode`` them again, in one trip to Python. Its rules hold here too."""
 
     def start() -> Callable:
         encoder = Encoder(vocabulary)

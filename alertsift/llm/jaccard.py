@@ -19,6 +19,7 @@ from alertsift.llm.columns import filtered, row_key
 from alertsift.llm.components import Store, connected_components
 from alertsift.llm.shingles import shared_shingles
 from alertsift.llm.token_groups import GROUP_MEMBERS, build_groups, group_links, in_parts
+from alertsift.operators.keyed import first_per_key
 from alertsift.operators.skew import lookup_join
 from alertsift.sources.scratch import stored, work_tables
 
@@ -32,6 +33,7 @@ def jaccard_components(
     (``component_id``) and the number of other rows it is linked with (``n_links``). Words lie between ASCII white space
     and have A-Z in lower case. A text of fewer words is a single shingle; a null or blank one has none and no links.
     Repeated rows are linked with each other. Rows are compared by their own text even where ids repeat or are null.
+    Other columns are ignored, and no rows in means none out. A text of any length is read in one piece.
     """
     return _classes(docs, words, threshold, group_members).select("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -39,13 +41,17 @@ def jaccard_components(
 def drop_near_duplicates(
     docs: DataFrame, words: int = 5, threshold: float = 0.8, group_members: int = GROUP_MEMBERS
 ) -> DataFrame:
-    """Of each of the ``jaccard_components``, keep one row with the smallest id, with all its columns."""
+    """Of each of the ``jaccard_components``, keep one row with the smallest id, with exactly its own columns.
+
+    These may have any names. Among rows that agree in id and text, a hash of their other columns decides.
+    """
 
     def choose(boxed: DataFrame) -> DataFrame:
         linked = _classes(docs, words, threshold, group_members).where("n_links > 0")
         fates = linked.groupBy("row_key", "is_first").count().where("NOT is_first OR count > 1").drop("count")
         judged = lookup_join(boxed, stored(fates), "row_key")
-        return judged.where("is_first IS NULL").unionByName(judged.where("is_first").dropDuplicates(["row_key"]))
+        firsts = first_per_key(judged.where("is_first"), ["row_key"], "xxhash64(string(struct(*)))")
+        return judged.where("is_first IS NULL").unionByName(firsts)
 
     return filtered(docs, choose, row_key())
 

@@ -46,7 +46,10 @@ def moves(rows: DataFrame, key: str, before: Shards, after: Shards) -> DataFrame
 
 
 def write_shards(rows: DataFrame, key: str, shards: Shards, path: str) -> None:
-    """Write the rows into a new folder with one subfolder per shard. Many tasks share the work of a large shard."""
+    """Write the rows into a new folder with one subfolder per shard. Many tasks share the work of a large shard.
+
+    The subfolders read back as the column ``shard``, which replaces an old one. Repeated rows are all written.
+    """
     rows.withColumn("shard", shard_of(key, shards)).hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 

@@ -116,7 +116,11 @@ def _tree_columns(trees: list[SegmentTrees]) -> list[list]:
 def count_tokens(
     docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] | None = None, leaf_bytes: int = LEAF_BYTES
 ) -> DataFrame:
-    """Add each whole text's ``n_tokens`` and its trees ``char_sums`` and ``token_sums``. A null text is empty."""
+    """Add each whole text's ``n_tokens`` and its trees ``char_sums`` and ``token_sums``. A null text is empty.
+
+    Rows are counted one by one, so repeated rows stay repeated and no rows in means none out. A new column replaces an
+    old one of its name. A text of any length is read in one piece, at about 40 bytes per character.
+    """
 
     def start() -> Callable:
         encoder = Encoder(vocabulary)

@@ -28,6 +28,8 @@ def fit_unigram(docs: DataFrame, frequent: int = FREQUENT) -> CountModel:
     The model gives a text its ``n_tokens``, how many of them were seen in training (``n_known``), the number N of
     ``train_tokens``, and ``base_score``: the sum of log10((c + 0.5) / (N + 0.5 (V + 1))) over its tokens, where c is a
     token's count and V the number of distinct tokens. ``frequent`` only decides which counts are broadcast.
+
+    A null text is empty, and still has its end token. Repeated rows count each time, and without rows N and V are 0.
     """
     counts = stored(count_keys(docs, tokens))
     total, distinct = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()

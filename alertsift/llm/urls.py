@@ -47,7 +47,8 @@ def judge_urls(
     ``rules`` has ``verdict``, ``host`` and ``path`` and may be of any size. A rule fits its host and all subdomains if
     the URL's path starts with its own. The longest fitting rule wins; of equally long ones a block, and then the
     greater text. Where none fits, the rule is null and the verdict is ``default``. A rule without a host or a known
-    verdict is ignored, and a null path is empty. Repeated rows stay repeated.
+    verdict is ignored, and a null path is empty. Repeated rows stay repeated, and no rows in means none out. Columns
+    that are not kept are ignored, whatever their names.
     """
     if default not in VERDICTS or not 1 <= prefix_bytes <= 7:
         raise ValueError(f"the default must be one of {VERDICTS}, and a prefix has 1 to 7 bytes")

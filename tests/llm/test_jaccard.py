@@ -118,3 +118,10 @@ def test_components_of_a_long_path_and_a_star(frame, as_if_large, monkeypatch, e
 def test_plan_matches_its_sql(spark, medium_dir):
     found = plans.near_duplicate_components(spark, medium_dir)
     assert_matches_sql(found, medium_dir, plans_sql.NEAR_DUPLICATE_COMPONENTS)
+
+
+def test_the_same_row_stays_among_equal_ones_in_any_order(frame):
+    rows = [(1, "the same few words", source) for source in ("a", None, "c", "d")]
+    kept = [drop_near_duplicates(frame("doc_id long, text string, source string", *rows[::way])) for way in (1, -1)]
+    assert kept[0].count() == 1
+    assert_rows(*kept)

@@ -1,9 +1,11 @@
 """The laws of rendezvous hashing, and gapless slots."""
 
+import math
 import zlib
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.errors import AnalysisException
 
 from alertsift.llm import columns, plans
@@ -56,8 +58,37 @@ def test_no_rows_and_bad_weights(frame):
             shard_of("key", shards)
 
 
+def winner_by_brute_force(key, weights):
+    """Spark's hash of several values chains them through the seed, which starts at 42, and skips a null."""
+    seed = 42 if key is None else xxhash.xxh64_intdigest(str(key), 42)
+
+    def bid(shard):
+        draw = xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), seed)
+        return -weights[shard] / math.log(((draw >> 12) + 0.5) / 2**52)
+
+    return max(weights, key=bid)
+
+
+def test_every_key_goes_to_its_highest_bidder(frame):
+    keys, weights = [None, *range(-500, 500)], {0: 1.0, 3: 2.5, 7: 0.5}
+    placed = frame("key long", *zip(keys)).select("key", shard_of("key", weights))
+    assert_rows(placed, [(key, winner_by_brute_force(key, weights)) for key in keys])
+
+
+def test_plan_on_null_empty_and_repeated_texts(spark, frame, tmp_path):
+    rows = [(1, None), (2, ""), (3, "é"), (3, "é")]
+    frame("doc_id long, text string", *rows).write.parquet(str(tmp_path / "documents.parquet"))
+    placed = plans.shard_manifest(spark, str(tmp_path))
+    expected = []
+    for key, text in rows:
+        shards = (winner_by_brute_force(key, dict.fromkeys(range(count), 1.0)) for count in (24, 25))
+        expected.append((key, len((text or "").encode()) + 8, zlib.crc32((text or "").encode()), *shards))
+    assert_rows(placed.drop("law", "slot"), expected)
+    assert_gapless(placed.toPandas())
+
+
 def test_written_shards_hold_their_rows_and_are_never_overwritten(spark, tmp_path):
-    rows, path = spark.range(100), str(tmp_path / "shards")
+    rows, path = spark.range(100).selectExpr("id", "'old' AS shard"), str(tmp_path / "shards")
     write_shards(rows, "id", 3, path)
     assert_rows(spark.read.parquet(path), rows.select("id", shard_of("id", 3)))
     with pytest.raises(AnalysisException):
