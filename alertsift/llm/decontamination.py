@@ -121,12 +121,12 @@ def _corpus_space(docs: DataFrame, rules: LeakRules) -> LatentSpace:
 
     with work_tables(docs.sparkSession, "terms") as store:
         documents = store(annotate(docs, lambda: packed_terms, "terms binary", []))
-        return fit_latent_space(documents, rules.passage_words, rules.rank, rules.passes).with_residual()
+        return fit_latent_space(documents, rules.passage_words, rules.rank, rules.passes)
 
 
 def _search(docs: DataFrame, items: pa.Table, space: LatentSpace, rules: LeakRules) -> DataFrame:
     def start() -> Callable:
-        finder = LeakFinder(items, space, rules)
+        finder = LeakFinder(items, space.with_residual(), rules)
         return lambda texts: [finder.leaks(texts)]
 
     return stored(annotate(_keyed(docs), start, f"leaks array<struct<{_LEAK}>>", _KEYS, size=_TEXT_AT_ONCE_BYTES))

@@ -135,15 +135,22 @@ def fit_latent_space(documents: DataFrame, width: int, rank: int, passes: int, t
     def spanned_by(basis: np.ndarray) -> LatentSpace:
         return LatentSpace(idf, (idf[:, None] * basis).astype(np.float32, order="C"), total)
 
-    image = np.random.default_rng(0).standard_normal((terms, min(rank + _OVERSAMPLING, terms)))
+    image = np.random.default_rng(0).standard_normal((terms, min(rank + _OVERSAMPLING, terms)), np.float32)
     for _ in range(passes):
-        basis = np.linalg.qr(image).Q
+        basis = _principal_axes(image)
         space = spanned_by(basis)
         image = _sum_over_passages(documents, width, basis.shape, space.gram_product) / total
     strengths, rotation = np.linalg.eigh(basis.T @ image)
     real = strengths > 1e-5 * strengths.max()
-    vectors = np.linalg.svd(image @ rotation[:, real] / np.sqrt(strengths[real]), full_matrices=False).U
-    return spanned_by(vectors[:, :rank])
+    return spanned_by(_principal_axes(image @ (rotation[:, real] / np.sqrt(strengths[real])))[:, :rank])
+
+
+def _principal_axes(tall: np.ndarray) -> np.ndarray:
+    """The left singular vectors, strongest first, from the small Gram matrix. Those that are mere noise become zero."""
+    exact = tall.astype(np.float64)
+    squares, rotation = np.linalg.eigh(exact.T @ exact)
+    lengths = np.sqrt(np.where(squares > 1e-10 * squares.max(initial=0), squares, np.inf))
+    return tall @ (rotation / lengths)[:, ::-1].astype(np.float32)
 
 
 def _sum_over_passages(documents: DataFrame, width: int, shape: tuple[int, int], share: Callable) -> np.ndarray:
@@ -175,7 +182,7 @@ def _sum_over_passages(documents: DataFrame, width: int, shape: tuple[int, int],
         # Otherwise each stripe would receive its share of every task's matrix.
         team = F.spark_partition_id() % teams
         partial = partial.withColumn("team", team).repartition(teams, "team").mapInArrow(add_stripes, schema)
-    matrix = np.zeros(shape)
+    matrix = np.zeros(shape, np.float32)
     for start, values in partial.repartition(cores, "start").mapInArrow(add_stripes, schema).collect():
         matrix.ravel()[start : start + _STRIPE_VALUES] = np.frombuffer(values, np.float32)
     return matrix

@@ -36,7 +36,7 @@ SIGNIFICANT_G = 15.14
 class FitBounds:
     """``examples`` is the most labelled documents that are learnt from; beyond it they are drawn by a hash of their id.
 
-    It is the only bound of a fit: every n-gram that tells about the label becomes a feature. The solvers hold about 30
+    It is the only bound of a fit: every n-gram that tells about the label becomes a feature. The solvers hold four
     bytes for each feature of each example, so lower it if the labelled texts are very long.
     """
 
@@ -119,9 +119,17 @@ def scaled_examples(
             return lambda texts: [find(texts).to_list()]
 
         rows = annotate(sample, start, "features array<int>", ["doc_id", "label"])
-        table = rows.withColumn("features", F.array_append("features", len(slots))).toArrow().sort_by("doc_id")
+        table = rows.withColumn("features", F.array_append("features", len(slots))).toArrow()
     scales = np.append(log_count_ratios(with_one, with_zero, positives, negatives), 1.0)
-    return ScaledExamples(ngrams, slots, scales, Ragged.from_list(table["features"]), np.asarray(table["label"]))
+    order = np.argsort(np.asarray(table["doc_id"]))
+    return ScaledExamples(ngrams, slots, scales, _in_order(table["features"], order), np.asarray(table["label"])[order])
+
+
+def _in_order(lists: pa.ChunkedArray, order: np.ndarray) -> Ragged:
+    """The lists rearranged with a single copy, where sorting their table would make three."""
+    views = [row for chunk in lists.chunks for row in Ragged.from_list(chunk)]
+    rows = [views[place] for place in order]
+    return Ragged.of_lengths(np.concatenate([np.empty(0, np.int32), *rows]), list(map(len, rows)))
 
 
 def log_count_ratios(with_one: np.ndarray, with_zero: np.ndarray, positives: int, negatives: int) -> np.ndarray:

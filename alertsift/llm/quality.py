@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from alertsift.llm.naive_bayes import FitBounds, LinearTextModel, NgramSource, ScaledExamples, scaled_examples
 from alertsift.llm.ragged import Ragged
-from alertsift.llm.solvers import fit_hinge, fit_platt
+from alertsift.llm.solvers import example_sums, fit_hinge, fit_platt
 from alertsift.llm.texts import CharacterKinds, mix, ngrams, run_hashes, runs
 
 # The bits of a word's shape.
@@ -62,9 +62,6 @@ def _out_of_fold_margins(examples: ScaledExamples, cost: float) -> np.ndarray:
     margins = np.zeros(len(by_class))
     for fold in range(CALIBRATION_FOLDS):
         unseen = by_class[fold::CALIBRATION_FOLDS]
-        seen = np.setdiff1d(by_class, unseen)
-        weights = fit_hinge(examples.features.take(seen), examples.scales, examples.labels[seen], cost)
-        effects = weights * examples.scales
-        tested = examples.features.take(unseen)
-        margins[unseen] = tested.holding(effects[tested.values]).sums()
+        weights = fit_hinge(examples.features, examples.scales, examples.labels, cost, left_out=unseen)
+        margins[unseen] = example_sums(examples.features, weights * examples.scales)[unseen]
     return margins

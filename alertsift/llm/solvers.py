@@ -1,35 +1,66 @@
 """Solvers for linear models over sparse indicator features with one scale per feature."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
 from alertsift.llm.ragged import Ragged
 
+# Products go through so many examples at a time, so that they need no array as large as the design matrix.
+_EXAMPLES_AT_ONCE = 256
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -margins))
 
 
+def _blocks(examples: Ragged) -> Iterator[tuple[slice, Ragged]]:
+    for first in range(0, len(examples), _EXAMPLES_AT_ONCE):
+        offsets = examples.offsets[first : first + _EXAMPLES_AT_ONCE + 1]
+        block = Ragged(examples.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+        yield slice(first, first + len(block)), block
+
+
+def example_sums(examples: Ragged, per_feature: np.ndarray) -> np.ndarray:
+    """For each example, the sum of a value over its features."""
+    sums = np.zeros(len(examples))
+    for rows, block in _blocks(examples):
+        sums[rows] = block.holding(per_feature.take(block.values)).sums()
+    return sums
+
+
+def _feature_sums(examples: Ragged, per_example: np.ndarray, features: int) -> np.ndarray:
+    sums = np.zeros(features)
+    for rows, block in _blocks(examples):
+        sums += np.bincount(block.values, np.repeat(per_example[rows], block.lengths), features)
+    return sums
+
+
 def fit_hinge(
-    examples: Ragged, scales: np.ndarray, labels: np.ndarray, cost: float, epochs: int = 30, tolerance: float = 0.05
+    examples: Ragged,
+    scales: np.ndarray,
+    labels: np.ndarray,
+    cost: float,
+    epochs: int = 30,
+    tolerance: float = 0.05,
+    left_out: Sequence[int] = (),
 ) -> np.ndarray:
     """The weights of an L2-regularised hinge-loss model, by dual coordinate descent (Hsieh et al., 2008).
 
     Each epoch measures every example's violation of optimality at once and then visits only the violators.
     """
-    signs = 2.0 * labels - 1.0
-    values = examples.holding(scales[examples.values])
-    curvatures = values.holding(values.values**2).sums()
+    signs, curvatures = 2.0 * labels - 1.0, example_sums(examples, scales**2)
     duals, weights = np.zeros(len(examples)), np.zeros(len(scales))
     shuffler = np.random.default_rng(0)
     for _ in range(epochs):
-        slopes = signs * examples.holding((weights * scales)[examples.values]).sums() - 1.0
+        slopes = signs * example_sums(examples, weights * scales) - 1.0
+        slopes[list(left_out)] = 0
         violators = np.flatnonzero((slopes < -tolerance) & (duals < cost) | (slopes > tolerance) & (duals > 0))
         if len(violators) == 0:
             break
         for row in shuffler.permutation(violators).tolist():
-            features, signed = examples[row], signs[row] * values[row]
+            features = examples[row].astype(np.intp)
+            signed = signs[row] * scales[features]
             dual = min(max(duals[row] - (weights[features] @ signed - 1.0) / curvatures[row], 0.0), cost)
             weights[features] += (dual - duals[row]) * signed
             duals[row] = dual
@@ -38,10 +69,9 @@ def fit_hinge(
 
 def fit_logistic(examples: Ragged, scales: np.ndarray, labels: np.ndarray, cost: float) -> np.ndarray:
     """The weights of an L2-regularised logistic regression."""
-    rows = examples.rows()
     return _newton(
-        lambda weights: examples.holding((weights * scales)[examples.values]).sums(),
-        lambda residuals: scales * np.bincount(examples.values, residuals[rows], len(scales)),
+        lambda weights: example_sums(examples, weights * scales),
+        lambda residuals: scales * _feature_sums(examples, residuals, len(scales)),
         labels,
         1.0 / cost,
     )
