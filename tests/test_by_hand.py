@@ -1,7 +1,39 @@
 """Reports on a few made-up rows, with every expected figure worked out by hand."""
 
-from alertsift.operators import parsing, profiling, score_reports, trends, triage
-from tests.support import assert_rows, lines_of
+import pytest
+
+from alertsift.functions.times import TimeWindow
+from alertsift.operators import alerts, label_reports, parsing, profiling, ranking, score_reports, trends, triage
+from alertsift.operators.alerts import AlertFilter, to_alerts, with_labels, with_scores
+from alertsift.operators.features import online_features
+from alertsift.operators.groups import stack
+from alertsift.sources.catalog import SCORE_SCHEMA
+from tests.support import assert_rows, events_of, lines_of
+
+
+@pytest.fixture(scope="module")
+def events(spark):
+    names = ("id", "ts", "rule_level", "rule_id", "rule_description", "srcip")
+    rows = [
+        ("a", "2025-03-01T10:00:59.9Z", 3, "7", "Nmap scan", "192.0.2.1"),
+        ("b", "2025-03-01T10:00:59.9Z", 3, "7", "Nmap scan", "10.0.0.1"),
+        ("c", "2025-03-01T11:01:00Z", 9, None, "login", "100.0.0.1"),
+        ("d", "soon", None, None, None, None),
+        ("e", None, 9, "10", "login", "host"),
+    ]
+    return events_of(spark, *(dict(zip(names, row)) for row in rows))
+
+
+@pytest.fixture(scope="module")
+def scores(frame):
+    """Alert c has no row, d has a null score, and one row has no alert."""
+    rows = ("a", 0.7, "High"), ("b", 0.7, "High"), ("d", None, None), ("e", 0.4, "Critical"), ("gone", 0.9, "high")
+    return frame(SCORE_SCHEMA, *((*row, "now") for row in rows))
+
+
+@pytest.fixture(scope="module")
+def labels(frame):
+    return frame("id string, is_important int", ("a", 1), ("b", 1), ("c", 1), ("d", 0), ("e", 0), ("gone", 2))
 
 
 def test_field_coverage_counts_each_distinct_object_once(spark):
@@ -83,3 +115,77 @@ def test_a_null_score_counts_as_scored_and_an_empty_store_still_has_a_status(fra
     stores = {"rf": frame(schema, ("a", None, "9"), ("gone", 0.5, "10")), "brf": frame(schema)}
     status = score_reports.scoring_status(frame("id string", ("a",), ("b",), ("c",)), stores)
     assert_rows(status, [("rf", 2, "9", 2), ("brf", 0, None, 3)])
+
+
+def test_current_score_columns_come_before_legacy_ones(frame):
+    schema = f"{SCORE_SCHEMA}, score double, bucket string, pred_proba double, actual int"
+    store = frame(schema, ("a", 0.0, "", "t", 0.5, "High", 0.6, 1), ("b", None, None, None, None, "Low", 0.6, None))
+    assert_rows(alerts.harmonize_scores(store), [("a", 0.0, "", "t", 1), ("b", 0.6, "Low", None, 0)])
+
+
+def test_joins_keep_unscored_alerts_orphan_scores_and_repeated_ids(events, scores, labels):
+    listing = alerts.alert_listing(events, scores).where("id > 'b'").select("id", "time_text", "scored_at")
+    assert_rows(listing, [("c", "2025-03-01 11:01:00", None), ("d", "soon", "now"), ("e", None, "now")])
+    detailed = alerts.with_event_details(scores, events).where("id > 'd'")
+    assert_rows(detailed.select("id", "rule_id"), [("e", "10"), ("gone", None)])
+    assert_rows(alerts.having_label(events, labels.union(labels), 0).select("id"), [("d",), ("e",)])
+    merged = alerts.merge_feeds(to_alerts(events), to_alerts(events).where("id = 'a'"))
+    assert_rows(merged.select("id"), list(zip("aabcde")))
+
+
+def test_online_features_are_null_where_they_cannot_be_derived(events):
+    derived = online_features(to_alerts(events), ["is_nmap", "hour", "src_private", "kw_brute"]).where("id > 'a'")
+    expected = [("b", 1, 10, 1), ("c", 0, 11, 0), ("d", 0, None, None), ("e", 0, None, None)]
+    assert_rows(derived, [(*row, None) for row in expected])
+
+
+def test_stored_buckets_are_counted_as_spelled_and_recomputed_ones_by_the_ladder(scores):
+    stored, models = stack({"m": scores}), ["m", "empty"]
+    counts = [("High", 2, 1), (None, 1, 2), ("Critical", 1, 3), ("high", 1, 4)]
+    assert_rows(score_reports.bucket_counts(stored).drop("model"), counts)
+    distribution = [("Critical", 1), ("High", 2), ("Medium", 1), ("Low", 1)]
+    assert_rows(score_reports.score_distribution(stored).drop("model"), distribution)
+    assert_rows(score_reports.score_stats(stored, models), [("m", 5, 0.675, 0.4, 0.9), ("empty", 0, None, None, None)])
+    assert_rows(
+        score_reports.score_summary(stored, models).where("risk_bucket IS NULL").drop("risk_bucket"),
+        [("m", True, 5, 0.675, 0.4, 0.9), ("m", False, 1, None, None, None), ("empty", True, 0, None, None, None)],
+    )
+
+
+def test_filters_include_their_bounds(events, scores):
+    filters = {
+        "all": AlertFilter(),
+        "scored": AlertFilter(scored_only=True),
+        "from 0.7": AlertFilter(min_score=0.7),
+        "whole second": AlertFilter(TimeWindow(until="2025-03-01T10:00:59")),
+        "wildcard": AlertFilter(text="L_GIN", bucket="Critical"),
+    }
+    assert_rows(triage.filtered_counts(to_alerts(events), scores, filters), list(zip(filters, [5, 4, 2, 2, 1])))
+
+
+def test_untimed_alerts_share_a_bucket_of_the_volume(events):
+    hours = [("hour", "2025-03-01 10", 2), ("hour", "2025-03-01 11", 1), ("hour", None, 2)]
+    assert_rows(trends.alert_volume(events, ["hour", "day"]), [*hours, ("day", "2025-03-01", 3), ("day", None, 2)])
+
+
+def test_verdicts_by_level_class_source_and_rule(events, scores, labels):
+    assert_rows(label_reports.labels_by_level(with_labels(events, labels)), [(3, 2, 0), (9, 1, 1), (None, 0, 1)])
+    by_class = label_reports.score_by_class(with_labels(stack({"m": scores}), labels))
+    assert_rows(by_class, [("m", 1, 0.7, 2), ("m", 0, 0.4, 2)])
+    assert_rows(label_reports.top_attackers(events, labels), [(1, "100.0.0.1", 1), (2, "192.0.2.1", 1)])
+    assert_rows(label_reports.top_false_positive_rules(events, labels), [(1, None, 1), (2, "login", 1)])
+
+
+def test_ties_in_the_lists_of_rules_and_alerts_go_to_the_least_value(events, scores):
+    scored = with_scores(to_alerts(events), scores)
+    assert_rows(triage.noisy_rules(events), [(None, 2, 1), ("7", 2, 2), ("10", 1, 3)])
+    assert_rows(triage.recent_high_risk(scored).select("rank", "id"), [(1, "a"), (2, "b"), (3, "e")])
+    by_count = [("count", 1, "Nmap scan", 2, None), ("count", 2, "login", 2, None)]
+    by_score = [("score", 1, "Nmap scan", 2, 0.7), ("score", 2, "login", 1, 0.4)]
+    assert_rows(triage.top_alert_types(to_alerts(events), scored, limit=2), by_count + by_score)
+
+
+def test_recall_gain_may_be_negative_and_is_null_for_the_baseline(frame):
+    rows = [(ranking.BASELINE, 4, 0.5), ("rf", 4, 0.75), ("brf", 0, 0.0)]
+    gains = ranking.recall_gain(frame("method string, topk_count long, recall double", *rows))
+    assert_rows(gains, [(*row, gain) for row, gain in zip(rows, [None, 0.25, -0.5])])
