@@ -166,6 +166,7 @@ def test_odd_rows_and_items(frame, docs_of):
     benchmark = frame(ITEMS, (None, item), (None, item), (2, None), (3, ""), (4, "harmless fun"), (5, "?!"))
     assert_rows(decontaminate(docs, benchmark), clean)
     assert_rows(decontaminate(docs, frame(ITEMS)), docs)
+    assert_rows(decontaminate(docs, frame(ITEMS, (1, "?!")), LeakRules(block_bytes=5)), docs)
     assert contamination(docs_of(), frame(ITEMS, (1, item))).collect() == []
 
 
