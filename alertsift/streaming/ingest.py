@@ -77,7 +77,8 @@ def load_alerts_with_bounded_memory(
         name, arrived = batch_name(warehouse.spark, options, number), batch.where("id IS NULL").drop("id")
         with cached(batch), cached(parsing.parse_alert_lines(number_lines(arrived), field_map)) as parsed:
             # The state only advances if the whole batch is computed, which a replay needs as well.
-            if batch.count() and table.mark("batch") != name:
+            batch.count()
+            if table.mark("batch") != name:
                 quarantine(warehouse, parsed, "file_name", "line_no")
                 firsts = first_per_key(parsing.good_lines(parsed)[*_ARRIVAL, "line_no", "alert"], _ARRIVAL, "line_no")
                 admitted = firsts.join(batch, _ARRIVAL, "left_semi")

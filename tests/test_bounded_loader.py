@@ -61,6 +61,11 @@ def test_batch_boundaries_change_nothing(frame, warehouse, job, batches):
     assert_rows(stored(warehouse), list(line_by_line(arrivals)))
 
 
+def test_an_empty_feed_leaves_an_empty_table(frame, warehouse, job):
+    replay_in_order(job, frame(LINES), "arrived_ms")
+    assert_rows(stored(warehouse), [])
+
+
 def test_state_shrinks_and_survives_a_replay_and_no_late_line_is_lost(warehouse, deliver, options):
     assert deliver((100, "a"), (100, "b"), (101, "c")) == {"a", "b", "c"}
     deliver((110, "a"), (111, "b"))
