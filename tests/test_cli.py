@@ -122,3 +122,14 @@ def test_watching_commands(job, stocked, small_dir, tmp_path):
     stored = stocked.read("alert_events")
     assert_rows(stocked.read("live_burst_counts"), burst_counts(stored, probed_ports(stored)))
     assert stocked.read("alert_staging").where("risk_score IS NULL").isEmpty()
+
+
+def test_history_commands(job, stocked, frame, tmp_path, capsys):
+    (tmp_path / "a.json").write_text('{"id":"needle","timestamp":"2024-01-01T00:00:00Z","srcip":"192.0.2.77"}')
+    job("organize")
+    job("load-alerts", tmp_path / "a.json")
+    stocked.scores("published").append(frame("id string, risk_score double", ("needle", 0.5)))
+    that_day = ("--since", "2024-01-01T00:00:00", "--until", "2024-01-01T23:59:59")
+    for command in (("window", *that_day), ("look-up", "needle", "unknown"), ("largest-cases", *that_day)):
+        job(*command)
+        assert capsys.readouterr().out.count("192.0.2.77") == 1
