@@ -257,6 +257,8 @@ class Table:
         return bisect_left(range(1, bound), True, key=lambda version: not self._has_version(version))
 
     def _current(self) -> _Manifest:
+        if self._pinned is not None:
+            return self._pinned
         if version := self._latest_version():
             saved = self._folder.read_json(_MANIFEST_FILE.format(version))
             parts = {kind: [_Part(*part) for part in saved[kind]] for kind in ("appended", "upserted")}

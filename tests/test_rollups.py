@@ -14,6 +14,7 @@ from alertsift.operators.trends import score_trend
 from alertsift.operators.triage import cases
 from alertsift.sources.catalog import SCHEMAS, SCORE_SCHEMA
 from alertsift.sources.feeds import watch_parquet
+from alertsift.sources.warehouse import Table
 from alertsift.streaming.rollups import keep_rollups, update_rollups
 from tests.support import assert_rows, events_of, forget_last_commit, shuffled_rows, stop_at_commit_of
 
@@ -135,3 +136,22 @@ def test_a_flood_on_one_impossible_port_collapses_before_any_shuffle(spark, ware
     assert shuffled_rows(spark, lambda: update_rollups(warehouse, store, ["bursts"])) < 30
     assert_rows(warehouse.read("live_burst_counts"), [("source", "noon", "s", None, 3_000, 1)])
     assert_rows(warehouse.read("live_burst_counts"), burst_counts(flood, probed_ports(flood)))
+
+
+def test_a_load_during_an_update_is_counted_once(spark, warehouse, store, scores, monkeypatch):
+    def load(key):
+        warehouse.table("alert_events").append(events_of(spark, alert(key, "01T10:00:01")))
+
+    def changes_after_a_load(table, since):
+        monkeypatch.undo()
+        load("c")
+        return table.changes(since)
+
+    store.append(scores({"a": 0.5, "b": 0.5, "c": 0.5}))
+    load("a")
+    update_rollups(warehouse, store, ["trend"])
+    load("b")
+    monkeypatch.setattr(Table, "changes", changes_after_a_load)
+    for counted in (2, 3):
+        update_rollups(warehouse, store, ["trend"])
+        assert_rows(live_trend(warehouse), [("2025-03-01 10:00", 0.5, 0.5, counted)])
