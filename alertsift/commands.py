@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from alertsift.functions.buckets import CUTOFF_QUANTILES, INCREMENTAL, ONLINE, Ladder
-from alertsift.functions.times import TimeWindow
+from alertsift.functions.times import TimeWindow, duration_ms
 from alertsift.jobs import features, feed_model, history, ingest, registry, scoring, training
 from alertsift.jobs.cycle import run_cycle
 from alertsift.jobs.dashboard import Page, refresh_dashboard
@@ -20,15 +20,17 @@ from alertsift.ml.training_set import MAX_FIT_ROWS
 from alertsift.operators import evaluation, profiling, triage
 from alertsift.operators.alerts import AlertFilter, to_alerts, with_labels
 from alertsift.operators.bursts import LEAKY_FEATURES
+from alertsift.operators.delays import hourly_delays
 from alertsift.operators.techniques import with_techniques
 from alertsift.sources import feeds
-from alertsift.sources.catalog import FORESTS, SCHEMAS, STORES, restrict
+from alertsift.sources.catalog import FORESTS, SCHEMAS, SCORE_SCHEMA, STORES, restrict
 from alertsift.sources.field_map import STANDARD_MAP, FieldMap
 from alertsift.sources.scratch import literal_rows
 from alertsift.sources.warehouse import Warehouse
 from alertsift.streaming import ingest as live_ingest
 from alertsift.streaming import scoring as live_scoring
 from alertsift.streaming.dashboard import keep_dashboard
+from alertsift.streaming.pairing import keep_pairs, paired_alerts
 from alertsift.streaming.rollups import ROLLUPS, keep_rollups
 from alertsift.streaming.runner import StreamOptions
 
@@ -384,3 +386,18 @@ def watch_rollups(
     arriving = feeds.watch_parquet(spark, folder, SCHEMAS["alert_events"], files_per_batch) if folder else None
     options = _stream_options(warehouse, name, every)
     keep_rollups(warehouse, warehouse.scores("published"), arriving, options, rollups).awaitTermination()
+
+
+def watch_pairs(
+    warehouse: Warehouse, event_folder: str, score_folder: str, deadline: str = "1 hour", every: str | None = None
+) -> None:
+    """Pair events and scores that arrive as separate Parquet files, and store the alerts whose score is overdue."""
+    spark, options = warehouse.spark, _stream_options(warehouse, "pairs", every)
+    alerts = to_alerts(feeds.watch_parquet(spark, event_folder, SCHEMAS["alert_events"]))
+    scores = feeds.watch_parquet(spark, score_folder, SCORE_SCHEMA)
+    keep_pairs(warehouse, alerts, scores, options, duration_ms(spark, deadline)).awaitTermination()
+
+
+def scoring_delays(warehouse: Warehouse, deadline: str = "1 hour") -> DataFrame:
+    """Count per hour the alerts that watch-pairs saw scored on time, late or not at all."""
+    return hourly_delays(paired_alerts(warehouse, duration_ms(warehouse.spark, deadline)))

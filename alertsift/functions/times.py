@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+from pyspark.sql import SparkSession
+
 from alertsift.functions.text import quoted
 
 # How many characters of 'yyyy-MM-dd HH:mm:ss' name each unit.
@@ -29,6 +31,20 @@ def hour_key(ts: str) -> str:
     return f"left({ts}, {UNIT_WIDTHS['hour']})"
 
 
+def epoch_ms(ts: str) -> str:
+    """The time, to the whole second, in milliseconds since 1970. Null unless ``ts`` starts with a real date-time."""
+    return f"unix_millis(timestamp(concat({time_label(ts, 'second')}, 'Z')))"
+
+
+def duration_ms(spark: SparkSession, interval: str) -> int:
+    """The length of a time limit such as '3 days'."""
+    epoch = "TIMESTAMP_NTZ '1970-01-01'"
+    length = spark.sql(f"SELECT timestampdiff(MILLISECOND, {epoch}, {epoch} + INTERVAL {quoted(interval)})").first()[0]
+    if length < 0:
+        raise ValueError(f"a time limit must not be negative: {interval}")
+    return length
+
+
 def utc_now() -> str:
     return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
 

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alertsift.functions.times import GRANULARITIES
+from alertsift.functions.times import GRANULARITIES, duration_ms, epoch_ms
 from alertsift.operators import score_reports, trends
+from alertsift.operators.delays import hourly_delays, with_delays
 from alertsift.plans import inputs
 from alertsift.plans.inputs import Bound
 from alertsift.sources.catalog import FORESTS, STORES
@@ -61,3 +62,11 @@ def score_distribution(spark: SparkSession, data_dir: str, since: Bound = None,
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store on its own, in total and per stored bucket."""
     return score_reports.score_summary(inputs.stacked_stores(spark, data_dir, STORES), STORES)
+
+
+def scoring_delays(spark: SparkSession, data_dir: str, model: str = "published", deadline: str = "1 hour") -> DataFrame:
+    """Per hour, how many alerts were scored within the deadline, after it or not at all."""
+    alerts = inputs.alerts(spark, data_dir).selectExpr("*", f"{epoch_ms('ts')} AS alert_ms")
+    scored = f"{epoch_ms('scored_at')} AS score_ms", "true AS is_scored"
+    waits = alerts.join(inputs.store(spark, data_dir, model).selectExpr("id", *scored), "id", "left")
+    return hourly_delays(with_delays(waits, duration_ms(spark, deadline)))

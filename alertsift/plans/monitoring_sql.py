@@ -1,6 +1,6 @@
 """The results of the monitoring plans, stated in DuckDB's SQL."""
 
-from alertsift.plans.inputs_sql import ALL_STORES, FOREST_STORES, STORE_NAMES, bucket, valid_time
+from alertsift.plans.inputs_sql import ALERTS, ALL_STORES, FOREST_STORES, STORE_NAMES, bucket, valid_time
 
 _LABELS = {"minute": "%Y-%m-%d %H:%M", "hour": "%Y-%m-%d %H", "day": "%Y-%m-%d"}
 _WITH_ALERT = f"(SELECT * FROM {ALL_STORES} SEMI JOIN alert_events USING (id))"
@@ -60,3 +60,18 @@ _FIGURES = """count(id) AS n, round(avg(risk_score), 4) AS avg_score, min(risk_s
 SCORE_SUMMARY = f"""
 SELECT model, false AS is_total, risk_bucket, {_FIGURES} FROM {ALL_STORES} GROUP BY model, risk_bucket
 UNION ALL SELECT model, true, NULL, {_FIGURES} FROM {STORE_NAMES} LEFT JOIN {ALL_STORES} USING (model) GROUP BY model"""
+
+ALERT_DELAYS = f"""
+SELECT a.*, risk_score, risk_bucket, scored_at,
+    epoch_ms({valid_time("scored_at")}) - epoch_ms({valid_time("ts")}) AS delay_ms,
+    CASE WHEN s.id IS NULL THEN 'unscored' WHEN delay_ms > 3600000 THEN 'late'
+        WHEN delay_ms IS NOT NULL THEN 'on_time' ELSE 'untimed' END AS status
+FROM {ALERTS} a LEFT JOIN scores_published s ON a.id = s.id"""
+
+SCORING_DELAYS = f"""
+SELECT strftime({valid_time("ts")}, '%Y-%m-%d %H') AS hour, count(*) AS n,
+    count(*) FILTER (status = 'on_time') AS n_on_time, count(*) FILTER (status = 'late') AS n_late,
+    count(*) FILTER (status = 'untimed') AS n_untimed, count(*) FILTER (status = 'unscored') AS n_unscored,
+    max(delay_ms) AS longest_delay_ms,
+    max(rule_level) FILTER (status IN ('late', 'unscored')) AS worst_level_kept_waiting
+FROM ({ALERT_DELAYS}) GROUP BY 1"""

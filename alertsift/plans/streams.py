@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertsift.functions.times import duration_ms, epoch_ms
 from alertsift.jobs.burst_counts import BURST_COUNTS
 from alertsift.jobs.scoring import merge_staged_scores, publish
 from alertsift.jobs.summaries import CASES, LIVE_CASES, LIVE_TREND
@@ -19,6 +20,7 @@ from alertsift.sources.feeds import watch_table
 from alertsift.sources.warehouse import Warehouse
 from alertsift.streaming import ingest, scoring
 from alertsift.streaming.dashboard import keep_dashboard
+from alertsift.streaming.pairing import backfill_pairs, paired_alerts
 from alertsift.streaming.rollups import ROLLUP_COLUMNS, keep_rollups
 from alertsift.streaming.runner import drain, feeding, replay_in_order
 
@@ -135,3 +137,12 @@ def stream_rollups_follow_scores(spark: SparkSession, data_dir: str) -> DataFram
     trend = warehouse.read(LIVE_TREND.name).withColumnRenamed("time_bucket", "minute")
     panels = stack({"case": warehouse.read(LIVE_CASES.name), "trend": trend}, "panel")
     return panels.select("panel", *CASE_KEY, "n", "avg_score", "max_score", "bucket", "last_seen")
+
+
+def stream_paired_alerts(spark: SparkSession, data_dir: str, deadline: str = "1 hour", batches: int = 2) -> DataFrame:
+    """Replay alerts and published scores as two streams, each by its own time; returns every alert with its wait."""
+    warehouse, deadline_ms = Warehouse.fresh(spark), duration_ms(spark, deadline)
+    alerts = inputs.alerts(spark, data_dir).selectExpr("*", f"{epoch_ms('ts')} AS arrived_ms")
+    scores = inputs.store(spark, data_dir).selectExpr(*SCORE_COLUMNS, f"{epoch_ms('scored_at')} AS arrived_ms")
+    backfill_pairs(warehouse, alerts, scores, deadline_ms, batches)
+    return paired_alerts(warehouse, deadline_ms)

@@ -3,7 +3,7 @@
 from alertsift.plans.features_sql import EXACT_PORT_SPREAD, online_features
 from alertsift.plans.ingest_sql import DELIVERED_ALERTS, INGEST_ALERT_FEED
 from alertsift.plans.inputs_sql import ALERTS, PUBLISHED_ALERTS, TRIAGE_COLUMNS, bucket, cases
-from alertsift.plans.monitoring_sql import trend
+from alertsift.plans.monitoring_sql import ALERT_DELAYS, trend
 from alertsift.plans.scoring_sql import forest_scores
 
 
@@ -69,3 +69,5 @@ SELECT 'case' AS panel, minute, rule_description, source_ip, destination_ip, n,
 FROM ({cases(f"(SELECT * FROM {ALERTS} JOIN scores_final USING (id))")})
 UNION ALL
 SELECT 'trend', time_bucket, NULL, NULL, NULL, n, avg_score, max_score, NULL, NULL FROM ({trend("final", "minute")})"""
+
+STREAM_PAIRED_ALERTS = ALERT_DELAYS

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from alertsift.functions.buckets import ONLINE, Ladder
-from alertsift.functions.text import quoted
+from alertsift.functions.times import duration_ms
 from alertsift.jobs.ingest import load_alert_lines, quarantine
 from alertsift.ml.scoring import Model
 from alertsift.operators import parsing
@@ -16,7 +16,7 @@ from alertsift.sources.field_map import STANDARD_MAP, FieldMap
 from alertsift.sources.scratch import cached
 from alertsift.sources.warehouse import Warehouse
 from alertsift.streaming.recent_ids import admissions
-from alertsift.streaming.runner import StreamOptions, batch_name, start
+from alertsift.streaming.runner import StreamOptions, batch_name, start, with_arrival
 from alertsift.streaming.scoring import live_scores
 
 _ARRIVAL = ["id", "arrived_ms"]
@@ -66,12 +66,7 @@ def load_alerts_with_bounded_memory(
     A repeat within the limit is dropped, and a later one is stored as a further row, as ``admissions`` decides. Among
     an id's lines of one millisecond the first is stored.
     """
-    table, epoch = warehouse.table(target), "TIMESTAMP_NTZ '1970-01-01'"
-    limit = f"SELECT timestampdiff(MILLISECOND, {epoch}, {epoch} + INTERVAL {quoted(lateness)})"
-    if (limit_ms := warehouse.spark.sql(limit).first()[0]) < 0:
-        raise ValueError("the lateness limit must not be negative")
-    if "arrived_ms" not in lines.columns:
-        lines = lines.selectExpr("*", "unix_millis(current_timestamp()) AS arrived_ms")
+    table, limit_ms, lines = warehouse.table(target), duration_ms(warehouse.spark, lateness), with_arrival(lines)
 
     def write(batch: DataFrame, number: int) -> None:
         name, arrived = batch_name(warehouse.spark, options, number), batch.where("id IS NULL").drop("id")

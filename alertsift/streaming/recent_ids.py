@@ -14,8 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# The start of the year 2200, which pandas can still hold as a timestamp.
-_LATEST_CLOCK_MS = 7_258_118_400_000
+from alertsift.streaming.runner import LATEST_CLOCK_MS
 
 
 def admissions(arrivals: DataFrame, limit_ms: int) -> DataFrame:
@@ -50,7 +49,7 @@ def admissions(arrivals: DataFrame, limit_ms: int) -> DataFrame:
                 yield pd.DataFrame({"id": key[0], "arrived_ms": admitted})
 
     # Only ticks have an event time, so the watermark never discards a line for being late.
-    clock = f"timestamp_millis(if(clock_ms BETWEEN 0 AND {_LATEST_CLOCK_MS}, clock_ms, NULL)) AS clock"
+    clock = f"timestamp_millis(if(clock_ms BETWEEN 0 AND {LATEST_CLOCK_MS}, clock_ms, NULL)) AS clock"
     return (
         arrivals.select("id", "arrived_ms")
         .mapInArrow(times_per_id, "id string, times array<bigint>, clock_ms bigint")

@@ -1,7 +1,7 @@
 """Starting a stream, and replaying a stored table through one."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -22,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# The start of the year 2200, which pandas can still hold as a timestamp.
+LATEST_CLOCK_MS = 7_258_118_400_000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
@@ -39,10 +41,14 @@ class StreamOptions:
 
 
 def start(
-    rows: DataFrame, write: Callable[[DataFrame, int], object], options: StreamOptions, mode: str = "append"
+    rows: DataFrame,
+    write: Callable[[DataFrame, int], object],
+    options: StreamOptions,
+    mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Hand every micro-batch and its number to ``write``, which must be harmless to repeat."""
-    spark, settings = rows.sparkSession, dict(STATE_SETTINGS)
+    spark, settings = rows.sparkSession, {**STATE_SETTINGS, **(settings or {})}
     if options.state_partitions:
         settings[_PARTITIONS] = str(options.state_partitions)
     elif is_local(spark):
@@ -55,6 +61,13 @@ def start(
         return writer.foreachBatch(write).start()
 
 
+def with_arrival(rows: DataFrame) -> DataFrame:
+    """A stream with ``arrived_ms``: its own, or else the time of the batch, which a replay keeps."""
+    if "arrived_ms" in rows.columns:
+        return rows
+    return rows.selectExpr("*", "unix_millis(current_timestamp()) AS arrived_ms")
+
+
 def batch_name(spark: SparkSession, options: StreamOptions, number: int) -> str:
     """A name that a replayed batch shares with its first attempt, and with no batch of any other checkpoint."""
     return f"{Folder(spark, options.checkpoint).read_json('metadata')['id']}-{number}"
