@@ -7,14 +7,24 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+
+from alertsift.llm.ragged import Ragged
 
 DEGREE = 24
+SAMPLES_PER_LIST = 16
 _ENTRY_POINTS = 32
 _ROWS_AT_ONCE = 512
 # Keeps distance ratios finite for a point that lies on a centroid.
 _LEAST_DISTANCE = 1e-6
 
 
+def as_matrix(embeddings: pa.Array) -> np.ndarray:
+    """The vectors as doubles, each scaled by a power of two so that its squares neither overflow nor vanish."""
+    matrix = Ragged.from_list(embeddings).values.astype(np.float64).reshape(len(embeddings), -1)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(vectors, axis=-1, keepdims=True)
     return (vectors / np.where(norms > 0, norms, 1)).astype(np.float32)

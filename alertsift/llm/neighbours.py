@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, from balanced posting lists (Chen et al., 2021).
 
 Every vector is posted under its nearest centroid and, if it lies near a boundary, under a few more. A query walks a
-graph over the centroids and reads the lists of those that are not much farther away than the nearest. How far to look
-is tuned against brute force when the index is built, so recall does not hinge on how well the vectors cluster.
+graph over the centroids and reads the lists of those that are not much farther away than the nearest. Of a long list
+it reads only the nearest sublists. How far to look is tuned against brute force when the index is built, so recall does
+not hinge on how well the vectors cluster.
 """
 
 import math
@@ -15,17 +16,27 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from alertsift.llm.batches import annotate, slices
-from alertsift.llm.centroids import CentroidGraph, balanced_centroids, closest, distances, in_chunks, unit
+from alertsift.llm.centroids import (
+    SAMPLES_PER_LIST,
+    CentroidGraph,
+    as_matrix,
+    balanced_centroids,
+    closest,
+    distances,
+    in_chunks,
+    unit,
+)
 from alertsift.llm.columns import drawn_by_hash
 from alertsift.llm.ragged import Ragged
+from alertsift.llm.sublists import LIST_ROWS, SplitLists
 from alertsift.operators.groups import union_all
+from alertsift.operators.skew import lookup_join
 from alertsift.sources.scratch import literal_rows, stored, work_tables
 
 # A task compares at most about this many postings with this many queries at once. Longer lists are read in parts.
 PART_ROWS = 4096
 TUNING_QUERIES = 512
 NEVER_PRUNED = 8
-_SAMPLES_PER_LIST = 16
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -55,12 +66,18 @@ class ListChooser:
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """``vectors`` holds every usable row with its ``lists``. ``recall`` is what the tuning queries reached."""
+    """``vectors`` holds every usable row with its ``lists``, and ``postings`` a row per ``list`` and ``sublist``.
+
+    A query reads ``sublist_probes`` sublists of each list that it chose. ``recall`` is what the tuning queries reached.
+    """
 
     vectors: DataFrame
     chooser: ListChooser | None = None
     list_sizes: np.ndarray | None = None
     recall: float = 1.0
+    postings: DataFrame | None = None
+    splits: SplitLists = SplitLists()
+    sublist_probes: int = 1
 
     def search(self, queries: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and exact cosine ``score`` of each query's ``k`` nearest vectors found.
@@ -70,25 +87,27 @@ class PostingIndex:
         spark, chooser = queries.sparkSession, self.chooser
         if chooser is None:
             return _ranked(literal_rows(spark, [], _FOUND), 1)
-        lists, dimension = chooser.graph.centroids.shape
-        usable = _one_per_id(_usable(queries), dimension)
-        probes = stored(_with_lists(usable, chooser))
-        demand = _list_counts(probes, lists)[0]
-        # A list's postings are cut into parts and its queries into lanes, and every part meets every lane.
-        cuts = zip(range(lists), (-(-self.list_sizes // part_rows)).tolist(), (-(-demand // part_rows)).tolist())
-        grid = F.broadcast(literal_rows(spark, cuts, "list int, parts int, lanes int").where("parts * lanes > 0"))
-
-        def dealt(rows: DataFrame, split: str, copied: str) -> GroupedData:
-            placed = rows.selectExpr("vec_id", "embedding", "explode(lists) AS list").join(grid, "list")
-            one = f"int(pmod(xxhash64(vec_id), {split}s)) AS {split}"
-            each = f"explode(sequence(0, {copied}s - 1)) AS {copied}"
-            return placed.selectExpr("vec_id", "embedding", "list", one, each).groupBy("list", "part", "lane")
+        usable = _one_per_id(_usable(queries), chooser.graph.centroids.shape[1])
+        key = "shiftleft(bigint(list), 32) + sublist AS key"
+
+        def dealt(rows: DataFrame, grid: DataFrame, split: str, copied: str) -> GroupedData:
+            one = f"pmod(xxhash64(vec_id), {split}s) AS {split}"
+            each = f"explode(sequence(0L, {copied}s - 1)) AS {copied}"
+            return lookup_join(rows, grid, "key").selectExpr(*rows.columns, one, each).groupBy("key", "part", "lane")
+
+        def cuts(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy("key").agg(F.expr(f"ceil(count(*) / {part_rows}) AS {name}"))
 
         def compare(postings: pa.Table, asking: pa.Table) -> pa.Table:
             return _nearest(asking, postings, chooser.k).select(["query_id", "vec_id", "score"])
 
-        cells = dealt(_reachable(self.vectors, chooser.k), "part", "lane").cogroup(dealt(probes, "lane", "part"))
-        return _ranked(cells.applyInArrow(compare, _FOUND), chooser.k).distinct()
+        with work_tables(spark, "search") as store:
+            entered = self.splits.entered(_entries(store(_with_lists(usable, chooser))), self.sublist_probes)
+            postings, probes = (rows.selectExpr("vec_id", "embedding", key) for rows in (self.postings, store(entered)))
+            # A sublist's postings are cut into parts and its queries into lanes, and every part meets every lane.
+            grid = store(cuts(postings, "parts").join(cuts(probes, "lanes"), "key"))
+            cells = dealt(postings, grid, "part", "lane").cogroup(dealt(probes, grid, "lane", "part"))
+            return stored(_ranked(cells.applyInArrow(compare, _FOUND), chooser.k).distinct())
 
 
 def find_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -106,11 +125,13 @@ def build_index(
     replicas: int = 4,
     boundary: float = 1.3,
     sample_values: int = 1 << 23,
+    list_rows: int = LIST_ROWS,
 ) -> PostingIndex:
     """Index all rows of ``vec_id`` and ``embedding`` for searches of ``k`` neighbours at about the given ``recall``.
 
     The centroids are fitted on distinct vectors drawn by hash, at most ``sample_values`` numbers in all. A vector is
-    posted under up to ``replicas`` centroids, those within ``boundary`` times the distance of its nearest.
+    posted under up to ``replicas`` centroids, those within ``boundary`` times the distance of its nearest. A list of
+    more than ``list_rows`` postings is split again, by a sample of its own under the same bound.
 
     Rows take no part if their id is null, or their vector is null, zero, or has a null or non-finite component. The
     others must be of one length; ``find_neighbours`` takes any. A repeated id counts once, with its greatest vector.
@@ -122,15 +143,16 @@ def build_index(
     if len(lengths) > 1:
         raise ValueError(f"one index can't hold vectors of lengths {lengths[0]} and {lengths[1]}")
     dimension = lengths[0]
+    sample_rows = max(sample_values // dimension, SAMPLES_PER_LIST)
     with work_tables(vectors.sparkSession, "index") as store:
         usable = store(_one_per_id(usable, dimension))
         distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
         rows = distinct.count()
-        sample = drawn_by_hash(distinct, "vec_id", max(sample_values // dimension, 16), rows).toArrow()
+        sample = drawn_by_hash(distinct, "vec_id", sample_rows, rows).toArrow()
         # A vector lies closer to a centroid that was fitted on it, so the tuning queries are of both kinds.
         tuning = sample.take(np.arange(min(len(sample), TUNING_QUERIES)))
-        fitting = unit(_matrix(sample["embedding"][len(tuning) // 3 :]))
-        lists = max(min(math.isqrt(rows), len(fitting) // _SAMPLES_PER_LIST), 1)
+        fitting = unit(as_matrix(sample["embedding"][len(tuning) // 3 :]))
+        lists = max(min(math.isqrt(rows), len(fitting) // SAMPLES_PER_LIST), 1)
         graph = CentroidGraph.over(balanced_centroids(fitting, lists))
 
         def boundary_lists(points: np.ndarray) -> pa.Array:
@@ -142,8 +164,13 @@ def build_index(
         reachable = store(_reachable(indexed, k))
         sizes, homes = _list_counts(reachable, lists)
         truth = _brute_force(tuning, reachable, k)
-    chooser, reached = _tuned(ListChooser(graph, homes, k, lists, math.inf), tuning, truth, recall)
-    return PostingIndex(indexed, chooser, sizes, reached)
+        splits = SplitLists.fit(_entries(reachable), sizes, list_rows, sample_rows, k + 1)
+        postings = stored(splits.entered(_entries(reachable), 1))
+    # Where lists are split, choosing lists and choosing sublists may each lose half.
+    list_recall = (1 + recall) / 2 if splits.numbers else recall
+    chooser, reached = _tuned(ListChooser(graph, homes, k, lists, math.inf), tuning, truth, list_recall)
+    index = PostingIndex(indexed, chooser, sizes, reached, postings, splits)
+    return _with_tuned_sublists(index, tuning, truth, recall) if splits.numbers and truth else index
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -168,11 +195,15 @@ def _reachable(vectors: DataFrame, k: int) -> DataFrame:
 
 def _with_lists(vectors: DataFrame, lists_of: Callable[[np.ndarray], object]) -> DataFrame:
     def start() -> Callable:
-        return lambda embeddings: [lists_of(_matrix(embeddings))]
+        return lambda embeddings: [lists_of(as_matrix(embeddings))]
 
     return annotate(vectors, start, "lists array<int>", inputs=[F.col("embedding")])
 
 
+def _entries(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("vec_id", "embedding", "explode(lists) AS list")
+
+
 def _list_counts(rows: DataFrame, lists: int) -> np.ndarray:
     """For each list, how many rows name it, and how many name it first."""
     counts = np.zeros((2, lists), np.int64)
@@ -182,19 +213,13 @@ def _list_counts(rows: DataFrame, lists: int) -> np.ndarray:
     return counts
 
 
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    """The vectors as doubles, each scaled by a power of two so that its squares neither overflow nor vanish."""
-    matrix = Ragged.from_list(embeddings).values.astype(np.float64).reshape(len(embeddings), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
 def _nearest(queries: pa.Table, postings: pa.Table, k: int) -> pa.Table:
     """The rows of each query's ``k`` nearest postings, with ``query_id`` and ``score``."""
     asker = posting = np.empty(0, np.int64)
     scores = np.empty(0)
     if len(queries) and len(postings):
-        left, right, ids = _matrix(queries["embedding"]), _matrix(postings["embedding"]), np.asarray(postings["vec_id"])
-        own_ids, parts = np.asarray(queries["vec_id"]), []
+        left, right = as_matrix(queries["embedding"]), as_matrix(postings["embedding"])
+        own_ids, ids, parts = np.asarray(queries["vec_id"]), np.asarray(postings["vec_id"]), []
         for chunk in in_chunks(np.arange(len(queries))):
             row, column, score = _best_pairs(left[chunk], right, own_ids[chunk], ids, k)
             parts.append((chunk[row], column, score))
@@ -233,22 +258,37 @@ def _brute_force(queries: pa.Table, indexed: DataFrame, k: int) -> list:
     found = indexed.select("embedding", "vec_id", "lists").mapInArrow(
         compare, "vec_id long, lists array<int>, query_id long, score double"
     )
-    return _ranked(found, k).select("query_id", "lists").collect()
+    return _ranked(found, k).select("query_id", "vec_id", "lists").collect()
 
 
 def _tuned(exhaustive: ListChooser, queries: pa.Table, truth: list, recall: float) -> tuple[ListChooser, float]:
     """Let the probes and the ratio each lose half of what may be lost, and widen them if the graph loses more."""
     if not truth:
         return exhaustive, 1.0
-    points, place = _matrix(queries["embedding"]), {key: row for row, key in enumerate(queries["vec_id"].to_pylist())}
-    to_centroids = distances(unit(points) @ exhaustive.graph.centroids.T)[[place[query] for query, _ in truth]]
-    needed = np.array([to_all[lists].min() for to_all, (_, lists) in zip(to_centroids, truth)])
+    points, place = as_matrix(queries["embedding"]), {key: row for row, key in enumerate(queries["vec_id"].to_pylist())}
+    to_centroids = distances(unit(points) @ exhaustive.graph.centroids.T)[[place[query] for query, *_ in truth]]
+    needed = np.array([to_all[lists].min() for to_all, (*_, lists) in zip(to_centroids, truth)])
     probes = np.quantile((to_centroids <= needed[:, None]).sum(axis=1), (1 + recall) / 2, method="higher")
     ratio = np.quantile(needed / to_centroids.min(axis=1), (1 + recall) / 2, method="higher")
     chooser = replace(exhaustive, probes=int(probes), ratio=1.001 * float(ratio))
     while True:
         chosen = chooser(points)
-        reached = np.mean([np.isin(lists, chosen[place[query]]).any() for query, lists in truth])
+        reached = np.mean([np.isin(lists, chosen[place[query]]).any() for query, _, lists in truth])
         if reached >= min(recall, 1.0):
             return chooser, float(reached)
         chooser = replace(chooser, probes=math.ceil(1.25 * chooser.probes), ratio=1.05 * chooser.ratio)
+
+
+def _with_tuned_sublists(index: PostingIndex, queries: pa.Table, truth: list, recall: float) -> PostingIndex:
+    """Probe as few sublists as find that share of the true neighbours, in the lists that their queries choose."""
+    spark = index.postings.sparkSession
+    chosen = dict(zip(queries["vec_id"].to_pylist(), index.chooser(as_matrix(queries["embedding"]))))
+    ways = [(query, found, number) for query, found, lists in truth for number in lists if number in chosen[query]]
+    routes = literal_rows(spark, ways, "query_id long, vec_id long, list int")
+    asked = routes.join(spark.createDataFrame(queries).withColumnRenamed("vec_id", "query_id"), "query_id")
+    with work_tables(spark, "tuning") as store:
+        sought = store(index.postings.drop("embedding").join(F.broadcast(asked), ["vec_id", "list"]))
+        place = F.expr("min(array_position(sublists, sublist)) AS place")
+        places = np.sort(index.splits.nearest(sought).groupBy("query_id", "vec_id").agg(place).toArrow()["place"])
+    probes = int(places[min(math.ceil(recall * len(truth)), len(places)) - 1])
+    return replace(index, sublist_probes=probes, recall=np.count_nonzero(places <= probes) / len(truth))

@@ -57,6 +57,27 @@ def test_search_prunes_and_keeps_its_recall_with_a_third_of_the_rows_equal(frame
     assert sorted(row.vec_id for row in found if row.query_id == 60) == [0, 3, 6, 9, 12]
 
 
+def test_long_lists_are_split_so_that_reads_stay_level_as_the_table_grows(frame):
+    sizes, reads = [], []
+    for count in (4_000, 32_000):
+        vectors = np.random.default_rng(0).normal(size=(count, 4))
+        rows = frame(SCHEMA, *enumerate(vectors.tolist()))
+        index = build_index(rows, sample_values=4 * 600, list_rows=160)
+        sizes.append(index.postings.groupBy("list", "sublist").count().selectExpr("avg(count)").first()[0])
+        reads.append(index.sublist_probes * sizes[-1])
+    assert index.list_sizes.mean() > 1_000 and sizes[1] < 1.2 * sizes[0] and reads[1] < 2 * reads[0]
+    assert recall(index.search(rows.where("vec_id % 100 = 0")).collect(), vectors, range(0, count, 100)) >= 0.95
+
+
+def test_a_flood_of_one_direction_is_still_found_in_split_lists(frame, as_if_large):
+    vectors = lumpy(1_500)
+    vectors[::3] = np.ldexp(vectors[0], np.arange(-250, 250)[:, None])
+    rows = frame(SCHEMA, *enumerate(vectors.tolist()))
+    found = build_index(rows, list_rows=60).search(rows.where("vec_id % 20 = 0"), part_rows=100).collect()
+    assert recall(found, vectors, range(0, 1_500, 20)) >= 0.95
+    assert sorted(row.vec_id for row in found if row.query_id == 60) == [0, 3, 6, 9, 12]
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(frame):
     usable = [(1, [1e300, 0.0]), (1, [1e300, 0.0]), (2, [-1e-300, 0.0]), (3, [0.0, 2.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 1.0, 1.0]]
