@@ -51,7 +51,8 @@ def mine_hard_negatives(
     with work_tables(embeddings.sparkSession, "negatives") as store:
         rows = store(_quantised(embeddings, is_anchor, rules.scale))
         index, anchors = build_window_index(rows.drop("is_anchor"), sizes, store), store(rows.where("is_anchor"))
-        windows = _positives(index, anchors, rules.positives).join(anchors, "vec_id").selectExpr(
+        matches = index.search(store(_match_windows(index, anchors, rules.positives)), rules.positives, same_label=True)
+        windows = matches.selectExpr("key AS vec_id", "found_id", "score").join(anchors, "vec_id").selectExpr(
             "struct(vec_id AS anchor_id, found_id AS positive_id, score AS positive_score) AS key",
             *anchors.columns,
             f"bigint(ceil(cast(score AS DECIMAL(20)) * {rules.low_percent} / 100)) AS low",
@@ -76,9 +77,11 @@ def _quantised(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFram
     return first_per_key(rows, ["vec_id"], "struct(label, vector, is_anchor)")
 
 
-def _positives(index: WindowIndex, anchors: DataFrame, k: int) -> DataFrame:
-    """The k-th match in an anchor's own part is a floor for its true ones, and gives the full search an annulus."""
+def _match_windows(index: WindowIndex, anchors: DataFrame, k: int) -> DataFrame:
+    """The k-th match in an anchor's own part is a floor for its true ones, and gives the full search an annulus.
+
+    At most k anchors per label and part are left without a floor, so even the commonest label is no hot key among them.
+    """
     unbounded = anchors.selectExpr("*", "vec_id AS key", f"{-UNBOUNDED} AS low", f"{UNBOUNDED} AS high")
     floors = index.search(unbounded, k, same_label=True, own_part_only=True).where(f"rank = {k}")
-    windows = unbounded.join(floors, "key", "left").withColumn("low", F.coalesce("score", "low"))
-    return index.search(windows, k, same_label=True).selectExpr("key AS vec_id", "found_id", "score")
+    return unbounded.join(floors, "key", "left").withColumn("low", F.coalesce("score", "low"))

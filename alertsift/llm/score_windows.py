@@ -5,7 +5,8 @@ angle, and a window of scores is an annulus around the query.
 
 The top of the tree is grown on a bounded sample and sends every row to a *cell*; its ranges are then measured on all
 rows. A cell is cut by id into *parts* of bounded size, so a flood of one vector fills many, and each part has its own
-subtree, stored as one row. A window travels only to the cells that its annulus meets.
+subtree, stored as one row. A window travels only to the cells that its annulus meets. One without a floor meets them
+all, so if it wants rows of its own label, it travels to the parts that hold that label instead.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,11 +22,15 @@ from alertsift.llm.batches import annotate, arrow_schema
 from alertsift.llm.columns import drawn_by_hash
 from alertsift.llm.gnat import DEGREE, Gnat, angles, packed, unpacked
 from alertsift.llm.ragged import ArrowColumn, Ragged
+from alertsift.operators.groups import union_all
 from alertsift.sources.scratch import literal_rows, stored
 
 # Every score lies strictly between this number and its negative, which therefore leave a window open.
 UNBOUNDED = 1 << 62
-_PART_SCHEMA = "part long, subtree binary, ranges array<struct<node int, split int, side int, near double, far double>>"
+_PART_SCHEMA = (
+    "part long, subtree binary, labels array<long>, "
+    "ranges array<struct<node int, split int, side int, near double, far double>>"
+)
 _WINDOWS_AT_ONCE = 4096
 
 
@@ -146,14 +151,24 @@ class WindowIndex:
                         yield part.best(sphere, batch[start : min(start + _WINDOWS_AT_ONCE, end)], k, same_label)
 
         asked = windows.select("key", "vec_id", "label", "vector", "low", "high").where("low <= high")
-        sent = _with_part(_with_cell(asked, sphere, self.top), self.cells) if own_part_only else self._fanned_out(asked)
-        mixed = sent.select(*asked.columns, "part").unionByName(self.parts.drop("ranges"), allowMissingColumns=True)
+        mixed = union_all([self.routed(asked, same_label, own_part_only), self.parts.select("part", "subtree")])
         dealt = mixed.repartitionById(max(self.part_count, 1), F.col("part").cast("int"))
         schema = asked.selectExpr("key", "vec_id AS found_id", "low AS score").schema.toNullable()
         found = dealt.sortWithinPartitions("part", F.isnull("subtree")).mapInArrow(search_parts, schema)
         rank = "row_number() OVER (PARTITION BY key ORDER BY score DESC, found_id) AS rank"
         return found.selectExpr("key", rank, "found_id", "score").where(f"rank <= {k}")
 
+    def routed(self, asked: DataFrame, same_label: bool, own_part_only: bool = False) -> DataFrame:
+        """Each window once for every ``part`` that it has to visit."""
+        if own_part_only:
+            sent = _with_part(_with_cell(asked, self.sphere, self.top), self.cells)
+        elif same_label:
+            holders, is_open = self.parts.selectExpr("part", "explode(labels) AS label"), F.col("low") == -UNBOUNDED
+            sent = union_all([asked.where(is_open).join(holders, "label"), self._fanned_out(asked.where(~is_open))])
+        else:
+            sent = self._fanned_out(asked)
+        return sent.select(*asked.columns, "part")
+
     def _fanned_out(self, asked: DataFrame) -> DataFrame:
         """Each window once for every part of the cells that the top of the tree can't eliminate."""
         sphere, top = self.sphere, self.top
@@ -197,7 +212,8 @@ def build_window_index(
         ids, labels = np.asarray(members["vec_id"]), np.asarray(members["label"])
         ranges = list(top.ranges_above(members["cell"][0].as_py(), points))
         subtree = _Part.pack(ids, labels, matrix, points, sizes.leaf_rows)
-        return pa.table({"part": members["part"][:1], "subtree": [subtree], "ranges": [ranges]}, schema)
+        row = {"part": members["part"][:1], "subtree": [subtree], "labels": [np.unique(labels)], "ranges": [ranges]}
+        return pa.table(row, schema)
 
     parts = store(_with_part(placed, cells).groupBy("part").applyInArrow(grow_part, _PART_SCHEMA))
     return WindowIndex(sphere, _with_measured_ranges(top, parts), cells, parts, count)

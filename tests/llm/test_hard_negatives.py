@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from alertsift.llm import plans
 from alertsift.llm.gnat import Gnat, angles, unpacked
 from alertsift.llm.hard_negatives import MiningRules, mine_hard_negatives
-from alertsift.llm.score_windows import TreeSizes, build_window_index
+from alertsift.llm.score_windows import TreeSizes, WindowIndex, build_window_index
 from tests.support import assert_rows
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -63,6 +63,23 @@ def test_triples_equal_brute_force_over_many_parts(frame, rules):
     assert_rows(mined, list(by_brute_force(rows, 10, rules)))
 
 
+def test_anchors_of_rare_labels_visit_only_the_parts_with_their_label(frame, monkeypatch):
+    rows = [(key, vector, key // 3) for key, vector in enumerate(clustered(900, 4, 2).tolist())]
+    visits = []
+
+    def counting_visits(index, asked, same_label, own_part_only, routed=WindowIndex.routed):
+        sent = routed(index, asked, same_label, own_part_only)
+        if same_label and not own_part_only:
+            visits.append((sent.count(), index.part_count))
+        return sent
+
+    monkeypatch.setattr(WindowIndex, "routed", counting_visits)
+    mined = mine_hard_negatives(frame(SCHEMA, *rows), F.col("vec_id") % 10 == 0, sizes=TINY)
+    assert_rows(mined, list(by_brute_force(rows, 10)))
+    ((visited, parts),) = visits
+    assert parts >= 15 and visited <= 3 * 90
+
+
 def test_a_flood_of_one_vector_fills_many_small_parts(spark):
     rows = spark.range(3_000).selectExpr("id AS vec_id", "id % 2 AS label", "array(1L, 2L) AS vector")
     parts = build_window_index(rows, TreeSizes(part_values=200)).parts.collect()
