@@ -74,9 +74,24 @@ def _equal_parts(points: np.ndarray, count: int) -> list[np.ndarray]:
     return _equal_parts(low, count // 2) + _equal_parts(high, count - count // 2)
 
 
+def _back_links(neighbours: np.ndarray) -> np.ndarray:
+    """Of those that point to a centroid one way, the ``DEGREE`` that rank it highest. It fills any gaps itself."""
+    numbers = np.arange(len(neighbours))
+    sources, targets = np.tile(numbers, neighbours.shape[1]), neighbours.T.ravel()
+    one_way = np.flatnonzero((neighbours[targets] != sources[:, None]).all(axis=1))
+    order = one_way[np.argsort(targets[one_way], kind="stable")]
+    incoming = Ragged.of_rows(sources[order], targets[order], len(numbers))
+    kept, links = incoming.where(incoming.places() < DEGREE), np.tile(numbers[:, None], DEGREE)
+    links[kept.rows(), kept.places()] = kept.values
+    return links
+
+
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Each centroid points to its nearest ones, and to the next by number so that all can be reached."""
+    """Each centroid points to its nearest ones, and to the next by number so that all can be reached.
+
+    It also points back at those that point to it. A small cluster is among nobody's nearest, so it needs such links.
+    """
 
     centroids: np.ndarray
     neighbours: np.ndarray
@@ -87,7 +102,7 @@ class CentroidGraph:
         following = np.roll(np.arange(len(centroids)), -1)
         lacking = (neighbours != following[:, None]).all(axis=1)
         neighbours[lacking, 0] = following[lacking]
-        return cls(centroids, neighbours)
+        return cls(centroids, np.hstack([neighbours, _back_links(neighbours)]))
 
     def search(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """About the ``count`` nearest centroids of each point and their distances, by best-first beam search."""

@@ -44,6 +44,14 @@ def test_the_graph_finds_the_nearest_centroids():
     assert np.mean([len(set(own) & set(true)) for own, true in zip(found, exact)]) > 9.7
 
 
+def test_the_graph_leads_into_small_clusters():
+    points = unit(lumpy(16_000))
+    centroids, queries = balanced_centroids(points, 1_000), points[:2_000]
+    found = CentroidGraph.over(centroids).search(queries, 8)[0]
+    assert np.mean(found[:, 0] == closest(queries, centroids, 1)[0][:, 0]) > 0.99
+    assert all(len(set(own)) == 8 for own in found)
+
+
 def test_search_prunes_and_keeps_its_recall_with_a_third_of_the_rows_equal(frame, as_if_large):
     vectors = lumpy(3_000)
     vectors[::3] = vectors[0]
