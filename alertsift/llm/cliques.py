@@ -1,7 +1,8 @@
 """Sparing the largest crowds of near copies from being compared pair by pair.
 
 Jaccard distance obeys the triangle inequality. So the sets within half the allowed distance of one pivot are all
-linked with each other, and their links can be counted without looking at a single pair.
+linked with each other, and their links can be counted without looking at a single pair. Sets somewhat further out, such
+as the fillings of one template, form the pivot's *loose crowd*. They are told apart by what they lack of the pivot.
 """
 
 from fractions import Fraction
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 
 from alertsift.llm.batches import annotate
 from alertsift.llm.ragged import Ragged
+from alertsift.llm.shingles import least_overlap
 
 # The pivots travel to every task, so they are bounded. A crowd without one is compared group by group.
 MOST_PIVOTS = 256
 PIVOT_SHINGLES = 1 << 21
+# Gaps only decide which sets share a group, so listing just the first ones changes no result.
+_LISTED_GAPS = 32
 
 
 def pivots_of(parted: DataFrame) -> list[np.ndarray]:
@@ -39,22 +43,43 @@ def _majority(sets: pa.Table) -> pa.Table:
     return pa.table({"family": sets["family"][:1], "pivot": [shingles[2 * counts > len(sets)].tobytes()]})
 
 
-def with_cliques(sets: DataFrame, pivots: list[np.ndarray], threshold: Fraction) -> DataFrame:
-    """Add as ``clique`` the number of the first pivot that a set is close enough to, or null."""
+def with_crowds(sets: DataFrame, pivots: list[np.ndarray], threshold: Fraction) -> DataFrame:
+    """Add as ``clique`` the number of the first pivot that a set is close enough to, or null.
+
+    Any other set is in the ``crowd`` of the first pivot of like size that alone has enough of its shingles for a link.
+    Its ``gaps`` are the first places of that pivot whose shingles it lacks.
+    """
     radius, scale = ((1 - threshold) / 2).as_integer_ratio()
 
-    def cliques(packed: pa.Array, sizes: pa.Array) -> list[pa.Array]:
-        shared, sizes, found = Ragged.from_binary(packed, np.int64), np.asarray(sizes), np.full(len(sizes), -1)
+    def crowds(packed: pa.Array, sizes: pa.Array) -> list[pa.Array]:
+        shared, sizes = Ragged.from_binary(packed, np.int64), np.asarray(sizes)
+        (clique, crowd), gaps = np.full((2, len(sizes)), -1), np.full((len(sizes), _LISTED_GAPS), -1, np.int32)
         for number, pivot in enumerate(pivots):
-            of_like_size = scale * abs(sizes - len(pivot)) <= radius * np.maximum(sizes, len(pivot))
-            if len(rows := np.flatnonzero(of_like_size & (found < 0))):
+            of_like_size = np.minimum(sizes, len(pivot)) >= least_overlap(np.maximum(sizes, len(pivot)), threshold)
+            if len(rows := np.flatnonzero(of_like_size & (clique < 0))):
                 own = shared.take(rows)
-                overlaps = own.holding(np.isin(own.values, pivot)).sums()
-                unions = sizes[rows] + len(pivot) - overlaps
-                found[rows[scale * (unions - overlaps) <= radius * unions]] = number
-        return [pa.array(found, mask=found < 0)]
+                held = own.where(np.isin(own.values, pivot))
+                unions = sizes[rows] + len(pivot) - held.lengths
+                is_close = scale * (unions - held.lengths) <= radius * unions
+                is_near = held.lengths >= least_overlap(sizes[rows], threshold)
+                joining = np.flatnonzero(is_near & ~is_close & (crowd[rows] < 0))
+                clique[rows[is_close]] = crowd[rows[joining]] = number
+                gaps[rows[joining]] = _first_gaps(held.take(joining), pivot)
+        outside = (crowd < 0) | (clique >= 0)
+        listed = Ragged.of_lengths(gaps[gaps >= 0], (gaps >= 0).sum(axis=1)).to_list()
+        inside = pa.array(np.arange(len(sizes)), mask=outside)
+        return [pa.array(clique, mask=clique < 0), pa.array(crowd, mask=outside), listed.take(inside)]
+
+    added = "clique long, crowd long, gaps array<int>"
+    return annotate(sets, lambda: crowds, added, inputs=[F.col("shared"), F.col("size")], size=1 << 22)
+
 
-    return annotate(sets, lambda: cliques, "clique long", inputs=[F.col("shared"), F.col("size")], size=1 << 22)
+def _first_gaps(held: Ragged, pivot: np.ndarray) -> np.ndarray:
+    """For each list of a pivot's shingles, the first places of the pivot that it lacks, filled up with -1."""
+    has = np.pad(np.zeros((len(held), len(pivot)), bool), ((0, 0), (0, _LISTED_GAPS)), constant_values=True)
+    has[held.rows(), np.searchsorted(pivot, held.values)] = True
+    places = np.argsort(has, axis=1, kind="stable")[:, :_LISTED_GAPS]
+    return np.where(np.take_along_axis(has, places, axis=1), -1, places)
 
 
 def clique_links(sets: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Equal sets are first reduced to one, and similar ones are put into groups of bounded size. A group stores the union of
 its members' shingles, which is its column of the matrix. A set's overlap with that union bounds its overlap with every
-member, so the group is opened only for sets whose bound reaches the threshold.
+member, and so does what it lacks of the shingles that all members have. The group is opened only for sets whose bound
+reaches the threshold.
 
 Nearly all bounds are tiny and are never computed: two sets that reach the threshold share a shingle of their prefixes,
 their rarest few, so only groups that share such a shingle meet at all. Nor do the groups of one clique meet, a crowd
-of near copies whose links are certain.
+of near copies whose links are certain. A looser crowd shares its prefixes, so all of its bounds are computed; it is
+grouped by the shingles that its sets lack, which keeps most of those bounds below the threshold.
 """
 
 from fractions import Fraction
@@ -14,11 +16,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertsift.llm.cliques import clique_links, pivots_of, with_cliques
+from alertsift.llm.cliques import clique_links, pivots_of, with_crowds
 from alertsift.llm.columns import filtered, row_key
 from alertsift.llm.components import Store, connected_components
 from alertsift.llm.shingles import shared_shingles
-from alertsift.llm.token_groups import GROUP_MEMBERS, build_groups, group_links, in_parts
+from alertsift.llm.token_groups import GROUP_MEMBERS, build_groups, by_gaps, group_links, in_parts
 from alertsift.operators.keyed import first_per_key
 from alertsift.operators.skew import lookup_join
 from alertsift.sources.scratch import stored, work_tables
@@ -92,13 +94,13 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 
 def _placed(sets: DataFrame, threshold: Fraction, group_members: int, store: Store) -> DataFrame:
-    """The sets that might have a link, each in a ``part`` of a ``family``: its clique, or one anchor and like size."""
-    sets = sets.where("anchor IS NOT NULL").selectExpr("*", "bigint(NULL) AS clique")
+    """The sets that might have a link, each in a ``part`` of a ``family``: its crowd, or one anchor and like size."""
+    sets = sets.where("anchor IS NOT NULL").selectExpr("*", "bigint(NULL) AS clique", "NULL::array<int> AS gaps")
     sets = sets.withColumn("family", F.xxhash64("anchor", F.ceil(F.log2("size"))))
     parted = in_parts(sets, group_members, store)
     if pivots := pivots_of(parted):
-        sets = with_cliques(sets, pivots, threshold).withColumn("family", F.coalesce("clique", "family"))
-        parted = in_parts(store(sets), group_members, store)
+        sets = with_crowds(sets, pivots, threshold).withColumn("family", F.expr("coalesce(clique, ~crowd, family)"))
+        parted = by_gaps(in_parts(store(sets), group_members, store))
     return parted
 
 

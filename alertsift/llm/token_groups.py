@@ -1,7 +1,16 @@
-"""The token-group matrix: groups of similar sets, each stored with the union of its shingles."""
+"""The token-group matrix: groups of similar sets, each stored with the union of its shingles.
 
-from collections.abc import Iterator
+Sets are stored in *parts* of bounded size. A part is one group, or many small ones if it is of a loose crowd. It lists
+its shingles once, with rows of bits that say which ``members`` hold each, and which groups' ``unions`` and ``cores`` do.
+A core is what all of a group's members have. When two parts meet, only the groups of one travel to the other, and only
+the sets that qualify for one of them travel back.
+"""
+
+import heapq
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -12,17 +21,74 @@ from alertsift.llm.batches import arrow_schema
 from alertsift.llm.components import Store, local_roots
 from alertsift.llm.ragged import Ragged
 from alertsift.llm.shingles import least_overlap
+from alertsift.operators.groups import union_all
+from alertsift.operators.ordering import with_rank
 from alertsift.operators.skew import lookup_join
 
-# A group has about this many members at most, and fewer if they would exceed this many shingles together.
+# A part, and so a group, has about this many members at most, and fewer if they would exceed this many shingles.
 GROUP_MEMBERS = 512
 GROUP_SHINGLES = 1 << 18
+# The groups of a loose crowd have this many members on average.
+_LOOSE_GROUP_MEMBERS = 8
 
-_GROUP = (
-    "id long, clique long, n_members int, smallest long, largest long, prefixes array<long>, "
-    "content struct<members binary, shingles binary, places binary>"
+_SETS = "struct<facts binary, bits binary>"
+_PART = (
+    "id long, family long, part long, clique long, is_loose boolean, n_members int, smallest long, largest long, "
+    f"prefixes array<long>, shingles binary, unions {_SETS}, cores {_SETS}, members {_SETS}"
 )
-_COLUMNS_AT_ONCE = 8192
+_OPENING = f"target_id long, n_queries int, n_opened int, queries {_SETS}, places binary, opened binary"
+_SHINGLES_AT_ONCE = 8192
+
+
+@dataclass(frozen=True)
+class _Sets:
+    """Sets side by side: a column of ``facts`` for each, and a packed row of ``bits`` for each shingle of some list.
+
+    The facts of a member are its size, node, copies and group. A union has the size of its group's smallest member,
+    and a core the most shared shingles that a member has beyond it.
+    """
+
+    facts: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def of_lists(cls, facts: list[np.ndarray], lists: Ragged) -> Self:
+        places, owners = lists.values, lists.rows()
+        bits = np.zeros((places.max() + 1, (len(lists) + 7) // 8), np.uint8)
+        np.bitwise_or.at(bits.ravel(), places * bits.shape[1] + owners // 8, (128 >> owners % 8).astype(np.uint8))
+        return cls(np.stack(facts), bits)
+
+    @classmethod
+    def unpacked(cls, packed: dict, facts: int = 4) -> Self:
+        columns = np.frombuffer(packed["facts"], np.int64).reshape(facts, -1)
+        return cls(columns, np.frombuffer(packed["bits"], np.uint8).reshape(-1, (columns.shape[1] + 7) // 8))
+
+    def packed(self) -> dict:
+        return {"facts": self.facts.tobytes(), "bits": self.bits.tobytes()}
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return self.facts[0]
+
+    def at(self, places: np.ndarray) -> Self:
+        """The same sets over some of the shingles."""
+        return _Sets(self.facts, self.bits[places])
+
+    def where(self, wanted: np.ndarray) -> Self:
+        if wanted.all():
+            return self
+        return _Sets(self.facts[:, wanted], np.vstack([np.packbits(rows[:, wanted], 1) for rows in self._blocks()]))
+
+    def overlaps(self, other: Self) -> np.ndarray:
+        """How many shingles each of these sets has in common with each of the others, over the same list."""
+        counts = np.zeros((len(self.sizes), len(other.sizes)), np.int64)
+        for ours, theirs in zip(self._blocks(), other._blocks()):
+            counts += (ours.astype(np.float32).T @ theirs.astype(np.float32)).astype(np.int64)
+        return counts
+
+    def _blocks(self) -> Iterator[np.ndarray]:
+        for start in range(0, len(self.bits), _SHINGLES_AT_ONCE):
+            yield np.unpackbits(self.bits[start : start + _SHINGLES_AT_ONCE], 1, len(self.sizes))
 
 
 def in_parts(sets: DataFrame, group_members: int, store: Store) -> DataFrame:
@@ -32,67 +98,86 @@ def in_parts(sets: DataFrame, group_members: int, store: Store) -> DataFrame:
     return lookup_join(sets, crowds, "family").selectExpr("*", "pmod(hash(fingerprint), coalesce(parts, 1)) AS part")
 
 
+def by_gaps(parted: DataFrame) -> DataFrame:
+    """Fill the parts of each loose crowd in the order of their ``gaps``, so that a part's sets lack the same shingles.
+
+    The larger a crowd, the more gaps its neighbours share, and the more sets the unions of its groups turn away.
+    """
+    loose = parted.where("gaps IS NOT NULL AND parts IS NOT NULL")
+    if loose.isEmpty():
+        return parted
+    ranks = with_rank(loose.select("family", "gaps", "node"), ["gaps", "node"], ["family"]).drop("family", "gaps")
+    refilled = loose.join(ranks, "node").withColumn("part", F.expr("(rank - 1) * parts div group_size"))
+    return parted.where("gaps IS NULL OR parts IS NULL").union(refilled.select(parted.columns))
+
+
 def build_groups(parted: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per part: the range of its sizes, the union of its members' ``prefixes``, and its packed ``content``."""
-    gathered = parted.groupBy(F.xxhash64("family", "part").alias("id"), "clique").agg(
-        F.expr("collect_list(struct(node, size, copies, shared)) AS members")
-    )
-    schema = arrow_schema(_GROUP)
+    """One row per part: the range of its sizes, the union of its members' ``prefixes``, its groups and its members."""
+    names = F.xxhash64("family", "part").alias("id"), "family", "part", "clique", F.isnotnull("gaps").alias("is_loose")
+    gathered = parted.groupBy(*names).agg(F.expr("collect_list(struct(node, size, copies, shared, gaps)) AS members"))
+    schema = arrow_schema(_PART)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            listed = zip(batch.select(["id", "clique"]).to_pylist(), batch["members"])
-            rows = [names | _group_row(members.values, threshold) for names, members in listed]
+            listed = zip(batch.drop_columns("members").to_pylist(), batch["members"])
+            rows = [named | _part_row(members.values, threshold) for named, members in listed]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return gathered.mapInArrow(describe, _GROUP)
+    return gathered.mapInArrow(describe, _PART)
 
 
-def _group_row(members: pa.StructArray, threshold: Fraction) -> dict:
-    *numbers, shared = members.flatten()
-    nodes, sizes, copies = map(np.asarray, numbers)
-    shared = Ragged.from_binary(shared, np.int64)
-    union, places = np.unique(shared.values, return_inverse=True)
+def _part_row(members: pa.StructArray, threshold: Fraction) -> dict:
+    nodes, sizes, copies = (np.asarray(members.field(name)) for name in ("node", "size", "copies"))
+    shared = Ragged.from_binary(members.field("shared"), np.int64)
+    groups = gap_groups(Ragged.from_list(members.field("gaps")))
+    shingles, places = np.unique(shared.values, return_inverse=True)
     in_prefix = shared.places() <= np.repeat(shared.lengths - least_overlap(sizes, threshold), shared.lengths)
+    is_in = groups == np.arange(groups.max() + 1)[:, None]
+    cells = places * len(is_in) + np.repeat(groups, shared.lengths)
+    holders = np.bincount(cells, minlength=len(shingles) * len(is_in)).reshape(len(shingles), -1)
+    in_core = holders == is_in.sum(axis=1)
+    smallest = np.where(is_in, sizes, sizes.max()).min(axis=1)
+    beyond_core = (is_in * shared.lengths).max(axis=1) - in_core.sum(axis=0)
     return {
         "n_members": len(nodes),
         "smallest": sizes.min(),
         "largest": sizes.max(),
         "prefixes": np.unique(shared.values[in_prefix]),
-        "content": {
-            "members": np.stack([nodes, sizes, copies, shared.lengths]).tobytes(),
-            "shingles": union.tobytes(),
-            "places": places.astype(np.int32).tobytes(),
-        },
+        "shingles": shingles.tobytes(),
+        "unions": _Sets(smallest[None], np.packbits(holders > 0, 1)).packed(),
+        "cores": _Sets(beyond_core[None], np.packbits(in_core, 1)).packed(),
+        "members": _Sets.of_lists([sizes, nodes, copies, groups], shared.holding(places)).packed(),
     }
 
 
-class _Group:
-    """A stored group: the ``union`` of its shingles, and each member's shingles as places in that union."""
-
-    def __init__(self, members: bytes, shingles: bytes, places: bytes):
-        self.nodes, self.sizes, self.copies, lengths = np.frombuffer(members, np.int64).reshape(4, -1)
-        self.union = np.frombuffer(shingles, np.int64)
-        self._places = Ragged.of_lengths(np.frombuffer(places, np.int32), lengths)
+def gap_groups(gaps: Ragged) -> np.ndarray:
+    """The group of each set. The group with the fewest gaps in common is split next, by its commonest other gap."""
+    groups = np.zeros(len(gaps), np.int64)
+    distinct, columns = np.unique(gaps.values, return_inverse=True)
+    lacks = np.zeros((len(gaps), len(distinct)), bool)
+    lacks[gaps.rows(), columns] = True
+    splits, changed = [], [0]
+    for new in range(1, len(gaps) // _LOOSE_GROUP_MEMBERS):
+        for group in changed:
+            counts = (own := lacks[groups == group]).sum(axis=0)
+            if (partly := counts % len(own)).any():
+                heapq.heappush(splits, (np.count_nonzero(counts == len(own)), -partly.max(), group, partly.argmax()))
+        if not splits:
+            break
+        *_, group, gap = heapq.heappop(splits)
+        groups[(groups == group) & lacks[:, gap]] = new
+        changed = [group, new]
+    return groups
 
-    def qualifying(self, common: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, Ragged]:
-        """The members that have enough of the shingles at the places ``common``, and which of them each one has."""
-        renumbered = np.full(len(self.union), -1)
-        renumbered[common] = np.arange(len(common))
-        held = self._places.holding(renumbered[self._places.values])
-        held = held.where(held.values >= 0)
-        members = np.flatnonzero(held.lengths >= least_overlap(self.sizes, threshold))
-        return members, held.take(members)
 
-
-def group_links(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each opened pair of groups, a row per linked set: a ``root`` it is connected to and its count of links."""
-    side = F.coalesce("clique", "id").alias("side")
-    cells = groups.select("id", side, "smallest", "largest", F.explode("prefixes").alias("shingle"))
-    # A cell first finds the other sides that have its shingle, so the groups of one clique are never paired up.
+def _meetings(parts: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of parts that may hold a link, each once."""
+    side = F.expr("if(clique IS NOT NULL OR is_loose, family, id) AS side")
+    cells = parts.select("id", side, "smallest", "largest", F.explode("prefixes").alias("shingle"))
+    # A cell first finds the other sides that have its shingle, so a crowd's shingle never pairs up the crowd's parts.
     others = cells.selectExpr("shingle", "side AS other").distinct()
     numerator, denominator = threshold.as_integer_ratio()
-    meeting = (
+    across = (
         cells.alias("a")
         .join(others, "shingle")
         .where("side < other")
@@ -101,51 +186,80 @@ def group_links(groups: DataFrame, threshold: Fraction) -> DataFrame:
         .selectExpr("a.id AS query_id", "b.id AS target_id")
         .distinct()
     )
-    across = meeting.join(groups.selectExpr("id AS query_id", "content AS queries"), "query_id").join(
-        groups.selectExpr("id AS target_id", "content AS targets"), "target_id"
-    )
-    within = groups.where("n_members > 1 AND clique IS NULL").selectExpr("content AS queries", "NULL AS targets")
+    loose = parts.where("is_loose AND part > 0").selectExpr("id", "family", "explode(sequence(0L, part - 1)) AS other")
+    return across.union(loose.select("id", F.xxhash64("family", "other")))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            pairs = zip(batch["queries"].to_pylist(), batch["targets"].to_pylist())
-            found = [_open(_Group(**queries), targets and _Group(**targets), threshold) for queries, targets in pairs]
-            yield pa.record_batch(list(np.hstack(found)), names=["node", "root", "links"])
-
-    return across.select("queries", "targets").union(within).mapInArrow(compare, "node long, root long, links long")
-
-
-def _open(queries: _Group, other: _Group | None, threshold: Fraction) -> np.ndarray:
-    """Nodes, roots and link counts from comparing a group with another, or else with itself."""
-    targets = other or queries
-    _, here, there = np.intersect1d(queries.union, targets.union, assume_unique=True, return_indices=True)
-    asking, asked_shingles = queries.qualifying(here, threshold)
-    if len(asking) == 0:
-        return np.empty((3, 0), np.int64)
-    opened, opened_shingles = targets.qualifying(there, threshold)
-    overlaps = _overlaps(asked_shingles, opened_shingles, len(here))
-    unions = queries.sizes[asking, None] + targets.sizes[opened] - overlaps
-    similar = threshold.denominator * overlaps >= threshold.numerator * unions
-    left, right = np.nonzero(similar if other else np.triu(similar, 1))
-    left, right = asking[left], opened[right]
-    nodes, roots = local_roots(queries.nodes[left], targets.nodes[right])
+
+def openings(parts: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each meeting in which some bound reaches the threshold, the sets to compare and the groups that they open.
+
+    ``n_queries`` counts these sets, and ``n_opened`` their pairs with a group that they qualify for.
+    """
+    matrices = parts.selectExpr("id AS target_id", "shingles AS target_shingles", "unions", "cores")
+    asking = parts.selectExpr("id AS query_id", "shingles", "members")
+    met = _meetings(parts, threshold).join(matrices, "target_id").join(asking, "query_id")
+    schema = arrow_schema(_OPENING)
+
+    def bound(rows: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([opening for row in rows if (opening := _opening(row, threshold))], schema)
+
+    return _by_rows(met, bound, _OPENING)
+
+
+def _opening(meeting: dict, threshold: Fraction) -> dict | None:
+    lists = (np.frombuffer(meeting[name], np.int64) for name in ("shingles", "target_shingles"))
+    _, here, there = np.intersect1d(*lists, assume_unique=True, return_indices=True)
+    queries = _Sets.unpacked(meeting["members"]).at(here)
+    unions, cores = (_Sets.unpacked(meeting[name], 1).at(there) for name in ("unions", "cores"))
+    bounds = np.minimum(queries.overlaps(unions), queries.overlaps(cores) + cores.facts[0])
+    # At best a group has a member that holds all the shingles counted in the bound, and as few others as may be.
+    qualifies = _reaches(bounds, queries.sizes[:, None] + np.maximum(unions.sizes, bounds), threshold)
+    if not qualifies.any():
+        return None
+    queries = queries.where(qualifies.any(axis=1))
+    return {
+        "target_id": meeting["target_id"],
+        "n_queries": len(queries.sizes),
+        "n_opened": qualifies.sum(),
+        "queries": queries.packed(),
+        "places": there.astype(np.int32).tobytes(),
+        "opened": qualifies.any(axis=0).tobytes(),
+    }
+
+
+def group_links(parts: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each part and each of the ``openings``, a row per linked set: a ``root`` it is connected to and its links."""
+    across = openings(parts, threshold).join(parts.selectExpr("id AS target_id", "members"), "target_id")
+    within = parts.where("n_members > 1 AND clique IS NULL").select("members")
+
+    def compare(rows: list[dict]) -> pa.RecordBatch:
+        found = np.hstack([_links(row, threshold) for row in rows])
+        return pa.record_batch(list(found), names=["node", "root", "links"])
+
+    compared = union_all([across.select("members", "queries", "places", "opened"), within])
+    return _by_rows(compared, compare, "node long, root long, links long")
+
+
+def _links(row: dict, threshold: Fraction) -> np.ndarray:
+    """Nodes, roots and link counts from comparing queries with the groups they open, or else a part with itself."""
+    queries = targets = _Sets.unpacked(row["members"])
+    if row["queries"]:
+        *_, groups = targets.facts
+        targets = targets.at(np.frombuffer(row["places"], np.int32)).where(np.frombuffer(row["opened"], bool)[groups])
+        queries = _Sets.unpacked(row["queries"])
+    similar = _reaches(queries.overlaps(targets), queries.sizes[:, None] + targets.sizes, threshold)
+    left, right = np.nonzero(np.triu(similar, 1) if queries is targets else similar)
+    (_, query_nodes, query_copies, _), (_, target_nodes, target_copies, _) = queries.facts, targets.facts
+    nodes, roots = local_roots(query_nodes[left], target_nodes[right])
     links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, np.searchsorted(nodes, queries.nodes)[left], targets.copies[right])
-    np.add.at(links, np.searchsorted(nodes, targets.nodes)[right], queries.copies[left])
+    np.add.at(links, np.searchsorted(nodes, query_nodes)[left], target_copies[right])
+    np.add.at(links, np.searchsorted(nodes, target_nodes)[right], query_copies[left])
     return np.stack([nodes, roots, links])
 
 
-def _overlaps(left: Ragged, right: Ragged, width: int) -> np.ndarray:
-    """How many of the numbers below ``width`` each row on the left has in common with each row on the right."""
+def _reaches(overlaps: np.ndarray, summed_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return threshold.denominator * overlaps >= threshold.numerator * (summed_sizes - overlaps)
 
-    def dense(lists: Ragged, start: int, end: int) -> np.ndarray:
-        inside = lists.where((lists.values >= start) & (lists.values < end))
-        matrix = np.zeros((len(lists), end - start), np.float32)
-        matrix[inside.rows(), inside.values - start] = 1
-        return matrix
 
-    overlaps = np.zeros((len(left), len(right)), np.int64)
-    for start in range(0, width, _COLUMNS_AT_ONCE):
-        end = min(start + _COLUMNS_AT_ONCE, width)
-        overlaps += (dense(left, start, end) @ dense(right, start, end).T).astype(np.int64)
-    return overlaps
+def _by_rows(table: DataFrame, work: Callable[[list[dict]], pa.RecordBatch], schema: str) -> DataFrame:
+    return table.mapInArrow(lambda batches: (work(batch.to_pylist()) for batch in batches if len(batch)), schema)

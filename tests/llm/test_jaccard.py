@@ -79,6 +79,22 @@ def test_a_crowd_of_near_copies_is_linked_without_comparing_its_groups(spark, mo
     assert compared == [0]
 
 
+def test_a_loose_crowd_is_grouped_by_its_gaps_and_loses_no_link(docs_of, monkeypatch):
+    chance, template, texts, loose_parts = random.Random(0), words(100, "template"), [], []
+    for _ in range(400):
+        changed = chance.sample(range(100), chance.choice([1, 2, 3, 3, 3, 3, 9]))
+        texts.append(" ".join(str(chance.randrange(40)) if at in changed else word for at, word in enumerate(template)))
+
+    def counting_parts(parts, threshold, links=jaccard.group_links):
+        loose_parts.append(parts.where("is_loose").count())
+        return links(parts, threshold)
+
+    monkeypatch.setattr(jaccard, "group_links", counting_parts)
+    texts += texts[:20]
+    assert_rows(jaccard_components(docs_of(*texts), 3, 0.8, group_members=48), by_all_pairs(texts, 3, Fraction("0.8")))
+    assert loose_parts[0] > 3
+
+
 def test_the_threshold_itself_links(docs_of):
     letters = "a b c d e f g h i j k l".split()
     texts = [" ".join(letters[:9]), " ".join(letters[:10]), " ".join(letters[:12])]
