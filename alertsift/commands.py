@@ -33,6 +33,7 @@ from alertsift.streaming.dashboard import keep_dashboard
 from alertsift.streaming.pairing import keep_pairs, paired_alerts
 from alertsift.streaming.rollups import ROLLUPS, keep_rollups
 from alertsift.streaming.runner import StreamOptions
+from alertsift.streaming.windows import keep_closed_bursts
 
 log = logging.getLogger(__name__)
 
@@ -388,6 +389,13 @@ def watch_rollups(
     keep_rollups(warehouse, warehouse.scores("published"), arriving, options, rollups).awaitTermination()
 
 
+def watch_bursts(warehouse: Warehouse, folder: str, grace: str = "15 minutes", every: str | None = None) -> None:
+    """Count the events that arrive as Parquet files without storing them, and write each hour's bursts as it closes."""
+    spark, options = warehouse.spark, _stream_options(warehouse, "closed-bursts", every)
+    events = feeds.watch_parquet(spark, folder, SCHEMAS["alert_events"])
+    keep_closed_bursts(warehouse, events, options, duration_ms(spark, grace)).awaitTermination()
+
+
 def watch_pairs(
     warehouse: Warehouse, event_folder: str, score_folder: str, deadline: str = "1 hour", every: str | None = None
 ) -> None:

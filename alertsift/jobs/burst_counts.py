@@ -4,6 +4,8 @@ Distinct counts can't be added up. So a second table lists each source's ports p
 ports that are new to it raise a count. A scanner's ports thus never meet in one task, and no hour is ever closed.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +21,27 @@ BURST_COLUMNS = ("scope", "hour_key", "srcip", "dstip", "n", "distinct_ports")
 _KEY = ("hour_key", "scope", "srcip", "dstip")
 
 
+@dataclass(frozen=True)
+class BurstTables:
+    """The table that is followed and the two that are kept. A followed row stands for ``weight`` alerts, as SQL."""
+
+    source: str = "alert_events"
+    ports: str = PROBED_PORTS
+    counts: str = BURST_COUNTS
+    weight: str = "1"
+
+
 def probed_ports(events: DataFrame) -> DataFrame:
     """Each numeric port of each source and hour once, under an ``id`` that sorts by hour."""
     ports = activity(events).where("port IS NOT NULL").select("hour_key", "srcip", "port").distinct()
     return ports.selectExpr("to_json(array(hour_key, srcip, string(port))) AS id", "*")
 
 
-def burst_counts(events: DataFrame, ports: DataFrame) -> DataFrame:
+def burst_counts(events: DataFrame, ports: DataFrame, weight: str = "1") -> DataFrame:
     """The events' count per source-hour and per pair-hour, with each source-hour's rows among some ``probed_ports``."""
     scopes = "explode(if(dstip IS NULL, array('source'), array('source', 'pair'))) AS scope"
-    alerts = activity(events).selectExpr("*", scopes).selectExpr(
-        "scope", "hour_key", "srcip", "if(scope = 'pair', dstip, NULL) AS dstip", "1 AS alerts", "0 AS ports"
+    alerts = activity(events, f"{weight} AS alerts").selectExpr("*", scopes).selectExpr(
+        "scope", "hour_key", "srcip", "if(scope = 'pair', dstip, NULL) AS dstip", "alerts", "0 AS ports"
     )
     tallies = alerts.union(ports.selectExpr("'source'", "hour_key", "srcip", "NULL", "0", "1"))
     return tallies.groupBy(*BURST_COLUMNS[:4]).agg(
@@ -37,20 +49,21 @@ def burst_counts(events: DataFrame, ports: DataFrame) -> DataFrame:
     )
 
 
-def update_burst_counts(warehouse: Warehouse) -> None:
+def update_burst_counts(warehouse: Warehouse, tables: BurstTables = BurstTables()) -> None:
     """Count the events that were stored since the last call. Each of the two tables resumes at its own last commit."""
-    events, ports = warehouse.table("alert_events").pinned(), warehouse.table(PROBED_PORTS)
+    events, ports = warehouse.table(tables.source).pinned(), warehouse.table(tables.ports)
     new = events.changes(seen := ports.mark(events.name))
     if new.is_whole or new.may_revise:
         ports.replace(probed_ports(events.read()), {events.name: new.stamp})
     elif new.stamp != seen:
         ports.append(ports.lacking(probed_ports(new.rows)), marks={events.name: new.stamp})
 
-    counts = warehouse.table(BURST_COUNTS, _KEY, layout=Layout.by_period("hour_key"))
+    counts = warehouse.table(tables.counts, _KEY, layout=Layout.by_period("hour_key"))
     before = counts.mark("reached") or {}
     new, new_ports = (source.changes(before.get(source.name)) for source in (events, ports))
     marks = {"reached": {events.name: new.stamp, ports.name: new_ports.stamp}}
     if new_ports.is_whole:
-        counts.replace(burst_counts(events.read(), new_ports.rows), marks)
+        counts.replace(burst_counts(events.read(), new_ports.rows, tables.weight), marks)
     elif marks["reached"] != before:
-        add_to_groups(counts, _KEY, burst_counts(new.rows, new_ports.rows), summed("n", "distinct_ports"), marks)
+        gains = burst_counts(new.rows, new_ports.rows, tables.weight)
+        add_to_groups(counts, _KEY, gains, summed("n", "distinct_ports"), marks)

@@ -12,6 +12,8 @@ from alertsift.jobs.summaries import CASES, LIVE_CASES, LIVE_TREND
 from alertsift.ml.deployed import DeployedForest, load_deployed
 from alertsift.operators.alerts import to_alerts, with_scores
 from alertsift.operators.groups import stack
+from alertsift.operators.keyed import first_per_key
+from alertsift.operators.parsing import good_lines, parse_alert_lines
 from alertsift.operators.skew import spread
 from alertsift.operators.triage import CASE_KEY
 from alertsift.plans import inputs
@@ -23,6 +25,7 @@ from alertsift.streaming.dashboard import keep_dashboard
 from alertsift.streaming.pairing import backfill_pairs, paired_alerts
 from alertsift.streaming.rollups import ROLLUP_COLUMNS, keep_rollups
 from alertsift.streaming.runner import drain, feeding, replay_in_order
+from alertsift.streaming.windows import CLOSED_BURSTS, backfill_closed_bursts
 
 _TREND_COLUMNS = ("time_bucket", "avg_score", "max_score", "n")
 
@@ -35,6 +38,11 @@ def _arriving_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_alerts(watch_table(spark, data_dir, "alert_events"))
 
 
+def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    deliveries = spread(read_table(spark, data_dir, "alert_deliveries"), "delivery_no")
+    return deliveries.selectExpr("'collector' AS file_name", "delivery_no AS line_no", "arrived_ms", "line")
+
+
 def _rolled_up(spark: SparkSession, data_dir: str, rollup: str) -> Warehouse:
     """A warehouse that started without alerts and had all of them streamed in, past the published scores."""
     warehouse, store = Warehouse.fresh(spark), Warehouse.fresh(spark, data_dir).scores("published")
@@ -63,10 +71,8 @@ def stream_ingest_deliveries(
 ) -> DataFrame:
     """Replay the collector's feed by arrival time, forgetting ids after a limit; returns what was stored and when."""
     warehouse = Warehouse.fresh(spark)
-    deliveries = spread(read_table(spark, data_dir, "alert_deliveries"), "delivery_no")
-    lines = deliveries.selectExpr("'collector' AS file_name", "delivery_no AS line_no", "arrived_ms", "line")
     job = partial(ingest.load_alerts_with_bounded_memory, warehouse, lateness=lateness, target="feed_events")
-    replay_in_order(job, lines, "arrived_ms", batches)
+    replay_in_order(job, _delivered_lines(spark, data_dir), "arrived_ms", batches)
     return warehouse.read("feed_events")
 
 
@@ -107,6 +113,16 @@ def stream_burst_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rolled_up(spark, data_dir, "bursts").read(BURST_COUNTS)
 
 
+def stream_closed_bursts(spark: SparkSession, data_dir: str, grace: str = "15 minutes", batches: int = 3) -> DataFrame:
+    """Replay the collector's alerts by first arrival, closing each hour after a grace period; returns their counts."""
+    warehouse = Warehouse.fresh(spark)
+    lines = good_lines(parse_alert_lines(_delivered_lines(spark, data_dir)))
+    alerts = lines.select("arrived_ms", "line_no", *(f"alert.{name}" for name in ROLLUP_COLUMNS))
+    firsts = first_per_key(alerts, ["id"], "struct(arrived_ms, line_no)")
+    backfill_closed_bursts(warehouse, firsts, duration_ms(spark, grace), batches)
+    return warehouse.read(CLOSED_BURSTS.counts)
+
+
 def stream_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running per-minute risk trend after streaming all events."""
     return _rolled_up(spark, data_dir, "trend").read(LIVE_TREND.name).select(*_TREND_COLUMNS)

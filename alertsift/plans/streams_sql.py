@@ -43,6 +43,12 @@ UNION ALL
 SELECT 'pair', ts[:13], srcip, dstip, count(*), NULL FROM alert_events
 WHERE srcip <> '' AND ts IS NOT NULL AND dstip IS NOT NULL GROUP BY 2, 3, 4"""
 
+STREAM_CLOSED_BURSTS = f"""
+WITH alert_events AS MATERIALIZED (
+    SELECT * FROM ({DELIVERED_ALERTS}) QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_ms, delivery_no) = 1
+)
+{STREAM_BURST_COUNTS}"""
+
 STREAM_SCORE_TREND = trend("published", "minute")
 
 STREAM_CASES = cases(PUBLISHED_ALERTS)
