@@ -3,6 +3,9 @@
 Spark's ``dropDuplicatesWithinWatermark`` forgets only between batches, so which late repeats it lets through depends
 on where batches end. Here every line is compared with the arrival of its id's last stored line. The watermark only
 evicts ids that can no longer matter.
+
+Spark calls Python once per state key, which takes milliseconds. So the ids are hashed into groups, and one call decides
+on all ids of a group.
 """
 
 from collections.abc import Iterator
@@ -16,47 +19,58 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from alertsift.streaming.runner import LATEST_CLOCK_MS
 
+# A group's state is read and written whole. With a hundred million remembered ids, that is about 5 MB.
+ID_GROUPS = 1024
+_STATE = "ids array<string>, until_ms array<bigint>, kept_until_ms array<bigint>"
+_NEVER_MS = np.iinfo(np.int64).max
+
 
-def admissions(arrivals: DataFrame, limit_ms: int) -> DataFrame:
+def admissions(arrivals: DataFrame, limit_ms: int, groups: int = ID_GROUPS) -> DataFrame:
     """The pairs of ``id`` and ``arrived_ms`` in a stream that are to be stored, each once. Null ids are ignored.
 
     An id is admitted when it first arrives, and again when it comes more than ``limit_ms`` after its last admission.
     While batches ascend in time, their boundaries change nothing. A line from before an earlier batch's end is a repeat
-    if its id is still remembered, and is admitted otherwise. The state is one number per remembered id.
+    if its id is still remembered, and is admitted otherwise. The state is two numbers per remembered id, in so many
+    ``groups``. Their number changes no result, but must stay the same for the life of a checkpoint.
     """
 
     def times_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A stuck sender's lines shrink to their distinct times before the shuffle. A *tick* row tells the time."""
         for batch in batches:
-            seen = pa.table(batch).drop_null().group_by("id").aggregate([("arrived_ms", "distinct")])
+            seen = pa.table(batch).drop_null().group_by(["id", "arrived_ms"]).aggregate([])
             tick = pa.table({"clock_ms": [pc.max(batch["arrived_ms"])]})
-            both = pa.concat_tables([seen, tick], promote_options="default")
-            yield from both.rename_columns({"arrived_ms_distinct": "times"}).to_batches()
+            yield from pa.concat_tables([seen, tick], promote_options="default").to_batches()
 
-    def admit(key: tuple[str | None], rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+    def admit(key: tuple[int | None], rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if key[0] is None:
+            return
+        ids, *deadlines = state.get if state.exists else ([], [], [])
+        until, kept_until = (dict(zip(ids, times)) for times in deadlines)
+        watermark, admitted = state.getCurrentWatermarkMs(), []
+        if not state.hasTimedOut:
+            lines = pd.concat(rows).sort_values("arrived_ms")
+            for name, at in zip(lines["id"], lines["arrived_ms"]):
+                if name not in until or at > until[name]:
+                    admitted.append((name, at))
+                    until[name] = min(at + limit_ms, _NEVER_MS)
+                kept_until[name] = max(until[name], watermark, 1)
+        if kept := {name: deadline for name, deadline in kept_until.items() if deadline >= watermark}:
+            state.update((list(kept), [until[name] for name in kept], list(kept.values())))
+            state.setTimeoutTimestamp(min(kept.values()))
+        else:
             state.remove()
-        elif key[0] is not None:
-            times = np.unique(np.concatenate([part for frame in rows for part in frame["times"]]))
-            admitted, due = [], times[times > state.get[0]] if state.exists else times
-            while len(due):
-                admitted.append(due[0])
-                until = min(int(due[0]) + limit_ms, np.iinfo(np.int64).max)
-                state.update((until,))
-                due = due[due.searchsorted(until, "right") :]
-            state.setTimeoutTimestamp(max(state.get[0], state.getCurrentWatermarkMs(), 1))
-            if admitted:
-                yield pd.DataFrame({"id": key[0], "arrived_ms": admitted})
+        if admitted:
+            yield pd.DataFrame(admitted, columns=["id", "arrived_ms"])
 
     # Only ticks have an event time, so the watermark never discards a line for being late.
     clock = f"timestamp_millis(if(clock_ms BETWEEN 0 AND {LATEST_CLOCK_MS}, clock_ms, NULL)) AS clock"
     return (
         arrivals.select("id", "arrived_ms")
-        .mapInArrow(times_per_id, "id string, times array<bigint>, clock_ms bigint")
-        .selectExpr("id", "times", clock)
+        .mapInArrow(times_per_id, "id string, arrived_ms bigint, clock_ms bigint")
+        .selectExpr(f"if(id IS NULL, NULL, pmod(xxhash64(id), {groups})) AS id_group", "id", "arrived_ms", clock)
         .withWatermark("clock", "0 seconds")
-        .groupBy("id")
+        .groupBy("id_group")
         .applyInPandasWithState(
-            admit, "id string, arrived_ms bigint", "until_ms bigint", "append", GroupStateTimeout.EventTimeTimeout
+            admit, "id string, arrived_ms bigint", _STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
     )

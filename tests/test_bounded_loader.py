@@ -10,6 +10,7 @@ from alertsift.plans import streams, streams_sql
 from alertsift.session import overriding
 from alertsift.sources.feeds import watch_parquet
 from alertsift.streaming.ingest import load_alerts_with_bounded_memory
+from alertsift.streaming.recent_ids import ID_GROUPS
 from alertsift.streaming.runner import STATE_SETTINGS, replay_in_order
 from tests.support import assert_matches_sql, assert_rows, forget_last_commit
 
@@ -35,6 +36,12 @@ def stored(warehouse):
     return warehouse.read("feed_events").select("arrived_ms", "id", "location")
 
 
+def remembered(spark, options):
+    """The ids in each row of the stream's state."""
+    with overriding(spark, STATE_SETTINGS):
+        return [row.value.groupState.ids for row in spark.read.format("statestore").load(options.checkpoint).collect()]
+
+
 @pytest.fixture
 def job(warehouse):
     return partial(load_alerts_with_bounded_memory, warehouse, lateness=f"{LIMIT_MS} milliseconds")
@@ -47,8 +54,7 @@ def deliver(spark, frame, job, inbox, options):
     def run(*arrivals):
         frame(LINES, *feed(arrivals)).coalesce(1).write.parquet(str(inbox), "append")
         job(watch_parquet(spark, str(inbox), LINES), options).awaitTermination()
-        with overriding(spark, STATE_SETTINGS):
-            return {row.key.id for row in spark.read.format("statestore").load(options.checkpoint).collect()}
+        return {key for group in remembered(spark, options) for key in group}
 
     return run
 
@@ -76,6 +82,14 @@ def test_state_shrinks_and_survives_a_replay_and_no_late_line_is_lost(warehouse,
     assert_rows(stored(warehouse).drop("location"), expected)
 
 
+def test_ids_share_a_bounded_number_of_state_rows_and_still_expire_one_by_one(spark, warehouse, deliver, options):
+    arrivals = [(100 + 50 * (number % 2), f"id{number}") for number in range(5_000)]
+    assert deliver(*arrivals) == {key for _, key in arrivals}
+    assert len(remembered(spark, options)) <= ID_GROUPS < len(arrivals)
+    assert deliver((151, "id1")) == {key for at, key in arrivals if at == 150}
+    assert_rows(stored(warehouse).drop("location"), arrivals)
+
+
 @pytest.mark.parametrize("batches", [1, 2])
 def test_the_collectors_feed_in_fewer_batches(spark, medium_dir, batches):
     loaded = streams.stream_ingest_deliveries(spark, medium_dir, batches=batches)
