@@ -83,3 +83,12 @@ def test_isolation_leaves_hold_path_lengths():
         if tree["left"][index] == index:
             assert tree["value"][index] == depth + trees.expected_path(here.sum())
     assert [trees.expected_path(n) for n in (1, 2, 256)] == [0, 1, pytest.approx(10.2448, abs=1e-4)]
+
+
+def test_close_whole_numbers_get_their_keys_without_a_sort(monkeypatch):
+    x = np.random.default_rng(0).integers(-5, 20, (100, 3)).astype(np.float64)
+    expected = np.argsort(x.T, kind="stable")
+    assert (np.argsort(trees.sort_keys(x / 7)) == expected).all()
+    assert (np.argsort(trees.sort_keys(x * 1e9)) == expected).all()
+    monkeypatch.setattr(np, "unique", None)
+    assert (np.argsort(trees.sort_keys(x)) == expected).all()
