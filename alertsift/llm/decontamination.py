@@ -1,9 +1,9 @@
 """Finding benchmark items in a corpus, word for word or reworded.
 
-Items are looked for piece by piece. An index over the pieces pairs each with the passages that it could be about, and a
-pair is a candidate if its cosine in a latent semantic space is high enough. That ignores word order and forgives
-changed words. A candidate is a leak if enough of the piece's words follow in their order nearby, or if somewhat fewer
-do and the item's answer stands there too.
+Items are looked for piece by piece. Every passage of the corpus and every piece is projected into a latent semantic
+space, and a pair is a candidate if its cosine there is high enough. That ignores word order and forgives changed
+words. A candidate is a leak if enough of the piece's words follow in their order nearby, or if somewhat fewer do and
+the item's answer stands there too.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from alertsift.llm.batches import annotate
 from alertsift.llm.columns import filtered, row_key, whole_text
-from alertsift.llm.item_index import ItemIndex, Words
+from alertsift.llm.item_index import CosineSearch, ItemIndex, Words, in_batches, word_classes
 from alertsift.llm.latent import LatentSpace, fit_latent_space, terms_of
 from alertsift.llm.ragged import Ragged
 from alertsift.operators.skew import lookup_join
@@ -26,7 +26,7 @@ from alertsift.sources.scratch import literal_rows, stored, work_tables
 _KEYS = ("doc_id", "row_key")
 _LEAK = "item_id long, cosine double, lcs_share double, answer_found boolean, first_word long, last_word long"
 _TEXT_AT_ONCE_BYTES = 1 << 19
-_PROPOSALS_AT_ONCE = 4096
+_ALIGNED_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,7 @@ class LeakRules:
 
     The space is learnt from the corpus's passages of ``passage_words`` words, in ``passes`` steps of subspace
     iteration, and has ``rank`` singular vectors. A passage is a candidate for a piece from a cosine of ``min_cosine``.
+    These passages are about as long as the piece, so the search costs the corpus's words times the pieces.
 
     A leak has ``lcs_share`` of a piece's words in order within a stretch twice as long as the piece, or
     ``lcs_share_with_answer`` of them and the answer. An item without an answer has its ``key_words`` rarest words in
@@ -137,46 +138,56 @@ class LeakFinder:
 
     def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules):
         self._words_of, self._space, self._rules, self._ids = Words(), space, rules, items["item_id"].to_pylist()
-        self._texts, self._answers = self._words_of(items["text"]), self._words_of(items["answer"])
-        self._index = ItemIndex(self._texts, space.rarities())
-        self._directions = space.directions(self._index.pieces)
+        self._index = ItemIndex(self._words_of(items["text"]), space.idf)
+        self._answers = self._words_of(items["answer"])
+        self._search = CosineSearch(self._index.pieces, space, rules.short_words)
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the best match of every item that it holds."""
-        documents, found = self._words_of(texts), [{} for _ in range(len(texts))]
-        proposals, matches = self._index.proposals(documents), []
-        for first in range(0, len(proposals), _PROPOSALS_AT_ONCE):
-            matches += self._matches(documents, proposals[first : first + _PROPOSALS_AT_ONCE])
-        for share, cosine, row, piece, begin, end in sorted(matches, reverse=True):
+        documents, found, matches = self._words_of(texts), [{} for _ in range(len(texts))], []
+        terms, classes = documents.holding(terms_of(documents.values)), word_classes(documents.values)
+        for candidates in self._search.candidates(terms, self._rules.min_cosine):
+            matches += self._matches(documents, classes, *candidates)
+        for share, row, piece, begin, end in sorted(matches, reverse=True):
             item = self._index.owners[piece]
             if item not in found[row] and (leak := self._confirmed(documents[row], piece, share, begin, end)):
-                found[row][item] = {"item_id": self._ids[item], "cosine": cosine, "lcs_share": share, **leak}
+                found[row][item] = {"item_id": self._ids[item], "lcs_share": share, **leak}
         return [list(leaks.values()) for leaks in found]
 
-    def _matches(self, documents: Ragged, proposals: np.ndarray) -> Iterator[tuple]:
-        """Share, cosine, document, piece and stretch of the candidates that have enough words in order."""
-        rules, (row, piece, start) = self._rules, proposals.T
-        passages = _stretches(documents, row, start, start + self._index.lengths[piece])
-        cosines = (self._space.directions(passages) * self._directions[piece]).sum(axis=1, dtype=np.float64).round(5)
-        (row, piece, start), cosines = proposals[cosines >= rules.min_cosine].T, cosines[cosines >= rules.min_cosine]
+    def _matches(
+        self, documents: Ragged, classes: np.ndarray, row: np.ndarray, piece: np.ndarray, start: np.ndarray
+    ) -> Iterator[tuple]:
+        """Share, document, piece and best stretch of the candidates that have enough words in order.
 
-        length = self._index.lengths[piece]
+        A passage stands for the stretches whose middle lies within half a stride of its own, so none is left out.
+        """
+        rules, length, stride = self._rules, self._index.lengths[piece], self._search.strides[piece]
         is_short = length < rules.short_words
-        begin = np.maximum(start - length // 2 * ~is_short, 0)
-        end = begin + np.where(is_short, length, 2 * length)
-        shares = self._index.subsequence_lengths(piece, _stretches(documents, row, begin, end)) / length
-        enough = shares >= np.where(is_short, 1, min(rules.lcs_share, rules.lcs_share_with_answer))
-        return zip(*(column[enough].tolist() for column in (shares, cosines, row, piece, begin, end)))
+        span = np.where(is_short, length, 2 * length)
+        needed = np.where(is_short, 1, min(rules.lcs_share, rules.lcs_share_with_answer))
+        first = start + (self._search.widths[piece] - span) // 2 - stride // 2
+        low, high = (np.clip(place, 0, documents.lengths[row]) for place in (first, first + stride - 1 + span))
+        bounds = self._index.subsequence_bounds(piece, classes, documents.offsets[row] + low, high - low)
+        for hopeful in in_batches(np.flatnonzero(bounds / length >= needed), _ALIGNED_AT_ONCE):
+            begins = Ragged.of_ranges(first[hopeful], stride[hopeful])
+            own = hopeful[begins.rows()]
+            begin, end = np.maximum(begins.values, 0), begins.values + span[own]
+            common = self._index.subsequence_lengths(piece[own], _stretches(documents, row[own], begin, end))
+            shares, best = common / length[own], np.lexsort((common, own))[begins.offsets[1:] - 1]
+            enough = best[shares[best] >= needed[hopeful]]
+            yield from zip(*(column[enough].tolist() for column in (shares, row[own], piece[own], begin, end)))
 
     def _confirmed(self, document: np.ndarray, piece: int, share: float, begin: int, end: int) -> dict | None:
-        """Where exactly a match lies and whether it has the answer, unless it needs the answer and lacks it."""
+        """A match's exact place, its cosine and whether it has the answer, unless it needs the answer and lacks it."""
         words, stretch = self._index.pieces[piece].tolist(), document[begin:end].tolist()
         used = longest_common_subsequence(words, stretch)[1]
         end = begin + used
         begin = end - longest_common_subsequence(words[::-1], stretch[:used][::-1])[1]
         answered = self._has_answer(self._index.owners[piece], document, begin, end)
         if answered or (share >= self._rules.lcs_share and len(words) >= self._rules.short_words):
-            return {"answer_found": answered, "first_word": begin, "last_word": end - 1}
+            direction = self._space.directions(Ragged.of_lengths(document[begin:end], [end - begin]))[0]
+            cosine = (direction * self._search.directions[piece]).sum(dtype=np.float64).round(5)
+            return {"cosine": cosine, "answer_found": answered, "first_word": begin, "last_word": end - 1}
         return None
 
     def _has_answer(self, item: int, document: np.ndarray, begin: int, end: int) -> bool:
@@ -186,9 +197,7 @@ class LeakFinder:
         near = document[max(begin - margin, 0) : end + margin].tolist()
         if answer:
             return any(near[at : at + len(answer)] == answer for at in range(len(near)))
-        words = np.unique(self._texts[item])
-        rarest = words[np.argsort(-self._space.idf[terms_of(words)], kind="stable")[: self._rules.key_words]]
-        return set(rarest.tolist()) <= set(near)
+        return set(self._index.rarest_words(item, self._rules.key_words).tolist()) <= set(near)
 
 
 def _stretches(documents: Ragged, rows: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Ragged:

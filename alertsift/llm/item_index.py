@@ -1,27 +1,28 @@
-"""A block of benchmark items, cut into pieces and indexed by pairs of nearby words.
+"""A block of benchmark items, cut into pieces and placed in a latent space.
 
-Comparing every passage with every item would cost their product. The index names, for each passage, the few pieces
-that it could be about, at a cost that follows the rare word pairs which the two have in common.
+Every passage meets every piece of about its length in a matrix product, and their cosine alone decides whether the two
+are a candidate. The candidates' common subsequences are then computed side by side.
 """
 
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from alertsift.llm.latent import terms_of
+from alertsift.llm.latent import LatentSpace, passages, terms_of
 from alertsift.llm.ragged import Ragged
 from alertsift.llm.texts import GOLDEN, CharacterKinds, run_hashes, starts_character
 
 # A piece's words are the bits of one machine word.
 PIECE_WORDS = 64
-# A pair is two neighbours, or two words around a third, so that it outlives one inserted, dropped or changed word.
-_GAPS = (1, 2)
-# Pairs of common words would be met everywhere. One is indexed only if both words are expected together in fewer than
-# one of 3,000 passages, or else if it is among the rarest quarter of its piece's pairs.
-_RARE_PAIR = np.log(3_000)
-_LEAST_INDEXED_SHARE = 0.25
+# Pieces of up to so many words are compared with passages of so many, lest the words around a copy drown it out.
+_PASSAGE_WIDTHS = {11: 8, 27: 18, PIECE_WORDS: 40}
+_PASSAGES_AT_ONCE = 4096
+_PIECES_AT_ONCE = 256
+_CANDIDATES_AT_ONCE = 1 << 14
+_WORD_CLASSES = 512
 _FILTER_BITS_PER_KEY = 32
 
 # How Unicode's names of the letters begin in scripts that put no spaces between words.
@@ -65,73 +66,52 @@ class _KeyTable:
         return likely[present], places[present]
 
 
-def _pair_keys(words: np.ndarray, gap: int) -> np.ndarray:
-    """The key of the pair that starts at each word, whatever its gap; for a gap of 0, that of the word alone."""
-    return words[:-gap] * GOLDEN + words[gap:] if gap else words
+def word_classes(words: np.ndarray) -> np.ndarray:
+    """A small number for each word hash."""
+    return (words & _WORD_CLASSES - 1).astype(np.intp)
 
 
 class ItemIndex:
     """The even ``pieces`` of at most ``PIECE_WORDS`` words of some texts, and the text in ``owners`` of each."""
 
-    def __init__(self, texts: Ragged, rarities: np.ndarray):
+    def __init__(self, texts: Ragged, idf: np.ndarray):
+        self._texts, self._idf = texts, idf
         parts = Ragged.of_ranges(0, -(-texts.lengths // PIECE_WORDS))
         self.owners = owner = parts.rows()
         starts = texts.offsets[owner] + texts.lengths[owner] * parts.values // parts.lengths[owner]
         self.pieces = pieces = Ragged(texts.values, np.append(starts, len(texts.values)))
         self.lengths, piece, place = pieces.lengths, pieces.rows(), pieces.places()
 
-        keys, at = self._rare_pairs(rarities[terms_of(pieces.values)])
-        # A copy that keeps half of the words keeps about a quarter of the pairs. Three pairs can be one stock phrase.
-        indexed = np.bincount(piece[at], minlength=len(pieces))
-        self._least_hits = np.maximum(np.clip(indexed // 4, 1, 4), indexed // 8)
-        distinct, counts = np.unique(keys, return_counts=True)
-        self._pairs, self._postings = _KeyTable(distinct), Ragged.of_lengths(at[np.argsort(keys)], counts)
-        self._piece_at, self._place_at = piece, place
-        self._gaps = (0, *_GAPS) if (self.lengths == 1).any() else _GAPS
-
         distinct, cell = np.unique(self._word_keys(pieces.values, piece), return_inverse=True)
         self._words, self._masks = _KeyTable(distinct), np.zeros(len(distinct), np.uint64)
         np.bitwise_or.at(self._masks, cell, np.uint64(1) << place.astype(np.uint64))
 
-    def _rare_pairs(self, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The keys and first words of the rarer pairs of each piece. A piece of one word has that instead."""
-        piece = self.pieces.rows()
-        following = self.lengths[piece] - 1 - self.pieces.places()
-        firsts = {gap: np.flatnonzero(following >= gap if gap else self.lengths[piece] == 1) for gap in (0, *_GAPS)}
-        keys = np.concatenate([_pair_keys(self.pieces.values, gap)[at] for gap, at in firsts.items()])
-        rarities = np.concatenate([rarity[at] + rarity[at + gap] for gap, at in firsts.items()])
-        at = np.concatenate(list(firsts.values()))
-        order = np.lexsort((keys, -rarities, piece[at]))
-        # A pair that a piece repeats would otherwise count as several hits.
-        order = order[np.diff([piece[at[order]], keys[order].view(np.int64)], prepend=-1).any(axis=0)]
-        ranked = Ragged.of_rows(order, piece[at[order]], len(self.pieces))
-        is_needed = ranked.places() < _LEAST_INDEXED_SHARE * np.repeat(ranked.lengths, ranked.lengths)
-        chosen = order[is_needed | (rarities[order] >= _RARE_PAIR)]
-        return keys[chosen], at[chosen]
-
     @staticmethod
     def _word_keys(words: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         return words + pieces.astype(np.uint64) * GOLDEN
 
-    def proposals(self, documents: Ragged) -> np.ndarray:
-        """Rows of a document, a piece, and the word of the document at which a copy of the piece would about start."""
-        found = [self._pairs.find(_pair_keys(documents.values, gap)) for gap in self._gaps]
-        positions, keys = map(np.concatenate, zip(*found))
-        posted = self._postings.take(keys)
-        rows = np.searchsorted(documents.offsets, positions, "right") - 1
-        # The documents lie on one line, with gaps that no piece can bridge.
-        origins = documents.offsets[:-1] + 3 * PIECE_WORDS * np.arange(1, len(documents) + 1)
-        on_line = np.repeat(positions - documents.offsets[rows] + origins[rows], posted.lengths)
-        hits = np.sort(self._piece_at[posted.values] << 40 | on_line - self._place_at[posted.values])
-
-        piece = hits >> 40
-        last = np.arange(len(hits)) + self._least_hits[piece] - 1
-        enough = (last < len(hits)) & (hits.take(last, mode="clip") - hits <= self.lengths[piece])
-        piece, on_line = piece[enough], hits[enough] & (1 << 40) - 1
-        row = np.searchsorted(origins - PIECE_WORDS, on_line, "right") - 1
-        start, step = on_line - origins[row], self.lengths[piece] // 8 + 1
-        is_new = np.diff([row, piece, start // step], prepend=-1).any(axis=0)
-        return np.column_stack([row, piece, start])[is_new]
+    def rarest_words(self, text: int, count: int) -> np.ndarray:
+        words = np.unique(self._texts[text])
+        return words[np.argsort(-self._idf[terms_of(words)], kind="stable")[:count]]
+
+    def subsequence_bounds(
+        self, pieces: np.ndarray, classes: np.ndarray, begins: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """At least the ``subsequence_lengths`` of each piece and its span of words, at a fraction of their cost.
+
+        Words count as equal here if their ``word_classes`` are, which can only add matches.
+        """
+        longest_first = np.argsort(-lengths)
+        distinct, number = np.unique(pieces[longest_first], return_inverse=True)
+        own, masks = self.pieces.take(distinct), np.zeros(len(distinct) * _WORD_CLASSES, np.uint64)
+        cells = own.rows() * _WORD_CLASSES + word_classes(own.values)
+        np.bitwise_or.at(masks, cells, np.uint64(1) << own.places().astype(np.uint64))
+        begins, first_cells = begins[longest_first], number * _WORD_CLASSES
+        unmatched = ~np.zeros(len(pieces), np.uint64)
+        for step, reaching in enumerate(np.searchsorted(-lengths[longest_first], -np.arange(lengths.max())).tolist()):
+            cells = first_cells[:reaching] + classes[step:].take(begins[:reaching])
+            _advance(unmatched[:reaching], masks.take(cells))
+        return np.bitwise_count(~unmatched)[np.argsort(longest_first)]
 
     def subsequence_lengths(self, pieces: np.ndarray, stretches: Ragged) -> np.ndarray:
         """The longest common subsequence of each piece and its stretch, all advancing together (Hyyrö, 2004)."""
@@ -142,6 +122,46 @@ class ItemIndex:
         steps[matching.places(), row[at]] = matching.values
         unmatched = ~np.zeros(len(pieces), np.uint64)
         for masks in steps:
-            matched = unmatched & masks
-            unmatched = (unmatched + matched) | (unmatched - matched)
+            _advance(unmatched, masks)
         return np.bitwise_count(~unmatched).astype(np.int64)
+
+
+def _advance(unmatched: np.ndarray, masks: np.ndarray) -> None:
+    """Let each subsequence read one more word, whose places in the piece are the bits of its mask."""
+    matched = unmatched & masks
+    np.bitwise_or(unmatched + matched, unmatched - matched, out=unmatched)
+
+
+class CosineSearch:
+    """The pieces' directions in a latent space, by the width and stride of the passages that they are compared with.
+
+    Passages overlap by half. A piece of fewer than ``short_words`` words meets every run of its own length instead.
+    """
+
+    def __init__(self, pieces: Ragged, space: LatentSpace, short_words: int):
+        self._space, self.directions, is_short = space, space.directions(pieces), pieces.lengths < short_words
+        longest, widths = np.array(list(_PASSAGE_WIDTHS.items())).T
+        self.widths = np.where(is_short, pieces.lengths, widths[np.searchsorted(longest, pieces.lengths)])
+        self.strides = np.where(is_short, 1, self.widths // 2)
+        self._shelves = {
+            (width, stride): np.flatnonzero((self.widths == width) & (self.strides == stride))
+            for width, stride in set(zip(self.widths.tolist(), self.strides.tolist()))
+        }
+
+    def candidates(self, terms: Ragged, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In batches, the document, the piece and the passage's first word of every pair that reaches the cosine."""
+        for shape, shelf in self._shelves.items():
+            starts, bags = passages(terms, *shape)
+            for first in range(0, len(bags), _PASSAGES_AT_ONCE):
+                offsets = bags.offsets[first : first + _PASSAGES_AT_ONCE + 1]
+                directions = self._space.projected(Ragged(bags.values[offsets[0] : offsets[-1]], offsets - offsets[0]))
+                for pieces in in_batches(shelf, _PIECES_AT_ONCE):
+                    close = np.flatnonzero(directions @ self.directions[pieces].T >= min_cosine)
+                    for pairs in in_batches(close, _CANDIDATES_AT_ONCE):
+                        passage = first + pairs // len(pieces)
+                        rows = np.searchsorted(starts.offsets, passage, "right") - 1
+                        yield rows, pieces[pairs % len(pieces)], starts.values[passage]
+
+
+def in_batches(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[first : first + size] for first in range(0, len(values), size))

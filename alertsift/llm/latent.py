@@ -22,7 +22,7 @@ TERM = np.uint16
 TERMS = 1 << 15
 TERMS_AT_ONCE_BYTES = 1 << 19
 _OVERSAMPLING = 8
-_SHORT_LIST = 32
+_SHORT_LIST = 40
 # The sums of this many lists stay in the processor's cache while they are added up.
 _LISTS_AT_ONCE = 256
 _STRIPE_VALUES = 1 << 14
@@ -82,10 +82,6 @@ class LatentSpace:
     weighted_basis: np.ndarray
     passages: float
 
-    def rarities(self) -> np.ndarray:
-        """Minus the log of each term's share of the passages. A thousand more keep a few from making any common."""
-        return self.idf - 1 + np.log1p(1000 / (1 + self.passages))
-
     def with_residual(self) -> "LatentSpace":
         """Add random directions for what the singular vectors leave out, at a lower weight.
 
@@ -104,8 +100,13 @@ class LatentSpace:
         """The unit vector of each list of word hashes, or zero if it is empty."""
         cells = np.sort(texts.rows() * TERMS + terms_of(texts.values))
         rows, terms = np.divmod(cells[np.diff(cells, prepend=-1) != 0], TERMS)
-        sums = sum_rows(self.weighted_basis, Ragged.of_rows(terms, rows, len(texts)))
-        return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.float32(1e-12))
+        return self.projected(Ragged.of_rows(terms, rows, len(texts)))
+
+    def projected(self, bags: Ragged) -> np.ndarray:
+        """The unit vector of each bag of distinct terms, or zero if it is empty."""
+        sums = sum_rows(self.weighted_basis, bags)
+        sums /= np.maximum(np.sqrt(np.einsum("ij,ij->i", sums, sums)), np.float32(1e-12))[:, None]
+        return sums
 
     def gram_product(self, bags: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The terms of these rows of A, and for those terms the rows' share of AᵀA times the basis."""

@@ -99,6 +99,14 @@ def test_verbatim_restyled_and_reworded_items_are_found_and_nothing_else(docs_of
     assert_rows(found.select("doc_id", "item_id"), list(planted))
 
 
+def test_the_cosine_finds_a_copy_that_shares_no_pair_of_nearby_words(docs_of, frame):
+    question = [f"q{number}" for number in range(9)]
+    scattered = "q0 um er q1 q4 um er q5 q8 forty two"
+    docs, benchmark = docs_of(scattered), frame(f"{ITEMS}, answer string", (7, " ".join(question), "forty two"))
+    assert_rows(find_leaks(docs, benchmark).select("item_id", "lcs_share", "answer_found"), [(7, 5 / 9, True)])
+    assert find_leaks(docs, benchmark, LeakRules(min_cosine=0.95)).isEmpty()
+
+
 def test_the_answer_decides_a_loose_match(docs_of, frame):
     question = [f"q{number}" for number in range(20)]
     loose = " ".join(word if at % 5 < 3 else "hm" for at, word in enumerate(question))
