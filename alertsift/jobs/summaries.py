@@ -29,6 +29,11 @@ from alertsift.sources.warehouse import Marks, Narrowing, Table, Warehouse, Writ
 
 log = logging.getLogger(__name__)
 
+# Merging a row costs several times as much as counting it afresh, so a bulk of so many changes, if it is also this
+# share of the history, is counted together with the history. The cost stays in proportion to what changed.
+BULK_ROWS = 100_000
+BULK_SHARE = 0.2
+
 BUCKET_COUNTS = {f"n_{name.lower()}": f"count_if(risk_bucket = '{name}')" for name in BUCKETS}
 _SCORE_SUMS = {"n_scores": "count(risk_score)", "score_sum": "sum(risk_score)"}
 _HOURLY_SUMS = {"n": "count(*)", **_SCORE_SUMS, **BUCKET_COUNTS}
@@ -117,7 +122,7 @@ def update_summaries(warehouse: Warehouse, store: Table, summaries: Sequence[Sum
     """Bring summaries up to date with the event table and a score store, and return what each of them wrote.
 
     Each commits with its rows how far it has read both inputs, so a stop anywhere loses and repeats nothing. A summary
-    is rebuilt if it is new, follows another store than before, or an input was replaced.
+    is rebuilt if it is new, follows another store than before, or an input was replaced or changed in bulk.
     """
     events, store = warehouse.table("alert_events").pinned(), store.pinned()
     reached = {source.name: source.stamp() for source in (events, store)}
@@ -160,7 +165,8 @@ class _ScoredChanges:
             return to_alerts(events.read_flagged("is_new", narrow), "is_new")
 
         loaded, written = events.changes(events_seen), store.changes(scores_seen)
-        if loaded.is_whole or written.is_whole or loaded.may_revise:
+        is_replaced = loaded.is_whole or written.is_whole or loaded.may_revise
+        if is_replaced or _is_bulk(loaded.size + written.size, events, store):
             scored = with_scores(alerts(), store.read())
             return cls(cut_lineage(scored) if is_shared else scored, is_whole=True)
 
@@ -175,6 +181,10 @@ class _ScoredChanges:
         return cls(cut_lineage(scored) if is_shared else scored, rescored=rescored)
 
 
+def _is_bulk(changed: int, *inputs: Table) -> bool:
+    return changed >= BULK_ROWS and all(changed >= BULK_SHARE * table.size() for table in inputs)
+
+
 def add_to_groups(
     table: Table,
     key: Sequence[str],

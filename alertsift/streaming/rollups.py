@@ -16,6 +16,7 @@ from alertsift.jobs.summaries import LIVE_CASES, LIVE_TREND, update_summaries
 from alertsift.operators.groups import union_all
 from alertsift.operators.keyed import one_per_id
 from alertsift.session import side_by_side
+from alertsift.sources.files import Folder
 from alertsift.sources.scratch import cached
 from alertsift.sources.warehouse import Table, Warehouse
 from alertsift.streaming.runner import StreamOptions, start
@@ -48,14 +49,18 @@ def keep_rollups(
     """
     if unknown := [name for name in rollups if name not in ROLLUPS]:
         raise ValueError(f"unknown rollups: {', '.join(unknown)}; choose from {', '.join(ROLLUPS)}")
-    events = warehouse.table("alert_events")
+    events, met = warehouse.table("alert_events"), Folder(warehouse.spark, f"{options.checkpoint}/store-stamps")
 
     def write(batch: DataFrame, _: int) -> None:
+        if not met.has(stamp := str(store.stamp())):
+            met.create_json(stamp, None)
         if arriving is not None:
             with cached(batch.where("id IS NOT NULL").select(arriving.columns)) as alerts:
                 events.append(one_per_id(events.lacking(alerts)))
         update_rollups(warehouse, store, rollups)
 
-    if events.exists():
+    # Scores that no batch has met yet will wake the stream, and its update then covers them and new alerts at once.
+    will_wake = met.exists() and (stamp := store.stamp()) > 0 and not met.has(str(stamp))
+    if events.exists() and not will_wake:
         update_rollups(warehouse, store, rollups)
     return start(union_all([events.commits() if arriving is None else arriving, store.commits()]), write, options)

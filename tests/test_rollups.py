@@ -6,6 +6,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from alertsift.jobs import summaries
 from alertsift.jobs.burst_counts import burst_counts, probed_ports
 from alertsift.jobs.history import scored_alerts
 from alertsift.jobs.scoring import publish
@@ -155,3 +156,26 @@ def test_a_load_during_an_update_is_counted_once(spark, warehouse, store, scores
     for counted in (2, 3):
         update_rollups(warehouse, store, ["trend"])
         assert_rows(live_trend(warehouse), [("2025-03-01 10:00", 0.5, 0.5, counted)])
+
+
+def test_a_restart_counts_new_scores_and_new_alerts_in_one_update(spark, warehouse, store, scores, inbox, options):
+    for updates, key in enumerate("ab", 1):
+        store.upsert(scores({"a": updates / 10, "b": 0.5}))
+        events_of(spark, alert(key, "01T10:00:01")).coalesce(1).write.parquet(str(inbox), "append")
+        arriving = watch_parquet(spark, str(inbox), SCHEMAS["alert_events"])
+        keep_rollups(warehouse, store, arriving, options, SCORED_ROLLUPS).awaitTermination()
+        assert warehouse.table("live_cases").stamp() == updates
+    assert_equal_to_batch_reports(warehouse)
+
+
+def test_only_a_bulk_of_changes_is_counted_with_the_history(spark, warehouse, store, scores, monkeypatch):
+    monkeypatch.setattr(summaries, "BULK_ROWS", 2)
+    store.append(scores({str(minute): 0.5 for minute in range(32)}))
+    table, rebuilt = warehouse.table("live_cases"), []
+    for minutes in (range(20), range(20, 30), range(30, 32)):
+        alerts, seen = (alert(str(minute), f"01T10:{minute:02}:00") for minute in minutes), table.stamp()
+        warehouse.table("alert_events").append(events_of(spark, *alerts))
+        update_rollups(warehouse, store, SCORED_ROLLUPS)
+        rebuilt.append(table.changes(seen).is_whole)
+    assert rebuilt == [True, True, False]
+    assert_equal_to_batch_reports(warehouse)
