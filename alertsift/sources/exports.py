@@ -1,16 +1,12 @@
 """Files for other tools. An export goes to a new folder and refuses to replace an existing one."""
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def write_csv(rows: DataFrame, path: str) -> int:
     """Write RFC 4180 CSV with a header and return the row count. Null is an empty field; empty text is ``""``."""
-    counter = Observation()
-    rows.observe(counter, F.expr("count(*) AS n")).write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-    return counter.get["n"]
+    rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return rows.count()
 
 
 def write_report_csv(summary: DataFrame, path: str, *order) -> int:
