@@ -95,3 +95,16 @@ def test_the_collectors_feed_in_fewer_batches(spark, medium_dir, batches):
     loaded = streams.stream_ingest_deliveries(spark, medium_dir, batches=batches)
     assert_matches_sql(loaded, medium_dir, streams_sql.STREAM_INGEST_DELIVERIES)
     assert loaded.count() > loaded.select("id").distinct().count()
+
+
+def test_a_feed_without_arrival_times_is_remembered_in_as_few_groups_as_asked(
+    spark, frame, warehouse, inbox, options
+):
+    keys = [f"id{number}" for number in range(50)]
+    lines = frame(LINES, *feed((0, key) for key in keys * 2)).drop("arrived_ms")
+    for _ in range(2):
+        lines.write.parquet(str(inbox), "append")
+        arriving = spark.readStream.schema(lines.schema).parquet(str(inbox))
+        load_alerts_with_bounded_memory(warehouse, arriving, options, id_groups=3).awaitTermination()
+    assert len(remembered(spark, options)) == 3
+    assert_rows(stored(warehouse).select("id"), [(key,) for key in keys])
