@@ -86,3 +86,11 @@ def test_a_very_long_text_is_read_to_its_end(spark, small_dir, very_long, name,
     digest = "decoded_sha256" if name == "tokenization" else "sha2(text, 256)"
     expected = [] if name == "decontamination" else very_long.selectExpr("sha2(text, 256)")
     assert_rows(stage(spark, very_long, small_dir).selectExpr(digest), expected)
+
+
+def test_a_reworded_item_without_any_of_its_word_pairs_is_dropped(spark, docs_of, tmp_path):
+    # The item is made up. Its copy keeps every word, but never two of them close together.
+    item = [f"q{number}" for number in range(7)]
+    pd.DataFrame({"item_id": [1], "text": [" ".join(item)]}).to_parquet(tmp_path / "benchmark.parquet")
+    kept = corpus_pipeline.keep_uncontaminated(spark, docs_of(" um er ".join(item), "harmless"), str(tmp_path))
+    assert_rows(kept.select("text"), [("harmless",)])
