@@ -1,5 +1,7 @@
 """Running vectorised code over the ``text`` column of a DataFrame, in pieces of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -15,6 +17,8 @@ from alertsift.llm.columns import named, whole_text
 # Working arrays are some tens of times larger than their text, and fastest while they fit the processor's cache.
 SLICE_BYTES = 1 << 18
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
@@ -30,6 +34,38 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Hand the memory that Arrow and NumPy have freed back to the system.
+
+    Python workers outlive their tasks, and an executor may hold several per core. Each would otherwise sit on the most
+    that it ever used, even while it is idle.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(task: Task) -> Task:
+    """A function for ``mapInArrow`` that ends with ``release_memory``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
+def releasing_each(work: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """The same for ``applyInArrow`` over large groups."""
+
+    def run(group: pa.Table) -> pa.Table:
+        result = work(group)
+        release_memory()
+        return result
+
+    return run
+
+
 def annotate(
     rows: DataFrame,
     start: Callable[[], Callable[..., Sequence]],
@@ -60,4 +96,4 @@ def annotate(
             results = zip(compute(*batch.columns[:width]), types, strict=True)
             yield pa.record_batch([*batch.columns[width:], *(pa.array(*result) for result in results)], names=names)
 
-    return sent.mapInArrow(add_columns, schema).toDF(*kept, *new.names)
+    return sent.mapInArrow(releasing(add_columns), schema).toDF(*kept, *new.names)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertsift.llm.batches import annotate, slices
+from alertsift.llm.batches import annotate, releasing, slices
 from alertsift.llm.columns import drawn_by_hash, named, whole_text
 from alertsift.llm.ragged import Ragged
 from alertsift.llm.solvers import sigmoid
@@ -188,7 +188,7 @@ def _class_counts(sample: DataFrame, ngrams: NgramSource) -> DataFrame:
         slots = stripes["first_slot"][0].as_py() + seen
         return pa.table({"slot": slots, "with_one": with_one[seen], "with_zero": with_zero[seen]})
 
-    partial = sample.select("text", "label").mapInArrow(count, "first_slot long, counts binary")
+    partial = sample.select("text", "label").mapInArrow(releasing(count), "first_slot long, counts binary")
     return partial.groupBy("first_slot").applyInArrow(add, "slot long, with_one long, with_zero long")
 
 

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertsift.llm.batches import annotate, arrow_schema, slices
+from alertsift.llm.batches import annotate, arrow_schema, releasing, releasing_each, slices
 from alertsift.llm.columns import row_key, whole_text
 from alertsift.llm.ragged import Ragged, one_chunk
 from alertsift.llm.texts import mix, ngrams, word_hashes
@@ -73,9 +73,9 @@ def shared_shingles(docs: DataFrame, words: int, threshold: Fraction) -> DataFra
 
     # The local sort makes a retried task form the same blocks as the lost one, in whatever order it gets its rows.
     ordered = docs.select(whole_text(), F.col("doc_id").cast("long"), row_key()).sortWithinPartitions("row_key")
-    sent = ordered.mapInArrow(send, _PARCEL).repartitionById(min(buckets, 4 * width), "bucket")
-    counted = sent.groupBy("bucket").applyInArrow(_count_bucket, _PARCEL)
-    return counted.groupBy("block").applyInArrow(lambda parcels: _reassemble(parcels, threshold), _SETS)
+    sent = ordered.mapInArrow(releasing(send), _PARCEL).repartitionById(min(buckets, 4 * width), "bucket")
+    counted = sent.groupBy("bucket").applyInArrow(releasing_each(_count_bucket), _PARCEL)
+    return counted.groupBy("block").applyInArrow(releasing_each(lambda parcels: _reassemble(parcels, threshold)), _SETS)
 
 
 def _commonness(counts: np.ndarray) -> np.ndarray:

@@ -1,5 +1,9 @@
 """The helpers that run array code over texts."""
 
+import os
+import re
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -41,3 +45,17 @@ def test_filters_leave_clashing_columns_alone(frame):
     kept = columns.filtered(rows, lambda boxed: boxed.withColumn("score", F.length("text")).where("score > 1"))
     assert kept.columns == rows.columns
     assert_rows(kept, [(2, "mine", "bb")])
+
+
+def test_a_worker_gives_back_what_its_task_has_freed(frame):
+    def resident_mb(pid):
+        return int(re.search(r"RssAnon:\s+(\d+)", Path(f"/proc/{pid}/status").read_text())[1]) >> 10
+
+    def start():
+        tables = [np.ones(8_000) for _ in range(3_000)]
+        # What outlives the task keeps the allocator from shrinking its heap by itself.
+        np.survivors = tables[::100]
+        return lambda texts: [[os.getpid()], [resident_mb(os.getpid())], [len(tables)]]
+
+    (row,) = annotate(frame("text string", ("a",)), start, "pid long, peak_mb long, tables long").collect()
+    assert resident_mb(row.pid) < row.peak_mb - 100
