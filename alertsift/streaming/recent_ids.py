@@ -73,4 +73,6 @@ def admissions(arrivals: DataFrame, limit_ms: int, groups: int = ID_GROUPS) -> D
         .applyInPandasWithState(
             admit, "id string, arrived_ms bigint", _STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
+        # Spark can emit a row of nulls from a task whose groups admit nothing.
+        .where("id IS NOT NULL")
     )

@@ -5,13 +5,17 @@ import random
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from alertsift.jobs.ingest import read_quarantine
 from alertsift.plans import streams, streams_sql
 from alertsift.session import overriding
 from alertsift.sources.feeds import watch_parquet
+from alertsift.sources.field_map import FieldMap
+from alertsift.sources.scratch import cached
 from alertsift.streaming.ingest import load_alerts_with_bounded_memory
 from alertsift.streaming.recent_ids import ID_GROUPS
-from alertsift.streaming.runner import STATE_SETTINGS, replay_in_order
+from alertsift.streaming.runner import STATE_SETTINGS, replay_in_order, start
 from tests.support import assert_matches_sql, assert_rows, forget_last_commit
 
 LINES = "file_name string, line_no long, arrived_ms long, line string"
@@ -108,3 +112,39 @@ def test_a_feed_without_arrival_times_is_remembered_in_as_few_groups_as_asked(
         load_alerts_with_bounded_memory(warehouse, arriving, options, id_groups=3).awaitTermination()
     assert len(remembered(spark, options)) == 3
     assert_rows(stored(warehouse).select("id"), [(key,) for key in keys])
+
+
+def test_a_batch_that_lands_as_one_file_is_shared_among_tasks(spark):
+    lines, shares = spark.range(0, 200_000, 1, 1).selectExpr("id AS line_no", "sha2(string(id), 256) AS line"), []
+
+    def count_per_task(batch, _):
+        shares.extend(row["count"] for row in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        replay_in_order(lambda stream, options: start(stream, count_per_task, options), lines, "line_no", batches=1)
+    assert sum(shares) == 200_000 and max(shares) < 100_000
+
+
+def test_alerts_are_flattened_only_in_the_sink_and_no_raw_line_is_cached(
+    spark, frame, job, inbox, options, monkeypatch, capsys
+):
+    held = []
+    monkeypatch.setattr("alertsift.streaming.ingest.cached", lambda rows: held.append(rows.columns) or cached(rows))
+    frame(LINES, *feed([(1, "a")])).write.parquet(str(inbox), "append")
+    query = job(watch_parquet(spark, str(inbox), LINES), options)
+    query.awaitTermination()
+    query.explain()
+    before_the_sink = capsys.readouterr().out
+    assert "try_variant_get" in before_the_sink and "decoder" not in before_the_sink
+    assert len(held) == 1 and "line" not in held[0]
+
+
+def test_only_good_lines_claim_their_mapped_id_and_only_bad_ones_are_quarantined(frame, warehouse, job):
+    field_map = FieldMap(("id", "location"), {"id": "event.key || id", "location": "event.place"})
+    # Made up: a line with trailing junk, and one that is no JSON at all.
+    bad = ['{"event": {"key": "a"}} junk', "-"]
+    texts = [*bad, " ", '{"event": {"key": "a", "place": "first"}}', '{"id": "a"}', '{"id": "b", "event": 5}']
+    lines = frame(LINES, *(("collector", at, at, text) for at, text in enumerate(texts)))
+    replay_in_order(partial(job, field_map=field_map), lines, "arrived_ms", batches=1)
+    assert_rows(stored(warehouse), [(3, "a", "first"), (5, "b", None)])
+    assert_rows(read_quarantine(warehouse).select("text", "copies"), [(text, 1) for text in bad])
