@@ -23,6 +23,7 @@ from alertsift.operators.periods import HOUR, MINUTE, TouchedPeriods
 from alertsift.operators.trends import score_trend
 from alertsift.operators.triage import CASE_KEY, cases
 from alertsift.session import side_by_side
+from alertsift.sources.catalog import SCORE_COLUMNS
 from alertsift.sources.layout import Layout
 from alertsift.sources.scratch import cut_lineage
 from alertsift.sources.warehouse import Marks, Narrowing, Table, Warehouse, Written
@@ -170,14 +171,22 @@ class _ScoredChanges:
             scored = with_scores(alerts(), store.read())
             return cls(cut_lineage(scored) if is_shared else scored, is_whole=True)
 
-        due, rescored = to_alerts(loaded.rows, "true AS is_new"), None
+        due, scores, paired, rescored = to_alerts(loaded.rows, "true AS is_new"), written.rows, None, None
+        if loaded.size and written.size and not written.may_revise:
+            # Scores mostly come with their alerts. Only a half that has no partner here is looked up in the history.
+            met = cut_lineage(due.join(scores.selectExpr(*SCORE_COLUMNS, "true AS is_scored"), "id", "full"))
+            paired = met.where("is_new AND is_scored").drop("is_scored")
+            if not met.where("is_new IS NULL OR is_scored IS NULL").count():
+                return cls(paired)
+            due, scores = met.where("is_scored IS NULL").select(due.columns), met.where("is_new IS NULL")
         if written.stamp != scores_seen:
-            earlier = pending(alerts(BatchIds.of(written.rows).matching), due)
+            earlier = pending(alerts(BatchIds.of(scores).matching), due)
             if written.may_revise:
                 rescored = cut_lineage(earlier.select("ts"))
                 earlier = pending(alerts(TouchedPeriods.of(rescored, period).rows_in), due)
             due = cut_lineage(due.union(earlier))
         scored = with_scores(due, store.read(BatchIds.of(due).narrowed))
+        scored = scored if paired is None else scored.unionByName(paired)
         return cls(cut_lineage(scored) if is_shared else scored, rescored=rescored)
 
 
