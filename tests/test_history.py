@@ -3,6 +3,8 @@
 import json
 import re
 import shutil
+from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -59,8 +61,9 @@ def long_history(spark, organized, tmp_path):
 def test_a_window_reads_its_own_day_and_finds_late_and_malformed_times(spark, long_history):
     times = {"late": "2025-03-05T03:30:00Z", "odd": "2025-03-05T03:61:00Z", "after": "2025-03-05T04:00:01Z", "no": None}
     load_alert_lines(long_history, lines_of(spark, *(line(key, ts) for key, ts in times.items())))
-    found = history.alerts_during(long_history, TimeWindow("2025-03-05T03:00:00", "2025-03-05T04:00:00"), "brf")
-    assert rows_read(spark, found.collect) < 5 * PER_DAY
+    ask = partial(history.alerts_during, long_history, TimeWindow("2025-03-05T03:00:00", "2025-03-05T04:00:00"), "brf")
+    assert rows_read(spark, lambda: ask().collect()) < 5 * PER_DAY
+    found = ask()
     in_window = long_history.read("alert_events").where("ts BETWEEN '2025-03-05T03' AND '2025-03-05T04:00:00~'")
     assert_rows(found.select("id"), in_window.select("id"))
     assert_rows(found.where("risk_score IS NULL").select("id", "is_important"), [("late", None), ("odd", None)])
@@ -78,9 +81,27 @@ def test_a_few_ids_of_any_age_read_only_their_own_files(spark, frame, long_histo
     known = [f"{START + day * 86400}.{day * PER_DAY}" for day in (1, 23)]
     # One unknown id for every day leaves the statistics no chance, so the Bloom filters must do the skipping.
     unknown = [f"{START + day * 86400 + 500}.x" for day in range(DAYS)]
-    found = history.alerts_with_ids(long_history, frame("id string", *zip([*known, *known, *unknown, None])), "brf")
-    assert rows_read(spark, found.collect) < 10 * PER_DAY
-    assert_rows(found.select("id", "risk_score", "is_important"), [(key, 0.25, 1) for key in known])
+    wanted = frame("id string", *zip([*known, *known, *unknown, None]))
+    ask = partial(history.alerts_with_ids, long_history, wanted, "brf")
+    assert rows_read(spark, lambda: ask().collect()) < 10 * PER_DAY
+    assert_rows(ask().select("id", "risk_score", "is_important"), [(key, 0.25, 1) for key in known])
+
+
+@pytest.mark.parametrize("request_name", ["window", "ids"])
+def test_a_request_searches_the_history_once_and_keeps_odd_rows(spark, frame, warehouse, request_name):
+    ts, plain = "2025-03-05T03:30:00Z", [str(number) for number in range(500)]
+    alerts = [{"id": key, "ts": ts} for key in (*plain, "twice", "twice", None)]
+    warehouse.table("alert_events").append(events_of(spark, *alerts, {"id": "untimed"}))
+    warehouse.scores("published").append(frame(SCORE_SCHEMA, ("twice", 0.5, "Medium", "now"), (None, 0.9, "High", "")))
+    wanted = frame("id string", *zip([*plain, "twice", "twice", "untimed", None]))
+    ask, odd_id = {
+        "window": (lambda: history.alerts_during(warehouse, TimeWindow("2025-03-05T03:00:00")), None),
+        "ids": (lambda: history.alerts_with_ids(warehouse, wanted), "untimed"),
+    }[request_name]
+    found = []
+    assert rows_read(spark, lambda: found.extend(ask().collect())) < 1.5 * len(alerts)
+    expected = [*((key, None) for key in (*plain, odd_id)), ("twice", 0.5), ("twice", 0.5)]
+    assert Counter((row.id, row.risk_score) for row in found) == Counter(expected)
 
 
 def test_a_large_load_with_one_old_id_reads_one_day(spark, long_history, monkeypatch):
